@@ -37,7 +37,7 @@ def assign_segments(traits: DataFrame, n_segments: int = 4) -> DataFrame:
     traits = checkpoint(traits)
     # Equal listeners become one weighted point, so a crowd of them cannot take several centres.
     points, n_points = counted(as_vector(traits.groupBy(*TRAITS).count()))
-    if not n_points:
+    if n_points < 2:
         return traits.withColumn("segment", F.lit(0))
     model = _fit(points, n_segments, min(n_segments, n_points))
     return model.transform(as_vector(traits)).drop("features")

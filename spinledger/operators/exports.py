@@ -21,15 +21,16 @@ PLAY_COLUMNS = (
 )
 
 
-def parse_exports(objects: DataFrame) -> DataFrame:
+def parse_exports(objects: DataFrame, uri_key: str = schemas.URI_KEY) -> DataFrame:
     """Bring every record to one vocabulary and say why its time is unusable, if it is.
 
     An absent key and a null value differ: only the first falls back to the other vocabulary,
     and then to empty text.
     """
-    records = explode_records(objects, is_export_file, schemas.EXPORT_FILE, _if_all_objects)
+    keys = schemas.EXPORT_KEYS | {"track_id": (schemas.EXPORT_KEYS["track_id"][0], uri_key)}
+    records = explode_records(objects, is_export_file, schemas.export_file(keys), _if_all_objects)
     record = F.col("record")
-    texts = {column: first_present(record, keys) for column, keys in schemas.EXPORT_KEYS.items()}
+    texts = {column: first_present(record, choices) for column, choices in keys.items()}
     reason = F.when(record["ts"].isNull(), "missing_ts").when(F.col("played_at").isNull(), "bad_ts")
     return records.withColumns({"played_at": parse_export_time(record["ts"]), **texts}).select(
         *OBJECT_COLUMNS,

@@ -36,7 +36,7 @@ TRACK_COLUMNS = (
 )
 
 
-def parse_documents(objects: DataFrame) -> DataFrame:
+def parse_documents(objects: DataFrame, url_key: str = schemas.URL_KEY) -> DataFrame:
     """Flatten every document into `TRACK_COLUMNS` and its full list of `artists`.
 
     `track_id` is the id in the document, which may be null or differ from the one in its name.
@@ -44,7 +44,7 @@ def parse_documents(objects: DataFrame) -> DataFrame:
     documents = records.explode_records(
         objects,
         is_track_document,
-        schemas.TRACK_DOCUMENT,
+        schemas.track_document(url_key),
         lambda document: F.when(document.isNotNull(), F.array(document)),
     )
     document = F.col("record")
@@ -57,7 +57,7 @@ def parse_documents(objects: DataFrame) -> DataFrame:
         "album_total_tracks": album["total_tracks"],
         "artist_id": artist["id"],
         "artist_name": artist["name"],
-        "track_url": document["external_urls"]["web"],
+        "track_url": document["external_urls"][url_key],
     }
     return documents.select(
         *records.OBJECT_COLUMNS,

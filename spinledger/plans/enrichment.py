@@ -89,9 +89,8 @@ def archive_lookups(
 
 def compact_track_archive(warehouse: Warehouse, folder: str) -> int:
     """Pack the track documents in `folder` into the archive, unless they are there already."""
-    archive = warehouse.track_archive
     documents = read_objects(warehouse.spark, folder).where(is_track_document(F.col("object_key")))
-    return archive.append(documents.join(archive.names(), "object_key", "left_anti"))
+    return warehouse.track_archive.add_missing(documents)
 
 
 def _waves(queue: DataFrame, size: int, wave_size: int | None) -> Iterator[DataFrame]:

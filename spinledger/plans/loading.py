@@ -53,7 +53,7 @@ class Loader:
     rejects: Transform | None = None
 
     def replace(self, objects: DataFrame, strict: bool = False) -> LoadSummary:
-        """Rebuild all tables from `objects`. If `strict`, an unreadable one stops the load first."""
+        """Rebuild all tables from `objects`. If `strict`, an unreadable one stops the load."""
         with self.parsed(objects, strict) as parsed:
             return self.store(parsed, Table.replace)
 
@@ -90,7 +90,7 @@ class Loader:
         if self.rejected:
             writes.append(partial(write, self.rejected, self.rejects(parsed)))
         summary = LoadSummary(*run_together(parsed.sparkSession, *writes))
-        log.info("Loaded %s: %s; details per object in %s", self.table.root, summary, self.report.root)
+        log.info("Loaded %s: %s; see %s", self.table.root, summary, self.report.root)
         return summary
 
     def side_tables(self) -> list[Table]:
@@ -115,7 +115,7 @@ def play_loader(warehouse: Warehouse) -> Loader:
 def export_loader(warehouse: Warehouse) -> Loader:
     """The loader of account exports."""
     return Loader(
-        parse=exports.parse_exports,
+        parse=partial(exports.parse_exports, uri_key=warehouse.uri_key),
         table=warehouse.historical_plays,
         rows=exports.historical_plays,
         report=warehouse.table("reports/export_files", schemas.LOAD_REPORT),
@@ -133,7 +133,7 @@ def track_loader(warehouse: Warehouse, run: int = 1, at: datetime | None = None)
         return tracks.stamp_load(tracks.first_snapshots(tracks.snapshots(parsed)), run, at)
 
     return Loader(
-        parse=tracks.parse_documents,
+        parse=partial(tracks.parse_documents, url_key=warehouse.url_key),
         table=warehouse.all_tracks,
         rows=first_snapshots,
         report=warehouse.table("reports/track_documents", schemas.LOAD_REPORT),
@@ -168,8 +168,8 @@ def append_recent_plays(
 
 def insert_new_tracks(warehouse: Warehouse, documents: DataFrame, run: int) -> int:
     """Add the tracks that the dimension lacks, never changing a stored one; return how many."""
-    table = warehouse.all_tracks
-    new = tracks.absent_tracks(tracks.track_dimension(documents), table.read())
-    n_inserted = table.append(tracks.stamp_load(new, run))
+    loader, table = track_loader(warehouse, run), warehouse.all_tracks
+    candidates = loader.rows(loader.parse(documents))
+    n_inserted = table.append(tracks.absent_tracks(candidates, table.read()))
     log.info("Run %d inserted %d tracks into %s", run, n_inserted, table.root)
     return n_inserted

@@ -6,9 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spinledger.operators import exports, history
+from spinledger.operators import history
 from spinledger.operators.joins import not_matching
 from spinledger.operators.quality import check_not_null
+from spinledger.plans.loading import export_loader
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached
 from spinledger.sources.catalog import Database
@@ -24,9 +25,9 @@ def rebuild_history(warehouse: Warehouse, exported: DataFrame, polled: DataFrame
     log.info("Wrote %d plays to %s", n_rows, warehouse.all_plays.root)
     warehouse.history_checks.replace(check_not_null(warehouse.all_plays.read()))
     results = warehouse.history_checks.read().collect()
-    for result in results:
-        if not result.passed:
-            log.warning("%s is null in %d plays of the history", result.column_name, result.failures)
+    for column, _, failures, passed in results:
+        if not passed:
+            log.warning("%s is null in %d plays of the history", column, failures)
     return results
 
 
@@ -49,7 +50,8 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
 
 def merge_late_exports(warehouse: Warehouse, folder: str) -> DataFrame:
     """Merge the exports in `folder` into the stored history; return the rows that changed."""
-    plays = exports.historical_plays(exports.parse_exports(read_objects(warehouse.spark, folder)))
+    loader = export_loader(warehouse)
+    plays = loader.rows(loader.parse(read_objects(warehouse.spark, folder)))
     candidates = history.exported_candidates(plays)
     upsert_history(warehouse.all_plays, candidates, warehouse.history_changes)
     return warehouse.history_changes.read()

@@ -10,6 +10,7 @@ from spinledger.operators import polling
 from spinledger.plans.loading import LoadSummary, reload_recent_plays
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import checkpoint, measured
+from spinledger.sources.objects import read_objects
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def sync_recent_plays(
     if totals["n_cut_short"]:
         log.warning("The cap cut %d polls short; restart with a higher one", totals["n_cut_short"])
     warehouse.cursors.replace(polling.advance_cursors(state, pages, restart))
-    return reload_recent_plays(warehouse, warehouse.play_archive.root)
+    return reload_recent_plays(warehouse, warehouse.play_archive.location())
 
 
 def move_cursors(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -58,5 +59,10 @@ def backfill_archive(warehouse: Warehouse, feed: DataFrame) -> int:
     return warehouse.play_archive.append(polling.as_batches(pages, "oldest_ms", _run_id()))
 
 
+def compact_play_archive(warehouse: Warehouse, folder: str) -> int:
+    """Pack the poll batches in `folder` into the archive, unless they are there already."""
+    return warehouse.play_archive.add_missing(read_objects(warehouse.spark, folder))
+
+
 def _run_id() -> str:
     return uuid.uuid4().hex[:12]

@@ -36,7 +36,7 @@ def read_tracks(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     table = warehouse.all_tracks
     ids, n_ids = counted(wanted.select("track_id").dropna().distinct())
     if n_ids > MAX_FILTER_IDS:
-        return table.read().join(ids, "track_id", "left_semi")
+        return table.read().join(ids, "track_id", "left_semi").select(table.schema.names)
     keys = ids.withColumn("object_key", F.lit(None).cast("string"))
     bucket_of = dict(keys.select("track_id", table.layout.partition).collect())
     return table.read(set(bucket_of.values())).where(F.col("track_id").isin(list(bucket_of)))

@@ -49,5 +49,5 @@ def refresh_warehouse(
     enrichment = enrich_tracks(
         warehouse, requests, lookup, fetched_at=fetched_at, wave_size=wave_size
     )
-    tracks = loading.reload_tracks(warehouse, warehouse.track_archive.root)
+    tracks = loading.reload_tracks(warehouse, warehouse.track_archive.location())
     return RefreshSummary(recent, historical, checks, enrichment, tracks)

@@ -17,13 +17,16 @@ class Warehouse:
 
     `period` ('day', 'week' or 'month') partitions the tables of plays, and `buckets` the tables
     with a row per track or listener. An update rewrites whole partitions, so a large warehouse
-    wants days and hundreds of buckets.
+    wants days and hundreds of buckets. `uri_key` and `url_key` are the two keys of the raw JSON
+    that vary with the music service.
     """
 
     spark: SparkSession
     root: str
     period: str = "month"
     buckets: int = 8
+    uri_key: str = schemas.URI_KEY
+    url_key: str = schemas.URL_KEY
 
     def path(self, name: str) -> str:
         """A path inside the warehouse."""

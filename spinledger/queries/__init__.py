@@ -3,3 +3,15 @@
 Queries that store something get a warehouse of their own in the shared folder and return what
 they read back from it. `sql/` states the same results in plain SQL, to check them against.
 """
+
+TOPICS = (
+    "polling",
+    "loading",
+    "history",
+    "tracks",
+    "streams",
+    "audits",
+    "music",
+    "listeners",
+    "learning",
+)

@@ -1,4 +1,4 @@
-"""The queries' results stated in DuckDB SQL, over views named like the dataset's tables."""
+"""The queries' results in DuckDB SQL, for a UTC session with a view per table of the dataset."""
 
 import re
 from importlib.resources import files

@@ -3,6 +3,8 @@
 Every reader is given one of these, so no job infers a schema from its data.
 """
 
+from collections.abc import Mapping, Sequence
+
 _ARTISTS = "array<struct<id string, name string>>"
 
 PLAYED_TRACK = f"""struct<
@@ -11,11 +13,10 @@ PLAYED_TRACK = f"""struct<
 
 PLAY_BATCH = f"struct<items array<struct<played_at string, track {PLAYED_TRACK}>>>"
 
-TRACK_DOCUMENT = f"""struct<
-    id string, name string,
-    album struct<id string, name string, release_date string, total_tracks int>,
-    artists {_ARTISTS}, duration_ms int, explicit boolean, popularity int, preview_url string,
-    external_urls struct<web string>, is_local boolean, disc_number int, track_number int>"""
+# Two keys vary with the music service: that of the track's URI in an export, and that of the
+# track's page among a document's `external_urls`.
+URI_KEY = "track_uri"
+URL_KEY = "web"
 
 # The keys under which account exports carry each text column: the short vocabulary, then the
 # long one. The first key that a record has decides.
@@ -23,13 +24,27 @@ EXPORT_KEYS = {
     "track_name": ("trackName", "master_metadata_track_name"),
     "artist_name": ("artistName", "master_metadata_album_artist_name"),
     "album_name": ("albumName", "master_metadata_album_album_name"),
-    "track_id": ("trackId", "track_uri"),
+    "track_id": ("trackId", URI_KEY),
 }
 
-# A variant field is SQL null where its key is absent and JSON null where the key holds null.
-EXPORT_FILE = "array<struct<ts string, skipped variant, {}>>".format(
-    ", ".join(f"{key} variant" for keys in EXPORT_KEYS.values() for key in keys)
-)
+
+def export_file(keys: Mapping[str, Sequence[str]]) -> str:
+    """An account export. A variant is SQL null for an absent key and JSON null for a null value."""
+    texts = ", ".join(f"`{key}` variant" for choices in keys.values() for key in choices)
+    return f"array<struct<ts string, skipped variant, {texts}>>"
+
+
+def track_document(url_key: str = URL_KEY) -> str:
+    """What a track lookup returns."""
+    return f"""struct<
+        id string, name string,
+        album struct<id string, name string, release_date string, total_tracks int>,
+        artists {_ARTISTS}, duration_ms int, explicit boolean, popularity int, preview_url string,
+        external_urls struct<`{url_key}` string>, is_local boolean, disc_number int,
+        track_number int>"""
+
+
+TRACK_DOCUMENT = track_document()
 
 # One stored file. `listener_id` is set for plays, `requested_id` for looked-up tracks.
 RAW_OBJECTS = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.session import counted
-from spinledger.sources.table import Table, no_rows
+from spinledger.sources.table import Table, Version, no_rows
 
 NAME_COLUMNS = ("object_key", "requested_id")
 
@@ -24,11 +24,21 @@ class Archive(Table):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.RAW_OBJECTS)
 
+    def location(self) -> str:
+        """The archive's folder for a loader to read, set up as an empty archive if it is new."""
+        if self.version().number == 0:
+            self._publish(Version(number=1))
+        return self.root
+
     def names(self) -> DataFrame:
         """The name of every object, and the id asked for where a lookup stored it."""
         indexes = [f"{folder}/{_NAMES}" for folder in self.folders()]
         return super()._read_files(indexes).select(*NAME_COLUMNS)
 
+    def add_missing(self, objects: DataFrame) -> int:
+        """Append the objects whose keys the archive lacks, and return how many."""
+        return self.append(objects.join(self.names(), "object_key", "left_anti"))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` as raw objects; columns that they lack are null."""
         return super().conform(as_objects(rows))

@@ -26,6 +26,7 @@ class Layout:
     Otherwise Spark merges small partitions and splits large ones, however many rows are equal.
     """
 
+    name: str
     partition: Column
     order: Sequence[Column]
     total_order: bool = False
@@ -47,7 +48,7 @@ def by_time(column: str, period: str, unique_with: Sequence[str] = ()) -> Layout
     """
     label = F.coalesce(PERIODS[period](column).cast("string"), F.lit(UNDATED))
     order = [F.desc(column), *map(F.asc, unique_with)]
-    return Layout(label, order, total_order=bool(unique_with))
+    return Layout(f"{column} by {period}", label, order, total_order=bool(unique_with))
 
 
 def by_key(column: str, buckets: int, if_null: str | None = None) -> Layout:
@@ -60,7 +61,8 @@ def by_key(column: str, buckets: int, if_null: str | None = None) -> Layout:
         f"parquet.bloom.filter.enabled#{column}": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
     }
-    return Layout(F.pmod(F.xxhash64(key), buckets).cast("string"), [F.asc(column)], options=options)
+    label = F.pmod(F.xxhash64(key), buckets).cast("string")
+    return Layout(f"{column} in {buckets} buckets", label, [F.asc(column)], options=options)
 
 
 def period_label(moment: datetime, period: str) -> str:

@@ -42,6 +42,7 @@ class Version:
     generation: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    layout: str | None = None
 
     def includes(self, batch: BatchId | None) -> bool:
         """Whether `batch` has been written already."""
@@ -78,9 +79,13 @@ class Table:
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The paths that hold the given partitions, or the whole table."""
-        stored = self.version().folders
-        labels = stored if partitions is None else partitions
-        return [f"{self.root}/{path}" for label in labels for path in stored.get(label, [])]
+        current = self.version()
+        if partitions is None:
+            partitions = current.folders
+        else:
+            self._require_same_layout(current)
+        paths = (path for label in partitions for path in current.folders.get(label, []))
+        return [f"{self.root}/{path}" for path in paths]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows stored now, in all or some partitions. Later writes do not change them."""
@@ -123,10 +128,11 @@ class Table:
         scattered = [label for label, paths in self.version().folders.items() if len(paths) > 1]
         return self.replace_partitions(self.read(scattered), scattered) if scattered else 0
 
-    def reset(self) -> None:
-        """Begin a new, empty generation of the table that remembers no applied batch."""
-        current = self.version()
-        self._publish(Version(current.number + 1, current.generation + 1))
+    def reset(self, keep_rows: bool = False) -> None:
+        """Begin a new generation of the table, which remembers no applied batch."""
+        old = self.version()
+        folders = old.folders if keep_rows else {}
+        self._publish(Version(old.number + 1, old.generation + 1, folders, layout=old.layout))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Clear them only while no job is running."""
@@ -144,17 +150,25 @@ class Table:
         current = self.version()
         if current.includes(batch):
             return 0
+        folders = {label: paths for label, paths in current.folders.items() if keep(label)}
+        if folders:
+            self._require_same_layout(current)
+
         folder = f"data/{uuid.uuid4().hex}"
         n_rows = self._write_files(self.conform(rows), f"{self.root}/{folder}")
-
-        folders = {label: paths for label, paths in current.folders.items() if keep(label)}
         if n_rows:
             for label, path in self._partition_folders(folder).items():
                 folders[label] = [*folders.get(label, []), path]
         applied = current.applied | ({batch.writer: batch.number} if batch else {})
-        self._publish(Version(current.number + 1, current.generation, folders, applied))
+        layout = self.layout and self.layout.name
+        self._publish(Version(current.number + 1, current.generation, folders, applied, layout))
         return n_rows
 
+    def _require_same_layout(self, stored: Version) -> None:
+        """Partition labels mean nothing under another layout; only `replace` may change it."""
+        if stored.folders and stored.layout != (self.layout and self.layout.name):
+            raise ValueError(f"{self.root} is stored as '{stored.layout}'; open it that way.")
+
     def _partition_folders(self, folder: str) -> dict[str, str]:
         if self.layout is None:
             return {"": folder}

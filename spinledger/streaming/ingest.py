@@ -44,7 +44,7 @@ def merge_polled_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
     def merge(polled: DataFrame, _: BatchId) -> None:
         upsert_history(warehouse.all_plays, history.polled_candidates(polled))
 
-    return TableStream("merge", plays, merge, warehouse.all_plays)
+    return TableStream("merge", plays, merge, warehouse.all_plays, owns_rows=False)
 
 
 def enrich_new_tracks(warehouse: Warehouse, plays: DataFrame, lookup: Lookup) -> TableStream:
@@ -55,4 +55,5 @@ def enrich_new_tracks(warehouse: Warehouse, plays: DataFrame, lookup: Lookup) ->
         queue = tracks.pending(lookup_requests(polled), tracks.fetched_ids(archive.names()))
         archive_lookups(warehouse, lookup(queue), batch=batch)
 
-    return TableStream("enrich", plays, enrich, archive, [warehouse.failed_lookups])
+    failures = [warehouse.failed_lookups]
+    return TableStream("enrich", plays, enrich, archive, failures, owns_rows=False)

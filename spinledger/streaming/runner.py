@@ -23,14 +23,16 @@ class TableStream:
     apply: Callable[[DataFrame, BatchId], object]
     table: Table
     side_tables: Sequence[Table] = ()
+    owns_rows: bool = True
 
     def start(self, every: str | None = None, restart: bool = False) -> StreamingQuery:
         """Run a batch `every` interval, like '1 minute', or else work off what has landed.
 
-        With `restart`, the tables are emptied and the whole source is read again.
+        With `restart`, the whole source is read again. The table is emptied first if the stream
+        `owns_rows`, that is, unless it also holds rows from elsewhere.
         """
         if restart:
-            self.table.reset()
+            self.table.reset(keep_rows=not self.owns_rows)
         generation = self.table.version().generation
         for side_table in self.side_tables:
             while side_table.version().generation < generation:
