@@ -106,6 +106,24 @@ def monthly_discovery(history: DataFrame) -> DataFrame:
     )
 
 
+def listener_retention(history: DataFrame) -> DataFrame:
+    """Of the listeners who began in each month, how many were active in each month after it."""
+    cohort = F.min("month_start").over(Window.partitionBy("listener_id"))
+    months_since = F.expr(
+        "12 * (year(month_start) - year(cohort_month)) + month(month_start) - month(cohort_month)"
+    )
+    cohort_size = F.max("n_listeners").over(Window.partitionBy("cohort_month"))
+    return (
+        dated(history)
+        .groupBy("listener_id", utc_month("played_at").alias("month_start"))
+        .count()
+        .withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("n_listeners"), F.sum("count").alias("n_plays"))
+        .withColumn("retention", F.col("n_listeners") / cohort_size)
+    )
+
+
 def rolling_activity(history: DataFrame) -> DataFrame:
     """Per day: plays, and exact counts of the listeners active in the last 1, 7 and 28 days.
 

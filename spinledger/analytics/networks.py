@@ -1,5 +1,6 @@
 """How tracks, artists and listeners hang together."""
 
+import itertools
 import math
 
 from pyspark.ml.fpm import PrefixSpan
@@ -15,7 +16,7 @@ from spinledger.operators.ordering import first_per_group, number_rows, top_per_
 from spinledger.operators.sessions import with_previous
 from spinledger.operators.similarity import similar_sets
 from spinledger.operators.tracks import with_track_id
-from spinledger.session import checkpoint, counted, stage
+from spinledger.session import checkpoint, counted, measured
 
 # The most items that the pattern search hands to one task; beyond it the search stays spread.
 _MAX_ITEMS_PER_SEARCH_TASK = 2_000_000
@@ -51,9 +52,7 @@ def artist_flow_rank(history: DataFrame) -> DataFrame:
     """Each artist's moves in and out, and their PageRank over all moves between artists."""
     artists, moves = _artist_graph(history)
     scores = graph.page_rank(artists.select("node"), moves)
-    return artists.join(scores, "node").select(
-        F.col("node").alias("artist_name"), "moves_in", "moves_out", "score"
-    )
+    return artists.join(scores, "node").select("artist_name", "moves_in", "moves_out", "score")
 
 
 def artist_communities(history: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def artist_communities(history: DataFrame) -> DataFrame:
     artist's moves that stay in the scene; it is null for an artist without moves, who is alone.
     """
     artists, moves = _artist_graph(history)
-    labels = graph.communities(moves)
+    labels = graph.communities(artists.select("node"), moves)
     inside = (
         moves.join(labels.selectExpr("node AS source", "community"), "source")
         .join(labels.selectExpr("node AS target", "community"), ["target", "community"])
@@ -71,20 +70,17 @@ def artist_communities(history: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("weight").alias("moves_inside"))
     )
-    placed = artists.join(labels, "node", "left").withColumn(
-        "community", F.coalesce("community", "node")
-    )
     scenes = with_group_totals(
-        placed,
+        artists.join(labels, "node"),
         ["community"],
         ["node"],
         community_size=(F.sum, F.lit(1)),
-        headliner=(F.min, F.struct(-F.col("n_plays"), "node")),
+        headliner=(F.min, F.struct(-F.col("n_plays"), "artist_name")),
     )
     n_moves = F.col("moves_in") + F.col("moves_out")
     return scenes.join(inside, "node", "left").select(
-        F.col("node").alias("artist_name"),
-        F.col("headliner.node").alias("community"),
+        "artist_name",
+        F.col("headliner.artist_name").alias("community"),
         "community_size",
         "n_plays",
         F.try_divide(F.zeroifnull("moves_inside"), n_moves).alias("inside_share"),
@@ -97,16 +93,26 @@ def collaboration_distance(tracks: DataFrame) -> DataFrame:
     `hops` is null where no chain of credits leads.
     """
     line_up = F.sort_array(F.array_distinct(F.array_compact("artists.id")))
-    credits = stage(
+    credits = checkpoint(
         with_track_id(tracks)
         .groupBy(line_up.alias("line_up"))
         .agg(F.min("track_id").alias("group"))
-        .select("group", F.size("line_up").alias("size"), F.explode("line_up").alias("node"))
+        .select("group", F.size("line_up").alias("size"), F.explode("line_up").alias("artist_id"))
     )
     degrees = checkpoint(_count_collaborators(credits))
-    centre = degrees.orderBy(F.desc("n_collaborators"), "node").limit(1)
-    hops = graph.hop_distances(credits.where(F.col("size") > 1), centre)
-    return degrees.join(hops, "node", "left").withColumnRenamed("node", "artist_id")
+
+    # Artists link to their line-ups rather than to each other, so one hop is two edges and a
+    # line-up costs as many edges as it has members.
+    as_node = F.concat(F.lit("artist "), "artist_id")
+    edges = credits.where(F.col("size") > 1).select(
+        as_node.alias("source"), F.concat(F.lit("line-up "), "group").alias("target")
+    )
+    artists = degrees.withColumn("node", as_node)
+    nodes = artists.select("node").union(edges.select("target").distinct())
+    centre = artists.orderBy(F.desc("n_collaborators"), "artist_id").limit(1)
+    return artists.join(graph.distances(nodes, edges, centre), "node").selectExpr(
+        "artist_id", "n_collaborators", "int(distance DIV 2) AS hops"
+    )
 
 
 def similar_artists(history: DataFrame, places: int = 10, min_shared: int = 3) -> DataFrame:
@@ -190,7 +196,11 @@ def _listener_artists(history: DataFrame) -> DataFrame:
 
 
 def _artist_graph(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The artists (`node`, with plays and moves) and the weighted moves from one to another."""
+    """The artists with their plays and moves, and the weighted moves from one to another.
+
+    An artist's `node` is a hash of the name, which the loops shuffle far faster than text. In
+    the unlikely case that two names share a hash, another seed is tried.
+    """
     came_from = F.nullif(known("previous.artist_name"), F.col("artist_name"))
     arrivals = checkpoint(
         with_previous(dated(history), ["artist_name"])
@@ -200,12 +210,20 @@ def _artist_graph(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     moves = arrivals.dropna(subset="source")
     ends = arrivals.selectExpr(
-        "target AS node", "weight AS n_plays", "nvl2(source, weight, 0) AS moves_in"
+        "target AS name", "weight AS n_plays", "nvl2(source, weight, 0) AS moves_in"
     ).unionByName(
-        moves.selectExpr("source AS node", "weight AS moves_out"), allowMissingColumns=True
+        moves.selectExpr("source AS name", "weight AS moves_out"), allowMissingColumns=True
     )
-    totals = (F.zeroifnull(F.sum(measure)).alias(measure) for measure in ends.columns[1:])
-    return ends.groupBy("node").agg(*totals), moves
+    for seed in map(F.lit, itertools.count()):
+        artists = ends.groupBy(F.xxhash64(seed, "name").alias("node")).agg(
+            F.min("name").alias("artist_name"),
+            (F.min("name") != F.max("name")).alias("clash"),
+            *(F.zeroifnull(F.sum(measure)).alias(measure) for measure in ends.columns[1:]),
+        )
+        artists, seen = measured(checkpoint, artists, clashes=F.count_if("clash"))
+        if not seen["clashes"]:
+            nodes = {end: F.xxhash64(seed, end) for end in ("source", "target")}
+            return artists, moves.withColumns(nodes)
 
 
 def _count_collaborators(credits: DataFrame) -> DataFrame:
@@ -214,18 +232,19 @@ def _count_collaborators(credits: DataFrame) -> DataFrame:
     An artist's largest line-up is counted by its size. Only their other line-ups are searched,
     for artists who are not in that one.
     """
-    largest = first_per_group(credits, ["node"], [F.desc("size"), "group"]).selectExpr(
-        "node", "`group` AS largest", "size AS largest_size"
+    artist = ["artist_id"]
+    largest = first_per_group(credits, artist, [F.desc("size"), "group"]).selectExpr(
+        *artist, "`group` AS largest", "size AS largest_size"
     )
     shared = credits.where(F.col("size") > 1)
-    partners = shared.select("group", F.col("node").alias("partner"))
+    partners = shared.select("group", F.col("artist_id").alias("partner"))
     others = (
-        attach(shared, largest.select("node", "largest"), ["node"], ["group"], "inner")
+        attach(shared, largest.select(*artist, "largest"), artist, ["group"], "inner")
         .where(F.col("group") != F.col("largest"))
         .join(partners, "group")
         .join(partners.withColumnRenamed("group", "largest"), ["largest", "partner"], "left_anti")
-        .groupBy("node")
+        .groupBy(artist)
         .agg(F.count_distinct("partner").alias("n_others"))
     )
     total = F.col("largest_size") - 1 + F.zeroifnull("n_others")
-    return largest.join(others, "node", "left").select("node", total.alias("n_collaborators"))
+    return largest.join(others, artist, "left").select(*artist, total.alias("n_collaborators"))

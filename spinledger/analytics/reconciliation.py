@@ -9,8 +9,13 @@ from spinledger.functions.names import is_known, known
 from spinledger.functions.times import micros, parse_cursor, utc_month
 from spinledger.operators.history import CURRENT, HISTORICAL, PLAY_KEY, dated
 from spinledger.operators.joins import attach
-from spinledger.operators.ordering import accumulate_before, balanced_slices, first_per_group
-from spinledger.operators.polling import timed_feed
+from spinledger.operators.ordering import (
+    accumulate_before,
+    balanced_slices,
+    first_per_group,
+    number_within,
+)
+from spinledger.operators.polling import PAGE_SIZE, timed_feed
 from spinledger.operators.sessions import micros_between, with_neighbours
 from spinledger.session import checkpoint
 
@@ -67,29 +72,40 @@ def near_duplicate_plays(history: DataFrame, within: timedelta = timedelta(secon
 
     Exports cut times to the second and polls do not, so the merge keeps both.
     """
-    exported_at = F.when(F.col("source") == HISTORICAL, F.col("played_at"))
+    matched = _with_exported_twin(dated(history).where(is_known("track_id")), within)
+    return matched.dropna(subset="exported_at").select(
+        "listener_id",
+        F.col("played_at").alias("polled_at"),
+        "exported_at",
+        "track_id",
+        micros_between("exported_at", "played_at").alias("gap_us"),
+    )
 
-    def nearest_exports(nearby: WindowSpec) -> dict[str, Column]:
-        so_far = nearby.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {
-            "before": F.max(exported_at).over(so_far.orderBy("played_at")),
-            "after": F.min(exported_at).over(so_far.orderBy(F.desc("played_at"))),
-        }
 
-    plays = dated(history).where(is_known("track_id"))
-    later_is_nearer = micros_between("played_at", "after") < micros_between("before", "played_at")
-    nearest = F.when(later_is_nearer, F.col("after")).otherwise(F.coalesce("before", "after"))
+def reconciled_history(history: DataFrame, within: timedelta = timedelta(seconds=1)) -> DataFrame:
+    """The dated history without its `near_duplicate_plays`: one row per play that took place."""
+    matched = _with_exported_twin(dated(history), within)
+    return matched.where(F.col("exported_at").isNull()).select(history.columns)
+
+
+def poll_intervals(history: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per listener, the shortest time in which their plays have ever overflowed one page.
+
+    A listener who is polled more often than that never needs a second request, and loses no
+    play to a service that only remembers a page. `overflow_ms` is null if they have no more than
+    a page of plays, and `burst_from` is when that fastest run began.
+    """
+    numbered = number_within(dated(history).select(*PLAY_KEY), ["listener_id"], ["played_at"])
+    pushed_out = numbered.selectExpr(
+        "listener_id", f"position + {page_size} AS position", "played_at AS burst_from"
+    )
+    took = (F.unix_millis("played_at") - F.unix_millis("burst_from")).alias("overflow_ms")
+    fastest = F.min(F.when(F.isnotnull("burst_from"), F.struct(took, "burst_from")))
     return (
-        with_neighbours(plays, ["listener_id", "track_id"], nearest_exports, within, within)
-        .where(F.col("source") == CURRENT)
-        .select(
-            "listener_id",
-            F.col("played_at").alias("polled_at"),
-            nearest.alias("exported_at"),
-            "track_id",
-            micros_between(nearest, "played_at").alias("gap_us"),
-        )
-        .where(F.abs("gap_us") < micros(within))
+        numbered.join(pushed_out, ["listener_id", "position"], "left")
+        .groupBy("listener_id")
+        .agg(F.count("*").alias("n_plays"), fastest.alias("fastest"))
+        .select("listener_id", "n_plays", "fastest.*")
     )
 
 
@@ -147,19 +163,47 @@ def poll_overlap(plays: DataFrame) -> DataFrame:
 def recover_track_ids(history: DataFrame) -> DataFrame:
     """For each named play without an id, the id most often played under the same two names."""
     names = ["artist_name", "track_name"]
-    named = dated(history).where(is_known("artist_name") & is_known("track_name"))
-    proposals = (
-        named.where(is_known("track_id"))
-        .groupBy(*names, "track_id")
+    # One pass counts the plays that have an id and keeps those without one apart.
+    unidentified_play = F.when(~is_known("track_id"), F.struct(*PLAY_KEY)).alias("play")
+    tallies = checkpoint(
+        dated(history)
+        .where(is_known("artist_name") & is_known("track_name"))
+        .groupBy(*names, known("track_id").alias("track_id"), unidentified_play)
         .count()
+    )
+    proposals = (
+        tallies.dropna(subset="track_id")
         .groupBy(*names)
         .agg(
             F.count("*").alias("n_candidates"),
             F.min(F.struct(-F.col("count"), "track_id"))["track_id"].alias("recovered_track_id"),
         )
     )
+    unidentified = tallies.where("track_id IS NULL").select("play.*", *names)
     return (
-        attach(named.where(~is_known("track_id")), proposals, names, PLAY_KEY)
+        attach(unidentified, proposals, names, PLAY_KEY)
         .select("listener_id", "played_at", *names, "n_candidates", "recovered_track_id")
         .fillna(0, ["n_candidates"])
     )
+
+
+def _with_exported_twin(plays: DataFrame, within: timedelta) -> DataFrame:
+    """Give each polled play the time of the nearest export of its track, if that is `within`."""
+    exported_at = F.when(F.col("source") == HISTORICAL, F.col("played_at"))
+
+    def nearest_exports(nearby: WindowSpec) -> dict[str, Column]:
+        so_far = nearby.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            "before": F.max(exported_at).over(so_far.orderBy("played_at")),
+            "after": F.min(exported_at).over(so_far.orderBy(F.desc("played_at"))),
+        }
+
+    later_is_nearer = micros_between("played_at", "after") < micros_between("before", "played_at")
+    nearest = F.when(later_is_nearer, F.col("after")).otherwise(F.coalesce("before", "after"))
+    is_twin = (
+        (F.col("source") == CURRENT)
+        & is_known("track_id")
+        & (F.abs(micros_between(nearest, "played_at")) < micros(within))
+    )
+    compared = with_neighbours(plays, ["listener_id", "track_id"], nearest_exports, within, within)
+    return compared.withColumn("exported_at", F.when(is_twin, nearest))

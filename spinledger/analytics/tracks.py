@@ -1,12 +1,16 @@
 """Plays seen through the track dimension: details, albums, credits and popularity over time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.names import is_known, known
+from spinledger.functions.times import micros
 from spinledger.operators.history import PLAY_KEY, dated
 from spinledger.operators.joins import as_of_join, attach, with_group_totals
-from spinledger.operators.ordering import SLICE, accumulate_before, time_slice
+from spinledger.operators.ordering import SLICE, accumulate_before, number_rows, time_slice
+from spinledger.operators.sessions import micros_between
 from spinledger.operators.tracks import with_track_id
 from spinledger.session import checkpoint
 
@@ -48,6 +52,24 @@ def enrichment_coverage(history: DataFrame, tracks: DataFrame, fetched: DataFram
     )
 
 
+def stale_tracks(
+    history: DataFrame, snapshots: DataFrame, max_age: timedelta = timedelta(days=90)
+) -> DataFrame:
+    """The tracks that are still played more than `max_age` after their newest snapshot.
+
+    Enrichment never asks for a track twice, so its details only grow older. This is the queue
+    for fetching them again: `priority` puts the tracks with the most such plays first.
+    """
+    newest = snapshots.groupBy("track_id").agg(F.max("fetched_at").alias("fetched_at"))
+    stale = (
+        attach(dated(history), newest, ["track_id"], PLAY_KEY, "inner")
+        .where(micros_between("fetched_at", "played_at") > micros(max_age))
+        .groupBy("track_id", "fetched_at")
+        .agg(F.count("*").alias("stale_plays"), F.max("played_at").alias("last_played_at"))
+    )
+    return number_rows(stale, [F.desc("stale_plays"), "track_id"], "priority")
+
+
 def track_versions(snapshots: DataFrame) -> DataFrame:
     """The periods in which each track kept one name and popularity, from `timed_snapshots`."""
     track, order, state = ["track_id"], ["fetched_at"], ("name", "popularity")

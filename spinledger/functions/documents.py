@@ -49,5 +49,5 @@ def first_present(record: Column, keys: Sequence[str], default: str = "") -> Col
 
 
 def json_boolean(value: Column) -> Column:
-    """A variant that is JSON `true` or `false` as a boolean; anything else, even "true", is null."""
+    """A variant that is JSON `true` or `false` as a boolean; all else, even "true", is null."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))

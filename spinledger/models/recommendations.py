@@ -2,136 +2,140 @@
 
 A track's score is the chance of reaching it in one step from a random play of the listener's,
 by one of three equally likely routes: to a track that is often played next to that one, to a
-track of the same artist, or to any track by its share of all plays.
+track of the same artist, or to any track by the size of its audience. A *cue* is where a route
+starts: a track, an artist or a page of a chart.
 
 The model is sparse, so scoring is a join and no listener is compared with every track. The best
 tracks under the model are still found exactly: one that only the third route reaches can only
 place if it is near the top of the chart, and the chart is read as deep as each listener needs.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.names import is_known, known
 from spinledger.operators.history import dated
-from spinledger.operators.joins import attach, with_group_totals
+from spinledger.operators.joins import attach
 from spinledger.operators.ordering import number_rows, top_per_group
 from spinledger.operators.sessions import with_previous
-from spinledger.session import checkpoint, measured
+from spinledger.session import checkpoint, counted
 
 RECOMMENDATIONS = "listener_id bigint, place int, track_id string, score double"
 HIT_REPORT = "method string, n_recommended bigint, n_hits bigint, hit_rate double"
 
+PERSONAL = "personal"
+MOST_PLAYED = "most_played"
+
 # The size of the model: how many tracks each track and each artist leads to.
 LINKS_PER_CUE = 20
 
 _CHART_PAGE = 16
+_CUE = ["cue", "route"]
 
 
-class Recommender:
-    """The tastes and the links between tracks that a history shows.
+def recommend(history: DataFrame, places: int = 10) -> DataFrame:
+    """Each listener's best unplayed tracks by two `method`s: `PERSONAL` and `MOST_PLAYED`.
 
-    A *cue* is where a route starts: a track, an artist or a page of the chart.
+    The second, which ignores taste, is the yardstick for the first.
     """
-
-    def __init__(self, history: DataFrame):
-        came_from = F.nullif(known("previous.track_id"), F.col("track_id"))
-        self._steps = checkpoint(
-            with_previous(dated(history), ["track_id"])
-            .where(is_known("track_id"))
-            .groupBy("listener_id", "track_id", "artist_name", came_from.alias("came_from"))
-            .count()
-        )
-        played = self._steps.groupBy("listener_id", "track_id").agg(
-            F.sum("count").alias("n_plays"), F.min(known("artist_name")).alias("artist_name")
-        )
-        self._played, size = measured(checkpoint, played, n_plays=F.sum("n_plays"))
-        tracks = self._played.groupBy("track_id").agg(
-            (F.sum("n_plays") / (size["n_plays"] or 1)).alias("popularity"),
-            F.count("*").alias("n_listeners"),
-            F.min("artist_name").alias("artist_name"),
-        )
-        self._chart = number_rows(tracks, [F.desc("popularity"), "track_id"], "chart_place")
-
-    def recommend(self, places: int = 10, personal: bool = True) -> DataFrame:
-        """Each listener's best unplayed tracks; unless `personal`, simply the most played."""
-        cues, links = self._chart_cues(places), self._chart_links()
-        if personal:
-            cues = cues.unionByName(self._taste_cues())
-            links = links.unionByName(self._taste_links())
-        score = (F.sum(F.col("taste") * F.col("chance")) + F.max("popularity")) / 3
-        scores = (
-            attach(cues, links, ["route", "cue"], ["listener_id"], "inner")
-            .groupBy("listener_id", "track_id")
-            .agg(score.alias("score"))
-            .join(self._played, ["listener_id", "track_id"], "left_anti")
-        )
-        best = top_per_group(scores, ["listener_id"], [F.desc("score"), "track_id"], places)
-        return best.select("listener_id", "place", "track_id", "score")
-
-    def _chart_cues(self, places: int) -> DataFrame:
-        """The chart pages on which each listener is sure to find `places` unplayed tracks."""
-        last_page = F.floor((F.count("*") + places - 1) / _CHART_PAGE).cast("int")
-        return (
-            self._played.groupBy("listener_id")
-            .agg(F.sequence(F.lit(0), last_page).alias("pages"))
-            .selectExpr("listener_id", "explode(pages) AS page")
-            .selectExpr("listener_id", "'chart' AS route", "string(page) AS cue", "0D AS taste")
-        )
-
-    def _chart_links(self) -> DataFrame:
-        page = f"string((chart_place - 1) DIV {_CHART_PAGE})"
-        return self._chart.selectExpr(
-            "'chart' AS route", f"{page} AS cue", "track_id", "0D AS chance", "popularity"
-        )
-
-    def _taste_cues(self) -> DataFrame:
-        """The share of each listener's plays that each track and each artist has."""
-        return (
-            with_group_totals(self._played, ["listener_id"], ["track_id"], total=(F.sum, "n_plays"))
-            .selectExpr(
-                "listener_id",
-                "stack(2, 'track', track_id, 'artist', artist_name) AS (route, cue)",
-                "n_plays",
-                "total",
-            )
-            .groupBy("listener_id", "route", "cue")
-            .agg((F.sum("n_plays") / F.max("total")).alias("taste"))
-        )
-
-    def _taste_links(self) -> DataFrame:
-        """Where each track and each artist leads, weighted by the listeners who go that way."""
-        beside = (
-            self._steps.dropna(subset="came_from")
-            .selectExpr(
-                "listener_id",
-                "stack(2, came_from, track_id, track_id, came_from) AS (cue, track_id)",
-            )
-            .groupBy(F.lit("track").alias("route"), "cue", "track_id")
-            .agg(F.count_distinct("listener_id").alias("weight"))
+    came_from = F.nullif(known("previous.track_id"), F.col("track_id")).alias("came_from")
+    steps = checkpoint(
+        with_previous(dated(history), ["track_id"])
+        .where(is_known("track_id"))
+        .select("listener_id", "track_id", known("artist_name").alias("artist_name"), came_from)
+    )
+    played, n_played = counted(
+        steps.groupBy("listener_id", "track_id").agg(
+            F.count("*").alias("n_plays"), F.min("artist_name").alias("artist_name")
         )
-        by_artist = self._chart.dropna(subset="artist_name").selectExpr(
-            "'artist' AS route", "artist_name AS cue", "track_id", "n_listeners AS weight"
+    )
+    tracks = played.groupBy("track_id").agg(
+        (F.count("*") / max(n_played, 1)).alias("popularity"),
+        F.sum("n_plays").alias("n_plays"),
+        F.count("*").alias("n_listeners"),
+        F.min("artist_name").alias("artist_name"),
+    )
+    chart = number_rows(tracks, [F.desc("popularity"), "track_id"], "chart_place")
+    chart = number_rows(chart, [F.desc("n_plays"), "chart_place"], "place_by_plays")
+
+    scores = (
+        attach(_cues(played, places), _links(steps, chart), _CUE, ["listener_id"], "inner")
+        .groupBy("listener_id", "chart_place", "popularity", "n_plays")
+        .agg(
+            F.expr("zeroifnull(sum(taste * chance)) AS affinity"),
+            F.expr("bool_or(route = 'plays') AS much_played"),
+            F.expr("bool_or(is_cue) AS played"),
         )
-        cue = ["route", "cue"]
-        strongest = top_per_group(
-            beside.unionByName(by_artist), cue, [F.desc("weight"), "track_id"], LINKS_PER_CUE
+        .where("played IS NULL")
+        .selectExpr(
+            "listener_id",
+            "chart_place",
+            f"""stack(2, '{PERSONAL}', (affinity + popularity) / 3,
+                '{MOST_PLAYED}', if(much_played, double(n_plays), NULL)) AS (method, score)""",
         )
-        chance = F.col("weight") / F.sum("weight").over(Window.partitionBy(*cue))
-        links = strongest.select(*cue, "track_id", chance.alias("chance"))
-        return attach(links, self._chart.select("track_id", "popularity"), ["track_id"], cue)
+        .dropna(subset="score")
+    )
+    best_first = [F.desc("score"), "chart_place"]
+    best = top_per_group(scores, ["listener_id", "method"], best_first, places)
+    named = attach(best, chart.select("chart_place", "track_id"), ["chart_place"], ["listener_id"])
+    return named.select("method", "listener_id", "place", "track_id", "score")
 
 
-def hit_report(later_plays: DataFrame, **recommendations: DataFrame) -> DataFrame:
-    """Per named method, how many of its recommendations their listeners went on to play."""
+def hit_report(recommendations: DataFrame, later_plays: DataFrame) -> DataFrame:
+    """Per method, how many of its recommendations their listeners went on to play."""
     heard = later_plays.select("listener_id", "track_id", F.lit(True).alias("hit")).distinct()
-    labelled = [rows.withColumn("method", F.lit(name)) for name, rows in recommendations.items()]
     return (
-        reduce(DataFrame.unionByName, labelled)
-        .join(heard, ["listener_id", "track_id"], "left")
+        recommendations.join(heard, ["listener_id", "track_id"], "left")
         .groupBy("method")
         .agg(F.count("*").alias("n_recommended"), F.count("hit").alias("n_hits"))
         .withColumn("hit_rate", F.col("n_hits") / F.col("n_recommended"))
     )
+
+
+def _cues(played: DataFrame, places: int) -> DataFrame:
+    """Each listener's cues.
+
+    These are their tracks and artists, with a share of their plays as `taste`, and as many chart
+    pages as are sure to hold `places` tracks that they have not played.
+    """
+    listeners = played.groupBy("listener_id").agg(
+        F.sum("n_plays").alias("total"), F.count("*").alias("n_tracks")
+    )
+    tracks = played.selectExpr("listener_id", "'track' AS route", "track_id AS cue", "n_plays")
+    artists = played.groupBy("listener_id", F.lit("artist"), "artist_name").sum("n_plays")
+    tastes = attach(tracks.union(artists), listeners, ["listener_id"], ["cue"]).selectExpr(
+        "listener_id", *_CUE, "n_plays / total AS taste"
+    )
+    pages = listeners.selectExpr(
+        "listener_id", f"explode(sequence(0, (n_tracks + {places} - 1) DIV {_CHART_PAGE})) AS page"
+    ).selectExpr("listener_id", "stack(2, 'audience', 'plays') AS route", "string(page) AS cue")
+    return tastes.unionByName(pages, allowMissingColumns=True)
+
+
+def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
+    """The tracks that each cue leads to, with a `chance` by how many listeners go that way.
+
+    Every track also leads to itself (`is_cue`), which marks it as played.
+    """
+    beside = (
+        steps.dropna(subset="came_from")
+        .selectExpr("*", "stack(2, came_from, track_id, track_id, came_from) AS (cue, next)")
+        .groupBy(F.lit("track").alias("route"), "cue", F.col("next").alias("track_id"))
+        .agg(F.count_distinct("listener_id").alias("weight"))
+    )
+    by_artist = chart.dropna(subset="artist_name").selectExpr(
+        "'artist' AS route", "artist_name AS cue", "track_id", "n_listeners AS weight"
+    )
+    strongest = top_per_group(
+        beside.unionByName(by_artist), _CUE, [F.desc("weight"), "track_id"], LINKS_PER_CUE
+    ).withColumn("chance", F.col("weight") / F.sum("weight").over(Window.partitionBy(_CUE)))
+
+    placing = ("chart_place", "popularity", "n_plays")
+    learned = attach(strongest, chart.select("track_id", *placing), ["track_id"], ["cue"])
+    fixed = chart.selectExpr(
+        f"""stack(3, 'audience', string((chart_place - 1) DIV {_CHART_PAGE}), NULL,
+                     'plays', string((place_by_plays - 1) DIV {_CHART_PAGE}), NULL,
+                     'track', track_id, true) AS (route, cue, is_cue)""",
+        *placing,
+    )
+    return learned.select(*_CUE, *placing, "chance").unionByName(fixed, allowMissingColumns=True)

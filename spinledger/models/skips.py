@@ -5,18 +5,17 @@ logistic regression weighs that against the habits of the listener and the recor
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.history import PLAY_KEY, dated
 from spinledger.operators.joins import attach
 from spinledger.operators.sessions import micros_between, with_previous
-from spinledger.session import checkpoint
+from spinledger.session import checkpoint, run_together
 
 SKIP_REPORT = "n_rated bigint, log_loss double, constant_log_loss double"
 
@@ -36,16 +35,13 @@ _LEAST_PROBABILITY = 1e-3
 
 def play_features(history: DataFrame) -> DataFrame:
     """Dated plays with what the model knows of their context. No skip flag enters a feature."""
-    seconds = micros_between("previous.played_at", "played_at") / 1e6
     # Rows less than a second apart are one play seen by both sources, not a very short play.
-    context = [(seconds >= 1) & (seconds < limit) for limit in LENGTH_STEPS]
-    context.append(F.col("artist_name") == F.col("previous.artist_name"))
-    return with_previous(dated(history), ["artist_name"]).select(
-        "listener_id",
-        "played_at",
-        "track_id",
-        "skipped",
-        *(F.coalesce(flag, F.lit(False)).alias(name) for flag, name in zip(context, _CONTEXT)),
+    lengths = (f"seconds >= 1 AND seconds < {limit} AS under_{limit}s" for limit in LENGTH_STEPS)
+    return (
+        with_previous(dated(history), ["artist_name"])
+        .withColumn("seconds", micros_between("previous.played_at", "played_at") / 1e6)
+        .withColumn("same_artist", F.col("artist_name") == F.col("previous.artist_name"))
+        .selectExpr("listener_id", "played_at", "track_id", "skipped", "same_artist", *lengths)
     )
 
 
@@ -59,7 +55,7 @@ def overall_rate(plays: DataFrame) -> float:
 class SkipModel:
     """A fitted regression, and per key column a table of how far each value shifts the odds."""
 
-    regression: PipelineModel
+    regression: LogisticRegressionModel
     habits: dict[str, DataFrame]
 
     @classmethod
@@ -76,17 +72,15 @@ class SkipModel:
             # A training row is left out of its own rate, or the rate would give away its label.
             others = _habit(n_skipped - F.col("label"), n_rated - 1, rate)
             examples = attach(examples, counts, [key], PLAY_KEY).select(
-                *examples.columns, F.zeroifnull(others).alias(f"{key}_habit")
+                *examples.columns, others.alias(f"{key}_habit")
             )
         # A prior of one featureless example per class keeps the fit defined for any history.
         prior = features.sparkSession.range(2, numPartitions=1).toDF("label")
         examples = examples.select("label", *_FEATURES).unionByName(prior, allowMissingColumns=True)
-        stages = [
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
-        ]
-        regression = Pipeline(stages=stages).fit(checkpoint(examples.fillna(0).fillna(False)))
-        return cls(regression, habits)
+        # Habits are coarse enough that many examples are equal; each kind is fitted once.
+        kinds = checkpoint(examples.groupBy(examples.columns).count())
+        regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="count")
+        return cls(regression.fit(_with_vector(kinds)), habits)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SkipModel":
@@ -95,21 +89,21 @@ class SkipModel:
             key: spark.read.schema(f"{key} {kind}, {key}_habit double").parquet(f"{path}/{key}")
             for key, kind in HABIT_KEYS.items()
         }
-        return cls(PipelineModel.load(f"{path}/regression"), habits)
+        return cls(LogisticRegressionModel.load(f"{path}/regression"), habits)
 
     def save(self, path: str) -> None:
         """Write the model to a folder that does not exist yet."""
-        self.regression.save(f"{path}/regression")
-        for key, table in self.habits.items():
-            table.write.parquet(f"{path}/{key}")
+        writes = [partial(rows.write.parquet, f"{path}/{key}") for key, rows in self.habits.items()]
+        spark = SparkSession.active()
+        run_together(spark, partial(self.regression.save, f"{path}/regression"), *writes)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Each row of `play_features` with a `skip_probability` strictly between 0 and 1."""
         for key, table in self.habits.items():
-            features = attach(features, table, [key], PLAY_KEY).fillna(0, [f"{key}_habit"])
+            features = attach(features, table, [key], PLAY_KEY)
         estimate = vector_to_array(F.col("probability"))[1]
         bounded = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * estimate
-        return self.regression.transform(features).select(
+        return self.regression.transform(_with_vector(features)).select(
             "listener_id", "played_at", "track_id", "skipped", bounded.alias("skip_probability")
         )
 
@@ -128,6 +122,12 @@ def evaluate(scored: DataFrame, constant_rate: float) -> DataFrame:
 
 
 def _habit(n_skipped: Column, n_rated: Column, rate: float) -> Column:
-    """The log of the smoothed odds of a skip over the overall odds; 0 without any plays."""
+    """The log of the smoothed odds of a skip over the overall odds, to one decimal."""
     odds = (n_skipped + PRIOR_PLAYS * rate) / (n_rated - n_skipped + PRIOR_PLAYS * (1 - rate))
-    return F.log(odds * (1 - rate) / rate)
+    return F.bround(F.log(odds * (1 - rate) / rate), 1)
+
+
+def _with_vector(plays: DataFrame) -> DataFrame:
+    """Add the `features` vector, in which anything unknown, like an unseen track, counts as 0."""
+    values = ", ".join(f"zeroifnull(double({name}))" for name in _FEATURES)
+    return plays.withColumn("features", array_to_vector(F.expr(f"array({values})")))

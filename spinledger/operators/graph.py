@@ -1,34 +1,52 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Each loop stores its state in the shared folder as it goes, so plans stay short and a lost
-executor costs one step at most. Only a few totals per step leave the executors.
+executor costs a few steps at most. Only a few totals per step leave the executors.
 """
 
+import itertools
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import with_group_totals
-from spinledger.session import (
-    cached,
-    checkpoint,
-    counted,
-    measured,
-    settings,
-    shuffle_partitions,
-    stage,
-)
-
-LINKS_PER_SHARD = 50_000
-
-_RANK_STEPS_PER_CHECKPOINT = 8
-_LEVELS_PER_FOLD = 32
+from spinledger.session import cached, checkpoint, measured, settings, shuffle_partitions, stage
+
+LINKS_PER_SHARD = 20_000
+
+_STEPS_PER_CHECKPOINT = 6
 _MAX_SWEEPS_PER_LEVEL = 12
 
 
+@dataclass(frozen=True)
+class _Network:
+    """Weighted links that stay put while node states travel along them, step after step.
+
+    A hub's links are split into `shards`, so that no task holds them all. Every node has a link
+    to itself (`is_loop`), if only of weight 0, through which it keeps its own state.
+    """
+
+    links: DataFrame
+    n_nodes: int
+    total_weight: int
+    has_hubs: bool
+
+    def nodes(self) -> DataFrame:
+        """Each `node` with its number of `shards` and the `outflow` of weight from it."""
+        return self.links.where("is_loop").selectExpr("source AS node", "shards", "outflow")
+
+    def send(self, state: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The links, each with `columns` of its source's `state`."""
+        # Without hubs, a state is already where its links are and needs no shuffle.
+        copies = ["explode(sequence(0, shards - 1)) AS shard"] if self.has_hubs else []
+        sent = state.selectExpr("node AS source", *copies, *columns)
+        return self.links.join(sent.hint("shuffle_hash"), _placement(self.has_hubs))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least node (`root`) of every other `node`'s component, for edges `source`, `target`.
 
@@ -52,26 +70,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stage(small.select(_high_to_low(moved, least)).distinct())
 
 
-def hop_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
-    """The `hops` from the `start` nodes to each `node` that they reach.
-
-    Nodes are one hop apart if they share a `group`. The search goes from nodes to groups and
-    back, so a group costs as many rows as it has members, not as many as it has pairs.
-    """
-    frontier, size = counted(start.select("node", F.lit(0).alias("hops")), stage)
-    levels, recent, hops = [frontier], frontier, 0
-    while size:
-        hops += 1
-        groups = memberships.join(frontier, "node", "left_semi").select("group").distinct()
-        reached = memberships.join(groups, "group", "left_semi").select("node").distinct()
-        # Links go both ways, so a neighbour seen before is in one of the last two levels.
-        fresh = reached.join(recent, "node", "left_anti").withColumn("hops", F.lit(hops))
-        fresh, size = counted(fresh, stage)
-        recent, frontier = frontier.unionByName(fresh), fresh
-        levels.append(fresh)
-        if len(levels) >= _LEVELS_PER_FOLD:
-            levels = [stage(reduce(DataFrame.unionByName, levels))]
-    return reduce(DataFrame.unionByName, levels)
+def distances(
+    nodes: DataFrame, edges: DataFrame, start: DataFrame, links_per_shard: int = LINKS_PER_SHARD
+) -> DataFrame:
+    """Each `node`'s `distance` from a `start` node along undirected edges; null without a path."""
+    links = _with_loops(_both_ways(edges, ["1 AS weight"]), nodes)
+    step = [
+        F.expr("min(distance + weight) AS distance"),
+        F.expr("max(shards) FILTER (WHERE is_loop) AS shards"),
+    ]
+    with _network(links, links_per_shard) as network:
+        state = network.nodes().join(start.selectExpr("node", "0 AS distance"), "node", "left")
+        for searched in itertools.count(_STEPS_PER_CHECKPOINT, _STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                offers = network.send(state, ["distance"]).where("is_loop OR distance IS NOT NULL")
+                state = offers.groupBy(F.expr("target AS node")).agg(*step)
+            state, found = measured(checkpoint, state, farthest=F.zeroifnull(F.max("distance")))
+            if found["farthest"] < searched:
+                return state.select("node", "distance")
 
 
 def page_rank(
@@ -81,37 +97,30 @@ def page_rank(
     tolerance: float = 1e-8,
     links_per_shard: int = LINKS_PER_SHARD,
 ) -> DataFrame:
-    """Each `node`'s PageRank `score` over distinct edges `source`, `target`, `weight`.
+    """Each `node`'s PageRank `score` over the edges `source`, `target`, `weight`.
 
     A walker at a node without edges jumps to any node. The scores sum to 1, and their errors sum
-    to at most `tolerance`. The links are shuffled once and stay put; each step moves only ranks.
+    to at most `tolerance`.
     """
-    spark = nodes.sparkSession
-    links, size = measured(
-        checkpoint,
-        _rank_links(nodes, edges, links_per_shard),
-        n_links=F.count("*"),
-        n_nodes=F.count("shards"),
-    )
-    ranks = links.dropna(subset="shards").select(F.col("source").alias("node"), "shards")
-    if not size["n_nodes"]:
-        return ranks.select("node", F.lit(0.0).alias("score"))
-    ranks = ranks.withColumn("score", F.lit(1 / size["n_nodes"]))
-    jump = (1 - damping) / size["n_nodes"]
-
-    # Every step has the same known size, so planning each one afresh would gain nothing.
-    partitions = min(shuffle_partitions(spark), 1 + math.ceil(size["n_links"] / links_per_shard))
-    fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
-    with settings(spark, fixed), cached(links.repartition(partitions, "source", "shard")) as links:
+    with _network(_with_loops(edges, nodes), links_per_shard) as network:
+        uniform = 1 / max(network.n_nodes, 1)
+        inflow = F.expr("sum(score * zeroifnull(try_divide(weight, outflow)))")
+        step = [
+            ((1 - damping) * uniform + damping * inflow).alias("score"),
+            F.expr("max(score) FILTER (WHERE is_loop) AS previous"),
+            F.expr("max(shards) FILTER (WHERE is_loop) AS shards"),
+            F.expr("max(outflow) FILTER (WHERE is_loop) AS outflow"),
+        ]
+        ranks = network.nodes().withColumn("score", F.lit(uniform))
         while True:
-            for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-                ranks = _rank_step(links, ranks, damping, jump)
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                ranks = network.send(ranks, ["score"]).groupBy(F.expr("target AS node")).agg(*step)
             ranks, mass = measured(
                 checkpoint,
                 ranks,
-                total=F.sum("score"),
-                change=F.sum(F.abs(F.col("score") - F.col("previous"))),
-                stranded=F.sum(F.when(F.col("shards") == 0, F.col("score")).otherwise(0.0)),
+                total=F.expr("coalesce(sum(score), 1)"),
+                change=F.expr("zeroifnull(sum(abs(score - previous)))"),
+                stranded=F.expr("sum(if(outflow = 0, score, 0))"),
             )
             if 2 * mass["change"] * damping / (1 - damping) <= tolerance * mass["total"]:
                 return ranks.select("node", (F.col("score") / mass["total"]).alias("score"))
@@ -121,138 +130,131 @@ def page_rank(
             ranks = ranks.withColumn("score", F.col("score") * scale)
 
 
-def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
-    """A `community` for each `node` of the undirected edges `source`, `target`, `weight`.
+def communities(
+    nodes: DataFrame,
+    edges: DataFrame,
+    min_gain: float = 0.002,
+    links_per_shard: int = LINKS_PER_SHARD,
+) -> DataFrame:
+    """A `community` for each `node`, from the undirected edges `source`, `target`, `weight`.
 
     This is the Louvain method (Blondel et al., 2008) with parallel sweeps: nodes move to the
     neighbouring community that raises modularity most, then communities become the nodes of a
     smaller graph. It ends when all possible moves together promise less than `min_gain`.
     """
-    links, membership = _both_ways(edges, ["weight"]), None
+    links = _with_loops(_both_ways(edges, ["weight"]), nodes)
+    membership = nodes.selectExpr("node", "node AS community")
     while True:
-        links, size = measured(stage, _community_links(links), volume=F.sum("weight"))
-        labels, improved = _sweep_until_settled(links, size["volume"] or 1, min_gain)
-        if membership is None:
-            membership = labels
-        elif improved:
-            membership = stage(_relabel(membership, "community", labels))
-        if not improved:
+        links = stage(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        with_degrees = with_group_totals(links, ["target"], ["source"], degree=(F.sum, "weight"))
+        with _network(with_degrees, links_per_shard) as network:
+            labels = _best_labels(network, min_gain)
+        if labels is None:
             return membership
+        membership = stage(_relabel(membership, "community", labels))
         links = _relabel(_relabel(links, "source", labels), "target", labels)
 
 
-def _high_to_low(one: Column, other: Column) -> list[Column]:
-    return [F.greatest(one, other).alias("source"), F.least(one, other).alias("target")]
-
-
-def _both_ways(edges: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(F.struct("source", "target"), backwards)), *carried)
+@contextmanager
+def _network(links: DataFrame, links_per_shard: int) -> Iterator[_Network]:
+    """Shard `links`, which include a loop per node, and keep them partitioned for the block."""
+    spark = links.sparkSession
+    totals = {"outflow": (F.sum, "weight"), "fan_out": (F.sum, F.lit(1))}
+    sharded = (
+        with_group_totals(links, ["source"], ["target"], **totals)
+        .withColumn("shards", F.ceil(F.col("fan_out") / links_per_shard))
+        .selectExpr("*", "pmod(xxhash64(target), shards) AS shard", "source = target AS is_loop")
+        .drop("fan_out")
+    )
+    sharded, size = measured(
+        checkpoint,
+        sharded,
+        links=F.count("*"),
+        nodes=F.count_if("is_loop"),
+        weight=F.zeroifnull(F.sum("weight")),
+        has_hubs=F.count_if(F.col("shards") > 1) > 0,
+    )
+    partitions = min(shuffle_partitions(spark), 1 + math.ceil(size["links"] / links_per_shard))
+    # All steps are alike and of known size, so they share one plan and one compiled class.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    placed = sharded.repartition(partitions, *_placement(size["has_hubs"]))
+    with settings(spark, fixed_plan), cached(placed):
+        yield _Network(placed, size["nodes"], size["weight"], size["has_hubs"])
 
 
-def _rank_links(nodes: DataFrame, edges: DataFrame, links_per_shard: int) -> DataFrame:
-    """Edges with their `share` of the source's weight; a hub's edges are split into shards.
+def _placement(has_hubs: bool) -> list[str]:
+    return ["source", "shard"] if has_hubs else ["source"]
 
-    Every node also links to itself with no share. That link keeps the node in each step's result
-    and tells the number of its `shards`, which is 0 if it has no edges.
-    """
-    shards = F.ceil(F.col("fan_out") / links_per_shard)
-    weighed = with_group_totals(
-        edges, ["source"], ["target"], outflow=(F.sum, "weight"), fan_out=(F.sum, F.lit(1))
-    ).select(
-        "source",
-        "target",
-        F.pmod(F.xxhash64("target"), shards).alias("shard"),
-        (F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    fan_outs = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("fan_out"))
-    to_self = nodes.join(fan_outs, "node", "left").select(
-        F.col("node").alias("source"),
-        F.col("node").alias("target"),
-        F.lit(0).alias("shard"),
-        F.lit(0.0).alias("share"),
-        F.zeroifnull(shards).alias("shards"),
-    )
-    return weighed.unionByName(to_self, allowMissingColumns=True)
 
+def _with_loops(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return links.unionByName(nodes.selectExpr("node AS source", "node AS target", "0 AS weight"))
 
-def _rank_step(links: DataFrame, ranks: DataFrame, damping: float, jump: float) -> DataFrame:
-    per_shard = ranks.selectExpr(
-        "node AS source", "explode(sequence(0, greatest(shards - 1, 0))) AS shard", "score"
-    )
-    return (
-        links.join(per_shard.hint("shuffle_hash"), ["source", "shard"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("shards").isNotNull(), F.col("score"))).alias("previous"),
-            F.max("shards").alias("shards"),
-        )
-    )
 
+def _high_to_low(one: Column, other: Column) -> list[Column]:
+    return [F.greatest(one, other).alias("source"), F.least(one, other).alias("target")]
 
-def _community_links(links: DataFrame) -> DataFrame:
-    """Merged links with their source's `degree`.
 
-    Each node gets a link to itself, if only of weight 0, so that staying is among its choices.
-    """
-    loop = F.struct("source", F.col("source").alias("target"), F.lit(0).alias("weight"))
-    merged = (
-        links.select(F.inline(F.array(F.struct("source", "target", "weight"), loop)))
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return with_group_totals(merged, ["source"], ["target"], degree=(F.sum, "weight"))
+def _both_ways(edges: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    both = "stack(2, source, target, target, source) AS (source, target)"
+    return edges.selectExpr(both, *carried)
 
 
-def _sweep_until_settled(links: DataFrame, volume: int, min_gain: float) -> tuple[DataFrame, bool]:
-    """Move nodes between communities, from one each; also tell whether that did any good."""
-    source = F.col("source")
-    state = links.where(source == F.col("target")).select(
-        source.alias("node"), source.alias("community"), "degree", F.lit(0).alias("sweep")
-    )
-    modularities, labellings = [], []
+def _best_labels(network: _Network, min_gain: float) -> DataFrame | None:
+    """Move nodes between communities, starting from one each; None if that does no good."""
+    volume = max(network.total_weight, 1)
+    state = network.nodes().selectExpr("*", "node AS community", "0 AS sweep")
+    modularities, states = [], []
     for _ in range(_MAX_SWEEPS_PER_LEVEL):
-        labellings.append(state.select("node", "community"))
-        state, seen = measured(
+        states.append(state)
+        state, fit = measured(
             stage,
-            _sweep(links, state, volume),
-            modularity=F.zeroifnull(F.sum("fit_now") / volume),
-            gain=F.zeroifnull(2 * F.sum(F.col("best_fit") - F.col("fit_now")) / volume),
+            _sweep(network, state, volume),
+            now=F.zeroifnull(F.sum("fit_now")),
+            best=F.zeroifnull(F.sum("best_fit")),
         )
-        modularities.append(seen["modularity"])
-        if seen["gain"] < min_gain:
+        modularities.append(fit["now"] / volume)
+        if 2 * (fit["best"] - fit["now"]) / volume < min_gain:
             break
-    # Simultaneous moves can cancel each other, so the best labelling need not be the last.
-    best = modularities.index(max(modularities))
-    improved = modularities[best] - modularities[0] > 1e-9
-    return labellings[best if improved else 0], improved
-
-
-def _sweep(links: DataFrame, state: DataFrame, volume: int) -> DataFrame:
-    """Let three nodes in four move. If all did, pairs would swap places for ever."""
-    placed = with_group_totals(state, ["community"], ["node"], size=(F.sum, "degree"))
-    is_loop, is_own = F.col("source") == F.col("target"), F.col("is_own")
-    size_without = F.col("size") - F.when(is_own, F.col("degree")).otherwise(0)
-    fit = F.col("pull") - F.col("degree") * (size_without / volume)
-    may_move = F.pmod(F.xxhash64("source", "sweep"), 4) > 0
+    # Simultaneous moves can cancel each other, so the best state need not be the last.
+    if max(modularities) - modularities[0] < 1e-9:
+        return None
+    return states[modularities.index(max(modularities))].select("node", "community")
+
+
+def _sweep(network: _Network, state: DataFrame, volume: int) -> DataFrame:
+    """Let three nodes in four join the community that they fit best.
+
+    A node fits by its weight towards a community, less the weight that chance would give it.
+    If all nodes moved at once, pairs would swap places for ever.
+    """
+    sized = with_group_totals(state, ["community"], ["node"], size=(F.sum, "outflow"))
+    fit = f"pull - degree * ((size - if(is_own, degree, 0)) / {volume})"
     return (
-        links.join(placed.selectExpr("node AS target", "community", "size", "sweep"), "target")
-        .groupBy("source", "degree", "sweep", "community", "size")
+        network.send(sized, ["community", "size", "sweep"])
+        .groupBy("target", "degree", "sweep", "community", "size")
+        .agg(
+            F.expr("sum(if(is_loop, 0, weight)) AS pull"),
+            F.expr("max(is_loop) AS is_own"),
+            F.expr("max(shards) FILTER (WHERE is_loop) AS shards"),
+        )
+        .groupBy("target", "degree", "sweep")
         .agg(
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("pull"),
-            F.max(is_loop).alias("is_own"),
+            F.expr(f"max(struct({fit} AS fit, is_own, community)) AS best"),
+            F.expr(f"max(struct({fit} AS fit, community, shards)) FILTER (WHERE is_own) AS own"),
         )
-        .withColumn("choice", F.struct(fit.alias("fit"), "is_own", "community"))
-        .groupBy("source", "degree", "sweep")
-        .agg(F.max("choice").alias("best"), F.max(F.when(is_own, F.col("choice"))).alias("own"))
-        .select(
-            F.col("source").alias("node"),
-            F.when(may_move, F.col("best")).otherwise(F.col("own"))["community"].alias("community"),
-            "degree",
-            (F.col("sweep") + 1).alias("sweep"),
-            F.col("own.fit").alias("fit_now"),
-            F.col("best.fit").alias("best_fit"),
+        .selectExpr(
+            "target AS node",
+            "if(pmod(xxhash64(target, sweep), 4) > 0, best.community, own.community) AS community",
+            "own.shards",
+            "degree AS outflow",
+            "sweep + 1 AS sweep",
+            "own.fit AS fit_now",
+            "best.fit AS best_fit",
         )
     )
 

@@ -53,7 +53,10 @@ def attach(
 
     dealt = salted(facts, lambda salts: F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(dimension, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    # If a task can hold its part of the dimension, the facts need no sorting.
+    bytes_per_task = size["n_bytes"] / shuffle_partitions(facts.sparkSession)
+    strategy = "shuffle_hash" if bytes_per_task <= broadcast_bytes else "merge"
+    return dealt.join(repeated.hint(strategy), [*keys, _SALT], how).drop(_SALT)
 
 
 def with_group_totals(

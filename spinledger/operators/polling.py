@@ -5,16 +5,18 @@ until one reaches the listener's cursor or the payload reaches its cap, and keep
 whole. Here the feed is a table, so paging is row numbering and stopping is a running total.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.documents import encode_json
-from spinledger.functions.names import batch_name, primary_artist
+from spinledger.functions.names import batch_name
 from spinledger.functions.times import instant, parse_cursor, parse_play_time
 from spinledger.operators.joins import attach
 from spinledger.operators.ordering import SLICE, accumulate_before, number_within, top_per_group
+from spinledger.session import checkpoint, measured
 
 PAGE_SIZE = 50
 MAX_POLL_BYTES = 2**30
@@ -23,29 +25,29 @@ _PAGES_PER_SLICE = 256
 
 
 def timed_feed(feed: DataFrame) -> DataFrame:
-    """The feed rows with a valid time, flattened, and each as the JSON `item` that is archived."""
-    track, time = F.col("track"), parse_play_time(F.col("played_at"))
-    return feed.select(
+    """The feed rows with a valid time, flattened. `item` is the row as the service gave it."""
+    flat = feed.selectExpr(
         "feed_id",
         "listener_id",
-        time.alias("played_at"),
-        F.unix_millis(time).alias("played_ms"),
-        track["id"].alias("track_id"),
-        track["name"].alias("track_name"),
-        primary_artist(track["artists"])["name"].alias("artist_name"),
-        F.zeroifnull(F.array_size(track["artists"])).alias("n_artists"),
-        encode_json(F.struct("played_at", "track")).alias("item"),
-    ).where(F.col("played_at").isNotNull())
-
-
-def assign_pages(plays: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Add each play's `position` and `page` in its listener's feed, and the `last_page`."""
-    numbered = number_within(plays, ["listener_id"], _newest_first())
-    return numbered.withColumns(
-        {
-            "page": F.floor(F.col("position") / page_size),
-            "last_page": F.floor((F.col("group_size") - 1) / page_size),
-        }
+        "played_at",
+        "track.id AS track_id",
+        "track.name AS track_name",
+        "get(track.artists, 0).name AS artist_name",
+        "zeroifnull(array_size(track.artists)) AS n_artists",
+        "struct(played_at, track) AS item",
+    )
+    return (
+        flat.withColumn("played_at", parse_play_time(F.col("played_at")))
+        .dropna(subset="played_at")
+        .withColumn("played_ms", F.unix_millis("played_at"))
+    )
+
+
+def assign_pages(plays: DataFrame, columns: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each play's time and `columns`, its `position` and `page`, and its listener's `last_page`."""
+    narrow = plays.select("listener_id", "played_at", "feed_id", *columns)
+    return number_within(narrow, ["listener_id"], _newest_first()).selectExpr(
+        "*", f"position DIV {page_size} AS page", f"(group_size - 1) DIV {page_size} AS last_page"
     )
 
 
@@ -54,7 +56,7 @@ def page_cursors(feed: DataFrame, before: datetime, page_size: int = PAGE_SIZE)
     plays = timed_feed(feed).where(F.col("played_at") < instant(before))
     names = ("track_name", "artist_name")
     return (
-        assign_pages(plays.select("listener_id", "played_at", "feed_id", *names), page_size)
+        assign_pages(plays, names, page_size)
         .groupBy("listener_id", "page")
         .agg(*_page_extent(), F.max_by(F.struct(*names), "position").alias("oldest"))
         .withColumn("oldest_track", F.col("oldest.track_name"))
@@ -67,29 +69,37 @@ def capped_pages(
     feed: DataFrame, max_bytes: int = MAX_POLL_BYTES, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """The sizes of the pages that fit each listener's cap, and whether any were left behind."""
-    sizes = timed_feed(feed).select(
-        "listener_id", "played_at", "feed_id", F.octet_length("item").alias("n_bytes")
-    )
+    sized = timed_feed(feed).withColumn("n_bytes", F.octet_length(encode_json(F.col("item"))))
     pages = (
-        assign_pages(sizes, page_size)
+        assign_pages(sized, ["n_bytes"], page_size)
         .groupBy("listener_id", "page", "last_page")
         .agg(F.count("*").alias("n_plays"), F.sum("n_bytes").alias("page_bytes"))
     )
     # The cap bounds the number of pages in this window.
-    cut_short = F.max("cut_short").over(Window.partitionBy("listener_id")).alias("cut_short")
-    return _take_pages(pages, F.lit(False), max_bytes).select(
+    last_kept = F.max("page").over(Window.partitionBy("listener_id"))
+    cut_short = (last_kept < F.col("last_page")).alias("cut_short")
+    return cap_by_bytes(pages, max_bytes).select(
         "listener_id", "page", "n_plays", "page_bytes", "total_bytes", cut_short
     )
 
 
-def pack_pages(plays: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Pack `timed_feed` rows into one `{"items": [...]}` body per listener and page."""
-    carried = [column for column in plays.columns if column == "cursor_ms"]
-    in_order = F.sort_array(F.collect_list(F.struct("position", "item")))["item"]
+def cap_by_bytes(pages: DataFrame, max_bytes: int) -> DataFrame:
+    """Each listener's pages through the first at which `total_bytes` reaches `max_bytes`."""
+    sliced = pages.selectExpr("*", f"page DIV {_PAGES_PER_SLICE} AS {SLICE}")
+    size, before = F.col("page_bytes"), F.col("bytes_before")
+    return (
+        accumulate_before(sliced, ["listener_id"], ["page"], sums={"bytes_before": size})
+        .where((before < max_bytes) | (F.col("page") == 0))
+        .select(*pages.columns, (before + size).alias("total_bytes"))
+    )
+
+
+def pack_pages(paged: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Pack the `item`s of each page into one `{"items": [...]}` body, and describe the page."""
+    in_order = F.expr("sort_array(collect_list(struct(position, item))).item")
     body = F.concat(F.lit('{"items":['), F.array_join(in_order, ","), F.lit("]}"))
-    items = plays.select("listener_id", "played_at", "feed_id", "item", *carried)
     return (
-        assign_pages(items, page_size)
+        paged.withColumn("item", encode_json(F.col("item")))
         .groupBy("listener_id", "page", "last_page", *carried)
         .agg(*_page_extent(), F.sum(F.octet_length("item")).alias("page_bytes"), body.alias("body"))
     )
@@ -128,15 +138,38 @@ def poll(
     restart: bool = False,
     max_bytes: int = MAX_POLL_BYTES,
     page_size: int = PAGE_SIZE,
+    with_bodies: bool = True,
 ) -> DataFrame:
-    """The packed pages that a poll of every listener with a usable cursor fetches."""
+    """Poll every listener who has a usable cursor, once, and return the packed pages.
+
+    `cut_short` marks the page at which the cap ended a poll that had more to fetch.
+    """
     plays = _with_cursor(feed, cursors, restart)
     newer = F.col("played_ms") > F.col("cursor_ms")
     # At most one page's worth of older plays can be fetched; the rest are never shuffled.
-    overlap = top_per_group(plays.where(~newer), ["listener_id"], _newest_first(), page_size)
-    pages = pack_pages(plays.where(newer).unionByName(overlap.drop("place")), page_size)
-    return _take_pages(pages, F.col("oldest_ms") <= F.col("cursor_ms"), max_bytes).select(
-        "listener_id", "page", "cursor_ms", "n_plays", "newest_ms", "oldest_ms", "cut_short", "body"
+    older = top_per_group(plays.where(~newer), ["listener_id"], _newest_first(), page_size, "nth")
+    reachable = plays.where(newer).unionByName(older, allowMissingColumns=True)
+    # The n-th older play is fetched if it shares a page with the first, n - 1 places before it.
+    fetched = assign_pages(reachable, ["item", "cursor_ms", "nth"], page_size).where(
+        f"nth IS NULL OR nth - 1 <= position % {page_size}"
+    )
+    pages = pack_pages(fetched, ["cursor_ms"])
+    pages, size = measured(
+        checkpoint, pages if with_bodies else pages.drop("body"), n_bytes=F.sum("page_bytes")
+    )
+    if (size["n_bytes"] or 0) < max_bytes:
+        return pages.withColumn("cut_short", F.lit(False))
+
+    crossings = (
+        cap_by_bytes(pages.select("listener_id", "page", "page_bytes"), max_bytes)
+        .where(F.col("total_bytes") >= max_bytes)
+        .selectExpr("listener_id", "page AS capped_at")
+    )
+    cut_short = F.expr("page <=> capped_at AND page < last_page AND oldest_ms > cursor_ms")
+    return (
+        attach(pages, crossings, ["listener_id"], spread_by=["page"])
+        .where("capped_at IS NULL OR page <= capped_at")
+        .select(*pages.columns, cut_short.alias("cut_short"))
     )
 
 
@@ -188,23 +221,3 @@ def _page_extent() -> list[Column]:
 def _with_cursor(feed: DataFrame, cursors: DataFrame, restart: bool) -> DataFrame:
     starts = cursors.select("listener_id", start_cursor(restart).alias("cursor_ms")).dropna()
     return attach(timed_feed(feed), starts, ["listener_id"], spread_by=["feed_id"], how="inner")
-
-
-def _take_pages(pages: DataFrame, is_final: Column, max_bytes: int) -> DataFrame:
-    """Keep a listener's pages through the first that `is_final` or that reaches `max_bytes`.
-
-    `cut_short` marks a page at which the cap ended a poll that had more to fetch.
-    """
-    counted = accumulate_before(
-        pages.withColumn(SLICE, F.floor(F.col("page") / _PAGES_PER_SLICE)),
-        ["listener_id"],
-        ["page"],
-        sums={"bytes_before": F.col("page_bytes"), "finals_before": is_final.cast("int")},
-    )
-    under_cap = (F.col("bytes_before") < max_bytes) | (F.col("page") == 0)
-    has_more = ~is_final & (F.col("page") < F.col("last_page"))
-    return (
-        counted.where(under_cap & (F.col("finals_before") == 0))
-        .withColumn("total_bytes", F.col("bytes_before") + F.col("page_bytes"))
-        .withColumn("cut_short", (F.col("total_bytes") >= max_bytes) & has_more)
-    )

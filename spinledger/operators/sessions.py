@@ -46,7 +46,8 @@ def with_previous(
     """Add `previous`: the time and `columns` of the listener's play before, if within `gap`."""
 
     def previous(nearby: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.lag(F.struct("played_at", *columns)).over(nearby.orderBy("played_at"))}
+        play = F.struct("played_at", *columns)
+        return {"previous": F.lag(play).over(nearby.orderBy("played_at"))}
 
     in_session = micros_between("previous.played_at", "played_at") <= micros(gap)
     lagged = with_neighbours(plays, ["listener_id"], previous, back=gap)

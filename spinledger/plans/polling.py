@@ -4,12 +4,11 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spinledger.operators import polling
 from spinledger.plans.loading import LoadSummary, reload_recent_plays
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import checkpoint, measured
+from spinledger.session import run_together
 from spinledger.sources.objects import read_objects
 
 log = logging.getLogger(__name__)
@@ -33,29 +32,27 @@ def sync_recent_plays(
     are archived before the cursors move, so a stop in between can repeat a play but not lose it.
     """
     state = warehouse.cursors.read()
-    pages, totals = measured(
-        checkpoint,
-        polling.poll(feed, state, restart, max_bytes),
-        n_fetched=F.zeroifnull(F.sum("n_plays")),
-        n_cut_short=F.count_if("cut_short"),
-    )
+    pages = polling.poll(feed, state, restart, max_bytes)
     n_batches = warehouse.play_archive.append(polling.as_batches(pages, "cursor_ms", _run_id()))
-    log.info("Archived %d plays in %d batches", totals["n_fetched"], n_batches)
-    if totals["n_cut_short"]:
-        log.warning("The cap cut %d polls short; restart with a higher one", totals["n_cut_short"])
-    warehouse.cursors.replace(polling.advance_cursors(state, pages, restart))
-    return reload_recent_plays(warehouse, warehouse.play_archive.location())
+    log.info("Archived %d batches in %s", n_batches, warehouse.play_archive.root)
+    _, summary = run_together(
+        warehouse.spark,
+        lambda: _save_cursors(warehouse, polling.advance_cursors(state, pages, restart)),
+        lambda: reload_recent_plays(warehouse, warehouse.play_archive.location()),
+    )
+    return summary
 
 
 def move_cursors(warehouse: Warehouse, feed: DataFrame) -> None:
     """Save the cursors that a poll of `feed` leads to, as after a backfill that archived it."""
     state = warehouse.cursors.read()
-    warehouse.cursors.replace(polling.advance_cursors(state, polling.poll(feed, state)))
+    pages = polling.poll(feed, state, with_bodies=False)
+    _save_cursors(warehouse, polling.advance_cursors(state, pages))
 
 
 def backfill_archive(warehouse: Warehouse, feed: DataFrame) -> int:
     """Archive the whole feed, each page named after its oldest play; return how many pages."""
-    pages = polling.pack_pages(polling.timed_feed(feed))
+    pages = polling.pack_pages(polling.assign_pages(polling.timed_feed(feed), ["item"]))
     return warehouse.play_archive.append(polling.as_batches(pages, "oldest_ms", _run_id()))
 
 
@@ -64,5 +61,11 @@ def compact_play_archive(warehouse: Warehouse, folder: str) -> int:
     return warehouse.play_archive.add_missing(read_objects(warehouse.spark, folder))
 
 
+def _save_cursors(warehouse: Warehouse, state: DataFrame) -> None:
+    warehouse.cursors.replace(state)
+    if not warehouse.cursors.read().where("cut_short").isEmpty():
+        log.warning("The cap cut polls short (see %s); restart with more", warehouse.cursors.root)
+
+
 def _run_id() -> str:
     return uuid.uuid4().hex[:12]

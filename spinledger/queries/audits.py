@@ -6,7 +6,13 @@ from spinledger.analytics import reconciliation, sketches, tracks
 from spinledger.operators.batches import parse_batches
 from spinledger.operators.history import PLAY_KEY, union_sources
 from spinledger.operators.records import usable
-from spinledger.queries.inputs import history_of, play_tables, tracks_of
+from spinledger.queries.inputs import (
+    history_of,
+    play_tables,
+    snapshots_of,
+    tracks_of,
+    whole_history,
+)
 from spinledger.queries.tracks import fetched_track_ids
 from spinledger.sources.dataset import Dataset
 
@@ -26,6 +32,16 @@ def near_duplicate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.near_duplicate_plays(history_of(spark, data_dir, "track_id"))
 
 
+def reconciled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated history with the plays that both sources timed differently counted once."""
+    return reconciliation.reconciled_history(whole_history(spark, data_dir))
+
+
+def poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each listener must be polled for one page to hold all their new plays."""
+    return reconciliation.poll_intervals(history_of(spark, data_dir))
+
+
 def missed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's plays behind a saved cursor that neither the table nor the archive has."""
     data = Dataset(spark, data_dir)
@@ -55,6 +71,12 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue of tracks that are still played 90 days after they were last looked up."""
+    history = history_of(spark, data_dir, "track_id")
+    return tracks.stale_tracks(history, snapshots_of(spark, data_dir))
+
+
 def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of how long plays take to arrive, per source and month."""
     return sketches.load_delays(*play_tables(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.operators.history import TIE_BREAK, merge_history
-from spinledger.operators.tracks import track_dimension
+from spinledger.operators.tracks import timed_snapshots, track_dimension
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import scratch_folder
 from spinledger.sources.dataset import Dataset
@@ -33,3 +33,8 @@ def whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracks_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track dimension of the archived documents."""
     return track_dimension(Dataset(spark, data_dir).objects("track_documents"))
+
+
+def snapshots_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived state of every track, with the time at which it was fetched."""
+    return timed_snapshots(Dataset(spark, data_dir).objects("track_documents"))

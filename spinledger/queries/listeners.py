@@ -34,6 +34,11 @@ def monthly_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.monthly_discovery(history_of(spark, data_dir, "track_id"))
 
 
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new listeners were still listening in the months after."""
+    return habits.listener_retention(history_of(spark, data_dir))
+
+
 def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily plays and exact active listeners over the last day, week and four weeks."""
     return habits.rolling_activity(history_of(spark, data_dir))

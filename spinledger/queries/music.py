@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.analytics import charts, networks, sketches, tracks
-from spinledger.operators.tracks import timed_snapshots
-from spinledger.queries.inputs import history_of, new_warehouse, play_tables, tracks_of
+from spinledger.queries.inputs import (
+    history_of,
+    new_warehouse,
+    play_tables,
+    snapshots_of,
+    tracks_of,
+)
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.layout import by_time
 
@@ -22,13 +27,13 @@ def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each archived track kept one name and popularity."""
-    return tracks.track_versions(_snapshots(spark, data_dir))
+    return tracks.track_versions(snapshots_of(spark, data_dir))
 
 
 def popularity_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the popularity that its track was last known to have by then."""
     history = history_of(spark, data_dir, "track_id")
-    return tracks.popularity_at_play_time(history, _snapshots(spark, data_dir))
+    return tracks.popularity_at_play_time(history, snapshots_of(spark, data_dir))
 
 
 def credited_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,3 @@ def approx_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's dominant tracks among the polled rows, found in bounded memory."""
     return sketches.heavy_tracks(Dataset(spark, data_dir).table("polled_plays"))
-
-
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_snapshots(Dataset(spark, data_dir).objects("track_documents"))

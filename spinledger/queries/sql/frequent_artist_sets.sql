@@ -14,4 +14,5 @@ SELECT artist_1, artist_2, artist_3, count(*) AS n_baskets,
        count(*) / (SELECT count(DISTINCT (listener_id, day)) FROM entries) AS support
 FROM sets
 GROUP BY artist_1, artist_2, artist_3
-HAVING n_baskets >= 5 AND n_baskets * 500 >= (SELECT count(DISTINCT (listener_id, day)) FROM entries)
+HAVING n_baskets >= 5
+   AND n_baskets * 500 >= (SELECT count(DISTINCT (listener_id, day)) FROM entries)

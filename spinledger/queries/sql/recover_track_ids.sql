@@ -1,6 +1,7 @@
 WITH named AS (FROM ${dated_history} WHERE artist_name <> '' AND track_name <> ''),
 proposals AS (
-    SELECT artist_name, track_name, count(*) AS n, first(track_id ORDER BY plays DESC, track_id) AS id
+    SELECT artist_name, track_name, count(*) AS n,
+           first(track_id ORDER BY plays DESC, track_id) AS id
     FROM (SELECT artist_name, track_name, track_id, count(*) AS plays
           FROM named WHERE track_id <> '' GROUP BY ALL)
     GROUP BY ALL)

@@ -72,4 +72,4 @@ def _landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _polled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).stream("polled_plays")
+    return ingest.polled_plays(spark, Dataset(spark, data_dir).location("polled_plays"))

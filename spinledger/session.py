@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -18,17 +19,29 @@ from spinledger.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these settings.
+SUGGESTED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark clears away a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _applications_with_package: set[str] = set()
 
+# Per session and changed setting: its original value, then the values of the open blocks.
+_setting_history: dict[tuple[str, str], list[Any]] = {}
+_settings_lock = threading.Lock()
+
 
-def build_session(app_name: str = "spinledger") -> SparkSession:
-    """A session for the command line; master and resources come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+def build_session(extra: Mapping[str, Any] | None = None) -> SparkSession:
+    """A session with `SUGGESTED_SETTINGS`; master and resources come from `spark-submit`."""
+    builder = SparkSession.builder.appName("spinledger")
+    return builder.config(map={**SUGGESTED_SETTINGS, **(extra or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,15 +111,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
-    """Change SQL settings for the block and restore them afterwards."""
-    previous = {name: spark.conf.get(name) for name in values}
-    try:
+    """Change SQL settings for the block.
+
+    Blocks in several threads may overlap; a setting is restored when the last of them ends.
+    """
+    session_id = spark._jsparkSession.sessionUUID()
+    with _settings_lock:
         for name, value in values.items():
+            original = spark.conf.get(name, None)
+            _setting_history.setdefault((session_id, name), [original]).append(value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in values.items():
+                original, *active = _setting_history.pop((session_id, name))
+                active.remove(value)
+                if active:
+                    _setting_history[session_id, name] = [original, *active]
+                restored = [original, *active][-1]
+                if restored is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, restored)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

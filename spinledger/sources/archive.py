@@ -14,8 +14,13 @@ from spinledger.sources.table import Table, Version, no_rows
 
 NAME_COLUMNS = ("object_key", "requested_id")
 
-_NAMES = "_names"
-_JSON_LINES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_JSON_LINES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "mode": "FAILFAST",
+    # An object's whole text is one JSON string, and by default the reader stops at 20 MB.
+    "maxStringLen": 2**31 - 1,
+}
 
 
 class Archive(Table):
@@ -32,7 +37,7 @@ class Archive(Table):
 
     def names(self) -> DataFrame:
         """The name of every object, and the id asked for where a lookup stored it."""
-        indexes = [f"{folder}/{_NAMES}" for folder in self.folders()]
+        indexes = [f"{folder}/names" for folder in self.folders()]
         return super()._read_files(indexes).select(*NAME_COLUMNS)
 
     def add_missing(self, objects: DataFrame) -> int:
@@ -47,13 +52,14 @@ class Archive(Table):
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(**_JSON_LINES)
-        return reader.json(paths, mode="FAILFAST")
+        return reader.json([f"{path}/objects" for path in paths])
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
-        _, n_objects = counted(
-            rows.hint("rebalance"), lambda packed: packed.write.options(**_JSON_LINES).json(path)
-        )
-        self._read_files([path]).select(*NAME_COLUMNS).write.parquet(f"{path}/{_NAMES}")
+        def save(packed: DataFrame) -> None:
+            packed.write.options(**_JSON_LINES).json(f"{path}/objects")
+
+        _, n_objects = counted(rows.hint("rebalance"), save)
+        self._read_files([path]).select(*NAME_COLUMNS).write.parquet(f"{path}/names")
         return n_objects
 
 

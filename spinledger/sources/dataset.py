@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger import schemas
-from spinledger.sources.objects import list_objects, read_objects, stream_table
+from spinledger.sources.objects import list_objects, read_objects
 
 TABLE_SCHEMAS = {
     "polled_plays": schemas.RECENT_PLAYS,
@@ -32,10 +32,6 @@ class Dataset:
         """A typed table."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """A typed table as a stream of its files."""
-        return stream_table(self.spark, self.location(name), TABLE_SCHEMAS[name])
-
     def objects(self, name: str) -> DataFrame:
         """A table of raw objects."""
         return read_objects(self.spark, self.location(name))

@@ -3,7 +3,8 @@
 Every reader returns `schemas.RAW_OBJECTS`, one row per object. A location is one of:
 
 - a folder of files, one object each. An object's key is its path below the folder, and a
-  leading folder named by a number is its listener;
+  leading folder named by a number is its listener. Spark does not see files of no bytes, nor
+  names that start with `_` or `.`;
 - an `Archive`, which packs many objects into each JSON Lines file;
 - a Parquet table (a path ending in `.parquet`) with one row per object.
 """
@@ -28,7 +29,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 def read_objects(spark: SparkSession, location: str) -> DataFrame:
     """All objects at `location`. A missing location is an error; an empty one has no rows."""
-    if _is_table(location):
+    if is_table(location):
         return _from_table(spark.read.schema(_OBJECT_TABLE).parquet(location))
     if _is_archive(spark, location):
         return Archive(spark, location).read()
@@ -38,7 +39,7 @@ def read_objects(spark: SparkSession, location: str) -> DataFrame:
 
 def list_objects(spark: SparkSession, location: str) -> DataFrame:
     """The names of the objects at `location`, without reading any of their text."""
-    if not _is_table(location) and _is_archive(spark, location):
+    if not is_table(location) and _is_archive(spark, location):
         return Archive(spark, location).names()
     return read_objects(spark, location).select(*NAME_COLUMNS)
 
@@ -46,8 +47,8 @@ def list_objects(spark: SparkSession, location: str) -> DataFrame:
 def stream_objects(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The objects in a folder or Parquet table as a stream. Each file must land under a new name."""
-    if _is_table(location):
+    """The objects in a folder or Parquet table as a stream. A file is read once per name."""
+    if is_table(location):
         return _from_table(stream_table(spark, location, _OBJECT_TABLE, files_per_batch))
     if _is_archive(spark, location):
         raise ValueError(f"{location} is a packed archive; stream the folder where files land.")
@@ -71,12 +72,13 @@ def spread(objects: DataFrame) -> DataFrame:
     scan with more tasks than cores is left alone, so large inputs are never shuffled.
     """
     cores = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.rdd.getNumPartitions() >= cores:
+    if objects.isStreaming or objects.rdd.getNumPartitions() >= cores:
         return objects
     return objects.repartition(cores, "object_key")
 
 
-def _is_table(location: str) -> bool:
+def is_table(location: str) -> bool:
+    """Whether a location is a Parquet table rather than a folder of raw objects."""
     return location.rstrip("/").endswith(".parquet")
 
 

@@ -20,12 +20,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spinledger.session import counted
+from spinledger.session import counted, settings
 from spinledger.sources.folder import Folder
 from spinledger.sources.layout import PARTITION, Layout
 
 VERSIONS = "_versions"
 
+# Spark's default encoding of timestamps has no statistics, so a read could skip nothing by time.
+_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class BatchId(NamedTuple):
     """One step of a writer that counts upwards, such as a stream. A table applies it once."""
@@ -185,8 +188,6 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
-        # Spark's default encoding of timestamps has no statistics, so nothing could be skipped.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         layout = self.layout
 
         def save(distributed: DataFrame) -> None:
@@ -196,7 +197,8 @@ class Table:
                 ordered = distributed.sortWithinPartitions(PARTITION, *layout.order)
                 ordered.write.options(**layout.options).partitionBy(PARTITION).parquet(path)
 
-        _, n_rows = counted(layout.distribute(rows) if layout else rows.hint("rebalance"), save)
+        with settings(rows.sparkSession, _PARQUET_SETTINGS):
+            _, n_rows = counted(layout.distribute(rows) if layout else rows.hint("rebalance"), save)
         return n_rows
 
 

@@ -2,18 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.operators import history, tracks
+from spinledger import schemas
+from spinledger.operators import batches, history, tracks
 from spinledger.operators.lookup import Lookup, lookup_requests
 from spinledger.plans.enrichment import archive_lookups
 from spinledger.plans.loading import export_loader, play_loader, track_loader
 from spinledger.plans.merging import upsert_history
 from spinledger.plans.warehouse import Warehouse
+from spinledger.sources.objects import is_table, stream_objects, stream_table
 from spinledger.sources.table import BatchId, Table
 from spinledger.streaming.runner import TableStream
 
 
+def polled_plays(
+    spark: SparkSession, location: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of flat plays, from a Parquet table of them or a folder of landing poll batches."""
+    if is_table(location):
+        return stream_table(spark, location, schemas.RECENT_PLAYS, files_per_batch)
+    objects = stream_objects(spark, location, files_per_batch)
+    return batches.recent_plays(batches.parse_batches(objects))
+
+
 def ingest_plays(warehouse: Warehouse, objects: DataFrame) -> TableStream:
     """Append each landing poll batch to the table of recent plays, once."""
     loader = play_loader(warehouse)

@@ -2,26 +2,25 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import CHECKPOINT_SETTING
+from spinledger.session import CHECKPOINT_SETTING, build_session
 from tests.rough_data import RoughData, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in an awkward time zone, since no result may depend on the zone."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "Australia/Adelaide")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.conf.set(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))

@@ -23,7 +23,7 @@ ALL_SCHEMAS = TABLE_SCHEMAS | {
 }
 
 LISTENERS = [7] * 6 + [-3, 0, 1, 2, 3, 4, 5, 6, 2**62]
-ODD_TEXT = [None, "", " ", "null", "～", "\U0001f3b5", "é", "\xe9", 'a"\\\t\x01 ']
+ODD_TEXT = [None, "", " ", "null", "\uff5e", "\U0001f3b5", "e\u0301", "\xe9", 'a"\\\t\x01\u2028']
 TRACK_IDS = ["T0"] * 12 + [f"T{n}" for n in range(60)] + [None, "", "t1", "a_b", "a", "\U0001f3b5"]
 ARTISTS = [f"Artist {n}" for n in range(14)] * 2 + ODD_TEXT
 STARTS = [
@@ -80,11 +80,8 @@ class RoughData:
             "poll_cursors": [self.cursors(listener) for listener in [*set(LISTENERS) - {1}, 99]],
             "play_batches": [self.batch(n, items) for n in range(80)],
             "export_files": [self.export(n, plays) for n in range(60)],
-            "track_documents": list({row[0]: row for row in map(self.archived, range(220))}.values()),
-            "track_catalog": [
-                (wanted, self.pick([None] * 6 + ["timed out", ""]), self.maybe(self.document(wanted)))
-                for wanted in sorted(set(TRACK_IDS) - {None, "T58", "T59"})
-            ],
+            "track_documents": self.archive(220),
+            "track_catalog": list(map(self.listed, sorted(set(TRACK_IDS) - {None, "T58", "T59"}))),
         }
 
     def maybe(self, value):
@@ -187,14 +184,15 @@ class RoughData:
         own = [play for play in plays if play["listener_id"] == listener] or plays
         records = [self.record(play) for play in self.random.choices(own, k=self.pick([0, 3, 25]))]
         records += self.pick([[]] * 12 + [[None], [7]])
-        name = self.pick(["history_{}.json"] * 8 + ["old/history_{}.json", "h {} (1)%.json", "{}.txt"])
+        name = self.pick(["history_{}.json"] * 8 + ["old/h_{}.json", "h {} (1)%.json", "{}.txt"])
         return f"{listener}/{name.format(number)}", listener, STARTS[-1], self.body(records)
 
     def document(self, track_id: str) -> dict:
+        dates = ["1998", "2001-04", "2019-04-23", "0000", "0007", "19", None]
         album = {
             "id": self.maybe(f"L{self.random.randrange(9)}"),
             "name": self.pick(ODD_TEXT),
-            "release_date": self.pick(["1998", "2001-04", "2019-04-23", "0000", "0007", "19", None]),
+            "release_date": self.pick(dates),
             "total_tracks": self.pick([None, 0, -1, 2, 3]),
         }
         return {
@@ -209,7 +207,15 @@ class RoughData:
             "track_number": 1,
         }
 
-    def archived(self, _: int) -> tuple:
+    def listed(self, track_id: str) -> tuple:
+        failure = self.pick([None] * 6 + ["timed out", ""])
+        return track_id, failure, self.maybe(self.document(track_id))
+
+    def archive(self, n_lookups: int) -> list[tuple]:
+        drawn = [self.archived() for _ in range(n_lookups)]
+        return list({row[0]: row for row in drawn}.values())
+
+    def archived(self) -> tuple:
         track_id = self.pick(TRACK_IDS[:50])
         fetched = self.pick(STARTS) + timedelta(seconds=self.pick([0, 0, 200, 1800, 90_000]))
         stamp = self.pick([f"{fetched:%Y%m%d_%H%M%S}"] * 12 + ["20240230_000000", "latest"])

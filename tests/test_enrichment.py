@@ -104,7 +104,8 @@ def test_a_restart_leaves_nothing_of_the_old_archive(spark, warehouse):
         enrich_tracks(warehouse, wanted, lookup, restart=True, fetched_at=at)
     assert warehouse.track_archive.read().count() == 2
     enrich_tracks(warehouse, wanted, lookup, restart=True, fetched_at=at)
-    assert rows(warehouse.track_archive.read(), "object_key") == [("track_T1_20250101_000000.json",)]
+    assert rows(warehouse.track_archive.names()) == [("track_T1_20250101_000000.json", "T1")]
+    assert warehouse.track_archive.read().count() == 1
 
 
 def test_tracks_load_from_a_packed_archive_and_are_read_by_id(spark, warehouse, tmp_path):

@@ -53,7 +53,8 @@ def test_export_times_are_whole_seconds_or_epoch_milliseconds(spark):
 
 
 def test_cursors_are_up_to_fourteen_digits(spark):
-    expected = {" 12\n": 12, "007": 7, "9" * 14: 10**14 - 1, "9" * 15: None, "-1": None, "1 2": None}
+    expected = {" 12\n": 12, "007": 7, "9" * 14: 10**14 - 1}
+    expected |= dict.fromkeys(["9" * 15, "-1", "1 2"])
     assert applied(spark, times.parse_cursor, expected) == expected
 
 

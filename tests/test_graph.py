@@ -44,15 +44,12 @@ def test_components_follow_long_chains(spark):
     assert roots == dict.fromkeys(range(1, 60), 0) | {101: 100, 102: 100}
 
 
-def test_hops_go_along_a_ring_and_through_a_crowd(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LEVELS_PER_FOLD", 3)
-    groups = [[n, (n + 1) % 11] for n in range(11)] + [[5, *range(100, 400)], [500, 501]]
-    members = [(number, node) for number, group in enumerate(groups) for node in group]
-    hops = graph.hop_distances(
-        frame(spark, "group bigint, node bigint", members), frame(spark, "node bigint", [(0,)])
-    )
-    ring = [(n, min(n, 11 - n)) for n in range(11)]
-    assert rows(hops) == ring + [(n, 6) for n in range(100, 400)]
+def test_distances_go_both_ways_along_a_ring_and_through_a_hub(spark):
+    edges = [(n, (n + 1) % 25) for n in range(25)] + [(n, 12) for n in range(100, 400)]
+    nodes = frame(spark, "node bigint", [(n,) for n in [*range(25), *range(100, 401)]])
+    found = graph.distances(nodes, frame(spark, EDGES, edges), nodes.where("node = 0"), 64)
+    ring = [(n, min(n, 25 - n)) for n in range(25)]
+    assert rows(found) == ring + [(n, 13) for n in range(100, 400)] + [(400, None)]
 
 
 def test_page_rank_with_a_hub_dead_ends_and_loners(spark):
@@ -82,11 +79,13 @@ def test_artist_flow_rank(spark, datasets, dataset):
 
 
 def test_planted_communities_are_recovered_despite_a_hub(spark):
-    scenes = [range(10 * n, 10 * n + 8) for n in range(5)] + [range(90, 92)]
+    scenes = [range(10 * n, 10 * n + 8) for n in range(5)] + [range(90, 92), range(95, 96)]
     edges = [(a, b, 5) for scene in scenes for a, b in combinations(scene, 2)]
     edges += [(999, node, 2) for scene in scenes[:5] for node in scene]
+    nodes = frame(spark, "node bigint", [(node,) for scene in [*scenes, [999]] for node in scene])
+    labels = graph.communities(nodes, frame(spark, EDGES, edges), links_per_shard=16)
     members = defaultdict(set)
-    for node, community in rows(graph.communities(frame(spark, EDGES, edges))):
+    for node, community in rows(labels):
         members[community].add(node)
     assert sorted(sorted(group - {999}) for group in members.values()) == list(map(list, scenes))
 

@@ -28,7 +28,8 @@ def plays(spark, *entries):
 def test_the_export_wins_unless_it_has_no_artist(spark):
     just_after = utc("2024-03-01T10:00:00.531")
     exported = plays(spark, (MARCH, "T3", ""), (MARCH, "T2", ""), (MARCH, None, "A"), (MAY, "T1"))
-    polled = plays(spark, (MARCH, "T1"), (just_after, "T2"), (MAY, "T4"), (None, "T6"), (None, "T5"))
+    undated = [(None, "T6"), (None, "T5")]
+    polled = plays(spark, (MARCH, "T1"), (just_after, "T2"), (MAY, "T4"), *undated)
     assert rows(merge_history(exported, polled), "played_at", "track_id", "source") == [
         (MARCH, "T2", "historical"),
         (just_after, "T2", "current"),
@@ -55,8 +56,8 @@ def test_the_history_is_stored_newest_first_and_tested(spark, warehouse, dataset
 
     files = [pq.ParquetFile(path) for path in Path(warehouse.all_plays.root).rglob("*.parquet")]
     assert all(file.metadata.row_group(0).column(1).is_stats_set for file in files)
-    runs = sorted((file.read()["played_at"].drop_null().to_pylist() for file in files), reverse=True)
-    assert all(newer >= older for newer, older in pairwise(sum(runs, [])))
+    runs = [file.read()["played_at"].drop_null().to_pylist() for file in files]
+    assert all(newer >= older for newer, older in pairwise(sum(sorted(runs, reverse=True), [])))
 
 
 def test_a_range_read_opens_only_its_periods(spark, warehouse):

@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from spinledger.plans import loading
 from spinledger.plans.loading import LoadSummary, UnreadableObjectError
 from spinledger.sources.table import BatchId
 from tests.builders import batch, objects, track, utc, write_files
-from tests.compare import rows
+from tests.compare import rows, stated
 from tests.faults import stopped_before_commit
 
 TIME = "2024-03-01T10:00:00Z"
@@ -143,3 +144,29 @@ def test_a_numbered_append_is_applied_once(warehouse, tmp_path):
     nights = [BatchId("nightly", number) for number in (1, 1, 2)]
     loaded = [loading.append_recent_plays(warehouse, folder, night).n_loaded for night in nights]
     assert (loaded, warehouse.recent_plays.read().count()) == ([1, 0, 1], 2)
+
+
+@pytest.mark.parametrize(
+    "raw, reload, table, statement",
+    [
+        ("play_batches", loading.reload_recent_plays, "recent_plays", "load_recent_plays"),
+        (
+            "export_files",
+            loading.reload_historical_plays,
+            "historical_plays",
+            "load_historical_plays",
+        ),
+        ("track_documents", loading.reload_tracks, "all_tracks", "build_all_tracks"),
+    ],
+    ids=["plays", "exports", "tracks"],
+)
+def test_real_files_load_like_the_table_that_stands_for_them(
+    warehouse, datasets, tmp_path, raw, reload, table, statement
+):
+    packed = pq.read_table(f"{datasets['typical']}/{raw}.parquet")
+    bodies = dict(zip(packed.column(0).to_pylist(), packed["body"].to_pylist()))
+    reload(warehouse, write_files(tmp_path / "files", bodies))
+    expected = stated(datasets["typical"], statement)
+    # These folders are not named by listener, so the owner is left out.
+    columns = [column for column in expected.column_names if column != "listener_id"]
+    assert rows(getattr(warehouse, table).read(), *columns) == rows(expected, *columns)

@@ -12,7 +12,7 @@ import pytest
 
 from spinledger import schemas
 from spinledger.models import embeddings, segments
-from spinledger.models.recommendations import Recommender
+from spinledger.models.recommendations import PERSONAL, recommend
 from spinledger.queries import learning
 from spinledger.queries.learning import HELD_OUT_FROM
 from spinledger.session import checkpoint
@@ -107,7 +107,7 @@ def test_a_listener_who_has_heard_nearly_everything_gets_the_rest(spark):
         {"listener_id": who, "played_at": utc("2020-01-01") + timedelta(n), "track_id": track_id}
         for n, (who, track_id) in enumerate(heard)
     ]
-    found = Recommender(frame(spark, schemas.ALL_PLAYS, plays)).recommend()
+    found = recommend(frame(spark, schemas.ALL_PLAYS, plays)).where(f"method = '{PERSONAL}'")
     assert rows(found.where("listener_id = 1"), "track_id") == [("obscure",), ("unheard of",)]
 
 

@@ -24,10 +24,8 @@ def many_partitions(spark):
 def skewed(spark):
     """2,000 rows, half of them under key 0, with many equal and null values."""
     draw = random.Random(0)
-    values = [
-        (n, draw.choice([0, draw.randrange(1, 40)]), draw.choice([None, 1, 1, 1, draw.randrange(9)]))
-        for n in range(2000)
-    ]
+    pick, below = draw.choice, draw.randrange
+    values = [(n, pick([0, below(1, 40)]), pick([None, 1, 1, 1, below(9)])) for n in range(2000)]
     return frame(spark, "id bigint, key bigint, value bigint", values)
 
 
@@ -81,12 +79,10 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, skewed, how)
     assert rows(small) == expected
     assert "_salt" not in final_plan(small)
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
-        large = joins.attach(
-            skewed, dimension, ["value"], ["id"], how, broadcast_bytes=50, rows_per_salt=20
-        )
+    for limit, strategy in [(50, "ShuffledHashJoin"), (5, "SortMergeJoin")]:
+        large = joins.attach(skewed, dimension, ["value"], ["id"], how, limit, rows_per_salt=20)
         assert rows(large) == expected
-        assert "_salt" in final_plan(large)
+        assert strategy in final_plan(large)
         assert largest_share(large) < 0.35
 
 

@@ -15,7 +15,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = urlparse(spark.conf.get(session.CHECKPOINT_SETTING)).path
     assert session.counted(spark.range(3))[1] == 3
-    for path in [spark.sparkContext.getCheckpointDir(), *session.stage(spark.range(3)).inputFiles()]:
+    staged = session.stage(spark.range(3))
+    for path in [spark.sparkContext.getCheckpointDir(), *staged.inputFiles()]:
         assert urlparse(path).path.startswith(shared)
 
 
@@ -23,3 +24,14 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert session.run_together(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_overlapping_blocks_leave_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    name = "spark.sql.files.minPartitionNum"
+    first, second = (session.settings(spark, {name: value}) for value in (3, 5))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.getAll == before

@@ -42,7 +42,8 @@ def test_a_large_audience_counts_once_across_months(spark):
     )
     found = sketches.estimate_audiences(sketches.audience_sketches(plays))
     expected = dict.fromkeys(["1970-01", "1970-02", "1970-03"], 100_000) | {"all": 120_000}
-    assert dict(rows(found, "period_label", "approx_listeners")) == pytest.approx(expected, rel=0.03)
+    estimates = dict(rows(found, "period_label", "approx_listeners"))
+    assert estimates == pytest.approx(expected, rel=0.03)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -102,7 +102,7 @@ def test_period_labels_agree_with_the_layout(spark, period):
 
 def test_keyed_files_are_sorted_and_null_keys_are_spread(spark, tmp_path):
     stored = Table(spark, str(tmp_path / "keyed"), "k string, o string", by_key("k", 4, "o"))
-    stored.replace(spark.range(400).select(F.when(F.col("id") < 200, F.col("id")), "id").toDF("k", "o"))
+    stored.replace(spark.range(400).selectExpr("if(id < 200, id, NULL) AS k", "id AS o"))
     files = [pq.ParquetFile(path) for path in Path(stored.root).rglob("*.parquet")]
     assert len(files) == 4
     for file in files:
@@ -114,7 +114,7 @@ def test_keyed_files_are_sorted_and_null_keys_are_spread(spark, tmp_path):
 # Made-up file names and contents with the characters that paths and JSON Lines must escape.
 AWKWARD = {
     "7/plays (1) 100%+é.json": '{\r\n "items": []\n}',
-    "7/old/a%20b.txt": "\x00 \U0001f3b5\\",
+    "7/old/a%20b.txt": "\x00\u2028\U0001f3b5\\",
     "top.json": '{"cut short',
 }
 
@@ -143,13 +143,21 @@ def test_an_archive_packs_objects_and_lists_them_without_their_text(spark, tmp_p
     assert [archive.add_missing(objects(spark, bodies)) for _ in range(2)] == [4, 0]
     assert dict(rows(read_objects(spark, archive.root), "object_key", "body")) == bodies
 
-    (pack,) = Path(archive.folders()[0]).glob("*.json")
-    assert {json.loads(line)["object_key"] for line in pack.read_bytes().splitlines()} == set(bodies)
+    (pack,) = Path(archive.folders()[0]).rglob("*.json")
+    lines = pack.read_bytes().splitlines()
+    assert {json.loads(line)["object_key"] for line in lines} == set(bodies)
     names = list_objects(spark, archive.root)
     assert names.count() == 4
     assert all(path.endswith(".parquet") for path in names.inputFiles())
 
 
+def test_an_archive_holds_objects_of_tens_of_megabytes(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    large = "repeat('x', int(25000000 + id)) AS body"
+    archive.append(spark.range(1).selectExpr("'k' AS object_key", "now() AS landed_at", large))
+    assert rows(archive.read().select(F.length("body"))) == [(25_000_000,)]
+
+
 def test_a_model_can_be_republished_as_either_kind(spark, tmp_path):
     database = Database(spark, "republished", str(tmp_path / "database"))
     model = f"SELECT count(*) AS n FROM {database.qualified('numbers')}"

@@ -50,9 +50,12 @@ QUERIES = [
     audits.source_coverage,
     audits.merge_conflicts,
     audits.near_duplicate_plays,
+    audits.reconciled_history,
+    audits.poll_intervals,
     audits.missed_plays,
     audits.poll_overlap,
     audits.recover_track_ids,
+    audits.stale_tracks,
     audits.enrichment_coverage,
     music.enriched_plays,
     music.track_versions,
@@ -70,6 +73,7 @@ QUERIES = [
     listeners.listening_streaks,
     listeners.listening_clock,
     listeners.monthly_discovery,
+    listeners.listener_retention,
     listeners.rolling_activity,
     listeners.listening_time_rollup,
     listeners.year_in_review,

@@ -67,8 +67,8 @@ def test_running_summaries(warehouse, plays, check, start, stop_at, statement):
 
 
 def test_merging_polled_plays(spark, datasets, warehouse, plays, check):
-    exported = history.exported_candidates(Dataset(spark, datasets["rough"]).table("exported_plays"))
-    warehouse.all_plays.replace(history.dedupe_by_precedence(exported))
+    exported = Dataset(spark, datasets["rough"]).table("exported_plays")
+    warehouse.all_plays.replace(history.dedupe_by_precedence(history.exported_candidates(exported)))
     stream = ingest.merge_polled_plays(warehouse, plays)
     check(stream, "polled_plays", "all_plays", "build_all_plays")
 
