@@ -242,6 +242,7 @@ def _count_collaborators(credits: DataFrame) -> DataFrame:
         attach(shared, largest.select(*artist, "largest"), artist, ["group"], "inner")
         .where(F.col("group") != F.col("largest"))
         .join(partners, "group")
+        .where(F.col("partner") != F.col("artist_id"))
         .join(partners.withColumnRenamed("group", "largest"), ["largest", "partner"], "left_anti")
         .groupBy(artist)
         .agg(F.count_distinct("partner").alias("n_others"))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import matching
 from spinledger.operators.ordering import first_per_group
 
 HISTORICAL = "historical"
@@ -52,7 +51,10 @@ def dedupe_by_precedence(candidates: DataFrame, columns: Sequence[str] = TIE_BRE
     The result has the key, `source` and `columns`. Tie-break columns that come after all of
     those cannot change it, so they are neither read nor shuffled.
     """
-    deciding = TIE_BREAK[: max((TIE_BREAK.index(column) + 1 for column in columns), default=0)]
+    if not columns:
+        source = F.when(F.bool_or(F.col("source") == HISTORICAL), HISTORICAL).otherwise(CURRENT)
+        return candidates.groupBy("listener_id", "played_at").agg(source.alias("source"))
+    deciding = TIE_BREAK[: max(map(TIE_BREAK.index, columns)) + 1]
     winners = first_per_group(candidates, PLAY_KEY, _precedence(deciding))
     return winners.select(*(c for c in HISTORY_COLUMNS if c in columns or c not in TIE_BREAK))
 
@@ -91,7 +93,7 @@ def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     An arrival is 'inserted' if its instant is free and 'replaced' if it beats the stored row.
     """
-    rivals = matching(stored, arrivals, PLAY_KEY).withColumn("arrived", F.lit(False))
+    rivals = stored.withColumn("arrived", F.lit(False))
     contest = Window.partitionBy(*PLAY_KEY).orderBy(*_precedence(TIE_BREAK), "arrived")
     unopposed = F.lead("arrived").over(contest).isNull()
     return (

@@ -16,13 +16,16 @@ from spinledger.operators.ordering import SLICE, accumulate_before, time_slice
 from spinledger.session import checkpoint, measured, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 1_000
 
 # Every key outside the hottest 10,000 holds less than 0.01% of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
 _SALT = "_salt"
 
+# A fixed-width key in a hash table, with its null flag and its share of the table's overhead.
+_BYTES_PER_KEY = 40
+
 
 def attach(
     facts: DataFrame,
@@ -41,8 +44,7 @@ def attach(
     """
     row_bytes = reduce(add, map(_field_bytes, dimension.schema))
     dimension, size = measured(checkpoint, dimension, n_bytes=F.zeroifnull(F.sum(row_bytes)))
-    threshold = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if size["n_bytes"] <= broadcast_bytes and not threshold.startswith("-"):
+    if _may_broadcast(facts, size["n_bytes"], broadcast_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys, rows_per_salt))
@@ -71,8 +73,7 @@ def with_group_totals(
     results. Groups are totalled in parts, by `spread_by`, and each part is joined back on its
     own. Keys must not be null. `rows` is read twice.
     """
-    parts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parts))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), _most_salts(rows)))
     group = Window.partitionBy(*keys)
     per_part = (
         salted.groupBy(*keys, _SALT)
@@ -105,26 +106,44 @@ def as_of_join(
     return followed.where(is_event).select(*events.columns, "_latest.*")
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `others`. Null equals null."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+def narrowed(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int) -> DataFrame:
+    """Cut `rows` down to the keys of `others` ahead of a join, if that takes no shuffle.
+
+    `others` has at most `n_others` rows. The keys are numbers or times, and null equals null.
+    """
+    if not _may_broadcast(rows, n_others * len(keys) * _BYTES_PER_KEY):
+        return rows
+    return _filter_by_keys(rows, others, keys, "left_semi", broadcast=True)
 
 
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`. Null equals null."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+def without(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int) -> DataFrame:
+    """The rows whose keys are not in `others`. The arguments are those of `narrowed`."""
+    broadcast = _may_broadcast(rows, n_others * len(keys) * _BYTES_PER_KEY)
+    return _filter_by_keys(rows, others, keys, "left_anti", broadcast)
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _filter_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, broadcast: bool
+) -> DataFrame:
     other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     equal = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
-    return rows.join(other_keys, equal, how)
+    return rows.join(F.broadcast(other_keys) if broadcast else other_keys, equal, how)
+
+
+def _may_broadcast(rows: DataFrame, n_bytes: int, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether `n_bytes` are within the limit, in a session that allows broadcast joins at all."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return n_bytes <= limit and not threshold.startswith("-")
+
+
+def _most_salts(rows: DataFrame) -> int:
+    """Enough salts for one key to reach nearly every task, although they are placed by hash."""
+    return 4 * shuffle_partitions(rows.sparkSession)
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The hashes of the hot keys and the salts that each needs: at most 160 kB in all."""
-    most_salts = 4 * shuffle_partitions(facts.sparkSession)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_most_salts(facts)))
     return (
         facts.groupBy(F.xxhash64(*keys).alias("_hash"))
         .count()

@@ -45,8 +45,13 @@ def preceding(keys: Sequence[str], order: Order) -> WindowSpec:
 
 
 def time_slice(time: Column | str, shift: timedelta = timedelta(0)) -> Column:
-    """The number of the `TIME_SLICE` that holds `time + shift`."""
-    return F.floor((F.unix_micros(time) + micros(shift)) / micros(TIME_SLICE))
+    """The number of the `TIME_SLICE` that holds `time + shift`.
+
+    It is never null. Otherwise a join on it would push a null test into one of two scans that
+    are alike, and Spark could no longer share their work.
+    """
+    number = F.floor((F.unix_micros(time) + micros(shift)) / micros(TIME_SLICE))
+    return F.coalesce(number, F.lit(0))
 
 
 def balanced_slices(rows: DataFrame, order: Order) -> DataFrame:

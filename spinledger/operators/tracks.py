@@ -14,6 +14,7 @@ from spinledger.functions.names import (
 )
 from spinledger.functions.times import instant
 from spinledger.operators import records
+from spinledger.operators.joins import attach
 from spinledger.operators.ordering import first_per_group, number_rows
 
 TRACK_COLUMNS = (
@@ -157,6 +158,16 @@ def fetched_ids(names: DataFrame) -> DataFrame:
     )
 
 
-def pending(counts: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The counted tracks that have not been fetched."""
-    return counts.join(fetched.select("track_id"), "track_id", "left_anti")
+def pending(requests: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The requests, one per track id, that have not been fetched."""
+    return requests.join(fetched.select("track_id"), "track_id", "left_anti")
+
+
+def lookup_queue(counts: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The `play_counts` rows that have not been fetched, with their `priority`.
+
+    One id can have very many names, as the empty id does, so this is no plain anti join.
+    """
+    marks = fetched.selectExpr("track_id", "true AS fetched")
+    marked = attach(counts, marks, ["track_id"], spread_by=["track_name"])
+    return prioritize(marked.where("fetched IS NULL").select(counts.columns))

@@ -1,7 +1,7 @@
 """Jobs that load raw JSON objects into the tables of plays and tracks.
 
-Nothing is dropped silently: unreadable objects and unusable records go to quarantine tables,
-and a report table accounts for every object.
+A `Loader` drops nothing silently: unreadable objects and unusable records go to quarantine
+tables, and a report table accounts for every object.
 """
 
 import logging

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinledger.operators import history
-from spinledger.operators.joins import not_matching
+from spinledger.operators.joins import narrowed, without
 from spinledger.operators.quality import check_not_null
 from spinledger.plans.loading import export_loader
 from spinledger.plans.warehouse import Warehouse
@@ -38,18 +38,23 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
     row is displaced are rewritten; the others just gain a file.
     """
     with cached(history.dedupe_by_precedence(candidates)) as arrivals:
-        stored = table.read(table.partitions_of(arrivals))
+        touched = table.partitions_of(arrivals)
+        stored = narrowed(table.read(touched), arrivals, history.PLAY_KEY, touched.total())
         with cached(history.history_changes(stored, arrivals)) as changes:
             replacements = changes.where(F.col("change_type") == "replaced")
             rewritten = table.partitions_of(replacements)
-            kept = not_matching(table.read(rewritten), replacements, history.PLAY_KEY)
+            kept = without(table.read(rewritten), replacements, history.PLAY_KEY, rewritten.total())
             if change_log:
                 change_log.replace(changes)
             table.replace_partitions(kept.unionByName(changes.drop("change_type")), rewritten)
 
 
 def merge_late_exports(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Merge the exports in `folder` into the stored history; return the rows that changed."""
+    """Merge the exports in `folder` into the stored history; return the rows that changed.
+
+    Only the history is updated. The next load of the exports brings them into the table of
+    historical plays, and quarantines the files and records that are skipped here.
+    """
     loader = export_loader(warehouse)
     plays = loader.rows(loader.parse(read_objects(warehouse.spark, folder)))
     candidates = history.exported_candidates(plays)

@@ -36,6 +36,11 @@ class Warehouse:
         """A table inside the warehouse."""
         return Table(self.spark, self.path(name), schema, layout)
 
+    def main_tables(self) -> list[Table]:
+        """The archives and the tables of cursors, plays and tracks."""
+        plays = [self.recent_plays, self.historical_plays, self.all_plays]
+        return [self.play_archive, self.track_archive, self.cursors, *plays, self.all_tracks]
+
     @cached_property
     def play_archive(self) -> Archive:
         """Every poll batch ever fetched."""
@@ -65,8 +70,7 @@ class Warehouse:
     @cached_property
     def all_plays(self) -> Table:
         """The merged history, newest first."""
-        layout = by_time("played_at", self.period, unique_with=["listener_id"])
-        return self.table("all_plays", schemas.ALL_PLAYS, layout)
+        return self.table("all_plays", schemas.ALL_PLAYS, by_time("played_at", self.period))
 
     @cached_property
     def all_tracks(self) -> Table:

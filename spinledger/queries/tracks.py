@@ -11,6 +11,7 @@ from spinledger.functions.names import fetch_time_from_object_name, id_from_obje
 from spinledger.functions.times import instant
 from spinledger.operators import tracks
 from spinledger.operators.history import HISTORICAL
+from spinledger.operators.joins import attach
 from spinledger.operators.lookup import CatalogLookup, catalog_service, lookup_requests
 from spinledger.plans import enrichment, loading, refresh
 from spinledger.plans.reading import read_tracks
@@ -35,8 +36,7 @@ def fetched_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup queue: played tracks that are not archived yet, most played first."""
-    fetched = fetched_track_ids(spark, data_dir)
-    return tracks.prioritize(tracks.pending(_play_counts(spark, data_dir), fetched))
+    return tracks.lookup_queue(_play_counts(spark, data_dir), fetched_track_ids(spark, data_dir))
 
 
 def lookup_tracks_throttled(spark: SparkSession, data_dir: str, pause: float = 0.0) -> DataFrame:
@@ -121,11 +121,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, at: datetime = FETCHED
         fetched_at=at,
     )
     n_historical = F.count_if(F.col("source") == HISTORICAL).alias("n_historical")
-    details = warehouse.all_tracks.read().selectExpr(
+    details = tracks.with_track_id(warehouse.all_tracks.read()).selectExpr(
         "track_id", "true AS in_dimension", "artist_id", "duration_ms", "popularity"
     )
     counts = tracks.play_counts(warehouse.all_plays.read(), n_historical)
-    return counts.join(details, "track_id", "left").fillna(False, ["in_dimension"])
+    return attach(counts, details, ["track_id"], ["track_name"]).fillna(False, ["in_dimension"])
 
 
 def looked_up_documents(warehouse: Warehouse) -> DataFrame:

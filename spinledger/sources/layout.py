@@ -20,35 +20,32 @@ PERIODS = {"day": utc_date, "week": utc_week, "month": utc_month}
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """A partition label per row and an order within each file.
-
-    With `total_order`, files cover disjoint ranges of `order`, which must then be unique.
-    Otherwise Spark merges small partitions and splits large ones, however many rows are equal.
-    """
+    """A partition label per row, and the order of a partition's rows across all its files."""
 
     name: str
     partition: Column
     order: Sequence[Column]
-    total_order: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Label each row with its partition and send it to the task that will write it."""
-        labelled = rows.withColumn(PARTITION, self.partition)
-        if self.total_order:
-            return labelled.repartitionByRange(*self.order)
-        return labelled.hint("rebalance", PARTITION)
+        """Label each row with its partition and cut the table into ranges of equal size.
+
+        Rows that tie on the whole order are told apart by the task that they come from, so
+        even a mass of identical rows is shared among several writers. Unlike a random salt, that
+        number is the same when a task is run again.
+        """
+        labelled = rows.withColumns({PARTITION: self.partition, "_origin": F.spark_partition_id()})
+        ranges = labelled.repartitionByRange(F.desc(PARTITION), *self.order, "_origin")
+        return ranges.drop("_origin")
 
 
-def by_time(column: str, period: str, unique_with: Sequence[str] = ()) -> Layout:
+def by_time(column: str, period: str) -> Layout:
     """One partition per UTC day, week or month of `column`, with the newest rows first.
 
-    Partitions are labelled by their first date. `unique_with` names the columns that make the
-    time a unique key, if any; the table is then ordered across its files too.
+    Partitions are labelled by their first date.
     """
     label = F.coalesce(PERIODS[period](column).cast("string"), F.lit(UNDATED))
-    order = [F.desc(column), *map(F.asc, unique_with)]
-    return Layout(f"{column} by {period}", label, order, total_order=bool(unique_with))
+    return Layout(f"{column} by {period}", label, [F.desc(column)])
 
 
 def by_key(column: str, buckets: int, if_null: str | None = None) -> Layout:

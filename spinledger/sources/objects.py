@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spinledger import schemas
 from spinledger.sources.archive import NAME_COLUMNS, Archive, as_objects
@@ -22,6 +23,9 @@ from spinledger.sources.table import VERSIONS
 # The owner of files that lie in no listener's folder, as in a warehouse for one person.
 SOLE_LISTENER = 0
 
+# A stream works off a backlog in batches of this size, so that a stop loses little progress.
+BATCH_BYTES_PER_CORE = 2**30
+
 # Tables of uploaded files call the key `file_path`.
 _OBJECT_TABLE = f"{schemas.RAW_OBJECTS}, file_path string"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -68,11 +72,11 @@ def stream_table(
 def spread(objects: DataFrame) -> DataFrame:
     """Share a small scan among all cores before its JSON is parsed.
 
-    Parsing costs far more than reading, and a few compressed files make only a few tasks. A
-    scan with more tasks than cores is left alone, so large inputs are never shuffled.
+    Parsing costs far more than reading, and a few compressed row groups keep only a few tasks
+    busy. A scan with more tasks than cores is left alone, so large inputs are never shuffled.
     """
     cores = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.isStreaming or objects.rdd.getNumPartitions() >= cores:
+    if objects.isStreaming or objects.rdd.getNumPartitions() > cores:
         return objects
     return objects.repartition(cores, "object_key")
 
@@ -86,10 +90,15 @@ def _is_archive(spark: SparkSession, location: str) -> bool:
     return Folder(spark, location).has(VERSIONS)
 
 
-def _stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None):
+def _stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # By default a file is dropped if it is a week older than the newest one seen.
     return reader.option("maxFileAge", "36500d")
 

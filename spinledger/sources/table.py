@@ -13,6 +13,7 @@ has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -94,11 +95,14 @@ class Table:
         """The rows stored now, in all or some partitions. Later writes do not change them."""
         return self._read_files(self.folders(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that `rows` fall in: at most one label per period or bucket."""
-        stored = self.version().folders
-        labels = rows.select(self.layout.partition).distinct().collect() if stored else []
-        return [label for (label,) in labels if label in stored]
+    def partitions_of(self, rows: DataFrame) -> Counter[str]:
+        """How many of `rows` fall in each partition: one entry per period or bucket.
+
+        For an empty table there is nothing to read or replace, so `rows` are not even counted.
+        """
+        if not self.version().folders:
+            return Counter()
+        return Counter(dict(rows.groupBy(self.layout.partition).count().collect()))
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Make `rows` the whole table."""

@@ -8,12 +8,14 @@ between the two finds the same new plays and only completes the ledger.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import micros, utc_hour
 from spinledger.operators.history import dated
+from spinledger.operators.joins import narrowed
 from spinledger.operators.ordering import SLICE, time_slice
 from spinledger.operators.sessions import SESSION_GAP, fuse_sessions, micros_between
 from spinledger.plans.warehouse import Warehouse
@@ -34,6 +36,8 @@ LATEST_PLAYS = """
     listener_id bigint, played_at timestamp, track_id string, track_name string,
     artist_name string, high_water_ms bigint, last_loaded_at timestamp"""
 
+_VISIT = ["listener_id", "hour_start"]
+
 
 def track_play_counts(warehouse: Warehouse, plays: DataFrame) -> TableStream:
     """Count each track's distinct plays, with the times of the first and the last."""
@@ -72,18 +76,19 @@ def hourly_activity(
 
     def update(rows: DataFrame, batch: BatchId) -> None:
         is_late = micros_between("played_at", "loaded_at") > micros(late_after)
-        arrivals = dated(rows).groupBy(hour).agg(
-            F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late_rows")
+        arrivals = dated(rows).select(
+            hour, F.lit(1).alias("n_rows"), is_late.cast("int").alias("n_late_rows")
         )
         with _new_plays(ledger, rows, batch) as (new, known):
             visits = new.select(hour, "listener_id").distinct()
-            first_visits = _unknown(visits, known.select(hour, "listener_id").distinct())
-            gains = (
-                arrivals.unionByName(new.select(hour, F.lit(1).alias("n_plays")), True)
-                .unionByName(first_visits.withColumn("n_listeners", F.lit(1)), True)
-                .drop("listener_id")
-            )
-            with cached(total(gains)) as per_hour:
+            first_visits = visits.join(known.select(_VISIT).distinct(), _VISIT, "left_anti")
+            gains = [
+                arrivals,
+                new.select(hour, F.lit(1).alias("n_plays")),
+                first_visits.select("hour_start", F.lit(1).alias("n_listeners")),
+            ]
+            stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), gains)
+            with cached(total(stacked)) as per_hour:
                 hours.merge(per_hour, total, batch)
 
     return TableStream("count", plays, update, hours, [ledger])
@@ -140,22 +145,22 @@ def _ledger(warehouse: Warehouse, name: str, schema: str) -> Table:
 def _new_plays(
     ledger: Table, rows: DataFrame, batch: BatchId
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the batch's plays that the ledger lacks, and the ledger's plays of the same periods.
+    """Yield the batch's plays that the ledger lacks, and the ledger's plays near the batch.
 
+    The latter include all that share a listener and an `hour_start` with a play of the batch.
     The new plays enter the ledger once the block has succeeded.
     """
-    plays = rows.select(ledger.schema.names).dropna()
-    known = ledger.read(ledger.partitions_of(plays))
-    with cached(_unknown(plays.distinct(), known)) as new:
+    key, hour = ledger.schema.names, {"hour_start": utc_hour("played_at")}
+    plays = rows.select(key).dropna()
+    touched = ledger.partitions_of(plays)
+    known = narrowed(
+        ledger.read(touched).withColumns(hour), plays.withColumns(hour), _VISIT, touched.total()
+    )
+    with cached(plays.distinct().join(known, key, "left_anti")) as new:
         yield new, known
         ledger.append(new, batch)
 
 
-def _unknown(few: DataFrame, many: DataFrame) -> DataFrame:
-    """`few` without `many`. The semi join lets Spark filter `many` without shuffling it."""
-    return few.join(many.join(few, few.columns, "left_semi"), few.columns, "left_anti")
-
-
 def _sessions_near(sessions: Table, plays: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that come within `gap` of a day on which their listener has `plays`."""
     stored = sessions.version().folders

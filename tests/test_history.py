@@ -38,9 +38,9 @@ def test_the_export_wins_unless_it_has_no_artist(spark):
     ]
 
 
-@pytest.mark.parametrize("column", TIE_BREAK)
-def test_a_narrow_history_picks_the_same_winners(spark, datasets, column):
-    narrow = merge_history(*play_tables(spark, datasets["rough"]), [column])
+@pytest.mark.parametrize("columns", [[], *([column] for column in TIE_BREAK)], ids=str)
+def test_a_narrow_history_picks_the_same_winners(spark, datasets, columns):
+    narrow = merge_history(*play_tables(spark, datasets["rough"]), columns)
     assert rows(narrow) == rows(stated(datasets["rough"], "build_all_plays"), *narrow.columns)
 
 

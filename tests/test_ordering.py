@@ -86,6 +86,15 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, skewed, how)
         assert largest_share(large) < 0.35
 
 
+def test_filters_by_key_match_nulls_and_broadcast_only_few_keys(spark, skewed):
+    keys = frame(spark, "value bigint", [(1,), (None,)])
+    matches = F.col("value").isNull() | (F.col("value") == 1)
+    assert rows(joins.narrowed(skewed, keys, ["value"], 2)) == rows(skewed.where(matches))
+    assert joins.narrowed(skewed, keys, ["value"], 10**9) is skewed
+    for n_keys in (2, 10**9):
+        assert rows(joins.without(skewed, keys, ["value"], n_keys)) == rows(skewed.where(~matches))
+
+
 def test_as_of_join_takes_the_latest_state_even_if_it_is_null(spark):
     day, start = timedelta(days=1), utc("2024-01-01")
     states = [("a", start + day, 1), ("a", start + 5 * day, None), ("b", start, 7)]

@@ -47,6 +47,14 @@ def test_scans_leave_out_the_columns_that_cannot_matter(spark, datasets, query,
     assert read and not read & unread
 
 
+@pytest.mark.parametrize("query", [listeners.listening_sessions, music.popularity_at_play_time])
+def test_two_passes_over_the_history_share_one_merge(spark, datasets, query):
+    result = query(spark, datasets["typical"])
+    result.collect()
+    executed = final_plan(result).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 2
+
+
 def test_repeats_and_low_places_are_dropped_before_the_shuffle(spark, datasets):
     plan = final_plan(music.weekly_track_chart(spark, datasets["typical"]))
     assert re.findall(r"row_number\(\), (\d+), Partial", plan) == ["1", "40"]

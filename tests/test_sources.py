@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from spinledger.session import settings
 from spinledger.sources.archive import Archive
 from spinledger.sources.catalog import Database
 from spinledger.sources.layout import PERIODS, by_key, by_time, period_label
 from spinledger.sources.objects import SOLE_LISTENER, list_objects, read_objects
 from spinledger.sources.table import BatchId, Table
 from tests.builders import frame, objects, utc, write_files
-from tests.compare import rows
+from tests.compare import final_plan, rows
 from tests.faults import stopped_before_commit
 
 SCHEMA = "id bigint, at timestamp"
@@ -111,6 +112,13 @@ def test_keyed_files_are_sorted_and_null_keys_are_spread(spark, tmp_path):
         assert keys.drop_null().to_pylist() == sorted(keys.drop_null().to_pylist())
 
 
+def test_identical_rows_are_shared_among_writers(spark, table):
+    copies = spark.range(0, 80_000, 1, 8).selectExpr("1 AS id", "timestamp_seconds(0) AS at")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert table.replace(copies) == 80_000
+    assert len(table.read().inputFiles()) >= 4
+
+
 # Made-up file names and contents with the characters that paths and JSON Lines must escape.
 AWKWARD = {
     "7/plays (1) 100%+é.json": '{\r\n "items": []\n}',
@@ -128,7 +136,7 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
 def test_listing_a_folder_reads_no_content(spark, tmp_path):
     names = list_objects(spark, write_files(tmp_path / "landing", AWKWARD))
     assert rows(names, "object_key") == sorted((key,) for key in AWKWARD)
-    assert "content" not in names._jdf.queryExecution().executedPlan().toString().split("Location")[0]
+    assert "ReadSchema: struct<path:string>" in final_plan(names)
 
 
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
