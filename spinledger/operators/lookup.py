@@ -21,7 +21,7 @@ from spinledger import schemas
 from spinledger.functions.documents import encode_json
 from spinledger.functions.names import document_name
 from spinledger.functions.times import instant
-from spinledger.session import ship_package, shuffle_partitions
+from spinledger.session import checkpoint, ship_package, shuffle_partitions
 
 Lookup = Callable[[DataFrame], DataFrame]
 Fetch = Callable[..., dict[str, Any] | None]
@@ -68,7 +68,7 @@ class ServiceLookup:
     waits `workers` times as long. `context` is an optional table with one row per `track_id`,
     whose other columns reach `fetch` as keyword arguments.
 
-    Every evaluation of the result makes the calls again, so store it before using it.
+    The calls are made at once and their outcomes checkpointed, so reading them repeats none.
     """
 
     fetch: Fetch
@@ -84,7 +84,7 @@ class ServiceLookup:
         if self.context is not None:
             queue = queue.join(self.context, "track_id", "left")
         call_all = partial(_call_all, fetch=self.fetch, pause=self.pause * workers)
-        return (
+        return checkpoint(
             queue.repartition(workers, "track_id")
             .sortWithinPartitions(F.desc("play_count"), "track_id")
             .mapInArrow(call_all, schemas.LOOKUP_OUTCOMES)

@@ -71,7 +71,7 @@ def archive_lookups(
     replace_failures: bool = False,
     batch: BatchId | None = None,
 ) -> int:
-    """Run the lookups once, archive the documents, record the failures; return the documents."""
+    """Archive the documents among `outcomes`, record the rest, and count the former."""
     outcomes = checkpoint(outcomes)
     documents = as_documents(outcomes, fetched_at or datetime.now(timezone.utc))
     failures = outcomes.where(F.col("outcome") != OK)

@@ -5,8 +5,7 @@ tables, and a report table accounts for every object.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from spinledger import schemas
 from spinledger.operators import batches, exports, records, tracks
+from spinledger.operators.joins import attach
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached, run_together
 from spinledger.sources.objects import read_objects
@@ -36,12 +36,16 @@ class LoadSummary:
     n_objects: int
     n_unreadable: int
     n_loaded: int
-    n_rejected: int = 0
+    n_rejected: int
 
 
 @dataclass(frozen=True)
 class Loader:
-    """How one kind of object becomes rows of `table`, and where the rest of it goes."""
+    """How one kind of object becomes rows of `table`, and where the rest of it goes.
+
+    `rows`, `account` and `rejects` turn the result of `parse` into the rows of `table`, `report`
+    and `rejected`. `combine` settles between stored and appended rows where they compete.
+    """
 
     parse: Transform
     table: Table
@@ -51,52 +55,65 @@ class Loader:
     unreadable: Table
     rejected: Table | None = None
     rejects: Transform | None = None
+    combine: Transform | None = None
 
     def replace(self, objects: DataFrame, strict: bool = False) -> LoadSummary:
         """Rebuild all tables from `objects`. If `strict`, an unreadable one stops the load."""
-        with self.parsed(objects, strict) as parsed:
-            return self.store(parsed, Table.replace)
+        with cached(self.parse(objects)) as parsed:
+            if strict:
+                _require_readable(parsed)
+            return self._store(parsed, self.table.replace, rebuild=True)
 
     def append(self, objects: DataFrame, batch: BatchId | None = None) -> LoadSummary:
-        """Add `objects` to all tables, at most once if they come as a numbered `batch`."""
-        with self.parsed(objects) as parsed:
-            return self.store(parsed, partial(Table.append, batch=batch))
+        """Add those of `objects` that no earlier load has reported.
 
-    @contextmanager
-    def parsed(self, objects: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
-        """Parse `objects` once for all the writes in the block."""
-        with cached(self.parse(objects)) as parsed:
-            # Looking for the first bad object also fills the cache before the writes share it.
-            broken = records.unreadable_objects(parsed).select("object_key")
-            first = broken.orderBy("object_key").first()
-            if first and strict:
-                raise UnreadableObjectError(f"Cannot read {first.object_key}; nothing was loaded.")
-            if first:
-                log.warning("Quarantining unreadable objects, the first is %s", first.object_key)
-            yield parsed
-
-    def store(
-        self,
-        parsed: DataFrame,
-        write: Callable[[Table, DataFrame], int],
-        write_rows: Callable[[Table, DataFrame], int] | None = None,
-    ) -> LoadSummary:
-        """Write all tables with `write`, or the main one with `write_rows` if that is given."""
-        writes = [
-            partial(write, self.report, self.account(parsed)),
-            partial(write, self.unreadable, records.unreadable_objects(parsed)),
-            partial(write_rows or write, self.table, self.rows(parsed)),
-        ]
-        if self.rejected:
-            writes.append(partial(write, self.rejected, self.rejects(parsed)))
-        summary = LoadSummary(*run_together(parsed.sparkSession, *writes))
-        log.info("Loaded %s: %s; see %s", self.table.root, summary, self.report.root)
-        return summary
+        Run again after a stop, it can repeat rows but not lose any; a numbered `batch` does
+        neither.
+        """
+        add = partial(self.table.merge, combine=self.combine) if self.combine else self.table.append
+        with cached(self.parse(self._unreported(objects))) as parsed:
+            return self._store(parsed, partial(add, batch=batch), batch=batch)
 
     def side_tables(self) -> list[Table]:
         """The report and quarantine tables."""
         return [table for table in (self.report, self.unreadable, self.rejected) if table]
 
+    def _unreported(self, objects: DataFrame) -> DataFrame:
+        if not self.report.partitions():
+            return objects
+        # Names are compared first, so the bodies meet only the few that match and stay in place.
+        reported = self.report.read().selectExpr("file_key AS object_key", "true AS reported")
+        repeats = reported.join(objects.select("object_key"), "object_key", "left_semi")
+        marked = attach(objects, repeats, ["object_key"], spread_by=["object_key"])
+        return marked.where("reported IS NULL").select(objects.columns)
+
+    def _store(
+        self,
+        parsed: DataFrame,
+        write_rows: Callable[[DataFrame], int],
+        rebuild: bool = False,
+        batch: BatchId | None = None,
+    ) -> LoadSummary:
+        def outdated(table: Table) -> list[str]:
+            return table.partitions() if rebuild else []
+
+        def quarantine(table: Table | None, select: Transform | None) -> int:
+            return table.replace_partitions(select(parsed), outdated(table), batch) if table else 0
+
+        # The report is written first, which fills the cache for the other writes, and takes
+        # effect last, so that it never lists an object whose rows are missing.
+        with self.report.writing(self.account(parsed), outdated(self.report), batch) as n_objects:
+            counts = run_together(
+                parsed.sparkSession,
+                lambda: quarantine(self.unreadable, records.unreadable_objects),
+                lambda: write_rows(self.rows(parsed)),
+                lambda: quarantine(self.rejected, self.rejects),
+            )
+        summary = LoadSummary(n_objects, *counts)
+        level = logging.WARNING if summary.n_unreadable or summary.n_rejected else logging.INFO
+        log.log(level, "Loaded %s: %s; see %s", self.table.root, summary, self.report.root)
+        return summary
+
 
 def play_loader(warehouse: Warehouse) -> Loader:
     """The loader of poll batches."""
@@ -139,6 +156,7 @@ def track_loader(warehouse: Warehouse, run: int = 1, at: datetime | None = None)
         report=warehouse.table("reports/track_documents", schemas.LOAD_REPORT),
         account=tracks.load_report,
         unreadable=warehouse.table("quarantine/track_documents", schemas.UNREADABLE_OBJECTS),
+        combine=tracks.first_snapshots,
     )
 
 
@@ -162,7 +180,7 @@ def reload_tracks(
 def append_recent_plays(
     warehouse: Warehouse, folder: str, batch: BatchId | None = None
 ) -> LoadSummary:
-    """Add the poll batches in `folder` to the table of recent plays without rebuilding it."""
+    """Add the new poll batches in `folder` to the table of recent plays without rebuilding it."""
     return play_loader(warehouse).append(read_objects(warehouse.spark, folder), batch)
 
 
@@ -173,3 +191,9 @@ def insert_new_tracks(warehouse: Warehouse, documents: DataFrame, run: int) -> i
     n_inserted = table.append(tracks.absent_tracks(candidates, table.read()))
     log.info("Run %d inserted %d tracks into %s", run, n_inserted, table.root)
     return n_inserted
+
+
+def _require_readable(parsed: DataFrame) -> None:
+    first = records.unreadable_objects(parsed).select("object_key").orderBy("object_key").first()
+    if first:
+        raise UnreadableObjectError(f"Cannot read {first.object_key}; nothing was loaded.")

@@ -22,7 +22,7 @@ def read_time_range(warehouse: Warehouse, start: datetime, end: datetime) -> Dat
     """
     table = warehouse.all_plays
     first, last = period_label(start, warehouse.period), period_label(end, warehouse.period)
-    periods = [label for label in table.version().folders if first <= label <= last]
+    periods = [label for label in table.partitions() if first <= label <= last]
     time = F.col("played_at")
     return table.read(periods).where((time >= instant(start)) & (time < instant(end)))
 

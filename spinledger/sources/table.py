@@ -14,7 +14,8 @@ has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -40,7 +41,10 @@ class BatchId(NamedTuple):
 
 @dataclass
 class Version:
-    """The folders that make up each partition, and the last batch applied by each writer."""
+    """The folders that make up each partition, and the last batch applied by each writer.
+
+    `generation` counts the times that a stream has started the table afresh.
+    """
 
     number: int = 0
     generation: int = 0
@@ -81,6 +85,10 @@ class Table:
             return Version()
         return Version(**json.loads(self._versions.read(_version_file(number))))
 
+    def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows."""
+        return list(self.version().folders)
+
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The paths that hold the given partitions, or the whole table."""
         current = self.version()
@@ -100,24 +108,48 @@ class Table:
 
         For an empty table there is nothing to read or replace, so `rows` are not even counted.
         """
-        if not self.version().folders:
+        if not self.partitions():
             return Counter()
         return Counter(dict(rows.groupBy(self.layout.partition).count().collect()))
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Make `rows` the whole table."""
-        return self._write(rows, batch, keep=lambda label: False)
+        return self.replace_partitions(rows, self.partitions(), batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add `rows`, leaving the stored files as they are."""
-        return self._write(rows, batch, keep=lambda label: True)
+        return self.replace_partitions(rows, (), batch)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], batch: BatchId | None = None
     ) -> int:
-        """Swap the given partitions for `rows` in one step, leaving all others as they are."""
-        replaced = set(partitions)
-        return self._write(rows, batch, keep=lambda label: label not in replaced)
+        """Drop the given partitions and add `rows`, in one step. Other stored files stay."""
+        with self.writing(rows, partitions, batch) as n_rows:
+            return n_rows
+
+    @contextmanager
+    def writing(
+        self, rows: DataFrame, partitions: Iterable[str], batch: BatchId | None = None
+    ) -> Iterator[int]:
+        """Write as `replace_partitions` does, to take effect only if the block then succeeds."""
+        current, replaced = self.version(), set(partitions)
+        if current.includes(batch):
+            yield 0
+            return
+        folders = {label: kept for label, kept in current.folders.items() if label not in replaced}
+        if folders:
+            self._require_same_layout(current)
+
+        folder = f"data/{uuid.uuid4().hex}"
+        n_rows = self._write_files(self.conform(rows), f"{self.root}/{folder}")
+        yield n_rows
+
+        if n_rows:
+            for label, path in self._partition_folders(folder).items():
+                folders[label] = [*folders.get(label, []), path]
+        applied = current.applied | ({batch.writer: batch.number} if batch else {})
+        layout = self.layout and self.layout.name
+        self._publish(Version(current.number + 1, current.generation, folders, applied, layout))
 
     def merge(
         self,
@@ -153,24 +185,6 @@ class Table:
             *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema)
         )
 
-    def _write(self, rows: DataFrame, batch: BatchId | None, keep: Callable[[str], bool]) -> int:
-        current = self.version()
-        if current.includes(batch):
-            return 0
-        folders = {label: paths for label, paths in current.folders.items() if keep(label)}
-        if folders:
-            self._require_same_layout(current)
-
-        folder = f"data/{uuid.uuid4().hex}"
-        n_rows = self._write_files(self.conform(rows), f"{self.root}/{folder}")
-        if n_rows:
-            for label, path in self._partition_folders(folder).items():
-                folders[label] = [*folders.get(label, []), path]
-        applied = current.applied | ({batch.writer: batch.number} if batch else {})
-        layout = self.layout and self.layout.name
-        self._publish(Version(current.number + 1, current.generation, folders, applied, layout))
-        return n_rows
-
     def _require_same_layout(self, stored: Version) -> None:
         """Partition labels mean nothing under another layout; only `replace` may change it."""
         if stored.folders and stored.layout != (self.layout and self.layout.name):

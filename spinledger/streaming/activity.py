@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.times import micros, utc_hour
 from spinledger.operators.history import dated
-from spinledger.operators.joins import narrowed
+from spinledger.operators.joins import narrowed, without
 from spinledger.operators.ordering import SLICE, time_slice
 from spinledger.operators.sessions import SESSION_GAP, fuse_sessions, micros_between
 from spinledger.plans.warehouse import Warehouse
@@ -108,7 +108,7 @@ def listening_sessions(
             with cached(_sessions_near(sessions, new, gap)) as reopened:
                 rewritten = sessions.partitions_of(reopened)
                 key = ["listener_id", "started_at"]
-                kept = sessions.read(rewritten).join(reopened, key, "left_anti")
+                kept = without(sessions.read(rewritten), reopened, key, rewritten.total())
                 fused = fuse_sessions(reopened.unionByName(sessions.conform(spans)), gap)
                 sessions.replace_partitions(kept.unionByName(fused), rewritten, batch)
 
@@ -163,7 +163,7 @@ def _new_plays(
 
 def _sessions_near(sessions: Table, plays: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that come within `gap` of a day on which their listener has `plays`."""
-    stored = sessions.version().folders
+    stored = sessions.partitions()
     earliest_end = F.timestamp_micros(F.unix_micros(F.min("played_at")) - micros(gap))
     bound = plays.agg(earliest_end.alias("ended_at")).select(sessions.layout.partition)
     first_period = bound.first()[0] if stored else ""

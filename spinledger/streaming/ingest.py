@@ -1,18 +1,16 @@
 """The warehouse's own jobs as streams: loading, merging and enriching."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger import schemas
 from spinledger.operators import batches, history, tracks
 from spinledger.operators.lookup import Lookup, lookup_requests
 from spinledger.plans.enrichment import archive_lookups
-from spinledger.plans.loading import export_loader, play_loader, track_loader
+from spinledger.plans.loading import Loader, export_loader, play_loader, track_loader
 from spinledger.plans.merging import upsert_history
 from spinledger.plans.warehouse import Warehouse
 from spinledger.sources.objects import is_table, stream_objects, stream_table
-from spinledger.sources.table import BatchId, Table
+from spinledger.sources.table import BatchId
 from spinledger.streaming.runner import TableStream
 
 
@@ -28,26 +26,17 @@ def polled_plays(
 
 def ingest_plays(warehouse: Warehouse, objects: DataFrame) -> TableStream:
     """Append each landing poll batch to the table of recent plays, once."""
-    loader = play_loader(warehouse)
-    return TableStream("ingest", objects, loader.append, loader.table, loader.side_tables())
+    return _ingest(play_loader(warehouse), objects)
 
 
 def ingest_exports(warehouse: Warehouse, objects: DataFrame) -> TableStream:
     """Append each uploaded export to the table of historical plays, once."""
-    loader = export_loader(warehouse)
-    return TableStream("ingest", objects, loader.append, loader.table, loader.side_tables())
+    return _ingest(export_loader(warehouse), objects)
 
 
 def ingest_tracks(warehouse: Warehouse, objects: DataFrame) -> TableStream:
     """Keep each track's first snapshot in the dimension, even if it lands after a later one."""
-    loader = track_loader(warehouse)
-
-    def upsert(documents: DataFrame, batch: BatchId) -> None:
-        keep_first = partial(Table.merge, combine=tracks.first_snapshots, batch=batch)
-        with loader.parsed(documents) as parsed:
-            loader.store(parsed, partial(Table.append, batch=batch), write_rows=keep_first)
-
-    return TableStream("ingest", objects, upsert, loader.table, loader.side_tables())
+    return _ingest(track_loader(warehouse), objects)
 
 
 def merge_polled_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
@@ -69,3 +58,7 @@ def enrich_new_tracks(warehouse: Warehouse, plays: DataFrame, lookup: Lookup) ->
 
     failures = [warehouse.failed_lookups]
     return TableStream("enrich", plays, enrich, archive, failures, owns_rows=False)
+
+
+def _ingest(loader: Loader, objects: DataFrame) -> TableStream:
+    return TableStream("ingest", objects, loader.append, loader.table, loader.side_tables())

@@ -139,11 +139,16 @@ def test_inserting_never_changes_a_stored_track_and_can_be_repeated(spark, wareh
     assert stored == [("T1", 2, 1), (None, None, 1), (None, None, 2)]
 
 
-def test_a_numbered_append_is_applied_once(warehouse, tmp_path):
+def test_an_append_loads_each_object_once_even_across_a_stop(warehouse, tmp_path):
     folder = write_files(tmp_path / "in", {"plays_1.json": batch(TIME)})
-    nights = [BatchId("nightly", number) for number in (1, 1, 2)]
-    loaded = [loading.append_recent_plays(warehouse, folder, night).n_loaded for night in nights]
-    assert (loaded, warehouse.recent_plays.read().count()) == ([1, 0, 1], 2)
+    with stopped_before_commit("reports/play_batches"):
+        loading.append_recent_plays(warehouse, folder, BatchId("nightly", 1))
+    loading.append_recent_plays(warehouse, folder, BatchId("nightly", 1))
+    assert warehouse.recent_plays.read().count() == 1
+
+    write_files(tmp_path / "in", {"plays_1_copy.json": batch(TIME)})
+    assert [loading.append_recent_plays(warehouse, folder).n_loaded for _ in range(2)] == [1, 0]
+    assert warehouse.recent_plays.read().count() == 2
 
 
 @pytest.mark.parametrize(

@@ -120,6 +120,14 @@ def test_a_folder_of_json_files_is_loaded_once_and_again_on_restart(spark, wareh
         assert rows(unreadable.read(), "object_key") == [("7/b.json",)]
 
 
+def test_a_stream_takes_over_from_a_full_load_without_repeating_it(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "uploads", {"7/first.json": [{"ts": "1000"}]})
+    loading.reload_historical_plays(warehouse, folder)
+    write_files(Path(folder), {"7/second.json": [{"ts": "1000"}]})
+    loaded = ingest.ingest_exports(warehouse, stream_objects(spark, folder)).catch_up()
+    assert rows(loaded, "file_path") == [("7/first.json",), ("7/second.json",)]
+
+
 def test_a_late_play_bridges_sessions_across_months_and_spares_the_rest(warehouse, plays, landing):
     stream = activity.listening_sessions(warehouse, plays)
     times = [utc(t) for t in ("2024-01-10", "2024-03-31T23:40", "2024-04-01T00:40", "2024-06-01")]
