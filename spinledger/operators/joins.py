@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from spinledger.operators.ordering import SLICE, accumulate_before, time_slice
+from spinledger.functions.documents import encode_json
+from spinledger.operators.ordering import SLICE, accumulate_before, time_slice, top_per_group
 from spinledger.session import checkpoint, measured, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000
+MAX_LISTED_STATES = 32
 
 # Every key outside the hottest 10,000 holds less than 0.01% of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
@@ -84,26 +86,42 @@ def with_group_totals(
 
 
 def as_of_join(
-    events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str
+    events: DataFrame,
+    states: DataFrame,
+    key: str,
+    event_time: str,
+    state_time: str,
+    max_listed: int = MAX_LISTED_STATES,
 ) -> DataFrame:
     """Give each event the columns of its key's latest state at or before it, or nulls.
 
-    Events and states are laid on one time line per key, so the work is linear even if a key is
-    hot on both sides. Keys and times must not be null, and a key has one state per time.
+    A key with up to `max_listed` states has them attached to its events as one short list. Any
+    other key has its events and states laid on one time line, so the work stays linear even if
+    a key is hot on both sides. Keys and times must not be null; a key has one state per time.
     """
-    state_columns = [state_time, *(c for c in states.columns if c not in (key, state_time))]
-    timeline = events.withColumn("_at", F.col(event_time)).unionByName(
-        states.select(key, F.col(state_time).alias("_at"), F.struct(state_columns).alias("_state")),
-        allowMissingColumns=True,
+    state = F.struct(state_time, *(c for c in states.columns if c not in (key, state_time)))
+    is_crowded = F.zeroifnull(F.array_size("_states")) > max_listed
+    lists, found = measured(
+        checkpoint,
+        top_per_group(states, [key], [state_time], max_listed + 1, "_place")
+        .groupBy(key)
+        .agg(F.collect_list(state).alias("_states")),
+        n_crowded=F.count_if(is_crowded),
     )
-    is_event = F.col("_state").isNull()
-    followed = accumulate_before(
-        timeline.withColumn(SLICE, time_slice("_at")),
-        [key],
-        ["_at", is_event],
-        maxima={"_latest": F.col("_state")},
-    )
-    return followed.where(is_event).select(*events.columns, "_latest.*")
+    listed = attach(events, lists, [key], spread_by=events.columns)
+    latest = F.array_max(F.filter("_states", lambda s: s[state_time] <= F.col(event_time)))
+    joined = listed.where(~is_crowded).select(*events.columns, latest.alias("_latest"))
+
+    if found["n_crowded"]:
+        crowded_keys = lists.where(is_crowded).select(key)
+        crowded_states = attach(states, crowded_keys, [key], [state_time], "inner")
+        followed = _follow_time_line(
+            listed.where(is_crowded).select(*events.columns, F.col(event_time).alias("_at")),
+            crowded_states.select(key, F.col(state_time).alias("_at"), state.alias("_state")),
+            key,
+        )
+        joined = joined.unionByName(followed.select(joined.columns))
+    return joined.select(*events.columns, "_latest.*")
 
 
 def narrowed(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int) -> DataFrame:
@@ -122,6 +140,19 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: i
     return _filter_by_keys(rows, others, keys, "left_anti", broadcast)
 
 
+def _follow_time_line(events: DataFrame, states: DataFrame, key: str) -> DataFrame:
+    """Give each event the `_latest` of the `_state`s of its key up to its time `_at`."""
+    time_line = events.unionByName(states, allowMissingColumns=True)
+    is_event = F.col("_state").isNull()
+    followed = accumulate_before(
+        time_line.withColumn(SLICE, time_slice("_at")),
+        [key],
+        ["_at", is_event],
+        maxima={"_latest": F.col("_state")},
+    )
+    return followed.where(is_event)
+
+
 def _filter_by_keys(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, broadcast: bool
 ) -> DataFrame:
@@ -160,4 +191,4 @@ def _field_bytes(column: StructField) -> Column:
         return 16 + F.zeroifnull(F.octet_length(column.name))
     if isinstance(column.dataType, AtomicType):
         return F.lit(8)
-    return 16 + 4 * F.zeroifnull(F.octet_length(F.to_json(column.name)))
+    return 32 + 2 * F.zeroifnull(F.octet_length(encode_json(F.col(column.name))))

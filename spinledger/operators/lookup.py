@@ -21,7 +21,7 @@ from spinledger import schemas
 from spinledger.functions.documents import encode_json
 from spinledger.functions.names import document_name
 from spinledger.functions.times import instant
-from spinledger.session import checkpoint, ship_package, shuffle_partitions
+from spinledger.session import checkpoint, ship_package
 
 Lookup = Callable[[DataFrame], DataFrame]
 Fetch = Callable[..., dict[str, Any] | None]
@@ -79,7 +79,8 @@ class ServiceLookup:
     def __call__(self, requests: DataFrame) -> DataFrame:
         spark = requests.sparkSession
         ship_package(spark)
-        workers = self.workers or (_THROTTLED_WORKERS if self.pause else shuffle_partitions(spark))
+        cores = spark.sparkContext.defaultParallelism
+        workers = self.workers or (_THROTTLED_WORKERS if self.pause else cores)
         queue = requests.select("track_id", "play_count")
         if self.context is not None:
             queue = queue.join(self.context, "track_id", "left")

@@ -102,7 +102,10 @@ def counted(rows: DataFrame, store: Callable[[DataFrame], Any] = checkpoint) ->
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # Unless told otherwise, Spark would cache every shuffle partition however small they are.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    with settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger import schemas
-from spinledger.session import counted
+from spinledger.session import counted, run_together
 from spinledger.sources.table import Table, Version, no_rows
 
 NAME_COLUMNS = ("object_key", "requested_id")
@@ -58,8 +58,11 @@ class Archive(Table):
         def save(packed: DataFrame) -> None:
             packed.write.options(**_JSON_LINES).json(f"{path}/objects")
 
-        _, n_objects = counted(rows.hint("rebalance"), save)
-        self._read_files([path]).select(*NAME_COLUMNS).write.parquet(f"{path}/names")
+        (_, n_objects), _ = run_together(
+            rows.sparkSession,
+            lambda: counted(rows.hint("rebalance"), save),
+            lambda: rows.select(*NAME_COLUMNS).hint("rebalance").write.parquet(f"{path}/names"),
+        )
         return n_objects
 
 

@@ -95,22 +95,25 @@ def test_filters_by_key_match_nulls_and_broadcast_only_few_keys(spark, skewed):
         assert rows(joins.without(skewed, keys, ["value"], n_keys)) == rows(skewed.where(~matches))
 
 
-def test_as_of_join_takes_the_latest_state_even_if_it_is_null(spark):
+@pytest.mark.parametrize("max_listed", [0, 1, 2])
+def test_as_of_join_takes_the_latest_state_even_if_it_is_null(spark, max_listed):
     day, start = timedelta(days=1), utc("2024-01-01")
     states = [("a", start + day, 1), ("a", start + 5 * day, None), ("b", start, 7)]
-    events = [("a", start + n * day) for n in (0, 1, 4, 9)] + [("c", start + day)]
+    events = [("a", start + n * day) for n in (0, 1, 4, 9)] + [("b", start), ("c", start + day)]
     joined = joins.as_of_join(
         frame(spark, "key string, at timestamp", events),
         frame(spark, "key string, since timestamp, value int", states),
         "key",
         "at",
         "since",
+        max_listed,
     )
     assert [row[2:] for row in rows(joined)] == [
         (None, None),
         (start + day, 1),
         (start + day, 1),
         (start + 5 * day, None),
+        (start, 7),
         (None, None),
     ]
 
