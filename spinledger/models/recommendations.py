@@ -49,34 +49,10 @@ def recommend(history: DataFrame, places: int = 10) -> DataFrame:
             F.count("*").alias("n_plays"), F.min("artist_name").alias("artist_name")
         )
     )
-    tracks = played.groupBy("track_id").agg(
-        (F.count("*") / max(n_played, 1)).alias("popularity"),
-        F.sum("n_plays").alias("n_plays"),
-        F.count("*").alias("n_listeners"),
-        F.min("artist_name").alias("artist_name"),
-    )
-    chart = number_rows(tracks, [F.desc("popularity"), "track_id"], "chart_place")
-    chart = number_rows(chart, [F.desc("n_plays"), "chart_place"], "place_by_plays")
-
-    scores = (
-        attach(_cues(played, places), _links(steps, chart), _CUE, ["listener_id"], "inner")
-        .groupBy("listener_id", "chart_place", "popularity", "n_plays")
-        .agg(
-            F.expr("zeroifnull(sum(taste * chance)) AS affinity"),
-            F.expr("bool_or(route = 'plays') AS much_played"),
-            F.expr("bool_or(is_cue) AS played"),
-        )
-        .where("played IS NULL")
-        .selectExpr(
-            "listener_id",
-            "chart_place",
-            f"""stack(2, '{PERSONAL}', (affinity + popularity) / 3,
-                '{MOST_PLAYED}', if(much_played, double(n_plays), NULL)) AS (method, score)""",
-        )
-        .dropna(subset="score")
-    )
+    chart = _chart(played, n_played)
+    reached = attach(_cues(played, places), _links(steps, chart), _CUE, ["listener_id"], "inner")
     best_first = [F.desc("score"), "chart_place"]
-    best = top_per_group(scores, ["listener_id", "method"], best_first, places)
+    best = top_per_group(_scores(reached), ["listener_id", "method"], best_first, places)
     named = attach(best, chart.select("chart_place", "track_id"), ["chart_place"], ["listener_id"])
     return named.select("method", "listener_id", "place", "track_id", "score")
 
@@ -92,6 +68,21 @@ def hit_report(recommendations: DataFrame, later_plays: DataFrame) -> DataFrame:
     )
 
 
+def _chart(played: DataFrame, n_played: int) -> DataFrame:
+    """Every track with its `popularity` and its places by audience and by plays.
+
+    The first, `chart_place`, also stands for the track wherever many rows are shuffled.
+    """
+    tracks = played.groupBy("track_id").agg(
+        (F.count("*") / max(n_played, 1)).alias("popularity"),
+        F.sum("n_plays").alias("n_plays"),
+        F.count("*").alias("n_listeners"),
+        F.min("artist_name").alias("artist_name"),
+    )
+    by_audience = number_rows(tracks, [F.desc("n_listeners"), "track_id"], "chart_place")
+    return number_rows(by_audience, [F.desc("n_plays"), "chart_place"], "place_by_plays")
+
+
 def _cues(played: DataFrame, places: int) -> DataFrame:
     """Each listener's cues.
 
@@ -139,3 +130,23 @@ def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
         *placing,
     )
     return learned.select(*_CUE, *placing, "chance").unionByName(fixed, allowMissingColumns=True)
+
+
+def _scores(reached: DataFrame) -> DataFrame:
+    """Both methods' scores for the unplayed tracks that a listener's cues have reached."""
+    return (
+        reached.groupBy("listener_id", "chart_place", "popularity", "n_plays")
+        .agg(
+            F.expr("zeroifnull(sum(taste * chance)) AS affinity"),
+            F.expr("bool_or(route = 'plays') AS much_played"),
+            F.expr("bool_or(is_cue) AS played"),
+        )
+        .where("played IS NULL")
+        .selectExpr(
+            "listener_id",
+            "chart_place",
+            f"""stack(2, '{PERSONAL}', (affinity + popularity) / 3,
+                '{MOST_PLAYED}', if(much_played, double(n_plays), NULL)) AS (method, score)""",
+        )
+        .dropna(subset="score")
+    )

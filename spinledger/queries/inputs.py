@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.operators.history import TIE_BREAK, merge_history
 from spinledger.operators.tracks import timed_snapshots, track_dimension
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import scratch_folder
+from spinledger.session import scratch_folder, shuffle_partitions
 from spinledger.sources.dataset import Dataset
 
+# A session that shuffles into this many partitions expects terabytes of data.
+LARGE_SESSION_PARTITIONS = 2_000
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    """An empty warehouse in the shared folder, partitioned more finely in a large session."""
+    root = scratch_folder(spark, "warehouse")
+    if shuffle_partitions(spark) >= LARGE_SESSION_PARTITIONS:
+        return Warehouse(spark, root, period="day", buckets=512)
+    return Warehouse(spark, root)
 
 
 def play_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,8 +9,9 @@ import pytest
 
 from spinledger.operators import graph, similarity
 from spinledger.queries import music
-from tests.builders import frame
+from tests.builders import frame, utc
 from tests.compare import rows, stated
+from tests.rough_data import write_dataset
 
 EDGES = "source bigint, target bigint, weight bigint"
 
@@ -90,19 +91,33 @@ def test_planted_communities_are_recovered_despite_a_hub(spark):
     assert sorted(sorted(group - {999}) for group in members.values()) == list(map(list, scenes))
 
 
-def test_artist_scenes_keep_more_moves_inside_than_chance_would(spark, datasets):
-    artists, moves = artist_moves(datasets["typical"])
-    found = rows(music.artist_communities(spark, datasets["typical"]))
+def checked_scenes(spark, data_dir) -> tuple[dict, Counter]:
+    """Each artist's scene and all moves, after checking the figures reported with the scenes."""
+    artists, moves = artist_moves(data_dir)
+    found = rows(music.artist_communities(spark, data_dir))
     scene = {artist: community for artist, community, *_ in found}
     assert [row[0] for row in found] == artists
     assert all(scene[community] == community for community in scene.values())
     assert {row[1]: row[2] for row in found} == Counter(scene.values())
+    for artist, *_, inside_share in found:
+        stays = [scene[a] == scene[b] for a, b in moves.elements() if artist in (a, b)]
+        assert inside_share == (sum(stays) / len(stays) if stays else None)
+    return scene, moves
+
 
-    total = sum(moves.values())
-    inside = sum(n for (a, b), n in moves.items() if scene[a] == scene[b]) / total
+def test_artist_scenes_keep_more_moves_inside_than_chance_would(spark, datasets):
+    scene, moves = checked_scenes(spark, datasets["typical"])
+    inside = sum(n for (a, b), n in moves.items() if scene[a] == scene[b]) / moves.total()
     volumes = Counter(scene[artist] for pair in moves.elements() for artist in pair)
-    by_chance = sum((volume / (2 * total)) ** 2 for volume in volumes.values())
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
     assert inside - by_chance > 0.27
+
+
+def test_nameless_plays_link_no_scenes(spark, datasets, tmp_path):
+    artists = ["A", "B", "A", None, "a", "null", "", "Loner", "Loner"]
+    plays = [(1, utc(f"2024-01-01T00:0{n}"), "Song", artist) for n, artist in enumerate(artists)]
+    scene, _ = checked_scenes(spark, write_dataset(tmp_path, {"polled_plays": plays * 2}))
+    assert scene == {"A": "A", "B": "A", "a": "a", "null": "a", "Loner": "Loner"}
     assert rows(music.artist_communities(spark, datasets["empty"])) == []
 
 

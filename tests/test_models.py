@@ -9,11 +9,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.models import embeddings, segments
-from spinledger.models.recommendations import PERSONAL, recommend
+from spinledger.models.recommendations import MOST_PLAYED, PERSONAL, hit_report, recommend
 from spinledger.queries import learning
+from spinledger.queries.inputs import whole_history
 from spinledger.queries.learning import HELD_OUT_FROM
 from spinledger.session import checkpoint
 from tests.builders import frame, utc
@@ -101,6 +103,26 @@ def test_recommendations_are_complete_on_odd_data(spark, datasets, dataset):
     checked_recommendations(spark, datasets[dataset], played_tracks(datasets[dataset])[0])
 
 
+def test_the_yardstick_and_its_hits_against_brute_force(spark, datasets):
+    data_dir = datasets["typical"]
+    before, after = played_tracks(data_dir)
+    plays = Counter(t for _, at, t in history(data_dir, "track_id") if t and at < HELD_OUT_FROM)
+    audience = Counter(track_id for own in before.values() for track_id in own)
+    chart = sorted(plays, key=lambda track_id: (-plays[track_id], -audience[track_id], track_id))
+    expected = [
+        (listener, place, track_id)
+        for listener, own in sorted(before.items())
+        for place, track_id in enumerate([t for t in chart if t not in own][:10], 1)
+    ]
+
+    merged, early = whole_history(spark, data_dir), F.col("played_at") < HELD_OUT_FROM
+    found = checkpoint(recommend(merged.where(early)).where(F.col("method") == MOST_PLAYED))
+    assert rows(found, "listener_id", "place", "track_id") == expected
+    hits = sum(track_id in after[listener] for listener, _, track_id in expected)
+    report = rows(hit_report(found, merged.where(~early)))
+    assert report == [(MOST_PLAYED, len(expected), hits, hits / len(expected))]
+
+
 def test_a_listener_who_has_heard_nearly_everything_gets_the_rest(spark):
     heard = [(1, f"T{n}") for n in range(200)] * 2 + [(2, "obscure"), (2, "unheard of")]
     plays = [

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pytest
 
 from spinledger import session
+from spinledger.queries.inputs import new_warehouse
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -35,3 +36,9 @@ def test_overlapping_blocks_leave_the_settings_as_they_were(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "5"
     assert spark.conf.getAll == before
+
+
+def test_a_large_session_gets_a_finely_partitioned_warehouse(spark):
+    assert new_warehouse(spark).period == "month"
+    with session.settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        assert new_warehouse(spark).period == "day"
