@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators.ordering import first_per_group
 
+# The `source` of exported and of polled plays.
 HISTORICAL = "historical"
 CURRENT = "current"
 

@@ -16,10 +16,15 @@ from spinledger.functions.documents import encode_json
 from spinledger.operators.ordering import SLICE, accumulate_before, time_slice, top_per_group
 from spinledger.session import checkpoint, measured, shuffle_partitions
 
+# The most that is ever sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SALT = 1_000
+
+# The most states that `as_of_join` collects into one row.
 MAX_LISTED_STATES = 32
 
+# A key is hot if it has more rows than this, and gets a salt for every such number of rows.
+ROWS_PER_SALT = 1_000
+
 # Every key outside the hottest 10,000 holds less than 0.01% of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 

@@ -27,6 +27,8 @@ Lookup = Callable[[DataFrame], DataFrame]
 Fetch = Callable[..., dict[str, Any] | None]
 
 OK = "ok"
+
+# The default wait after each fetched document, which keeps a job under ten documents a second.
 PAUSE_SECONDS = 0.1
 
 _THROTTLED_WORKERS = 4

@@ -15,6 +15,8 @@ from spinledger.functions.times import micros
 from spinledger.session import checkpoint
 
 SLICE = "_slice"
+
+# The history has one row per listener and instant, so a day bounds what one listener can hold.
 TIME_SLICE = timedelta(days=1)
 
 _SERIAL = "_serial"

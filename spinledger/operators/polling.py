@@ -18,6 +18,7 @@ from spinledger.operators.joins import attach
 from spinledger.operators.ordering import SLICE, accumulate_before, number_within, top_per_group
 from spinledger.session import checkpoint, measured
 
+# The plays that the service returns per request, and the default cap on one poll's payload.
 PAGE_SIZE = 50
 MAX_POLL_BYTES = 2**30
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The columns that every play of the history is expected to have.
 REQUIRED_IN_HISTORY = ("played_at", "track_name", "artist_name")
 
 

@@ -18,8 +18,10 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in `TABLE_SCHEMAS`, and `play_batches`, `export_files` and `track_documents`,
-    which hold raw objects."""
+    """The typed tables in `TABLE_SCHEMAS` and three tables of raw objects.
+
+    Those are `play_batches`, `export_files` and `track_documents`; each stands for a folder.
+    """
 
     spark: SparkSession
     folder: str

@@ -9,27 +9,16 @@ import pytest
 from spinledger.analytics import sketches
 from spinledger.queries import audits, music
 from tests.builders import frame, utc
-from tests.compare import connect, rows
+from tests.compare import rows, stated
 
 DATASETS = ["typical", "rough", "empty"]
 
-BOTH_SOURCES = """(
-    SELECT 'historical' AS source, * FROM exported_plays WHERE played_at IS NOT NULL
-    UNION ALL BY NAME
-    SELECT 'current' AS source, * FROM polled_plays WHERE played_at IS NOT NULL)"""
-
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_audiences(spark, datasets, dataset):
-    exact = connect(datasets[dataset]).sql(
-        f"""
-        SELECT artist_name, coalesce(month, 'all'), count(*), count(DISTINCT listener_id)
-        FROM (SELECT *, strftime(played_at, '%Y-%m') AS month FROM {BOTH_SOURCES})
-        WHERE artist_name <> ''
-        GROUP BY artist_name, ROLLUP (month)"""
-    )
+    exact = rows(stated(datasets[dataset], "exact_audiences"))
     found = rows(music.approx_audience(spark, datasets[dataset]))
-    for estimate, truth in zip(found, sorted(exact.fetchall()), strict=True):
+    for estimate, truth in zip(found, exact, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3] == pytest.approx(truth[3], rel=0.05, abs=2)
 
@@ -48,15 +37,9 @@ def test_a_large_audience_counts_once_across_months(spark):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_load_delays(spark, datasets, dataset):
-    exact = connect(datasets[dataset]).sql(
-        f"""
-        SELECT source, date_trunc('month', loaded_at)::DATE,
-               list_sort(list(epoch_ms(date_trunc('millisecond', loaded_at))
-                              - epoch_ms(date_trunc('millisecond', played_at))))
-        FROM {BOTH_SOURCES} GROUP BY ALL ORDER BY ALL"""
-    )
+    exact = rows(stated(datasets[dataset], "exact_load_delays"))
     found = rows(audits.approx_load_delay(spark, datasets[dataset]))
-    for row, (source, month, delays) in zip(found, exact.fetchall(), strict=True):
+    for row, (source, month, delays) in zip(found, exact, strict=True):
         assert (*row[:3], row[-1]) == (source, month, len(delays), delays[-1])
         for quantile, estimate in zip((0.5, 0.9, 0.99), row[3:6]):
             assert estimate in delays
@@ -76,13 +59,9 @@ def assert_heavy_tracks(found, counts: Counter):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_heavy_tracks(spark, datasets, dataset):
-    plays = connect(datasets[dataset]).sql(
-        """
-        SELECT date_trunc('month', played_at)::DATE, track_id
-        FROM polled_plays WHERE played_at IS NOT NULL AND track_id <> ''"""
-    )
+    exact = rows(stated(datasets[dataset], "exact_monthly_track_rows"))
     found = music.approx_heavy_tracks(spark, datasets[dataset])
-    assert_heavy_tracks(found, Counter(plays.fetchall()))
+    assert_heavy_tracks(found, Counter({(month, track_id): n for month, track_id, n in exact}))
 
 
 def test_heavy_tracks_among_far_more_tracks_than_counters(spark):
