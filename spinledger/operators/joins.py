@@ -49,9 +49,8 @@ def attach(
     the session forbids broadcast joins. Beyond that, the facts of each hot key are dealt out by
     the columns `spread_by`, and only that key's dimension rows are repeated to meet them.
     """
-    row_bytes = reduce(add, map(_field_bytes, dimension.schema))
-    dimension, size = measured(checkpoint, dimension, n_bytes=F.zeroifnull(F.sum(row_bytes)))
-    if _may_broadcast(facts, size["n_bytes"], broadcast_bytes):
+    dimension, n_bytes = _stored_with_size(dimension)
+    if _may_broadcast(facts, n_bytes, broadcast_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys, rows_per_salt))
@@ -62,10 +61,20 @@ def attach(
 
     dealt = salted(facts, lambda salts: F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(dimension, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
-    # If a task can hold its part of the dimension, the facts need no sorting.
-    bytes_per_task = size["n_bytes"] / shuffle_partitions(facts.sparkSession)
-    strategy = "shuffle_hash" if bytes_per_task <= broadcast_bytes else "merge"
-    return dealt.join(repeated.hint(strategy), [*keys, _SALT], how).drop(_SALT)
+    repeated = _for_shuffle_join(repeated, n_bytes, broadcast_bytes)
+    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure the smaller side of a join, and mark it for the join that suits it.
+
+    Up to `broadcast_bytes` it is broadcast. Beyond that both sides are shuffled afresh, which
+    lets Spark split the partitions of hot keys.
+    """
+    rows, n_bytes = _stored_with_size(rows)
+    if _may_broadcast(rows, n_bytes, broadcast_bytes):
+        return F.broadcast(rows)
+    return _for_shuffle_join(rows, n_bytes, broadcast_bytes)
 
 
 def with_group_totals(
@@ -166,6 +175,18 @@ def _filter_by_keys(
     return rows.join(F.broadcast(other_keys) if broadcast else other_keys, equal, how)
 
 
+def _stored_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    row_bytes = reduce(add, map(_field_bytes, rows.schema))
+    rows, size = measured(checkpoint, rows, n_bytes=F.zeroifnull(F.sum(row_bytes)))
+    return rows, size["n_bytes"]
+
+
+def _for_shuffle_join(rows: DataFrame, n_bytes: int, task_bytes: int) -> DataFrame:
+    """If a task can hold its part of `rows`, the other side needs no sorting."""
+    fits = n_bytes / shuffle_partitions(rows.sparkSession) <= task_bytes
+    return rows.hint("shuffle_hash" if fits else "merge")
+
+
 def _may_broadcast(rows: DataFrame, n_bytes: int, limit: int = BROADCAST_BYTES) -> bool:
     """Whether `n_bytes` are within the limit, in a session that allows broadcast joins at all."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
