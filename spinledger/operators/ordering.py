@@ -15,12 +15,11 @@ from spinledger.functions.times import micros
 from spinledger.session import checkpoint
 
 SLICE = "_slice"
+SERIAL = "_serial"
 
 # The history has one row per listener and instant, so a day bounds what one listener can hold.
 TIME_SLICE = timedelta(days=1)
 
-_SERIAL = "_serial"
-
 Order = Sequence[Column | str]
 
 
@@ -59,25 +58,26 @@ def time_slice(time: Column | str, shift: timedelta = timedelta(0)) -> Column:
 def balanced_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Add a `SLICE` column that rises with `order` and gives slices of about equal size.
 
-    `order` must be unique. Spark picks the bounds from a random sample, so the result is
-    checkpointed to make every later use see the same slices.
+    Each row also gets a unique `SERIAL` that rises with `order`. Rows that tie share a slice.
+    Spark picks the bounds from a random sample, so the result is checkpointed to make every
+    later use see the same slices.
     """
-    marks = {SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+    marks = {SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
     return checkpoint(rows.orderBy(*order).withColumns(marks))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows 1, 2, 3, ... by the unique `order`, with one shuffle."""
     sliced = balanced_slices(rows, order)
-    extents = sorted(sliced.groupBy(SLICE).agg(F.min(_SERIAL), F.count("*")).collect())
+    extents = sorted(sliced.groupBy(SLICE).agg(F.min(SERIAL), F.count("*")).collect())
     shifts = [0] * (extents[-1][SLICE] + 1 if extents else 1)
     next_number = 1
     for index, first_serial, size in extents:
         shifts[index] = next_number - first_serial
         next_number += size
     shift_of_slice = F.from_json(F.lit(str(shifts)), "array<bigint>")
-    number = F.col(_SERIAL) + shift_of_slice[F.col(SLICE)]
-    return sliced.withColumn(name, number).drop(SLICE, _SERIAL)
+    number = F.col(SERIAL) + shift_of_slice[F.col(SLICE)]
+    return sliced.withColumn(name, number).drop(SLICE, SERIAL)
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -89,7 +89,7 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     rows_before = F.coalesce(F.sum("size").over(preceding(keys, [SLICE])), F.lit(0))
     shifts = (
         sliced.groupBy(*keys, SLICE)
-        .agg(F.min(_SERIAL).alias("first_serial"), F.count("*").alias("size"))
+        .agg(F.min(SERIAL).alias("first_serial"), F.count("*").alias("size"))
         .select(
             *keys,
             SLICE,
@@ -99,8 +99,8 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     )
     return (
         sliced.join(shifts, [*keys, SLICE])
-        .withColumn("position", F.col(_SERIAL) + F.col("_shift"))
-        .drop(SLICE, _SERIAL, "_shift")
+        .withColumn("position", F.col(SERIAL) + F.col("_shift"))
+        .drop(SLICE, SERIAL, "_shift")
     )
 
 
