@@ -135,10 +135,11 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     index = join_side(index)
     ceiling = index.agg(F.zeroifnull(F.max("hash"))).first()[0]
     sketch = F.array_distinct(F.filter("hashes", lambda value: value <= ceiling))
-    # An outer explode keeps Spark from computing the hashes a second time to test for none.
+    # With an outer explode and a size that is never null, Spark derives no filter that would
+    # compute the hashes a second time.
     return (
         texts.select(*KEY, shingle_hashes(_words(), width).alias("hashes"))
-        .select(*KEY, F.size("hashes").alias("size"), sketch.alias("sketch"))
+        .select(*KEY, F.zeroifnull(F.size("hashes")).alias("size"), sketch.alias("sketch"))
         .select(*KEY, "size", F.explode_outer("sketch").alias("hash"))
         .join(index, "hash")
         .where(F.col("size") >= F.col("min_size"))
