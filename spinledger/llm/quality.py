@@ -40,7 +40,8 @@ _BYTE_KINDS = [
 _KIND_OF_BYTE = bytes(
     next(kind for kind, members in enumerate(_BYTE_KINDS) if byte in members) for byte in range(256)
 )
-_N_OWN_FEATURES = len(_BYTE_KINDS) + 6
+_N_OWN_FEATURES = 2 * len(_BYTE_KINDS) + 6
+_LINES_PER_RUN = 4
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,7 @@ class _Lines:
         cells += np.frombuffer(b"".join(lines).translate(_KIND_OF_BYTE), np.uint8)
         counts = np.bincount(cells, minlength=len(lines) * n_kinds).reshape(-1, n_kinds)
         own = [
+            counts / length[:, None],
             np.sqrt(counts / length[:, None]),
             np.log(length) / 8,
             np.log(length / n_words) / 4,
@@ -168,11 +170,23 @@ def train(
     )
     own = sample["own"].combine_chunks()
     text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy() // _N_OWN_FEATURES)
-    features = _with_neighbours(own.flatten().to_numpy().reshape(-1, _N_OWN_FEATURES), text)
-    # Inherited labels never change within a document. Chaining documents in pairs shows the model
-    # what a change looks like, so that it can find bad lines in a good text.
-    opens = _opens(text // 2)
-    return QualityModel(ChainModel.fit(features, opens, sample["label"].to_numpy()[text], penalty))
+    mixed = _partly_mixed(text)
+    features = _with_neighbours(own.flatten().to_numpy().reshape(-1, _N_OWN_FEATURES)[mixed], text)
+    line_labels = sample["label"].to_numpy()[text[mixed]]
+    return QualityModel(ChainModel.fit(features, _opens(text), line_labels, penalty))
+
+
+def _partly_mixed(text: np.ndarray) -> np.ndarray:
+    """An order of the lines in which every second text has traded runs of lines with the others.
+
+    Inherited labels never change within a document. Mixed texts show the model what a change
+    looks like, so that it can find a bad line among good ones.
+    """
+    order, chance = np.arange(len(text)), np.random.default_rng(0)
+    traded = order[text % 2 == 1]
+    run = np.cumsum(_opens(text[traded]) | (chance.random(len(traded)) < 1 / _LINES_PER_RUN))
+    order[traded] = traded[np.argsort(chance.random(len(traded) + 1)[run], kind="stable")]
+    return order
 
 
 def _opens(chain: np.ndarray) -> np.ndarray:
