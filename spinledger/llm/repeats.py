@@ -13,6 +13,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ from spinledger.llm.batches import (
 )
 from spinledger.llm.corpus import KEY, KEY_SCHEMA
 from spinledger.llm.suffix_array import EnhancedSuffixArray, cut
-from spinledger.operators.joins import join_side, with_group_totals
+from spinledger.operators.joins import attach, join_side, with_group_totals
 from spinledger.operators.ordering import preceding
 from spinledger.session import measured, stage
 
@@ -71,14 +72,15 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """The repeats behind `remove_repeats`, with one row for each occurrence of each.
+    """The maximal repeats behind `remove_repeats`, with one row for each occurrence of each.
 
-    Returns `group_id`, `length`, `n_occurrences`, `doc_id` and the byte at which it `start`s. A
-    repeat longer than a segment is found in parts, which are joined wherever they have the same
-    occurrences. It is therefore listed in several groups if a long stretch of it occurs in
-    further places as well, and periodic text is listed segment by segment.
+    Returns `group_id`, `length`, `n_occurrences`, `doc_id` and the byte at which it `start`s. The
+    occurrences of a group cannot all be extended on either side. A repeat gets no group of its
+    own if every segment of it occurs in further places as well, and of the overlapping
+    occurrences in periodic text only those within one segment are listed.
     """
-    found = _Search(min_length, max_bucket, outermost_only=False).occurrences(_texts(docs))
+    texts = _texts(docs)
+    found = _Search(min_length, max_bucket, outermost_only=False).occurrences(texts)
     place = [*KEY, "start"]
     totals = {"first": (F.min, F.struct(*place)), "n_occurrences": (F.sum, F.lit(1))}
     parts = stage(with_group_totals(stage(found), ["part"], place, **totals))
@@ -86,8 +88,9 @@ def repeat_groups(
     parts = parts.withColumn("shift", F.col("start") - F.col("first.start"))
     pattern = F.xxhash64(*KEY, "shift").cast("decimal(20)")
     parts = with_group_totals(parts, ["part"], place, pattern=(F.sum, pattern))
-    return _merged(parts, [*KEY, "pattern", "shift", "n_occurrences"]).select(
-        F.xxhash64("pattern", F.col("start") - F.col("shift")).alias("group_id"),
+    joined = _merged(parts, [*KEY, "pattern", "shift", "n_occurrences"]).drop("run")
+    return _extended(stage(joined), texts, min_length).distinct().select(
+        _group_id(),
         (F.col("end") - F.col("start")).alias("length"),
         "n_occurrences",
         corpus.id_of(),
@@ -228,6 +231,41 @@ def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _group_id() -> Column:
+    first_place = F.col("start") - F.col("shift"), F.col("end") - F.col("shift")
+    return F.xxhash64("pattern", *first_place).alias("group_id")
+
+
+def _extended(groups: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Extend each group beyond its segments for as long as all its occurrences agree."""
+
+    def agreed(digits: Column) -> Column:
+        """Hex strings have as many leading bytes in common as the least and the greatest do."""
+        least, greatest = (F.split(extreme(digits), "") for extreme in (F.min, F.max))
+        same = F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b))
+        return ((F.array_position(F.array_append(same, False), False) - 1) / 2).cast("int")
+
+    settled, data, start, end = [], F.col("data"), F.col("start"), F.col("end")
+    while True:
+        n_before = F.least(start, F.lit(reach))
+        before = F.reverse(F.hex(data.substr(start - n_before + 1, n_before)))
+        after = F.hex(data.substr(end + 1, F.lit(reach)))
+        gains = (
+            texts.join(join_side(groups), KEY)
+            .select(_group_id(), before.alias("before"), after.alias("after"))
+            .groupBy("group_id")
+            .agg(agreed(F.col("before")).alias("left"), agreed(F.col("after")).alias("right"))
+        )
+        grown = attach(groups.select("*", _group_id()), gains, ["group_id"], [*KEY, "start"])
+        grown = grown.withColumns({"start": start - F.col("left"), "end": end + F.col("right")})
+        goes_on = F.greatest("left", "right") == reach
+        grown, seen = measured(stage, grown, n_open=F.count_if(goes_on))
+        settled.append(grown.where(~goes_on).select(groups.columns))
+        if not seen["n_open"]:
+            return reduce(DataFrame.union, settled)
+        groups, reach = grown.where(goes_on).select(groups.columns), 8 * reach
+
+
 def _without(data: Column, spans: Column) -> Column:
     """The bytes between the spans. They pass as strings, which Spark joins without decoding."""
     starts = F.array_prepend(spans["end"], 0)
