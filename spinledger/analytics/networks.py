@@ -14,7 +14,7 @@ from spinledger.operators.history import dated
 from spinledger.operators.joins import attach, with_group_totals
 from spinledger.operators.ordering import first_per_group, number_rows, top_per_group
 from spinledger.operators.sessions import with_previous
-from spinledger.operators.similarity import similar_sets
+from spinledger.operators.similarity import SETS_PER_TILE, nearest_sets, similar_sets
 from spinledger.operators.tracks import with_track_id
 from spinledger.session import checkpoint, counted, measured
 
@@ -121,14 +121,10 @@ def similar_artists(history: DataFrame, places: int = 10, min_shared: int = 3) -
     # Pairs far outnumber artists, so they carry numbers that sort as the names do.
     numbers = number_rows(audiences.select("artist_name").distinct(), ["artist_name"], "set_id")
     members = attach(audiences, numbers, ["artist_name"], ["listener_id"], "inner")
-    pairs = similar_sets(members.selectExpr("set_id", "listener_id AS token"), min_shared)
-    neighbours = pairs.selectExpr(
-        "stack(2, set_a, set_b, set_b, set_a) AS (set_id, other_id)", "n_shared", "jaccard"
-    )
     return (
-        top_per_group(neighbours, ["set_id"], [F.desc("jaccard"), "other_id"], places)
-        .join(numbers, "set_id")
-        .join(numbers.selectExpr("set_id AS other_id", "artist_name AS similar_artist"), "other_id")
+        nearest_sets(members.selectExpr("set_id", "listener_id AS token"), places, min_shared)
+        .join(numbers.selectExpr("set_id AS set_a", "artist_name"), "set_a")
+        .join(numbers.selectExpr("set_id AS set_b", "artist_name AS similar_artist"), "set_b")
         .select("artist_name", "place", "similar_artist", "n_shared", "jaccard")
     )
 
@@ -136,13 +132,10 @@ def similar_artists(history: DataFrame, places: int = 10, min_shared: int = 3) -
 def similar_listeners(
     history: DataFrame, min_shared: int = 10, min_jaccard: float = 0.4
 ) -> DataFrame:
-    """All pairs of listeners who play largely the same artists."""
+    """Pairs of listeners who play largely the same artists. Up to 2% are expected to be missed."""
     members = _listener_artists(history).selectExpr("listener_id AS set_id", "artist_name AS token")
-    return similar_sets(members, min_shared, min_jaccard).select(
-        F.least("set_a", "set_b").alias("listener_a"),
-        F.greatest("set_a", "set_b").alias("listener_b"),
-        "n_shared",
-        "jaccard",
+    return similar_sets(members, min_shared, min_jaccard).selectExpr(
+        "set_a AS listener_a", "set_b AS listener_b", "n_shared", "jaccard"
     )
 
 
@@ -230,7 +223,7 @@ def _count_collaborators(credits: DataFrame) -> DataFrame:
     """Distinct collaborators per artist, without listing the pairs of a large line-up.
 
     An artist's largest line-up is counted by its size. Only their other line-ups are searched,
-    for artists who are not in that one.
+    for artists who are not in that one, and those are met tile by tile.
     """
     artist = ["artist_id"]
     largest = first_per_group(credits, artist, [F.desc("size"), "group"]).selectExpr(
@@ -238,10 +231,14 @@ def _count_collaborators(credits: DataFrame) -> DataFrame:
     )
     shared = credits.where(F.col("size") > 1)
     partners = shared.select("group", F.col("artist_id").alias("partner"))
+    tiles = F.ceil(F.col("size") / SETS_PER_TILE)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    tiled_partners = shared.select("group", F.col("artist_id").alias("partner"), every_tile)
     others = (
         attach(shared, largest.select(*artist, "largest"), artist, ["group"], "inner")
         .where(F.col("group") != F.col("largest"))
-        .join(partners, "group")
+        .withColumn("tile", F.pmod(F.xxhash64("artist_id"), tiles))
+        .join(tiled_partners, ["group", "tile"])
         .where(F.col("partner") != F.col("artist_id"))
         .join(partners.withColumnRenamed("group", "largest"), ["largest", "partner"], "left_anti")
         .groupBy(artist)

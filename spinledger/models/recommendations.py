@@ -6,19 +6,22 @@ track of the same artist, or to any track by the size of its audience. A *cue* i
 starts: a track, an artist or a page of a chart.
 
 The model is sparse, so scoring is a join and no listener is compared with every track. The best
-tracks under the model are still found exactly: one that only the third route reaches can only
-place if it is near the top of the chart, and the chart is read as deep as each listener needs.
+tracks under the whole model are still found exactly, by the threshold algorithm (Fagin et al.,
+2001). Links are read strongest first, and deeper only for the listeners to whom an unread link
+could still bring a new track that places. The chart too is read as deep as each listener needs.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.names import is_known, known
 from spinledger.operators.history import dated
-from spinledger.operators.joins import attach
-from spinledger.operators.ordering import number_rows, top_per_group
+from spinledger.operators.joins import attach, with_group_totals
+from spinledger.operators.ordering import number_rows, number_within, top_per_group
 from spinledger.operators.sessions import with_previous
-from spinledger.session import checkpoint, counted
+from spinledger.session import checkpoint, counted, measured, stage
 
 RECOMMENDATIONS = "listener_id bigint, place int, track_id string, score double"
 HIT_REPORT = "method string, n_recommended bigint, n_hits bigint, hit_rate double"
@@ -26,14 +29,16 @@ HIT_REPORT = "method string, n_recommended bigint, n_hits bigint, hit_rate doubl
 PERSONAL = "personal"
 MOST_PLAYED = "most_played"
 
-# The size of the model: how many tracks each track and each artist leads to.
-LINKS_PER_CUE = 20
+# The links of each cue that the first pass reads. This affects the work, never the result.
+FIRST_DEPTH = 64
 
+_DEEPENING = 8
 _CHART_PAGE = 16
 _CUE = ["cue", "route"]
+_TRACK = ["listener_id", "chart_place"]
 
 
-def recommend(history: DataFrame, places: int = 10) -> DataFrame:
+def recommend(history: DataFrame, places: int = 10, depth: int = FIRST_DEPTH) -> DataFrame:
     """Each listener's best unplayed tracks by two `method`s: `PERSONAL` and `MOST_PLAYED`.
 
     The second, which ignores taste, is the yardstick for the first.
@@ -50,9 +55,9 @@ def recommend(history: DataFrame, places: int = 10) -> DataFrame:
         )
     )
     chart = _chart(played, n_played)
-    reached = attach(_cues(played, places), _links(steps, chart), _CUE, ["listener_id"], "inner")
+    scores = _deciding_scores(stage(_cues(played, places)), stage(_links(steps, chart)), places, depth)
     best_first = [F.desc("score"), "chart_place"]
-    best = top_per_group(_scores(reached), ["listener_id", "method"], best_first, places)
+    best = top_per_group(scores, ["listener_id", "method"], best_first, places)
     named = attach(best, chart.select("chart_place", "track_id"), ["chart_place"], ["listener_id"])
     return named.select("method", "listener_id", "place", "track_id", "score")
 
@@ -106,7 +111,8 @@ def _cues(played: DataFrame, places: int) -> DataFrame:
 def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
     """The tracks that each cue leads to, with a `chance` by how many listeners go that way.
 
-    Every track also leads to itself (`is_cue`), which marks it as played.
+    `position` numbers them, strongest first. Every track also leads to itself (`is_cue`), which
+    marks it as played.
     """
     beside = (
         steps.dropna(subset="came_from")
@@ -117,36 +123,95 @@ def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
     by_artist = chart.dropna(subset="artist_name").selectExpr(
         "'artist' AS route", "artist_name AS cue", "track_id", "n_listeners AS weight"
     )
-    strongest = top_per_group(
-        beside.unionByName(by_artist), _CUE, [F.desc("weight"), "track_id"], LINKS_PER_CUE
-    ).withColumn("chance", F.col("weight") / F.sum("weight").over(Window.partitionBy(_CUE)))
+    weighed = with_group_totals(
+        checkpoint(beside.unionByName(by_artist)), _CUE, ["track_id"], total=(F.sum, "weight")
+    )
+    ranked = number_within(weighed, _CUE, [F.desc("weight"), "track_id"]).selectExpr(
+        *_CUE, "track_id", "position", "weight / total AS chance"
+    )
 
     placing = ("chart_place", "popularity", "n_plays")
-    learned = attach(strongest, chart.select("track_id", *placing), ["track_id"], ["cue"])
+    learned = attach(ranked, chart.select("track_id", *placing), ["track_id"], ["cue"])
     fixed = chart.selectExpr(
         f"""stack(3, 'audience', string((chart_place - 1) DIV {_CHART_PAGE}), NULL,
                      'plays', string((place_by_plays - 1) DIV {_CHART_PAGE}), NULL,
                      'track', track_id, true) AS (route, cue, is_cue)""",
         *placing,
     )
-    return learned.select(*_CUE, *placing, "chance").unionByName(fixed, allowMissingColumns=True)
-
-
-def _scores(reached: DataFrame) -> DataFrame:
-    """Both methods' scores for the unplayed tracks that a listener's cues have reached."""
+    return learned.drop("track_id").unionByName(fixed, allowMissingColumns=True)
+
+
+def _deciding_scores(cues: DataFrame, links: DataFrame, places: int, depth: int) -> DataFrame:
+    """Both methods' whole scores for at least the tracks that place."""
+    found, position = [], F.col("position")
+    while True:
+        read = links.where(position.isNull() | (position < depth))
+        reached = stage(_unplayed(attach(cues, read, _CUE, ["listener_id"], "inner")))
+        if not found:
+            yardstick = reached.where("much_played").withColumn("method", F.lit(MOST_PLAYED))
+            found.append(yardstick.selectExpr("method", *_TRACK, "double(n_plays) AS score"))
+
+        next_links = links.where(position == depth).select(*_CUE, "chance")
+        open_cues = checkpoint(attach(cues, next_links, _CUE, ["listener_id"], "inner"))
+        bounds, seen = measured(
+            checkpoint, _bounds(reached, open_cues, places), n_open=F.count_if(~F.col("is_settled"))
+        )
+        contenders = attach(
+            reached, bounds.where("is_settled"), ["listener_id"], ["chart_place"], "inner"
+        ).where("so_far + slack >= bar")
+        found.append(_completed(contenders, open_cues, links.where(position >= depth)))
+        if not seen["n_open"]:
+            return reduce(DataFrame.unionByName, found)
+        unsettled = bounds.where("NOT is_settled").select("listener_id")
+        cues = stage(attach(cues, unsettled, ["listener_id"], ["cue"], "inner"))
+        depth *= _DEEPENING
+
+
+def _unplayed(reached: DataFrame) -> DataFrame:
+    """The unplayed tracks that a listener's cues have reached, and what they add up to `so_far`."""
     return (
-        reached.groupBy("listener_id", "chart_place", "popularity", "n_plays")
+        reached.groupBy(*_TRACK, "popularity", "n_plays")
         .agg(
-            F.expr("zeroifnull(sum(taste * chance)) AS affinity"),
+            F.expr("popularity + zeroifnull(sum(taste * chance)) AS so_far"),
+            F.expr("bool_or(route = 'audience') AS on_chart"),
             F.expr("bool_or(route = 'plays') AS much_played"),
             F.expr("bool_or(is_cue) AS played"),
         )
         .where("played IS NULL")
+    )
+
+
+def _bounds(reached: DataFrame, open_cues: DataFrame, places: int) -> DataFrame:
+    """Per listener: the `bar` for placing, and the most (`slack`) that unread links can add.
+
+    A listener `is_settled` once no track that has not been reached can get over the bar.
+    """
+    leaders = top_per_group(reached, ["listener_id"], [F.desc("so_far")], places)
+    bars = leaders.groupBy("listener_id").agg(F.expr("min(so_far) AS bar"), F.expr("count(*) AS n"))
+    floors = reached.where("on_chart").groupBy("listener_id").agg(F.expr("min(popularity) AS floor"))
+    slacks = open_cues.groupBy("listener_id").agg(F.expr("sum(taste * chance) AS slack"))
+    return (
+        bars.join(floors, "listener_id")
+        .join(slacks, "listener_id", "left")
         .selectExpr(
             "listener_id",
-            "chart_place",
-            f"""stack(2, '{PERSONAL}', (affinity + popularity) / 3,
-                '{MOST_PLAYED}', if(much_played, double(n_plays), NULL)) AS (method, score)""",
+            "bar",
+            "zeroifnull(slack) AS slack",
+            f"slack IS NULL OR n < {places} OR floor + slack < bar AS is_settled",
         )
-        .dropna(subset="score")
+    )
+
+
+def _completed(contenders: DataFrame, open_cues: DataFrame, unread: DataFrame) -> DataFrame:
+    """The contenders' personal scores, after looking up the `unread` links that lead to them."""
+    asked = attach(
+        contenders.select(_TRACK), open_cues.drop("chance"), ["listener_id"], ["chart_place"], "inner"
+    )
+    link = [*_CUE, "chart_place"]
+    answers = attach(asked, unread.select(*link, "chance"), link, ["listener_id"], "inner")
+    return (
+        contenders.select(*_TRACK, "so_far")
+        .union(answers.selectExpr(*_TRACK, "taste * chance"))
+        .groupBy(F.lit(PERSONAL).alias("method"), *_TRACK)
+        .agg((F.sum("so_far") / 3).alias("score"))
     )

@@ -14,12 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import with_group_totals
-from spinledger.session import cached, checkpoint, measured, settings, shuffle_partitions, stage
+from spinledger.session import (
+    cached,
+    checkpoint,
+    in_session,
+    measured,
+    private_session,
+    shuffle_partitions,
+    stage,
+)
 
 LINKS_PER_SHARD = 20_000
 
 _STEPS_PER_CHECKPOINT = 6
-_MAX_SWEEPS_PER_LEVEL = 12
+
+# Simultaneous moves can undo each other, so a level's gain is judged over this many sweeps.
+_SWEEPS_TO_GAIN = 4
 
 
 @dataclass(frozen=True)
@@ -87,7 +97,7 @@ def distances(
                 state = offers.groupBy(F.expr("target AS node")).agg(*step)
             state, found = measured(checkpoint, state, farthest=F.zeroifnull(F.max("distance")))
             if found["farthest"] < searched:
-                return state.select("node", "distance")
+                return in_session(state.select("node", "distance"), nodes.sparkSession)
 
 
 def page_rank(
@@ -123,7 +133,8 @@ def page_rank(
                 stranded=F.expr("sum(if(outflow = 0, score, 0))"),
             )
             if 2 * mass["change"] * damping / (1 - damping) <= tolerance * mass["total"]:
-                return ranks.select("node", (F.col("score") / mass["total"]).alias("score"))
+                scores = ranks.select("node", (F.col("score") / mass["total"]).alias("score"))
+                return in_session(scores, nodes.sparkSession)
             # Steps let the rank of nodes without edges drain away, which only scales the result.
             # Scaling to where inflow equals drain spares the many steps that would get there.
             scale = (1 - damping) / ((1 - damping) * mass["total"] + damping * mass["stranded"])
@@ -140,7 +151,8 @@ def communities(
 
     This is the Louvain method (Blondel et al., 2008) with parallel sweeps: nodes move to the
     neighbouring community that raises modularity most, then communities become the nodes of a
-    smaller graph. It ends when all possible moves together promise less than `min_gain`.
+    smaller graph. A level ends when all possible moves together promise less modularity than
+    `min_gain`, or its last sweeps have brought less than that.
     """
     links = _with_loops(_both_ways(edges, ["weight"]), nodes)
     membership = nodes.selectExpr("node", "node AS community")
@@ -182,8 +194,8 @@ def _network(links: DataFrame, links_per_shard: int) -> Iterator[_Network]:
         "spark.sql.codegen.useIdInClassName": False,
         "spark.sql.shuffle.partitions": partitions,
     }
-    placed = sharded.repartition(partitions, *_placement(size["has_hubs"]))
-    with settings(spark, fixed_plan), cached(placed):
+    sharded = in_session(sharded, private_session(spark, fixed_plan))
+    with cached(sharded.repartition(partitions, *_placement(size["has_hubs"]))) as placed:
         yield _Network(placed, size["nodes"], size["weight"], size["has_hubs"])
 
 
@@ -209,7 +221,7 @@ def _best_labels(network: _Network, min_gain: float) -> DataFrame | None:
     volume = max(network.total_weight, 1)
     state = network.nodes().selectExpr("*", "node AS community", "0 AS sweep")
     modularities, states = [], []
-    for _ in range(_MAX_SWEEPS_PER_LEVEL):
+    while True:
         states.append(state)
         state, fit = measured(
             stage,
@@ -218,7 +230,9 @@ def _best_labels(network: _Network, min_gain: float) -> DataFrame | None:
             best=F.zeroifnull(F.sum("best_fit")),
         )
         modularities.append(fit["now"] / volume)
-        if 2 * (fit["best"] - fit["now"]) / volume < min_gain:
+        promised = 2 * (fit["best"] - fit["now"]) / volume
+        brought = max(modularities) - max(modularities[:-_SWEEPS_TO_GAIN], default=-math.inf)
+        if min(promised, brought) <= min_gain:
             break
     # Simultaneous moves can cancel each other, so the best state need not be the last.
     if max(modularities) - modularities[0] < 1e-9:

@@ -1,143 +1,189 @@
-"""Finding similar sets and nearby vectors without comparing every pair."""
+"""Finding similar sets without comparing every pair.
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+`members` has distinct rows of `set_id` (a number) and `token`. Both searches first propose
+candidate pairs and then count what each pair really shares, so every figure returned is exact.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import attach, with_group_totals
 from spinledger.operators.ordering import number_within, top_per_group
-from spinledger.session import ship_package, shuffle_partitions
+from spinledger.session import checkpoint, shuffle_partitions, stage
 
 SETS_PER_TILE = 512
-VECTORS_PER_BLOCK = 1024
 
-_SIGNATURE_BITS = 30
+# The chance that `similar_sets` misses a pair that only just reaches the threshold.
+MISS_CHANCE = 0.02
 
-# Keeps a floating-point product that should be a whole number from landing just above it.
-_EPSILON = 1e-9
+_HASHES_PER_BAND = 4
+_TOKENS_PER_PART = 4_096
+_SETS_PER_PAGE = 64
+_SEED_TOKENS = 3
+_PAIR = ["set_a", "size_a", "set_b", "size_b"]
 
 
-def similar_sets(
-    members: DataFrame,
-    min_shared: int,
-    min_jaccard: float = 0.0,
-    sets_per_tile: int = SETS_PER_TILE,
-) -> DataFrame:
-    """Exactly the pairs of sets that share `min_shared` tokens (2 or more) and reach `min_jaccard`.
+def similar_sets(members: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+    """The pairs `set_a` < `set_b` with at least this `n_shared` and `jaccard`, but for a few."""
+    sized = with_sizes(members, min_shared)
+    overlaps = count_shared(band_candidates(sized, min_jaccard), sized)
+    return overlaps.where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
 
-    `members`, which is read twice, has distinct rows of `set_id` and `token`. The result has
-    each pair once, in either order: `set_a`, `set_b`, `n_shared` and `jaccard`.
 
-    This is prefix filtering (Chaudhuri et al., 2006). A set's tokens are ordered rarest first.
-    If a partner must share n of them, it shares one that is not among the last n - 1, so only
-    the tokens before those bring up candidates. The commonest tokens, which would pair nearly
-    every set with every other, are merely checked for the candidates.
+def nearest_sets(members: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """For each `set_a`, exactly the `k` other sets of highest `jaccard` that share `min_shared`.
+
+    Ties go to the least `set_b`. Also returns `n_shared`, and `place` from 1.
     """
-    if min_shared < 2:
-        raise ValueError("With min_shared below 2, all sets that share a token would be pairs.")
-    frequent = with_group_totals(members, ["token"], ["set_id"], frequency=(F.sum, F.lit(1)))
-    size, position = F.col("group_size"), F.col("position")
-    needed = F.greatest(F.lit(min_shared), F.ceil(min_jaccard * size - _EPSILON))
-    ordered = (
-        number_within(frequent, ["set_id"], ["frequency", "token"])
-        .where(size >= min_shared)
-        .withColumn("n_rare", size - needed + 1)
-    )
-    borders = ordered.where(position == F.col("n_rare")).select(
-        "set_id", F.struct("frequency", "token", "set_id").alias("border")
-    )
-    rare = ordered.where((position < F.col("n_rare")) & (F.col("frequency") > 1))
-    candidates = _pairs_by_rare_tokens(
-        attach(rare, borders, ["set_id"], ["token"], "inner"), min_jaccard, sets_per_tile
-    )
+    sized = with_sizes(members, min_shared)
+    return _best(count_shared(bounded_candidates(sized, k, min_shared), sized), k, min_shared)
 
-    sizes = F.col("size_a") + F.col("size_b")
-    reachable = F.col("n_rare_shared") + F.col("n_common_a")
-    promising = candidates.where(reachable >= sizes * min_jaccard / (1 + min_jaccard) - _EPSILON)
-    common = ordered.where(position >= F.col("n_rare")).selectExpr("set_id AS set_a", "token")
-    holders = ordered.selectExpr("set_id AS set_b", "token", "true AS shared")
-    return (
-        promising.join(common, "set_a")
-        .join(holders, ["set_b", "token"], "left")
-        .groupBy("set_a", "set_b", "size_a", "size_b", "n_rare_shared")
-        .agg((F.col("n_rare_shared") + F.count("shared")).alias("n_shared"))
-        .withColumn("jaccard", F.col("n_shared") / (sizes - F.col("n_shared")))
-        .where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
-        .select("set_a", "set_b", "n_shared", "jaccard")
-    )
+
+def with_sizes(members: DataFrame, min_size: int) -> DataFrame:
+    """The members of the sets with at least `min_size` tokens, each with its set's `size`."""
+    sized = with_group_totals(members, ["set_id"], ["token"], size=(F.sum, F.lit(1)))
+    return stage(sized.where(F.col("size") >= min_size))
 
 
-def nearest_vectors(
-    vectors: DataFrame, k: int, orderings: int = 8, block_size: int = VECTORS_PER_BLOCK
+def band_candidates(
+    sized: DataFrame, min_jaccard: float, sets_per_tile: int = SETS_PER_TILE
 ) -> DataFrame:
-    """About the `k` nearest neighbours of each unit `vector`, by cosine, under its text `id`.
+    """The pairs of compatible size whose MinHash signatures agree in a whole band (Broder, 1997).
 
-    Vectors are sorted by the sides they take of random hyperplanes (Charikar, 2002), which puts
-    close ones near each other, and compared within blocks of that order. Several `orderings`
-    make up for neighbours that a block's edge separates. The work is linear however the vectors
-    cluster, and the result is exact if they all fit one block.
+    The sets of a bucket are cut into tiles, and a task meets two tiles at a time.
     """
-    ship_package(vectors.sparkSession)
-    signatures = F.pandas_udf(lambda batch: _signatures(batch, orderings), "array<bigint>")
-    signed = vectors.select(
-        "id", "vector", F.posexplode_outer(signatures("vector")).alias("ordering", "signature")
+    if not 0 < min_jaccard < 1:
+        raise ValueError("min_jaccard must lie between 0 and 1.")
+    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_jaccard**_HASHES_PER_BAND)))
+    minima = [F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(_HASHES_PER_BAND)]
+    # With a set's tokens side by side, its minima are taken before the bands are shuffled.
+    buckets = stage(
+        sized.select("set_id", "size", F.xxhash64("token").alias("hash"), _part().alias("part"))
+        .repartition(shuffle_partitions(sized.sparkSession), "set_id", "part")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
     )
-    found = (
-        number_within(signed, ["ordering"], ["signature", "id"])
-        .withColumn("block", F.floor(F.col("position") / block_size))
-        .groupBy("ordering", "block")
-        .applyInPandas(
-            lambda block: _nearest_in_block(block, k), "id string, neighbour string, cosine double"
+    shared = with_group_totals(buckets, ["bucket"], ["set_id"], n_sets=(F.sum, F.lit(1)))
+    tiles = F.ceil(F.col("n_sets") / sets_per_tile)
+
+    def side(name: str, other: str) -> DataFrame:
+        return shared.where(F.col("n_sets") > 1).select(
+            "bucket",
+            F.pmod(F.xxhash64("set_id"), tiles).alias(f"tile_{name}"),
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
+            F.col("set_id").alias(f"set_{name}"),
+            F.col("size").alias(f"size_{name}"),
         )
-        .groupBy("id", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
+
+    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    return (
+        side("a", "b")
+        .join(side("b", "a").hint("merge"), ["bucket", "tile_a", "tile_b"])
+        .where((F.col("set_a") < F.col("set_b")) & (size_ratio >= min_jaccard))
+        .select(_PAIR)
+        .distinct()
     )
-    return top_per_group(found, ["id"], [F.desc("cosine"), "neighbour"], k)
 
 
-def _pairs_by_rare_tokens(rare: DataFrame, min_jaccard: float, sets_per_tile: int) -> DataFrame:
-    """Count the tokens that are rare in both sets, for sets of compatible size.
+def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """For each `set_a`, all sets that could be among its `k` nearest.
 
-    `set_a` is the one whose rare tokens end first, so all other shared tokens are among its
-    common ones. The sets of a token are cut into tiles, and each task meets two tiles at a time.
+    A few likely partners set a bar first. Then a set's tokens are taken rarest first. A partner
+    first met at a token shares at most the tokens from there on (Xiao et al., 2009), so it can
+    only clear the bar up to some size. Each token lists its sets smallest first and is read just
+    that far. Even a token that every set has therefore brings each of them only a few partners.
     """
-    tiles = F.ceil(F.col("frequency") / sets_per_tile)
+    frequent = with_group_totals(sized, ["token"], ["set_id"], frequency=(F.sum, F.lit(1)))
+    ordered = number_within(frequent, ["set_id"], ["frequency", "token"]).selectExpr(
+        "set_id", "size", "token", "size - position AS rest"
+    )
+    listed = stage(number_within(ordered.where(f"rest >= {min_shared}"), ["token"], ["size", "set_id"]))
+    probes = listed.selectExpr(
+        "set_id AS set_a", "size AS size_a", "rest AS rest_a", "token", "position AS own"
+    )
 
-    def side(name: str, other: str) -> DataFrame:
-        return rare.select(
-            "token",
-            F.pmod(F.xxhash64("set_id"), tiles).alias(f"tile_{name}"),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
-            F.col("set_id").alias(f"set_{name}"),
-            F.col("border").alias(f"border_{name}"),
-            F.col("group_size").alias(f"size_{name}"),
-            (F.col("group_size") - F.col("n_rare")).alias(f"n_common_{name}"),
-        ).repartition(shuffle_partitions(rare.sparkSession), "token", "tile_a", "tile_b")
+    alike_in_size = probes.where(f"size_a - rest_a < {_SEED_TOKENS}").selectExpr(
+        "*", f"greatest(own - {k}, 0) AS first", f"own + {k} AS last"
+    )
+    smallest = probes.where(f"rest_a = {min_shared}").selectExpr("*", "0 AS first", f"{k} AS last")
+    seeds = _met(alike_in_size.union(smallest), listed).select(_PAIR).distinct()
+    bars = _best(count_shared(seeds, sized), k, min_shared).where(F.col("place") == k)
+    bars = bars.select("set_a", F.col("jaccard").alias("bar"), F.col("set_b").alias("bar_set"))
+
+    def may_clear(n_shared: Column, size_b: Column, set_b: Column) -> Column:
+        at_best, bar = n_shared / (F.col("size_a") + size_b - n_shared), F.col("bar")
+        return bar.isNull() | (at_best > bar) | ((at_best == bar) & (set_b <= F.col("bar_set")))
+
+    # The entries at powers of two tell how far to read a list, to within a factor of two.
+    milestones = (
+        listed.where(F.bit_count(F.col("position") + 1) == 1)
+        .groupBy("token", "group_size")
+        .agg(F.collect_list(F.struct("position", "size", "set_id")).alias("milestones"))
+    )
+    rest = F.col("rest_a")
+    passed = F.filter("milestones", lambda entry: may_clear(rest, entry["size"], entry["set_id"]))
+    last = F.least(2 * F.zeroifnull(F.array_max(passed["position"])), F.col("group_size") - 1)
+    barred = attach(probes, bars, ["set_a"], ["token"]).where("rest_a / size_a >= zeroifnull(bar)")
+    reads = attach(barred, milestones, ["token"], ["set_a"], "inner").select(
+        *barred.columns, F.lit(0).alias("first"), last.alias("last")
+    )
+    is_possible = may_clear(F.least(rest, "rest_b"), F.col("size_b"), F.col("set_b"))
+    return _met(checkpoint(reads), listed).where(is_possible).select(_PAIR).distinct()
+
+
+def count_shared(pairs: DataFrame, sized: DataFrame) -> DataFrame:
+    """`n_shared` and `jaccard` of the pairs that share any token.
 
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    The smaller set's tokens are looked up in the larger. Large sets are taken in parts and sets
+    with many partners are salted, so neither gathers in one task.
+    """
+    a_is_smaller = F.col("size_a") <= F.col("size_b")
+    parts = F.sequence(F.lit(0), _n_parts(F.least("size_a", "size_b")) - 1)
+    wanted = checkpoint(pairs).select(
+        *_PAIR,
+        F.when(a_is_smaller, F.col("set_a")).otherwise(F.col("set_b")).alias("smaller"),
+        F.when(a_is_smaller, F.col("set_b")).otherwise(F.col("set_a")).alias("set_id"),
+        F.explode(parts).alias("part"),
+    )
+    tokens = sized.select(F.col("set_id").alias("smaller"), _part().alias("part"), "token")
+    either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["token", "tile_a", "tile_b"])
-        .where(F.col("border_a") < F.col("border_b"))
-        .where(smaller >= min_jaccard * larger - _EPSILON)
-        .groupBy("set_a", "set_b", "size_a", "size_b", "n_common_a")
-        .agg(F.count("*").alias("n_rare_shared"))
+        attach(wanted, tokens, ["smaller", "part"], ["set_id"], "inner")
+        .join(sized, ["set_id", "token"], "left_semi")
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("n_shared"))
+        .select("set_a", "set_b", "n_shared", (F.col("n_shared") / either).alias("jaccard"))
     )
 
 
-def _signatures(vectors: pd.Series, orderings: int) -> pd.Series:
-    matrix = np.stack(vectors.to_numpy())
-    planes = np.random.default_rng(0).normal(size=(orderings, matrix.shape[1], _SIGNATURE_BITS))
-    sides = matrix @ planes > 0
-    return pd.Series(list((sides @ (1 << np.arange(_SIGNATURE_BITS))).T))
+def _met(reads: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pair each read with the other sets from position `first` to `last` of its token's list."""
+    pages = F.sequence(*(F.floor(F.col(end) / _SETS_PER_PAGE) for end in ("first", "last")))
+    entries = listed.selectExpr(
+        "token",
+        f"position DIV {_SETS_PER_PAGE} AS page",
+        "position",
+        "set_id AS set_b",
+        "size AS size_b",
+        "rest AS rest_b",
+    )
+    paged = reads.withColumn("page", F.explode(pages))
+    return attach(paged, entries, ["token", "page"], ["set_a"], "inner").where(
+        "position BETWEEN first AND last AND set_a != set_b"
+    )
+
+
+def _best(overlaps: DataFrame, k: int, min_shared: int) -> DataFrame:
+    enough = overlaps.where(F.col("n_shared") >= min_shared)
+    return top_per_group(enough, ["set_a"], [F.desc("jaccard"), "set_b"], k)
+
+
+def _n_parts(size: Column) -> Column:
+    return F.ceil(size / _TOKENS_PER_PART)
 
 
-def _nearest_in_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
-    ids, matrix = block["id"].to_numpy(), np.stack(block["vector"].to_numpy()).astype(np.float64)
-    cosines = matrix @ matrix.T
-    np.fill_diagonal(cosines, -np.inf)
-    k = min(k, len(ids) - 1)
-    own = np.repeat(np.arange(len(ids)), k)
-    near = np.argpartition(-cosines, k, axis=1)[:, :k].ravel()
-    return pd.DataFrame({"id": ids[own], "neighbour": ids[near], "cosine": cosines[own, near]})
+def _part() -> Column:
+    return F.pmod(F.xxhash64("token"), _n_parts(F.col("size")))

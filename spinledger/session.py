@@ -84,6 +84,28 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged_folders(spark: SparkSession) -> list[str]:
+    """What `stage` has written to the shared folder. It is of no use once its job has ended."""
+    root = shared_folder(spark).rstrip("/")
+    return sorted(f"{root}/{n}" for n in Folder(spark, root).names() if n.startswith("stage-"))
+
+
+def private_session(spark: SparkSession, values: Mapping[str, Any]) -> SparkSession:
+    """A session with the settings of `spark` and then `values`, which leaves `spark` as it is."""
+    private, inherited = spark.newSession(), spark.conf.getAll
+    changed = dict(inherited.items() - private.conf.getAll.items())
+    for name, value in (changed | dict(values)).items():
+        private.conf.set(name, value)
+    return private
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """`rows`, to be planned by another session of the same application."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in rows.schema)
+    # A union belongs to the session of its left side, which the optimizer then removes.
+    return spark.range(0).where(F.lit(False)).select(*nulls).union(rows)
+
+
 def measured(
     store: Callable[[DataFrame], Any], rows: DataFrame, **totals: Column
 ) -> tuple[Any, dict[str, Any]]:

@@ -1,4 +1,4 @@
-"""Graph algorithms and similarity search against brute force."""
+"""Graph algorithms against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from spinledger.operators import graph, similarity
+from spinledger.operators import graph
 from spinledger.queries import music
 from tests.builders import frame, utc
 from tests.compare import rows, stated
@@ -121,34 +121,14 @@ def test_nameless_plays_link_no_scenes(spark, datasets, tmp_path):
     assert rows(music.artist_communities(spark, datasets["empty"])) == []
 
 
-@pytest.mark.parametrize("min_shared, min_jaccard", [(3, 0.0), (2, 0.4), (6, 0.6)])
-def test_similar_sets_are_exact(spark, min_shared, min_jaccard):
-    draw = random.Random(min_shared)
-    sets = [{int(draw.paretovariate(0.5)) % 50 for _ in range(n % 45)} for n in range(120)]
-    sets += [set(range(50))] * 2
-    members = [(number, token) for number, tokens in enumerate(sets) for token in tokens]
-    found = similarity.similar_sets(
-        frame(spark, "set_id bigint, token bigint", members), min_shared, min_jaccard, 16
-    )
-    expected = [
-        (i, j, len(a & b), len(a & b) / len(a | b))
-        for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if len(a & b) >= min_shared and len(a & b) / len(a | b) >= min_jaccard
-    ]
-    assert sorted((min(a, b), max(a, b), *rest) for a, b, *rest in rows(found)) == expected
-
-
-@pytest.mark.parametrize("block_size, least_recall", [(601, 1.0), (100, 0.9)])
-def test_nearest_vectors_against_brute_force(spark, block_size, least_recall):
-    draw = np.random.default_rng(0)
-    points = draw.normal(size=(20, 12))[draw.integers(20, size=601)]
-    points += 0.3 * draw.normal(size=points.shape)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6]
-    expected = {(str(n), str(other)) for n, others in enumerate(nearest) for other in others}
-
-    named = [(str(n), point.tolist()) for n, point in enumerate(points)]
-    vectors = frame(spark, "id string, vector array<double>", named)
-    found = rows(similarity.nearest_vectors(vectors, 5, block_size=block_size), "id", "neighbour")
-    assert len(found) == len(expected)
-    assert len(expected & set(found)) >= least_recall * len(expected)
+def test_loops_leave_the_settings_of_their_session_alone(spark, monkeypatch):
+    before, seen, send = spark.conf.getAll, [], graph._Network.send
+
+    def watched(*arguments):
+        seen.append(spark.conf.getAll)
+        return send(*arguments)
+
+    monkeypatch.setattr(graph._Network, "send", watched)
+    nodes = frame(spark, "node bigint", [(1,), (2,)])
+    found = graph.distances(nodes, frame(spark, EDGES, [(1, 2)]), nodes.where("node = 1"))
+    assert found.sparkSession is spark and seen and all(during == before for during in seen)

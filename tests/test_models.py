@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from math import log
 from pathlib import Path
 
@@ -123,6 +124,39 @@ def test_the_yardstick_and_its_hits_against_brute_force(spark, datasets):
     assert report == [(MOST_PLAYED, len(expected), hits, hits / len(expected))]
 
 
+def test_personal_scores_equal_brute_force_over_all_links(spark, datasets):
+    plays = history(datasets["typical"], "track_id", "artist_name")
+    counts, artists, beside = Counter(), defaultdict(set), defaultdict(lambda: defaultdict(set))
+    for listener, _, track_id, artist in filter(lambda play: play[2], plays):
+        counts[listener, track_id] += 1
+        for key in (track_id, (listener, track_id)):
+            artists[key].update([artist] if artist else [])
+    for (listener, at, one, _), (same, then, other, _) in pairwise(plays):
+        if listener == same and then - at <= timedelta(minutes=30) and one and other and one != other:
+            beside[one][other].add(listener)
+            beside[other][one].add(listener)
+    audience, by_artist = Counter(track_id for _, track_id in counts), defaultdict(dict)
+    for track_id in filter(artists.get, audience):
+        by_artist[min(artists[track_id])][track_id] = audience[track_id]
+
+    totals = Counter(listener for listener, _ in counts.elements())
+    scores = {who: Counter({t: n / len(counts) for t, n in audience.items()}) for who in totals}
+    for (listener, cue), n_plays in counts.items():
+        next_to = {track_id: len(who) for track_id, who in beside[cue].items()}
+        for weights in (next_to, by_artist[min(artists[listener, cue], default=None)]):
+            share = n_plays / totals[listener] / (sum(weights.values()) or 1)
+            scores[listener].update({t: share * weight for t, weight in weights.items()})
+
+    found = recommend(whole_history(spark, datasets["typical"]), depth=4)
+    found = rows(found.where(F.col("method") == PERSONAL).drop("method"))
+    assert [row[3] for row in found] == pytest.approx([scores[r[0]][r[2]] / 3 for r in found])
+    best = [
+        sorted((v / 3 for t, v in own.items() if (listener, t) not in counts), reverse=True)[:10]
+        for listener, own in sorted(scores.items())
+    ]
+    assert [row[3] for row in found] == pytest.approx(sum(best, []))
+
+
 def test_a_listener_who_has_heard_nearly_everything_gets_the_rest(spark):
     heard = [(1, f"T{n}") for n in range(200)] * 2 + [(2, "obscure"), (2, "unheard of")]
     plays = [
