@@ -1,5 +1,7 @@
 """When and how much people listen: sessions, streaks, clocks and totals over time."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from spinledger.operators.ordering import preceding
 from spinledger.operators.sessions import number_sessions
 from spinledger.session import checkpoint
 
+# Earlier times come from a faulty clock, or from seconds that were read as milliseconds.
+FIRST_PLAUSIBLE_MONTH = date(2000, 1, 1)
+
 # IANA names that the JVM does not list, each with a listed name of the same zone.
 ZONE_ALIASES = {
     "EST": "America/Panama",
@@ -106,18 +111,23 @@ def monthly_discovery(history: DataFrame) -> DataFrame:
     )
 
 
-def listener_retention(history: DataFrame) -> DataFrame:
-    """Of the listeners who began in each month, how many were active in each month after it."""
-    cohort = F.min("month_start").over(Window.partitionBy("listener_id"))
+def listener_retention(history: DataFrame, first_month: date = FIRST_PLAUSIBLE_MONTH) -> DataFrame:
+    """Of the listeners who began in each month, how many were active in each month after it.
+
+    Plays before `first_month` begin no cohort. They are counted in one row without a month.
+    """
+    month = F.when(utc_month("played_at") >= first_month, utc_month("played_at"))
+    first = F.min("month_start").over(Window.partitionBy("listener_id"))
     months_since = F.expr(
         "12 * (year(month_start) - year(cohort_month)) + month(month_start) - month(cohort_month)"
     )
-    cohort_size = F.max("n_listeners").over(Window.partitionBy("cohort_month"))
+    starters = F.when(F.col("months_since") == 0, F.col("n_listeners"))
+    cohort_size = F.max(starters).over(Window.partitionBy("cohort_month"))
     return (
         dated(history)
-        .groupBy("listener_id", utc_month("played_at").alias("month_start"))
+        .groupBy("listener_id", month.alias("month_start"))
         .count()
-        .withColumn("cohort_month", cohort)
+        .withColumn("cohort_month", F.when(F.isnotnull("month_start"), first))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("n_listeners"), F.sum("count").alias("n_plays"))
         .withColumn("retention", F.col("n_listeners") / cohort_size)

@@ -1,6 +1,9 @@
 """How well the sources agree, and what the merge and the poller lose or repeat."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -83,9 +86,14 @@ def near_duplicate_plays(history: DataFrame, within: timedelta = timedelta(secon
 
 
 def reconciled_history(history: DataFrame, within: timedelta = timedelta(seconds=1)) -> DataFrame:
-    """The dated history without its `near_duplicate_plays`: one row per play that took place."""
-    matched = _with_exported_twin(dated(history), within)
-    return matched.where(F.col("exported_at").isNull()).select(history.columns)
+    """The dated history with one row per play that took place.
+
+    A row repeats another of the same listener and track that is less than `within` away. The
+    export is kept, and within a source the earlier row. Tracks are compared by id and then by
+    artist and title, because a listener's own audio has a different id, or none, in each source.
+    """
+    by_id = _without_repeats(dated(history), ["track_id"], within)
+    return _without_repeats(by_id, ["artist_name", "track_name"], within)
 
 
 def poll_intervals(history: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -93,9 +101,11 @@ def poll_intervals(history: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     A listener who is polled more often than that never needs a second request, and loses no
     play to a service that only remembers a page. `overflow_ms` is null if they have no more than
-    a page of plays, and `burst_from` is when that fastest run began.
+    a page of plays, and `burst_from` is when that fastest run began. Plays are counted as in
+    `reconciled_history`, since the service lists each only once.
     """
-    numbered = number_within(dated(history).select(*PLAY_KEY), ["listener_id"], ["played_at"])
+    plays = checkpoint(reconciled_history(history).select(*PLAY_KEY))
+    numbered = number_within(plays, ["listener_id"], ["played_at"])
     pushed_out = numbered.selectExpr(
         "listener_id", f"position + {page_size} AS position", "played_at AS burst_from"
     )
@@ -187,6 +197,24 @@ def recover_track_ids(history: DataFrame) -> DataFrame:
     )
 
 
+def _without_repeats(plays: DataFrame, track: Sequence[str], within: timedelta) -> DataFrame:
+    """Drop the plays that another play with the same known `track` columns takes the place of."""
+    reach = micros(within) - 1
+    is_export = F.col("source") == HISTORICAL
+
+    def rivals(nearby: WindowSpec) -> dict[str, Column]:
+        by_time = nearby.orderBy("_micros")
+        before, around = by_time.rangeBetween(-reach, -1), by_time.rangeBetween(-reach, reach)
+        poll_repeats = (F.count("*").over(before) > 0) | (F.count_if(is_export).over(around) > 0)
+        export_repeats = F.count_if(is_export).over(before) > 0
+        return {"_repeats": F.when(is_export, export_repeats).otherwise(poll_repeats)}
+
+    timed = plays.withColumn("_micros", F.unix_micros("played_at"))
+    compared = with_neighbours(timed, ["listener_id", *track], rivals, within, within)
+    is_repeat = reduce(and_, map(is_known, track), F.col("_repeats"))
+    return compared.where(~is_repeat).select(plays.columns)
+
+
 def _with_exported_twin(plays: DataFrame, within: timedelta) -> DataFrame:
     """Give each polled play the time of the nearest export of its track, if that is `within`."""
     exported_at = F.when(F.col("source") == HISTORICAL, F.col("played_at"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.analytics import reconciliation, sketches, tracks
 from spinledger.operators.batches import parse_batches
-from spinledger.operators.history import PLAY_KEY, union_sources
+from spinledger.operators.history import PLAY_KEY
 from spinledger.operators.records import usable
 from spinledger.queries.inputs import (
+    candidates_of,
     history_of,
     play_tables,
     snapshots_of,
@@ -19,12 +20,12 @@ from spinledger.sources.dataset import Dataset
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and month, the plays seen by both sources, the export only or polling only."""
-    return reconciliation.source_coverage(union_sources(*play_tables(spark, data_dir)))
+    return reconciliation.source_coverage(candidates_of(spark, data_dir))
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants at which de-duplication discards a different track."""
-    return reconciliation.merge_conflicts(union_sources(*play_tables(spark, data_dir)))
+    return reconciliation.merge_conflicts(candidates_of(spark, data_dir))
 
 
 def near_duplicate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +34,14 @@ def near_duplicate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciled_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated history with the plays that both sources timed differently counted once."""
+    """The dated history in which a play that was timed in several ways counts once."""
     return reconciliation.reconciled_history(whole_history(spark, data_dir))
 
 
 def poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each listener must be polled for one page to hold all their new plays."""
-    return reconciliation.poll_intervals(history_of(spark, data_dir))
+    names = ("track_id", "track_name", "artist_name")
+    return reconciliation.poll_intervals(history_of(spark, data_dir, *names))
 
 
 def missed_plays(spark: SparkSession, data_dir: str) -> DataFrame:

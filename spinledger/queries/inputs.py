@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.operators.history import TIE_BREAK, merge_history
+from spinledger.operators.history import TIE_BREAK, merge_history, union_sources
 from spinledger.operators.tracks import timed_snapshots, track_dimension
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import scratch_folder, shuffle_partitions
+from spinledger.session import scratch_folder
 from spinledger.sources.dataset import Dataset
 
-# A session that shuffles into this many partitions expects terabytes of data.
-LARGE_SESSION_PARTITIONS = 2_000
+# The options of `Warehouse` that a session can set for the named queries, as `spinledger.<name>`.
+LAYOUT_OPTIONS = {"period": str, "buckets": int, "listener_buckets": int}
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared folder, partitioned more finely in a large session."""
-    root = scratch_folder(spark, "warehouse")
-    if shuffle_partitions(spark) >= LARGE_SESSION_PARTITIONS:
-        return Warehouse(spark, root, period="day", buckets=512)
-    return Warehouse(spark, root)
+    """An empty warehouse in the shared folder, with the `LAYOUT_OPTIONS` that the session sets."""
+    given = {name: spark.conf.get(f"spinledger.{name}", None) for name in LAYOUT_OPTIONS}
+    layout = {name: LAYOUT_OPTIONS[name](value) for name, value in given.items() if value}
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), **layout)
 
 
 def play_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +25,11 @@ def play_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return data.table("exported_plays"), data.table("polled_plays")
 
 
+def candidates_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays of both tables that compete for a place in the history."""
+    return union_sources(*play_tables(spark, data_dir))
+
+
 def history_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The merged history with its key, its source and only those `columns` that are needed."""
     return merge_history(*play_tables(spark, data_dir), columns)

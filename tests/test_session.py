@@ -38,7 +38,17 @@ def test_overlapping_blocks_leave_the_settings_as_they_were(spark):
     assert spark.conf.getAll == before
 
 
-def test_a_large_session_gets_a_finely_partitioned_warehouse(spark):
-    assert new_warehouse(spark).period == "month"
+def test_the_layout_of_named_queries_is_set_explicitly(spark):
     with session.settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
-        assert new_warehouse(spark).period == "day"
+        assert new_warehouse(spark).period == "month"
+    with session.settings(spark, {"spinledger.period": "day", "spinledger.listener_buckets": 4}):
+        assert (new_warehouse(spark).period, new_warehouse(spark).listener_buckets) == ("day", 4)
+
+
+def test_a_private_session_inherits_settings_and_keeps_its_own(spark):
+    private = session.private_session(spark, {"spark.sql.shuffle.partitions": 3})
+    for name in (session.CHECKPOINT_SETTING, "spark.sql.session.timeZone"):
+        assert private.conf.get(name) == spark.conf.get(name)
+    assert (session.shuffle_partitions(private), session.shuffle_partitions(spark)) == (3, 8)
+    moved = session.in_session(spark.range(5), private)
+    assert moved.sparkSession is private and moved.count() == 5
