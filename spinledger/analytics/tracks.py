@@ -17,12 +17,17 @@ from spinledger.session import checkpoint
 DETAILS = ("artist_id", "album_id", "album_release_date", "duration_ms", "explicit", "popularity")
 
 
-def enriched_plays(history: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Every play with the details of its track, and whether the dimension has that track."""
+def enriched_plays(
+    history: DataFrame, tracks: DataFrame, unmerged: DataFrame | None = None
+) -> DataFrame:
+    """Every play with the details of its track, and whether the dimension has that track.
+
+    If the history is not stored, its `unmerged` plays show the hit tracks without a second merge.
+    """
     details = with_track_id(tracks).selectExpr("track_id", "true AS in_dimension", *DETAILS)
     play = ("listener_id", "played_at", "track_id", "track_name", "skipped", "source")
     return (
-        attach(history, details, ["track_id"], PLAY_KEY)
+        attach(history, details, ["track_id"], PLAY_KEY, like=unmerged)
         .select(*play, "in_dimension", *DETAILS)
         .fillna(False, ["in_dimension"])
     )

@@ -1,5 +1,6 @@
 """Decoding and encoding of JSON documents."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# A key that no stored text can hold.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def decode_json(text: Column, schema: str) -> Column:
     """The one JSON value in `text` as `schema`; null unless all of `text` is valid JSON.
@@ -18,28 +22,36 @@ def decode_json(text: Column, schema: str) -> Column:
     A value of the wrong type becomes null and leaves the rest of the document intact.
 
     `from_json` alone would accept text after the value, take a lone object for an array and
-    return what it read before some damage. So the text is parsed inside an envelope whose last
-    field is only reached if the text was exactly one value. Documents that do not fit the
-    schema are read again as a variant, which tells bad syntax from a wrongly typed field.
+    return what it read before some damage. So the text is parsed as a list inside a map whose
+    second key is a seal. If the text closes the list, it adds a key or cuts off the seal.
+
+    A document that does not fit the schema is read again as a variant, which tells bad syntax
+    from a wrongly typed field. Variants refuse repeated keys; such a document keeps what the
+    first reading made of it, once its syntax has been confirmed.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    envelope_schema = f"struct<values array<{schema}>, complete boolean, damaged string>"
-    typed = F.from_json(envelope, envelope_schema, _STANDARD_JSON)
-    field_by_field = F.try_variant_get(F.try_parse_json(envelope), "$", envelope_schema)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+
+    def shape(kind: str) -> str:
+        return f"struct<{_SEAL} map<string, array<{kind}>>, damaged string>"
+
+    def mended(typed: Column) -> Column:
+        field_by_field = F.try_variant_get(F.try_parse_json(envelope), "$", shape(schema))
+        is_valid = F.from_json(envelope, shape("string"), _STANDARD_JSON)["damaged"].isNull()
+        fallback = F.coalesce(field_by_field, F.when(is_valid, typed))
+        return F.when(typed["damaged"].isNull(), typed).otherwise(fallback)[_SEAL]
+
+    def sole_value(lists: Column) -> Column:
+        is_sealed = (F.size(lists) == 2) & lists[_SEAL].isNotNull()
+        return F.when(is_sealed & (F.size(lists["values"]) == 1), lists["values"][0])
 
     # Passing a result through a one-element array evaluates it once, however often it is used.
-    parsed = F.transform(
-        F.array(typed), lambda e: F.when(e["damaged"].isNull(), e).otherwise(field_by_field)
-    )
-    whole = F.transform(
-        parsed, lambda e: F.when(e["complete"] & (F.size(e["values"]) == 1), e["values"][0])
-    )
-    return whole[0]
+    typed = F.array(F.from_json(envelope, shape(schema), _STANDARD_JSON))
+    return F.transform(F.transform(typed, mended), sole_value)[0]
 
 
 def encode_json(document: Column) -> Column:
     """A struct as compact JSON. Null fields are written, so that they do not become absent."""
-    return F.to_json(document, {"ignoreNullFields": "false"})
+    return F.to_json(document, {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
 def first_present(record: Column, keys: Sequence[str], default: str = "") -> Column:

@@ -23,7 +23,9 @@ PLAY_COLUMNS = (
 
 def parse_batches(objects: DataFrame) -> DataFrame:
     """Flatten every item, keeping its first artist only, and say why it is unusable, if it is."""
-    items = explode_records(objects, is_play_batch, schemas.PLAY_BATCH, lambda body: body["items"])
+    items = explode_records(
+        objects, is_play_batch, schemas.PLAY_BATCH, lambda body: body["items"], needs_owner=True
+    )
     track = F.col("record.track")
     artist = primary_artist(track["artists"])
     reason = (

@@ -28,7 +28,8 @@ def parse_exports(objects: DataFrame, uri_key: str = schemas.URI_KEY) -> DataFra
     and then to empty text.
     """
     keys = schemas.EXPORT_KEYS | {"track_id": (schemas.EXPORT_KEYS["track_id"][0], uri_key)}
-    records = explode_records(objects, is_export_file, schemas.export_file(keys), _if_all_objects)
+    schema = schemas.export_file(keys)
+    records = explode_records(objects, is_export_file, schema, _if_all_objects, needs_owner=True)
     record = F.col("record")
     texts = {column: first_present(record, choices) for column, choices in keys.items()}
     reason = F.when(record["ts"].isNull(), "missing_ts").when(F.col("played_at").isNull(), "bad_ts")

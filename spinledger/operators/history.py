@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.operators.joins import attach
 from spinledger.operators.ordering import first_per_group
+from spinledger.operators.skew import is_crowded
 
 # The `source` of exported and of polled plays.
 HISTORICAL = "historical"
@@ -60,6 +62,21 @@ def dedupe_by_precedence(candidates: DataFrame, columns: Sequence[str] = TIE_BRE
     return winners.select(*(c for c in HISTORY_COLUMNS if c in columns or c not in TIE_BREAK))
 
 
+def dedupe_into_ranges(candidates: DataFrame, partition: Column) -> DataFrame:
+    """`dedupe_by_precedence`, cut into ranges of a table's `partition` and of time, newest first.
+
+    The one shuffle into ranges also brings the rivals of each instant together. Only the rows of
+    instants too crowded for one task are de-duplicated beforehand, where they lie.
+    """
+    crowded = is_crowded(candidates, PLAY_KEY)
+    if crowded is not None:
+        candidates = candidates.where(~crowded).union(dedupe_by_precedence(candidates.where(crowded)))
+    ranges = candidates.withColumn("_label", partition).repartitionByRange(
+        F.desc("_label"), F.desc("played_at"), "listener_id"
+    )
+    return first_per_group(ranges, [*PLAY_KEY, "_label"], _precedence(TIE_BREAK)).drop("_label")
+
+
 def merge_history(
     exported: DataFrame, polled: DataFrame, columns: Sequence[str] = TIE_BREAK
 ) -> DataFrame:
@@ -110,6 +127,26 @@ def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def compare_histories(before: DataFrame, after: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per listener: their plays before and after an update, and how many changed or are described."""
+    described = tracks.select("track_id", F.lit(True).alias("is_described")).dropna()
+    play = F.struct(*HISTORY_COLUMNS)
+    instant = F.struct("played_at").alias("instant")
+    new = attach(after, described, ["track_id"], PLAY_KEY).select("*", instant, play.alias("new"))
+    old = before.select("listener_id", instant, play.alias("old"))
+    return (
+        new.join(old, ["listener_id", "instant"], "left")
+        .groupBy("listener_id")
+        .agg(
+            F.count("old").alias("n_before"),
+            F.count("*").alias("n_after"),
+            F.count_if(F.col("old") != F.col("new")).alias("n_replaced"),
+            F.count("is_described").alias("n_described"),
+            F.max("played_at").alias("newest_play"),
+        )
+    )
+
+
 def _precedence(ties: Sequence[str]) -> list[Column]:
     """'historical' sorts after 'current', so descending order puts the export first."""
     return [F.desc("source"), *map(F.asc_nulls_last, ties)]

@@ -42,18 +42,20 @@ def attach(
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of skewed `facts` to a `dimension` with few rows per key.
 
     The dimension is computed once and measured. Up to `broadcast_bytes` it is broadcast, unless
     the session forbids broadcast joins. Beyond that, the facts of each hot key are dealt out by
-    the columns `spread_by`, and only that key's dimension rows are repeated to meet them.
+    the columns `spread_by`, and only that key's dimension rows are repeated to meet them. Hot
+    keys are counted in `like`, if that has much the same keys as `facts` and costs less to read.
     """
     dimension, n_bytes = _stored_with_size(dimension)
     if _may_broadcast(facts, n_bytes, broadcast_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, keys, rows_per_salt))
+    hot_keys = F.broadcast(_hot_keys(facts if like is None else like, keys, rows_per_salt))
 
     def salted(rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         marked = rows.withColumn("_hash", F.xxhash64(*keys)).join(hot_keys, "_hash", "left")

@@ -2,14 +2,14 @@
 
 A `Lookup` takes one row per wanted track (`track_id`, `play_count`) and returns
 `schemas.LOOKUP_OUTCOMES`. The outcome is 'ok' with the document as JSON in `body`, 'not_found',
-'empty', or 'failed' with the error's text in `failure`.
+'empty', or 'failed' with the error's text in `failure`. `fetched_at` is when it came.
 """
 
 import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from spinledger import schemas
 from spinledger.functions.documents import encode_json
 from spinledger.functions.names import document_name
-from spinledger.functions.times import instant
 from spinledger.session import checkpoint, ship_package
 
 Lookup = Callable[[DataFrame], DataFrame]
@@ -31,7 +30,16 @@ OK = "ok"
 # The default wait after each fetched document, which keeps a job under ten documents a second.
 PAUSE_SECONDS = 0.1
 
+# The lookups that a stop may cost. At the default pause they take a quarter of an hour.
+WAVE_SIZE = 10_000
+
 _THROTTLED_WORKERS = 4
+_ANSWER = {
+    "outcome": pa.string(),
+    "failure": pa.string(),
+    "body": pa.string(),
+    "fetched_at": pa.timestamp("us", "UTC"),
+}
 
 
 class TrackNotFound(Exception):
@@ -40,9 +48,10 @@ class TrackNotFound(Exception):
 
 @dataclass(frozen=True)
 class CatalogLookup:
-    """Answers the whole queue at once, by a join with a `schemas.TRACK_CATALOG` table."""
+    """Answers by a join with a `schemas.TRACK_CATALOG` table, so its waves can be large."""
 
     catalog: DataFrame
+    wave_size: int = 50_000_000
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         entry = F.col("entry")
@@ -58,6 +67,7 @@ class CatalogLookup:
             outcome.alias("outcome"),
             entry["failure"].alias("failure"),
             F.when(outcome == OK, encode_json(entry["document"])).alias("body"),
+            F.current_timestamp().alias("fetched_at"),
         )
 
 
@@ -105,12 +115,12 @@ def lookup_requests(plays: DataFrame) -> DataFrame:
     return played.groupBy("track_id").agg(F.count("*").alias("play_count"))
 
 
-def as_documents(outcomes: DataFrame, fetched_at: datetime) -> DataFrame:
+def as_documents(outcomes: DataFrame) -> DataFrame:
     """The successful lookups as raw objects for the track archive."""
     return outcomes.where(F.col("outcome") == OK).select(
-        document_name(F.col("track_id"), instant(fetched_at)).alias("object_key"),
+        document_name(F.col("track_id"), F.col("fetched_at")).alias("object_key"),
         F.col("track_id").alias("requested_id"),
-        instant(fetched_at).alias("landed_at"),
+        F.col("fetched_at").alias("landed_at"),
         "body",
     )
 
@@ -133,12 +143,13 @@ def _call_all(
     for batch in batches:
         answers = []
         for request in batch.drop_columns("play_count").to_pylist():
-            answers.append(_call(fetch, request.pop("track_id"), request))
-            if pause and answers[-1]["outcome"] == OK:
+            answer = _call(fetch, request.pop("track_id"), request)
+            answers.append(answer | {"fetched_at": datetime.now(timezone.utc)})
+            if pause and answer["outcome"] == OK:
                 time.sleep(pause)
         outcomes = batch.select(["track_id", "play_count"])
-        for name in ("outcome", "failure", "body"):
-            values = pa.array([answer.get(name) for answer in answers], pa.string())
+        for name, kind in _ANSWER.items():
+            values = pa.array([answer.get(name) for answer in answers], kind)
             outcomes = outcomes.append_column(name, values)
         yield outcomes
 

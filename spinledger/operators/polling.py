@@ -26,8 +26,12 @@ _PAGES_PER_SLICE = 256
 
 
 def timed_feed(feed: DataFrame) -> DataFrame:
-    """The feed rows with a valid time, flattened. `item` is the row as the service gave it."""
-    flat = feed.selectExpr(
+    """The feed rows with a valid time, flattened.
+
+    `item` is the row as the service gave it: all its fields, less the two that file it.
+    """
+    item = F.struct("*").dropFields("feed_id", "listener_id").alias("item")
+    flat = feed.select("feed_id", "listener_id", "played_at", "track", item).selectExpr(
         "feed_id",
         "listener_id",
         "played_at",
@@ -35,7 +39,7 @@ def timed_feed(feed: DataFrame) -> DataFrame:
         "track.name AS track_name",
         "get(track.artists, 0).name AS artist_name",
         "zeroifnull(array_size(track.artists)) AS n_artists",
-        "struct(played_at, track) AS item",
+        "item",
     )
     return (
         flat.withColumn("played_at", parse_play_time(F.col("played_at")))

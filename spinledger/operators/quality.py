@@ -2,25 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The columns that every play of the history is expected to have.
 REQUIRED_IN_HISTORY = ("played_at", "track_name", "artist_name")
 
 
-def check_not_null(rows: DataFrame, columns: Sequence[str] = REQUIRED_IN_HISTORY) -> DataFrame:
-    """One row per column, with the number of rows in which it is null. Reads `rows` once."""
-    results = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(column)).alias("failures"),
+def null_counts(columns: Sequence[str] = REQUIRED_IN_HISTORY) -> Column:
+    """An aggregate that lists `schemas.NOT_NULL_RESULTS` for each column."""
+    return F.array(
+        *(
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.isnull(column)).alias("failures"),
+                (F.count(column) == F.count("*")).alias("passed"),
+            )
+            for column in columns
         )
-        for column in columns
-    ]
-    return (
-        rows.agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
-        .withColumn("passed", F.col("failures") == 0)
     )
+
+
+def check_not_null(rows: DataFrame, columns: Sequence[str] = REQUIRED_IN_HISTORY) -> DataFrame:
+    """One row per column, with the number of rows in which it is null. Reads `rows` once."""
+    return rows.agg(null_counts(columns).alias("results")).select(F.inline("results"))
+
+
+def data_dictionary(
+    described: DataFrame, rows: DataFrame, tested: Sequence[str] = REQUIRED_IN_HISTORY
+) -> DataFrame:
+    """Add to `Database.describe` which columns are `tested`, and in how many `rows` each is filled."""
+    filled = rows.agg(F.array(F.count("*"), *map(F.count, rows.columns))).scalar()
+    is_tested = (F.col("position") > 0) & F.col("name").isin(*tested)
+    return described.withColumns({"tested_not_null": is_tested, "n_filled": filled[F.col("position")]})

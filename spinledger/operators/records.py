@@ -15,23 +15,29 @@ from spinledger.sources.objects import spread
 
 OBJECT_COLUMNS = ("object_key", "listener_id", "landed_at", "n_bytes", "status", "body", "position")
 
+# The statuses of objects that are quarantined whole.
+UNREADABLE, UNOWNED = "unreadable", "unowned"
+
 
 def explode_records(
     objects: DataFrame,
     accepts: Callable[[Column], Column],
     schema: str,
     records_of: Callable[[Column], Column],
+    needs_owner: bool = False,
 ) -> DataFrame:
     """Decode the objects whose key `accepts` admits into `OBJECT_COLUMNS` and `record`.
 
     `records_of` takes a decoded body to its array of records, or to null if the body has the
-    wrong shape. `status` is 'ignored', 'unreadable', 'empty' or 'read'. Only unreadable objects
-    keep their `body`.
+    wrong shape. `status` is 'ignored', `UNREADABLE`, `UNOWNED` if an object `needs_owner` and
+    has no listener, 'empty' or 'read'. Only quarantined objects keep their `body`.
     """
     accepted, records = accepts(F.col("object_key")), F.col("records")
+    is_unowned = F.col("listener_id").isNull() if needs_owner else F.lit(False)
     status = (
         F.when(~accepted, "ignored")
-        .when(records.isNull(), "unreadable")
+        .when(records.isNull(), UNREADABLE)
+        .when(is_unowned, UNOWNED)
         .when(F.size(records) == 0, "empty")
         .otherwise("read")
     )
@@ -43,7 +49,8 @@ def explode_records(
             {
                 "n_bytes": F.octet_length("body").cast("bigint"),
                 "status": status,
-                "body": F.when(accepted & records.isNull(), F.col("body")),
+                "body": F.when(accepted & (records.isNull() | is_unowned), F.col("body")),
+                "records": F.when(~is_unowned, records),
             }
         )
         .select(*OBJECT_COLUMNS[:-1], F.posexplode_outer(records).alias("position", "record"))
@@ -61,9 +68,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def unreadable_objects(parsed: DataFrame) -> DataFrame:
-    """The objects that a loader should read but cannot, with their whole text."""
-    broken = parsed.where(F.col("status") == "unreadable")
-    return broken.select("object_key", "listener_id", "landed_at", "body")
+    """The objects that a loader should load but cannot, with their whole text and the `reason`."""
+    broken = parsed.where(F.col("status").isin(UNREADABLE, UNOWNED))
+    return broken.selectExpr("object_key", "listener_id", "landed_at", "body", "status AS reason")
 
 
 def load_report(parsed: DataFrame) -> DataFrame:

@@ -1,29 +1,38 @@
-"""Jobs that fill the track archive with a document for every played track."""
+"""Jobs that fill the track archive with a document for every played track.
+
+Lookups are made in waves. A wave's outcomes are stored first, in one write, and the archive, the
+failures and the log are then derived from that copy. A run begins by completing those steps if
+the run before it was stopped, so a stop repeats at most one wave and loses no stored document.
+"""
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
-from functools import partial
+from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.names import is_track_document
+from spinledger.functions.times import instant
 from spinledger.operators import tracks
-from spinledger.operators.lookup import OK, Lookup, as_documents
+from spinledger.operators.lookup import OK, WAVE_SIZE, Lookup, as_documents
 from spinledger.operators.ordering import number_rows
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import checkpoint, counted, run_together
+from spinledger.session import counted, run_together, stage
 from spinledger.sources.objects import read_objects
-from spinledger.sources.table import BatchId, Table
+from spinledger.sources.table import BatchId
 
 log = logging.getLogger(__name__)
 
+# The writers of waves that add to the archive, and of waves that replace it.
+_ADDING, _REPLACING = "wave", "restart"
+
 
 @dataclass(frozen=True)
 class EnrichmentSummary:
-    """The track ids that were archived already, were looked up, and brought a document or not."""
+    """The track ids that were archived already, were pending, and brought a document or not."""
 
     n_fetched_before: int
     n_pending: int
@@ -38,53 +47,37 @@ def enrich_tracks(
     restart: bool = False,
     fetched_at: datetime | None = None,
     wave_size: int | None = None,
+    max_waves: int | None = None,
 ) -> EnrichmentSummary:
     """Look up each track of `lookup_requests` that the archive lacks, once, and archive it.
 
-    Tracks are taken most played first in waves of `wave_size`, or all in one wave. Each wave is
-    archived before the next starts, so a run repeated after a stop asks only for what is still
-    missing. With `restart`, every played track is looked up and the first wave replaces
-    everything that the archive held.
+    Tracks are taken most played first, in waves of `wave_size` or else of the size that suits
+    the lookup. After `max_waves` the rest is left for the next run. Each document is filed under
+    the time of its own lookup, unless `fetched_at` is given. With `restart`, every played track
+    is looked up and the first wave replaces everything that the archive held.
     """
+    _apply_last_wave(warehouse)
     names = warehouse.track_archive.names()
     fetched, n_fetched = counted(tracks.fetched_ids(names).select("track_id"))
     queue, n_pending = counted(requests if restart else tracks.pending(requests, fetched))
     log.info("%d track ids are archived already and %d are pending", n_fetched, n_pending)
-
-    n_archived = 0
-    for index, wave in enumerate(_waves(queue, n_pending, wave_size)):
-        replace_archive = restart and index == 0
-        n_archived += archive_lookups(
-            warehouse, lookup(wave), fetched_at, replace_archive, replace_failures=index == 0
-        )
-    summary = EnrichmentSummary(n_fetched, n_pending, n_archived, n_pending - n_archived)
-    if summary.n_failed:
-        log.warning("%d lookups failed; see %s", summary.n_failed, warehouse.failed_lookups.root)
-    return summary
-
-
-def archive_lookups(
-    warehouse: Warehouse,
-    outcomes: DataFrame,
-    fetched_at: datetime | None = None,
-    replace_archive: bool = False,
-    replace_failures: bool = False,
-    batch: BatchId | None = None,
-) -> int:
-    """Archive the documents among `outcomes`, record the rest, and count the former."""
-    outcomes = checkpoint(outcomes)
-    documents = as_documents(outcomes, fetched_at or datetime.now(timezone.utc))
-    failures = outcomes.where(F.col("outcome") != OK)
-
-    def write(table: Table, rows: DataFrame, replace: bool) -> int:
-        return table.replace(rows, batch) if replace else table.append(rows, batch)
-
-    n_archived, _ = run_together(
-        warehouse.spark,
-        partial(write, warehouse.track_archive, documents, replace_archive),
-        partial(write, warehouse.failed_lookups, failures, replace_failures),
-    )
-    return n_archived
+    if not n_pending and not restart:
+        return EnrichmentSummary(n_fetched, 0, 0, 0)
+
+    marks = {"run_no": F.lit(_last_run_no(warehouse) + 1)}
+    if fetched_at:
+        marks["fetched_at"] = instant(fetched_at)
+    waves = _waves(queue, n_pending, wave_size or getattr(lookup, "wave_size", WAVE_SIZE))
+    n_asked = n_archived = 0
+    for number, wave in enumerate(islice(waves, max_waves), 1):
+        writer = _REPLACING if restart and number == 1 else _ADDING
+        batch = BatchId(writer, warehouse.last_wave.version().number)
+        outcomes = lookup(wave).withColumns(marks | {"wave": F.lit(number)})
+        n_asked += warehouse.last_wave.replace(outcomes, batch)
+        n_archived += _apply_last_wave(warehouse)
+    if n_asked > n_archived:
+        log.warning("%d lookups failed; see %s", n_asked - n_archived, warehouse.failed_lookups.root)
+    return EnrichmentSummary(n_fetched, n_pending, n_archived, n_asked - n_archived)
 
 
 def compact_track_archive(warehouse: Warehouse, folder: str) -> int:
@@ -93,10 +86,39 @@ def compact_track_archive(warehouse: Warehouse, folder: str) -> int:
     return warehouse.track_archive.add_missing(documents)
 
 
-def _waves(queue: DataFrame, size: int, wave_size: int | None) -> Iterator[DataFrame]:
-    if wave_size is None or size <= wave_size:
+def _apply_last_wave(warehouse: Warehouse) -> int:
+    """Write the stored wave to those tables that lack it, and count the documents archived."""
+    stored = [BatchId(*entry) for entry in warehouse.last_wave.version().applied.items()]
+    batch = max(stored, key=lambda entry: entry.number, default=None)
+    if batch is None or warehouse.lookup_log.version().includes(batch):
+        return 0
+
+    archive, failed = warehouse.track_archive, warehouse.failed_lookups
+    outcomes = warehouse.last_wave.read()
+    failures = failed.conform(outcomes.where(F.col("outcome") != OK))
+    if batch.writer == _ADDING:
+        failures = failures.unionByName(failed.read().join(outcomes, "track_id", "left_anti"))
+    store = archive.append if batch.writer == _ADDING else archive.replace
+    # The log takes effect last, and so marks the wave as done.
+    with warehouse.lookup_log.writing(outcomes, (), batch):
+        n_archived, _ = run_together(
+            warehouse.spark,
+            lambda: store(as_documents(outcomes), batch),
+            lambda: failed.replace(failures, batch),
+        )
+    return n_archived
+
+
+def _last_run_no(warehouse: Warehouse) -> int:
+    newest = warehouse.lookup_log.folders()[-1:]
+    return warehouse.lookup_log.read_folders(newest).agg(F.max("run_no")).first()[0] if newest else 0
+
+
+def _waves(queue: DataFrame, size: int, wave_size: int) -> Iterator[DataFrame]:
+    if size <= wave_size:
         yield queue
         return
-    ranked = number_rows(queue, [F.desc("play_count"), "track_id"], "priority")
+    # Stored in order, so that each wave reads only its own part.
+    ranked = stage(number_rows(queue, [F.desc("play_count"), "track_id"], "priority"))
     for done in range(0, size, wave_size):
         yield ranked.where(F.col("priority").between(done + 1, done + wave_size)).drop("priority")

@@ -1,22 +1,26 @@
 """Jobs that load raw JSON objects into the tables of plays and tracks.
 
 A `Loader` drops nothing silently: unreadable objects and unusable records go to quarantine
-tables, and a report table accounts for every object.
+tables, and a report table accounts for every object. Whatever is added to a table is archived
+first, and a reload reads the archive too, so no job undoes another's work.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import partial
+from operator import add
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spinledger import schemas
-from spinledger.operators import batches, exports, records, tracks
-from spinledger.operators.joins import attach
+from spinledger.operators import batches, exports, owners, records, tracks
+from spinledger.operators.joins import join_side
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached, run_together
+from spinledger.sources.archive import Archive
 from spinledger.sources.objects import read_objects
 from spinledger.sources.table import BatchId, Table
 
@@ -24,9 +28,11 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_CATCHING_UP = "catch-up"
+
 
 class UnreadableObjectError(ValueError):
-    """A strict load met an object that is not valid JSON of the required shape."""
+    """A strict load met an object that is not valid JSON of the required shape, or nobody's."""
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,8 @@ class Loader:
 
     `rows`, `account` and `rejects` turn the result of `parse` into the rows of `table`, `report`
     and `rejected`. `combine` settles between stored and appended rows where they compete.
+    `archive` keeps the objects, `claimed` the names of those being loaded from it, and `adopted`
+    the rows that come from no object. `owned` gives objects their listeners.
     """
 
     parse: Transform
@@ -53,39 +61,82 @@ class Loader:
     report: Table
     account: Transform
     unreadable: Table
+    archive: Archive
+    claimed: Table
+    owned: Transform = lambda objects: objects
+    adopted: Table | None = None
     rejected: Table | None = None
     rejects: Transform | None = None
     combine: Transform | None = None
 
-    def replace(self, objects: DataFrame, strict: bool = False) -> LoadSummary:
-        """Rebuild all tables from `objects`. If `strict`, an unreadable one stops the load."""
-        with cached(self.parse(objects)) as parsed:
+    def reload(self, folder: str | None = None, strict: bool = False) -> LoadSummary:
+        """Rebuild all tables from the objects in `folder` and in the archive, each name once.
+
+        If `strict`, an object that would be quarantined stops the load.
+        """
+        if folder in (None, self.archive.root):
+            objects = self.archive.read()
+        else:
+            objects = read_objects(self.table.spark, folder)
+            others = self.archive.names().join(objects, "object_key", "left_anti")
+            objects = objects.unionByName(self.archive.named(others))
+
+        def replace(rows: DataFrame) -> int:
+            return self.table.replace(rows.unionByName(self.adopted.read()) if self.adopted else rows)
+
+        with cached(self.parse(self.owned(objects))) as parsed:
             if strict:
                 _require_readable(parsed)
-            return self._store(parsed, self.table.replace, rebuild=True)
+            return self._store(parsed, replace, rebuild=True)
 
-    def append(self, objects: DataFrame, batch: BatchId | None = None) -> LoadSummary:
-        """Add those of `objects` that no earlier load has reported.
+    def take_in(self, folder: str | None) -> None:
+        """Archive the objects in `folder`, if one is given, whose names are new."""
+        if folder:
+            self.archive.add_missing(self.owned(read_objects(self.table.spark, folder)))
 
-        Run again after a stop, it can repeat rows but not lose any; a numbered `batch` does
-        neither.
+    def append(self, folder: str) -> LoadSummary:
+        """`take_in` a folder and `catch_up`."""
+        self.take_in(folder)
+        return self.catch_up()
+
+    def append_batch(self, objects: DataFrame, batch: BatchId) -> LoadSummary:
+        """Archive and load a stream's batch, which holds the same objects if it is replayed."""
+        objects = self.owned(objects)
+        self.archive.add_missing(objects)
+        return self._add(objects, batch)
+
+    def catch_up(self) -> LoadSummary:
+        """Load the archived objects that no load has settled, exactly once despite any stop.
+
+        Their names are stored under a batch number first. A stopped batch is completed with just
+        those objects before any that have landed since are claimed.
         """
-        add = partial(self.table.merge, combine=self.combine) if self.combine else self.table.append
-        with cached(self.parse(self._unreported(objects))) as parsed:
-            return self._store(parsed, partial(add, batch=batch), batch=batch)
+        batch = BatchId(_CATCHING_UP, self.report.version().applied.get(_CATCHING_UP, -1) + 1)
+        was_stopped = self.claimed.version().includes(batch)
+        settled = self._reported().where(F.col("status") != records.UNOWNED)
+        unsettled = self.archive.names().join(settled, "object_key", "left_anti")
+        self.claimed.replace(unsettled, batch)
+        summary = self._add(self.owned(self.archive.named(self.claimed.read())), batch)
+        if was_stopped:
+            return LoadSummary(*map(add, astuple(summary), astuple(self.catch_up())))
+        return summary
 
     def side_tables(self) -> list[Table]:
         """The report and quarantine tables."""
         return [table for table in (self.report, self.unreadable, self.rejected) if table]
 
-    def _unreported(self, objects: DataFrame) -> DataFrame:
-        if not self.report.partitions():
-            return objects
-        # Names are compared first, so the bodies meet only the few that match and stay in place.
-        reported = self.report.read().selectExpr("file_key AS object_key", "true AS reported")
-        repeats = reported.join(objects.select("object_key"), "object_key", "left_semi")
-        marked = attach(objects, repeats, ["object_key"], spread_by=["object_key"])
-        return marked.where("reported IS NULL").select(objects.columns)
+    def _reported(self) -> DataFrame:
+        return self.report.read().selectExpr("file_key AS object_key", "status")
+
+    def _add(self, objects: DataFrame, batch: BatchId) -> LoadSummary:
+        """Load the objects that were never reported, or that have found an owner since."""
+        if self.report.partitions():
+            repeats = self._reported().join(objects.select("object_key", "listener_id"), "object_key")
+            done = repeats.where((F.col("status") != records.UNOWNED) | F.isnull("listener_id"))
+            objects = objects.join(join_side(done.select("object_key")), "object_key", "left_anti")
+        write = partial(self.table.merge, combine=self.combine) if self.combine else self.table.append
+        with cached(self.parse(objects)) as parsed:
+            return self._store(parsed, partial(write, batch=batch), batch=batch)
 
     def _store(
         self,
@@ -124,6 +175,10 @@ def play_loader(warehouse: Warehouse) -> Loader:
         report=warehouse.table("reports/play_batches", schemas.LOAD_REPORT),
         account=records.load_report,
         unreadable=warehouse.table("quarantine/play_batches", schemas.UNREADABLE_OBJECTS),
+        archive=warehouse.play_archive,
+        claimed=warehouse.table("progress/play_batches", "object_key string"),
+        owned=warehouse.owned,
+        adopted=warehouse.adopted_polls,
         rejected=warehouse.table("quarantine/play_items", schemas.REJECTED_PLAY_ITEMS),
         rejects=batches.rejected_items,
     )
@@ -138,6 +193,10 @@ def export_loader(warehouse: Warehouse) -> Loader:
         report=warehouse.table("reports/export_files", schemas.LOAD_REPORT),
         account=records.load_report,
         unreadable=warehouse.table("quarantine/export_files", schemas.UNREADABLE_OBJECTS),
+        archive=warehouse.export_archive,
+        claimed=warehouse.table("progress/export_files", "object_key string"),
+        owned=warehouse.owned,
+        adopted=warehouse.adopted_exports,
         rejected=warehouse.table("quarantine/export_records", schemas.REJECTED_EXPORT_RECORDS),
         rejects=exports.rejected_records,
     )
@@ -156,32 +215,59 @@ def track_loader(warehouse: Warehouse, run: int = 1, at: datetime | None = None)
         report=warehouse.table("reports/track_documents", schemas.LOAD_REPORT),
         account=tracks.load_report,
         unreadable=warehouse.table("quarantine/track_documents", schemas.UNREADABLE_OBJECTS),
+        archive=warehouse.track_archive,
+        claimed=warehouse.table("progress/track_documents", "object_key string"),
         combine=tracks.first_snapshots,
     )
 
 
-def reload_recent_plays(warehouse: Warehouse, folder: str, strict: bool = False) -> LoadSummary:
-    """Replace the table of recent plays with what the JSON poll batches in `folder` hold."""
-    return play_loader(warehouse).replace(read_objects(warehouse.spark, folder), strict)
+def reload_recent_plays(
+    warehouse: Warehouse, folder: str | None = None, strict: bool = False
+) -> LoadSummary:
+    """Replace the recent plays with what the poll batches in `folder` and the archive hold."""
+    return play_loader(warehouse).reload(folder, strict)
 
 
-def reload_historical_plays(warehouse: Warehouse, folder: str, strict: bool = False) -> LoadSummary:
-    """Replace the table of historical plays with what the JSON exports in `folder` hold."""
-    return export_loader(warehouse).replace(read_objects(warehouse.spark, folder), strict)
+def reload_historical_plays(
+    warehouse: Warehouse, folder: str | None = None, strict: bool = False
+) -> LoadSummary:
+    """Replace the historical plays with what the exports in `folder` and the archive hold."""
+    return export_loader(warehouse).reload(folder, strict)
 
 
 def reload_tracks(
-    warehouse: Warehouse, folder: str, strict: bool = False, at: datetime | None = None
+    warehouse: Warehouse,
+    folder: str | None = None,
+    strict: bool = False,
+    at: datetime | None = None,
 ) -> LoadSummary:
-    """Replace the track dimension with the first JSON document of each track in `folder`."""
-    return track_loader(warehouse, at=at).replace(read_objects(warehouse.spark, folder), strict)
+    """Replace the dimension with each track's first document in `folder` and the archive."""
+    return track_loader(warehouse, at=at).reload(folder, strict)
 
 
-def append_recent_plays(
-    warehouse: Warehouse, folder: str, batch: BatchId | None = None
-) -> LoadSummary:
+def append_recent_plays(warehouse: Warehouse, folder: str) -> LoadSummary:
     """Add the new poll batches in `folder` to the table of recent plays without rebuilding it."""
-    return play_loader(warehouse).append(read_objects(warehouse.spark, folder), batch)
+    return play_loader(warehouse).append(folder)
+
+
+def adopt_plays(warehouse: Warehouse, exported: DataFrame, polled: DataFrame) -> None:
+    """Make flat plays whose files are gone the lasting base of the two play tables."""
+    placeless = exported.withColumns(dict.fromkeys(("file_path", "record_index"), F.lit(None)))
+
+    def adopt(loader: Loader, plays: DataFrame) -> None:
+        loader.adopted.replace(plays)
+        loader.reload()
+
+    run_together(
+        warehouse.spark,
+        partial(adopt, export_loader(warehouse), placeless),
+        partial(adopt, play_loader(warehouse), polled),
+    )
+
+
+def learn_owners(warehouse: Warehouse, known_batches: DataFrame, known_exports: DataFrame) -> int:
+    """Store whose each folder is, judged by objects with a listener; return how many folders."""
+    return warehouse.folder_owners.replace(owners.folder_owners(known_batches, known_exports))
 
 
 def insert_new_tracks(warehouse: Warehouse, documents: DataFrame, run: int) -> int:
@@ -194,6 +280,6 @@ def insert_new_tracks(warehouse: Warehouse, documents: DataFrame, run: int) -> i
 
 
 def _require_readable(parsed: DataFrame) -> None:
-    first = records.unreadable_objects(parsed).select("object_key").orderBy("object_key").first()
+    first = records.unreadable_objects(parsed).drop("body").orderBy("object_key").first()
     if first:
-        raise UnreadableObjectError(f"Cannot read {first.object_key}; nothing was loaded.")
+        raise UnreadableObjectError(f"{first.object_key} is {first.reason}; nothing was loaded.")

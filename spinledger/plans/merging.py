@@ -6,40 +6,71 @@ from typing import Literal
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spinledger.operators import history
+from spinledger import schemas
+from spinledger.operators import history, quality
 from spinledger.operators.joins import narrowed, without
-from spinledger.operators.quality import check_not_null
 from spinledger.plans.loading import export_loader
+from spinledger.plans.reading import read_near
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import cached
+from spinledger.session import cached, measured
 from spinledger.sources.catalog import Database
-from spinledger.sources.objects import read_objects
-from spinledger.sources.table import Table
+from spinledger.sources.table import Table, literal_rows
 
 log = logging.getLogger(__name__)
 
 
 def rebuild_history(warehouse: Warehouse, exported: DataFrame, polled: DataFrame) -> list[Row]:
     """Replace the merged history, test it and return the three results. No row is dropped."""
-    n_rows = warehouse.all_plays.replace(history.merge_history(exported, polled))
-    log.info("Wrote %d plays to %s", n_rows, warehouse.all_plays.root)
-    warehouse.history_checks.replace(check_not_null(warehouse.all_plays.read()))
-    results = warehouse.history_checks.read().collect()
-    for column, _, failures, passed in results:
-        if not passed:
-            log.warning("%s is null in %d plays of the history", column, failures)
+    return _report_tests(warehouse, store_history(warehouse, history.union_sources(exported, polled)))
+
+
+def store_history(warehouse: Warehouse, candidates: DataFrame) -> list[Row]:
+    """Replace the history with the winners among `candidates`, and return its test results.
+
+    One shuffle serves both the merge and the table's layout, and the tests ride on the write.
+    """
+    table = warehouse.all_plays
+    merged = history.dedupe_into_ranges(candidates, table.layout.partition)
+    n_rows, seen = measured(table.prearranged().replace, merged, results=quality.null_counts())
+    log.info("Wrote %d plays to %s", n_rows, table.root)
+    return seen["results"]
+
+
+def merge_stored_plays(warehouse: Warehouse) -> list[Row]:
+    """Rebuild the history from the warehouse's two play tables; return its test results."""
+    exported, polled = warehouse.historical_plays, warehouse.recent_plays
+    folders = exported.folders() + polled.folders()
+    results = rebuild_history(warehouse, exported.read(), polled.read())
+    _mark_merged(warehouse, folders)
     return results
 
 
+def merge_new_plays(warehouse: Warehouse, change_log: Table | None = None) -> None:
+    """Bring into the history what the two play tables have gained since they were last merged.
+
+    Stored files never change, so the gain is whatever lies in folders not merged yet.
+    """
+    merged = {row.folder for row in warehouse.merged_folders.read().collect()}
+    folders = {table: table.folders() for table in (warehouse.historical_plays, warehouse.recent_plays)}
+    gains = (table.read_folders(sorted(set(own) - merged)) for table, own in folders.items())
+    upsert_history(warehouse.all_plays, history.union_sources(*gains), change_log)
+    _mark_merged(warehouse, [folder for own in folders.values() for folder in own])
+
+
+def check_history(warehouse: Warehouse) -> list[Row]:
+    """Test the stored history, and store and return the three results."""
+    return _report_tests(warehouse, quality.check_not_null(warehouse.all_plays.read()).collect())
+
+
 def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None = None) -> None:
     """Merge candidate rows of any age into a stored history. Doing it twice changes nothing.
 
-    Only periods that the candidates fall in are read. Of those, only periods in which a stored
-    row is displaced are rewritten; the others just gain a file.
+    Only the hours and partitions that the candidates fall in are read. Only partitions in which
+    a stored row is displaced are rewritten; the others just gain a file.
     """
     with cached(history.dedupe_by_precedence(candidates)) as arrivals:
-        touched = table.partitions_of(arrivals)
-        stored = narrowed(table.read(touched), arrivals, history.PLAY_KEY, touched.total())
+        nearby, n_arrivals = read_near(table, arrivals)
+        stored = narrowed(nearby, arrivals, history.PLAY_KEY, n_arrivals)
         with cached(history.history_changes(stored, arrivals)) as changes:
             replacements = changes.where(F.col("change_type") == "replaced")
             rewritten = table.partitions_of(replacements)
@@ -50,15 +81,12 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
 
 
 def merge_late_exports(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Merge the exports in `folder` into the stored history; return the rows that changed.
+    """Take in the new exports in `folder`, update the history and return the rows that changed.
 
-    Only the history is updated. The next load of the exports brings them into the table of
-    historical plays, and quarantines the files and records that are skipped here.
+    The files are archived and loaded like any others, so a later reload or merge keeps them.
     """
-    loader = export_loader(warehouse)
-    plays = loader.rows(loader.parse(read_objects(warehouse.spark, folder)))
-    candidates = history.exported_candidates(plays)
-    upsert_history(warehouse.all_plays, candidates, warehouse.history_changes)
+    export_loader(warehouse).append(folder)
+    merge_new_plays(warehouse, warehouse.history_changes)
     return warehouse.history_changes.read()
 
 
@@ -69,6 +97,20 @@ def publish_history(
     exported: str = "historical_plays",
     polled: str = "recent_plays",
 ) -> None:
-    """Publish the history of two tables of `database` under `name`, as a view or a table."""
+    """Publish the history of two tables of `database` with its descriptions, as either kind."""
     model = history.history_model(database.qualified(exported), database.qualified(polled))
-    database.publish(name, model, kind)
+    database.publish(name, model, kind, schemas.HISTORY_DESCRIPTION, schemas.HISTORY_COLUMN_NOTES)
+
+
+def _report_tests(warehouse: Warehouse, results: list[Row]) -> list[Row]:
+    table = warehouse.history_checks
+    table.replace(literal_rows(warehouse.spark, results, table.schema))
+    for column, _, failures, passed in results:
+        if not passed:
+            log.warning("%s is null in %d plays of the history", column, failures)
+    return results
+
+
+def _mark_merged(warehouse: Warehouse, folders: list[str]) -> None:
+    table = warehouse.merged_folders
+    table.replace(literal_rows(warehouse.spark, zip(folders), table.schema))

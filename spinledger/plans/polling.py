@@ -31,23 +31,34 @@ def sync_recent_plays(
     With `restart`, polls go back to the initial cursors; the archive is kept either way. Plays
     are archived before the cursors move, so a stop in between can repeat a play but not lose it.
     """
-    state = warehouse.cursors.read()
-    pages = polling.poll(feed, state, restart, max_bytes)
-    n_batches = warehouse.play_archive.append(polling.as_batches(pages, "cursor_ms", _run_id()))
-    log.info("Archived %d batches in %s", n_batches, warehouse.play_archive.root)
+    state = archive_poll(warehouse, feed, restart, max_bytes)
     _, summary = run_together(
         warehouse.spark,
-        lambda: _save_cursors(warehouse, polling.advance_cursors(state, pages, restart)),
-        lambda: reload_recent_plays(warehouse, warehouse.play_archive.location()),
+        lambda: save_cursors(warehouse, state),
+        lambda: reload_recent_plays(warehouse),
     )
     return summary
 
 
+def archive_poll(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    restart: bool = False,
+    max_bytes: int = polling.MAX_POLL_BYTES,
+) -> DataFrame:
+    """Poll every listener, archive each item whole, and return the cursors for `save_cursors`."""
+    state = warehouse.cursors.read()
+    pages = polling.poll(feed, state, restart, max_bytes)
+    n_batches = warehouse.play_archive.append(polling.as_batches(pages, "cursor_ms", _run_id()))
+    log.info("Archived %d batches in %s", n_batches, warehouse.play_archive.root)
+    return polling.advance_cursors(state, pages, restart)
+
+
 def move_cursors(warehouse: Warehouse, feed: DataFrame) -> None:
     """Save the cursors that a poll of `feed` leads to, as after a backfill that archived it."""
     state = warehouse.cursors.read()
     pages = polling.poll(feed, state, with_bodies=False)
-    _save_cursors(warehouse, polling.advance_cursors(state, pages))
+    save_cursors(warehouse, polling.advance_cursors(state, pages))
 
 
 def backfill_archive(warehouse: Warehouse, feed: DataFrame) -> int:
@@ -61,7 +72,8 @@ def compact_play_archive(warehouse: Warehouse, folder: str) -> int:
     return warehouse.play_archive.add_missing(read_objects(warehouse.spark, folder))
 
 
-def _save_cursors(warehouse: Warehouse, state: DataFrame) -> None:
+def save_cursors(warehouse: Warehouse, state: DataFrame) -> None:
+    """Replace the poller's state, and warn if the payload cap has cut any poll short."""
     warehouse.cursors.replace(state)
     if not warehouse.cursors.read().where("cut_short").isEmpty():
         log.warning("The cap cut polls short (see %s); restart with more", warehouse.cursors.root)

@@ -1,17 +1,23 @@
 """Reads of the warehouse that use its layout to skip data."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.times import instant
+from spinledger.functions.times import instant, period_number, utc_date
+from spinledger.operators.joins import join_side
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import counted
-from spinledger.sources.layout import period_label
+from spinledger.sources.layout import period_label, period_of
+from spinledger.sources.table import Table
 
-# Up to this many ids are handed to the Parquet reader as a filter; more are joined.
+# The most ids and time ranges that are handed to the Parquet reader as a filter.
 MAX_FILTER_IDS = 500
+MAX_FILTER_RANGES = 32
 
 
 def read_time_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
@@ -22,21 +28,52 @@ def read_time_range(warehouse: Warehouse, start: datetime, end: datetime) -> Dat
     """
     table = warehouse.all_plays
     first, last = period_label(start, warehouse.period), period_label(end, warehouse.period)
-    periods = [label for label in table.partitions() if first <= label <= last]
+    periods = [label for label in table.partitions() if first <= period_of(label) <= last]
     time = F.col("played_at")
     return table.read(periods).where((time >= instant(start)) & (time < instant(end)))
 
 
+def read_near(table: Table, rows: DataFrame, column: str = "played_at") -> tuple[DataFrame, int]:
+    """At least the stored rows that share a partition and an hour with any of `rows`.
+
+    The hours reach the Parquet reader as ranges, so the cost follows `rows` and not the size of
+    their partitions. Also returns the number of `rows`, or 0 if the table is empty.
+    """
+    if not table.partitions():
+        return table.read(), 0
+    time, hour = F.col(column), period_number(column, timedelta(hours=1))
+    days = (
+        rows.groupBy(table.layout.partition.alias("label"), utc_date(column))
+        .agg(F.min(hour).alias("first"), F.max(hour).alias("last"), F.count("*").alias("n_rows"))
+        .collect()
+    )
+    hours = {hour for day in days if day.first is not None for hour in range(day.first, day.last + 1)}
+    ranges = (
+        (time >= F.timestamp_seconds(F.lit(start * 3600)))
+        & (time < F.timestamp_seconds(F.lit(end * 3600)))
+        for start, end in _covering_ranges(sorted(hours))
+    )
+    stored = table.read({day.label for day in days}).where(reduce(or_, ranges, time.isNull()))
+    return stored, sum(day.n_rows for day in days)
+
+
 def read_tracks(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     """The stored tracks whose `track_id` is in `wanted`.
 
-    A few ids are looked for only in their buckets, and there only in the row groups that
-    statistics and Bloom filters do not rule out.
+    However many the ids, only their buckets are read. A few are also handed to the reader, which
+    skips the row groups that statistics and Bloom filters rule out.
     """
     table = warehouse.all_tracks
     ids, n_ids = counted(wanted.select("track_id").dropna().distinct())
-    if n_ids > MAX_FILTER_IDS:
-        return table.read().join(ids, "track_id", "left_semi").select(table.schema.names)
-    keys = ids.withColumn("object_key", F.lit(None).cast("string"))
-    bucket_of = dict(keys.select("track_id", table.layout.partition).collect())
-    return table.read(set(bucket_of.values())).where(F.col("track_id").isin(list(bucket_of)))
+    stored = table.read(table.partitions_of(ids.withColumn("object_key", F.col("track_id"))))
+    if n_ids <= MAX_FILTER_IDS:
+        return stored.where(F.col("track_id").isin([row.track_id for row in ids.collect()]))
+    return stored.join(join_side(ids), "track_id", "left_semi").select(table.schema.names)
+
+
+def _covering_ranges(hours: list[int]) -> list[tuple[int, int]]:
+    """At most `MAX_FILTER_RANGES` half-open ranges around sorted hours, sparing the widest gaps."""
+    gaps = [(before + 1, after) for before, after in pairwise(hours) if after > before + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_FILTER_RANGES - 1])
+    bounds = [hours[0], *(bound for gap in widest for bound in gap), hours[-1] + 1] if hours else []
+    return list(zip(bounds[::2], bounds[1::2]))

@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from spinledger.operators.lookup import Lookup, lookup_requests
-from spinledger.plans import loading
+from spinledger.plans import loading, merging, polling
 from spinledger.plans.enrichment import EnrichmentSummary, enrich_tracks
-from spinledger.plans.merging import rebuild_history
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import run_together
 
@@ -26,11 +25,10 @@ class RefreshSummary:
 
 def refresh_warehouse(
     warehouse: Warehouse,
-    batch_folder: str,
-    export_folder: str,
+    batch_folder: str | None,
+    export_folder: str | None,
     lookup: Lookup,
     fetched_at: datetime | None = None,
-    wave_size: int | None = None,
 ) -> RefreshSummary:
     """Reload both play tables, merge them, enrich the new tracks and rebuild the dimension.
 
@@ -42,12 +40,39 @@ def refresh_warehouse(
         lambda: loading.reload_recent_plays(warehouse, batch_folder),
         lambda: loading.reload_historical_plays(warehouse, export_folder),
     )
-    checks = rebuild_history(
-        warehouse, warehouse.historical_plays.read(), warehouse.recent_plays.read()
+    checks = merging.merge_stored_plays(warehouse)
+    requests = lookup_requests(warehouse.all_plays.read())
+    enrichment = enrich_tracks(warehouse, requests, lookup, fetched_at=fetched_at)
+    return RefreshSummary(recent, historical, checks, enrichment, loading.reload_tracks(warehouse))
+
+
+def update_warehouse(
+    warehouse: Warehouse,
+    feed: DataFrame | None,
+    batch_folder: str | None,
+    export_folder: str | None,
+    lookup: Lookup,
+    fetched_at: datetime | None = None,
+) -> RefreshSummary:
+    """The scheduled cycle: poll, take in new files, update the history, enrich, extend the tracks.
+
+    Nothing is rebuilt. Each stage finds out from stored data what it has yet to do, so after a
+    stop the job is simply run again: it loses no play, and loads no file or track twice.
+    """
+    plays, exports = loading.play_loader(warehouse), loading.export_loader(warehouse)
+    run_together(
+        warehouse.spark, lambda: plays.take_in(batch_folder), lambda: exports.take_in(export_folder)
     )
+    if feed is not None:
+        polling.save_cursors(warehouse, polling.archive_poll(warehouse, feed))
+    recent, historical = run_together(warehouse.spark, plays.catch_up, exports.catch_up)
+
+    merging.merge_new_plays(warehouse)
     requests = lookup_requests(warehouse.all_plays.read())
-    enrichment = enrich_tracks(
-        warehouse, requests, lookup, fetched_at=fetched_at, wave_size=wave_size
+    checks, enrichment = run_together(
+        warehouse.spark,
+        lambda: merging.check_history(warehouse),
+        lambda: enrich_tracks(warehouse, requests, lookup, fetched_at=fetched_at),
     )
-    tracks = loading.reload_tracks(warehouse, warehouse.track_archive.location())
+    tracks = loading.track_loader(warehouse).catch_up()
     return RefreshSummary(recent, historical, checks, enrichment, tracks)

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinledger import schemas
+from spinledger.operators.owners import with_owners
 from spinledger.sources.archive import Archive
 from spinledger.sources.layout import Layout, by_key, by_time
 from spinledger.sources.table import Table
@@ -15,10 +17,11 @@ from spinledger.sources.table import Table
 class Warehouse:
     """The folders under `root`, which may be any path that all executors can reach.
 
-    `period` ('day', 'week' or 'month') partitions the tables of plays, and `buckets` the tables
-    with a row per track or listener. An update rewrites whole partitions, so a large warehouse
-    wants days and hundreds of buckets. `uri_key` and `url_key` are the two keys of the raw JSON
-    that vary with the music service.
+    `period` ('day', 'week' or 'month') partitions the tables of plays, and `listener_buckets`
+    divides the periods of those that are updated in place. `buckets` partitions the tables with
+    a row per track or listener. An update rewrites whole partitions, so a large warehouse wants
+    days and hundreds of buckets. `uri_key` and `url_key` are the two keys of the raw JSON that
+    vary with the music service. `sole_listener` owns all files that have no other owner.
     """
 
     spark: SparkSession
@@ -27,6 +30,8 @@ class Warehouse:
     buckets: int = 8
     uri_key: str = schemas.URI_KEY
     url_key: str = schemas.URL_KEY
+    listener_buckets: int = 1
+    sole_listener: int | None = None
 
     def path(self, name: str) -> str:
         """A path inside the warehouse."""
@@ -36,16 +41,46 @@ class Warehouse:
         """A table inside the warehouse."""
         return Table(self.spark, self.path(name), schema, layout)
 
-    def main_tables(self) -> list[Table]:
-        """The archives and the tables of cursors, plays and tracks."""
-        plays = [self.recent_plays, self.historical_plays, self.all_plays]
-        return [self.play_archive, self.track_archive, self.cursors, *plays, self.all_tracks]
+    def own_tables(self) -> list[Table]:
+        """Every table that this class names."""
+        members = vars(Warehouse).items()
+        return [getattr(self, name) for name, kind in members if isinstance(kind, cached_property)]
+
+    def play_layout(self) -> Layout:
+        """The layout of tables of plays that late plays are merged into."""
+        return by_time("played_at", self.period).by_listener(self.listener_buckets)
+
+    def owned(self, objects: DataFrame) -> DataFrame:
+        """Give raw objects without a listener their folder's owner, or else the sole listener."""
+        if self.folder_owners.partitions():
+            objects = with_owners(objects, self.folder_owners.read())
+        return objects.withColumn("listener_id", F.coalesce("listener_id", F.lit(self.sole_listener)))
+
+    @cached_property
+    def folder_owners(self) -> Table:
+        """The listener whose files each folder holds."""
+        return self.table("folder_owners", schemas.FOLDER_OWNERS)
 
     @cached_property
     def play_archive(self) -> Archive:
         """Every poll batch ever fetched."""
         return Archive(self.spark, self.path("raw/plays"))
 
+    @cached_property
+    def export_archive(self) -> Archive:
+        """Every account export ever taken in."""
+        return Archive(self.spark, self.path("raw/exports"))
+
+    @cached_property
+    def adopted_polls(self) -> Table:
+        """Polled plays whose files are gone. Every reload of `recent_plays` includes them."""
+        return self.table("raw/adopted_polls", schemas.RECENT_PLAYS)
+
+    @cached_property
+    def adopted_exports(self) -> Table:
+        """Exported plays whose files are gone. Every reload of `historical_plays` includes them."""
+        return self.table("raw/adopted_exports", schemas.HISTORICAL_PLAYS)
+
     @cached_property
     def track_archive(self) -> Archive:
         """Every track document ever looked up."""
@@ -70,7 +105,7 @@ class Warehouse:
     @cached_property
     def all_plays(self) -> Table:
         """The merged history, newest first."""
-        return self.table("all_plays", schemas.ALL_PLAYS, by_time("played_at", self.period))
+        return self.table("all_plays", schemas.ALL_PLAYS, self.play_layout())
 
     @cached_property
     def all_tracks(self) -> Table:
@@ -80,7 +115,7 @@ class Warehouse:
 
     @cached_property
     def history_checks(self) -> Table:
-        """The results of the history's tests when it was last rebuilt."""
+        """The results of the history's tests when it was last tested."""
         return self.table("reports/history_checks", schemas.NOT_NULL_RESULTS)
 
     @cached_property
@@ -90,5 +125,25 @@ class Warehouse:
 
     @cached_property
     def failed_lookups(self) -> Table:
-        """The lookups that brought no document. The next enrichment tries them again."""
+        """The tracks whose last lookup brought no document. The next enrichment tries again."""
         return self.table("reports/failed_lookups", schemas.LOOKUP_OUTCOMES)
+
+    @cached_property
+    def lookup_log(self) -> Table:
+        """Every lookup ever made, by run and wave."""
+        return self.table("reports/lookups", schemas.LOOKUP_LOG)
+
+    @cached_property
+    def last_wave(self) -> Table:
+        """The whole outcomes of the latest wave of lookups."""
+        return self.table("progress/last_wave", f"run_no int, wave int, {schemas.LOOKUP_OUTCOMES}")
+
+    @cached_property
+    def merged_folders(self) -> Table:
+        """The folders of the two play tables whose rows the history has taken in."""
+        return self.table("progress/merged_folders", "folder string")
+
+    @cached_property
+    def salvaged_plays(self) -> Table:
+        """The intact plays of files that were cut short."""
+        return self.table("salvaged_plays", schemas.SALVAGED_PLAYS)

@@ -11,7 +11,7 @@ from spinledger.operators import quality
 from spinledger.operators.history import HISTORY_COLUMNS, PLAY_KEY
 from spinledger.plans import merging
 from spinledger.plans.reading import read_time_range
-from spinledger.queries.inputs import history_of, new_warehouse, play_tables, whole_history
+from spinledger.queries.inputs import candidates_of, history_of, new_warehouse, play_tables
 from spinledger.session import run_together, scratch_folder
 from spinledger.sources.catalog import Database
 from spinledger.sources.dataset import Dataset
@@ -36,7 +36,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the newly uploaded exports into it and mark what they changed."""
     warehouse = new_warehouse(spark)
-    warehouse.all_plays.replace(whole_history(spark, data_dir))
+    merging.store_history(warehouse, candidates_of(spark, data_dir))
     uploads = Dataset(spark, data_dir).location("export_files")
     changes = merging.merge_late_exports(warehouse, uploads).select(*PLAY_KEY, "change_type")
     return (
@@ -52,7 +52,7 @@ def plays_by_time_range(
 ) -> DataFrame:
     """Store the whole history by time and read the plays from `start` up to `end` from it."""
     warehouse = new_warehouse(spark)
-    warehouse.all_plays.replace(whole_history(spark, data_dir))
+    merging.store_history(warehouse, candidates_of(spark, data_dir))
     return read_time_range(warehouse, start, end)
 
 
@@ -63,7 +63,7 @@ def publish_history_view(
 
     The result shows per source that the view has followed the later loads and the table has not.
     """
-    database = Database(spark, f"listening_{uuid.uuid4().hex}", scratch_folder(spark, "database"))
+    database = _new_database(spark)
     exported, polled = play_tables(spark, data_dir)
     early = F.col("loaded_at") < instant(published_at)
 
@@ -92,3 +92,16 @@ def publish_history_view(
             F.max("played_at").alias("newest_play"),
         )
     )
+
+
+def history_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history with its descriptions; read back its types, tests and filled rows."""
+    database, data = _new_database(spark), Dataset(spark, data_dir)
+    for name in ("exported_plays", "polled_plays"):
+        database.register(name, data.location(name), data.table(name).schema)
+    merging.publish_history(database, "all_plays", "table", "exported_plays", "polled_plays")
+    return quality.data_dictionary(database.describe("all_plays"), database.read("all_plays"))
+
+
+def _new_database(spark: SparkSession) -> Database:
+    return Database(spark, f"listening_{uuid.uuid4().hex}", scratch_folder(spark, "database"))

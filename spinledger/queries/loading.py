@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators import batches, exports, records, tracks
-from spinledger.plans import loading
+from spinledger.plans import archiving, loading
 from spinledger.queries.inputs import new_warehouse
 from spinledger.session import checkpoint
 from spinledger.sources.dataset import Dataset
@@ -65,6 +65,20 @@ def export_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.key_profile(Dataset(spark, data_dir).objects("export_files"))
 
 
+def folder_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which listener each folder of raw files belongs to, for files that do not say."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    loading.learn_owners(warehouse, data.objects("play_batches"), data.objects("export_files"))
+    return warehouse.folder_owners.read()
+
+
+def salvage_cut_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the intact plays of the poll batches and exports that were cut short."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    archiving.salvage_cut_files(warehouse, *map(data.objects, ("play_batches", "export_files")))
+    return warehouse.salvaged_plays.read()
+
+
 def _quarantine(loader: loading.Loader, objects: DataFrame) -> DataFrame:
     loader.rejected.replace(loader.rejects(loader.parse(objects)))
     return loader.rejected.read()

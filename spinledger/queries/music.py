@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.analytics import charts, networks, sketches, tracks
 from spinledger.queries.inputs import (
+    candidates_of,
     history_of,
     new_warehouse,
     play_tables,
     snapshots_of,
     tracks_of,
 )
+from spinledger.session import stage
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.layout import by_time
 
@@ -17,7 +19,10 @@ from spinledger.sources.layout import by_time
 def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every play with its track's details: the wide table that analysis starts from."""
     history = history_of(spark, data_dir, "track_id", "track_name", "skipped")
-    plays = tracks.enriched_plays(history, tracks_of(spark, data_dir))
+    # The table's ranges are drawn from a sample, which must not merge and join all over again.
+    plays = stage(
+        tracks.enriched_plays(history, tracks_of(spark, data_dir), candidates_of(spark, data_dir))
+    )
     warehouse = new_warehouse(spark)
     layout = by_time("played_at", warehouse.period)
     table = warehouse.table("enriched_plays", plays.schema.simpleString(), layout)

@@ -9,6 +9,7 @@ from spinledger import schemas
 from spinledger.functions.documents import decode_json
 from spinledger.functions.names import batch_name
 from spinledger.operators import batches, polling
+from spinledger.plans import archiving
 from spinledger.plans import polling as jobs
 from spinledger.plans.warehouse import Warehouse
 from spinledger.queries.inputs import new_warehouse
@@ -72,7 +73,7 @@ def extract_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_play_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the whole feed into the archive a page per batch, and read the batches back."""
     warehouse = new_warehouse(spark)
-    jobs.backfill_archive(warehouse, Dataset(spark, data_dir).table("play_feed"))
+    jobs.backfill_archive(warehouse, Dataset(spark, data_dir).whole_feed())
     key, items = F.split("object_key", "/"), F.col("items")
     n_credits = F.aggregate(
         items["track"]["artists"],
@@ -93,6 +94,24 @@ def archive_play_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_whole_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every item of the raw poll responses whole, and read back fields that no table has."""
+    warehouse = new_warehouse(spark)
+    archiving.archive_responses(warehouse, Dataset(spark, data_dir).objects("play_batches"))
+    fields = decode_json(F.col("item"), "struct<played_at string, context struct<type string>>")
+    return (
+        archiving.archived_items(warehouse)
+        .withColumn("fields", fields)
+        .selectExpr(
+            "listener_id",
+            "item_no",
+            "fields.played_at AS raw_played_at",
+            "fields.context.type AS context_type",
+            "item",
+        )
+    )
+
+
 def _synced_warehouse(spark: SparkSession, data_dir: str, restart: bool) -> Warehouse:
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     run_together(
@@ -100,5 +119,5 @@ def _synced_warehouse(spark: SparkSession, data_dir: str, restart: bool) -> Ware
         lambda: warehouse.play_archive.append(data.objects("play_batches")),
         lambda: jobs.enrol_listeners(warehouse, data.table("poll_cursors")),
     )
-    jobs.sync_recent_plays(warehouse, data.table("play_feed"), restart)
+    jobs.sync_recent_plays(warehouse, data.whole_feed(), restart)
     return warehouse

@@ -1,5 +1,5 @@
 -- Every item of a readable poll batch, with the reason if it cannot be loaded.
-SELECT object_key, landed_at, listener_id, item_index,
+SELECT object_key, landed_at, listener_id, item_index, item,
        item ->> '$.played_at' AS raw_played_at,
        CASE WHEN regexp_full_match(
                     raw_played_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?Z')

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger import schemas
 from spinledger.operators import batches, exports, history, tracks
 from spinledger.operators.lookup import CatalogLookup
+from spinledger.plans.merging import store_history
 from spinledger.queries.inputs import new_warehouse
 from spinledger.queries.tracks import looked_up_documents
 from spinledger.sources.dataset import Dataset
-from spinledger.sources.objects import stream_objects
+from spinledger.sources.objects import stream_objects, stream_table
 from spinledger.streaming import activity, ingest
 
 
@@ -34,7 +36,7 @@ def stream_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the stored history from the exported plays and merge the polled ones as they come."""
     warehouse = new_warehouse(spark)
     exported = history.exported_candidates(Dataset(spark, data_dir).table("exported_plays"))
-    warehouse.all_plays.replace(history.dedupe_by_precedence(exported))
+    store_history(warehouse, exported)
     return ingest.merge_polled_plays(warehouse, _polled(spark, data_dir)).catch_up()
 
 
@@ -72,4 +74,5 @@ def _landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _polled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.polled_plays(spark, Dataset(spark, data_dir).location("polled_plays"))
+    location = Dataset(spark, data_dir).location("polled_plays")
+    return stream_table(spark, location, schemas.RECENT_PLAYS)

@@ -1,5 +1,6 @@
 """Counting played tracks, looking them up and building the track dimension."""
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,13 @@ from spinledger.functions.documents import decode_json
 from spinledger.functions.names import fetch_time_from_object_name, id_from_object_name
 from spinledger.functions.times import instant
 from spinledger.operators import tracks
-from spinledger.operators.history import HISTORICAL
+from spinledger.operators.history import HISTORICAL, compare_histories
 from spinledger.operators.joins import attach
-from spinledger.operators.lookup import CatalogLookup, catalog_service, lookup_requests
-from spinledger.plans import enrichment, loading, refresh
+from spinledger.operators.lookup import OK, CatalogLookup, catalog_service, lookup_requests
+from spinledger.plans import enrichment, loading, merging, polling, refresh
 from spinledger.plans.reading import read_tracks
 from spinledger.plans.warehouse import Warehouse
-from spinledger.queries.inputs import history_of, new_warehouse, tracks_of
+from spinledger.queries.inputs import history_of, new_warehouse, play_tables, tracks_of
 from spinledger.session import checkpoint, run_together
 from spinledger.sources.dataset import Dataset
 
@@ -128,6 +129,52 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, at: datetime = FETCHED
     return attach(counts, details, ["track_id"], ["track_name"]).fillna(False, ["in_dimension"])
 
 
+def resume_track_backfill(spark: SparkSession, data_dir: str, n_waves: int = 4) -> DataFrame:
+    """Look up the pending tracks in waves, stop half-way, resume, and return the lookup log."""
+    data = Dataset(spark, data_dir)
+    warehouse, requests = _archive_and_requests(spark, data_dir)
+    n_pending = tracks.pending(requests, tracks.fetched_ids(warehouse.track_archive.names())).count()
+    service = catalog_service(data.table("track_catalog"), pause=0.0)
+    for max_waves in (n_waves // 2, None):
+        enrichment.enrich_tracks(
+            warehouse, requests, service, wave_size=math.ceil(n_pending / n_waves), max_waves=max_waves
+        )
+    documents = _with_document(
+        warehouse.track_archive.read().dropna(subset="requested_id"),
+        F.col("requested_id").alias("track_id"),
+        F.lit(OK).alias("outcome"),
+        F.timestamp_seconds(F.unix_seconds("landed_at")).alias("fetched_at"),
+        "object_key",
+    )
+    logged = warehouse.lookup_log.read().drop("fetched_at")
+    return logged.join(documents, ["track_id", "outcome"], "left").select(
+        "run_no", "track_id", "wave", "outcome", "document_id", "fetched_at", "object_key"
+    )
+
+
+def update_warehouse(spark: SparkSession, data_dir: str, at: datetime = FETCHED_AT) -> DataFrame:
+    """Run the scheduled cycle on a warehouse of the stored tables; report each listener's gain."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+
+    def start_history() -> None:
+        loading.adopt_plays(warehouse, *play_tables(spark, data_dir))
+        merging.merge_stored_plays(warehouse)
+
+    def start_tracks() -> None:
+        warehouse.track_archive.append(data.objects("track_documents"))
+        loading.reload_tracks(warehouse)
+
+    cursors = data.table("poll_cursors")
+    run_together(
+        spark, start_history, start_tracks, lambda: polling.enrol_listeners(warehouse, cursors)
+    )
+    before = warehouse.all_plays.read()
+    folders = map(data.location, ("play_batches", "export_files"))
+    lookup = CatalogLookup(data.table("track_catalog"))
+    refresh.update_warehouse(warehouse, data.whole_feed(), *folders, lookup, at)
+    return compare_histories(before, warehouse.all_plays.read(), warehouse.all_tracks.read())
+
+
 def looked_up_documents(warehouse: Warehouse) -> DataFrame:
     """The documents that lookups added to the archive, under the ids that were asked for."""
     added = warehouse.track_archive.read().dropna(subset="requested_id")
@@ -138,16 +185,21 @@ def _play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.play_counts(history_of(spark, data_dir, "track_id", "track_name"))
 
 
-def _enriched_warehouse(
-    spark: SparkSession, data_dir: str, at: datetime, restart: bool
-) -> tuple[Warehouse, DataFrame]:
+def _archive_and_requests(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     _, requests = run_together(
         spark,
         lambda: warehouse.track_archive.append(data.objects("track_documents")),
         lambda: checkpoint(lookup_requests(history_of(spark, data_dir, "track_id"))),
     )
-    lookup = CatalogLookup(data.table("track_catalog"))
+    return warehouse, requests
+
+
+def _enriched_warehouse(
+    spark: SparkSession, data_dir: str, at: datetime, restart: bool
+) -> tuple[Warehouse, DataFrame]:
+    warehouse, requests = _archive_and_requests(spark, data_dir)
+    lookup = CatalogLookup(Dataset(spark, data_dir).table("track_catalog"))
     enrichment.enrich_tracks(warehouse, requests, lookup, restart, fetched_at=at)
     return warehouse, requests
 

@@ -1,6 +1,6 @@
 """Declared schemas of the raw JSON, the input tables and the warehouse tables.
 
-Every reader is given one of these, so no job infers a schema from its data.
+Every JSON reader is given one of these, so no job infers a schema from its data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -66,6 +66,21 @@ HISTORICAL_PLAYS = f"file_path string, record_index int, {EXPORTED_PLAYS}"
 
 ALL_PLAYS = f"{_PLAY}, source string"
 
+# What the catalog says about the published history and its columns.
+HISTORY_DESCRIPTION = "Combined view of historical and current plays"
+HISTORY_COLUMN_NOTES = {
+    "played_at": "When the track was played",
+    "track_name": "Name of the track",
+    "artist_name": "Name of the artist",
+    "track_id": "Track ID",
+}
+
+SALVAGED_PLAYS = f"source_table string, file_key string, record_index int, {_PLAY}"
+
+FOLDER_OWNERS = """
+    folder string, listener_id bigint, status string, n_listeners bigint, n_batches bigint,
+    n_exports bigint"""
+
 ALL_TRACKS = f"""
     object_key string, load_run int, track_id string, name string, album_id string,
     album_name string, album_release_date string, album_total_tracks int, artist_id string,
@@ -73,6 +88,7 @@ ALL_TRACKS = f"""
     track_url string, is_local boolean, disc_number int, track_number int,
     artists {_ARTISTS}, last_updated timestamp"""
 
+# The least that a feed has. Its further fields are archived with each item.
 PLAY_FEED = f"feed_id bigint, listener_id bigint, played_at string, track {PLAYED_TRACK}"
 
 POLL_CURSORS = "listener_id bigint, starting_ms string, current_ms string, time_zone string"
@@ -85,11 +101,15 @@ POLL_STATE = f"""
 TRACK_CATALOG = f"track_id string, failure string, document {TRACK_DOCUMENT}"
 
 LOOKUP_OUTCOMES = """
-    track_id string, play_count bigint, outcome string, failure string, body string"""
+    track_id string, play_count bigint, outcome string, failure string, body string,
+    fetched_at timestamp"""
+
+LOOKUP_LOG = "run_no int, wave int, track_id string, outcome string, fetched_at timestamp"
 
 LOAD_REPORT = "file_key string, n_bytes bigint, status string, n_records bigint, n_loaded bigint"
 
-UNREADABLE_OBJECTS = "object_key string, listener_id bigint, landed_at timestamp, body string"
+UNREADABLE_OBJECTS = """
+    object_key string, listener_id bigint, landed_at timestamp, body string, reason string"""
 
 REJECTED_PLAY_ITEMS = """
     object_key string, item_index int, listener_id bigint, reason string, raw_played_at string,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger import schemas
+from spinledger.operators.joins import join_side
 from spinledger.session import counted, run_together
 from spinledger.sources.table import Table, Version, no_rows
 
@@ -37,23 +38,41 @@ class Archive(Table):
 
     def names(self) -> DataFrame:
         """The name of every object, and the id asked for where a lookup stored it."""
-        indexes = [f"{folder}/names" for folder in self.folders()]
-        return super()._read_files(indexes).select(*NAME_COLUMNS)
+        return self._index().select(*NAME_COLUMNS)
+
+    def named(self, names: DataFrame) -> DataFrame:
+        """The objects whose `object_key` is in `names`. Only writes that hold any are read."""
+        if not self.folders():
+            return self.read()
+        names = join_side(names.select("object_key"))
+        write = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("write")
+        places = self._index().select("object_key", write).join(names, "object_key", "left_semi")
+        writes = {row.write for row in places.select("write").distinct().collect()}
+        folders = [folder for folder in self.folders() if folder.rpartition("/")[2] in writes]
+        return self.read_folders(folders).join(names, "object_key", "left_semi")
+
+    def missing(self, objects: DataFrame) -> DataFrame:
+        """The objects whose keys the archive lacks."""
+        return without_keys(objects, self.names()) if self.folders() else objects
 
     def add_missing(self, objects: DataFrame) -> int:
         """Append the objects whose keys the archive lacks, and return how many."""
-        return self.append(objects.join(self.names(), "object_key", "left_anti"))
+        return self.append(self.missing(objects))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` as raw objects; columns that they lack are null."""
         return super().conform(as_objects(rows))
 
-    def _read_files(self, paths: list[str]) -> DataFrame:
+    def read_folders(self, paths: list[str]) -> DataFrame:
+        """The objects in some of the archive's `folders`."""
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(**_JSON_LINES)
         return reader.json([f"{path}/objects" for path in paths])
 
+    def _index(self) -> DataFrame:
+        return super().read_folders([f"{folder}/names" for folder in self.folders()])
+
     def _write_files(self, rows: DataFrame, path: str) -> int:
         def save(packed: DataFrame) -> None:
             packed.write.options(**_JSON_LINES).json(f"{path}/objects")
@@ -66,6 +85,15 @@ class Archive(Table):
         return n_objects
 
 
+def without_keys(objects: DataFrame, known: DataFrame) -> DataFrame:
+    """The objects whose `object_key` is not in `known`.
+
+    Names are compared first, so the bodies meet only the few that match and stay in place.
+    """
+    repeats = known.select("object_key").join(objects.select("object_key"), "object_key", "left_semi")
+    return objects.join(join_side(repeats), "object_key", "left_anti")
+
+
 def as_objects(rows: DataFrame) -> DataFrame:
     """Give rows of `object_key`, `landed_at` and `body` all the columns of a raw object."""
     optional = {"listener_id": "bigint", "requested_id": "string"}

@@ -1,10 +1,17 @@
 """Tables and views under a name in the session catalog, for people who query with SQL."""
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from spinledger.sources.folder import Folder
+from spinledger.sources.table import literal_rows
+
+_DESCRIBED = "position int, name string, data_type string, description string"
 
 
 @dataclass(frozen=True)
@@ -16,8 +23,8 @@ class Database:
     location: str
 
     def __post_init__(self) -> None:
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION '{location}'")
+        name, location = _quoted(self.name), _literal(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as SQL refers to it."""
@@ -32,22 +39,47 @@ class Database:
         writer = rows.write.mode("append").option("path", f"{self.location}/{name}")
         writer.saveAsTable(self.qualified(name), "parquet")
 
-    def publish(self, name: str, model: str, kind: Literal["view", "table"] = "view") -> None:
-        """Publish the SQL query `model` under `name`, replacing what had that name.
+    def register(
+        self, name: str, path: str, schema: StructType, description: str | None = None
+    ) -> None:
+        """Point `name` at Parquet files that stay where they are."""
+        target, absolute = self.qualified(name), Folder(self.spark, path).qualified_path()
+        self._release(target)
+        self.spark.catalog.createTable(target, absolute, "parquet", schema, description)
+
+    def describe(self, name: str) -> DataFrame:
+        """What the catalog holds about a table or view (`position` 0) and each of its columns."""
+        catalog, target = self.spark.catalog, self.qualified(name)
+        model, columns = catalog.getTable(target), enumerate(catalog.listColumns(target), 1)
+        entries = [(0, model.name, None, model.description)]
+        entries += [(place, c.name, c.dataType, c.description) for place, c in columns]
+        return literal_rows(self.spark, entries, StructType.fromDDL(_DESCRIBED))
+
+    def publish(
+        self,
+        name: str,
+        model: str,
+        kind: Literal["view", "table"] = "view",
+        description: str | None = None,
+        column_notes: Mapping[str, str] | None = None,
+    ) -> None:
+        """Publish the SQL query `model` and its descriptions, replacing what had that `name`.
 
         A view follows later changes to its inputs; a table keeps today's rows. A table is
         written in full before the name is pointed at it, so a failed run leaves the old one.
         """
-        target = self.qualified(name)
+        target, notes = self.qualified(name), column_notes or {}
         rows = self.spark.sql(model)
         if kind == "view":
+            columns = ", ".join(_quoted(c) + _comment(notes.get(c)) for c in rows.columns)
             self._release(target)
-            self.spark.sql(f"CREATE VIEW {target} AS {model}")
+            self.spark.sql(f"CREATE VIEW {target} ({columns}){_comment(description)} AS {model}")
         elif kind == "table":
+            for column, note in notes.items():
+                rows = rows.withMetadata(column, {"comment": note})
             path = f"{self.location}/{name}-{uuid.uuid4().hex}"
             rows.write.parquet(path)
-            self._release(target)
-            self.spark.catalog.createTable(target, path, "parquet", rows.schema)
+            self.register(name, path, rows.schema, description)
         else:
             raise ValueError(f"A model is published as a 'view' or a 'table', not as {kind!r}.")
 
@@ -63,3 +95,11 @@ class Database:
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _comment(text: str | None) -> str:
+    return "" if text is None else f" COMMENT {_literal(text)}"

@@ -34,6 +34,10 @@ class Dataset:
         """A typed table."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name))
 
+    def whole_feed(self) -> DataFrame:
+        """The feed with all its fields, declared or not."""
+        return self.spark.read.parquet(self.location("play_feed"), mergeSchema=True)
+
     def objects(self, name: str) -> DataFrame:
         """A table of raw objects."""
         return read_objects(self.spark, self.location(name))

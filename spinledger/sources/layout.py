@@ -5,7 +5,7 @@ statistics rule out row groups and pages, and by Bloom filters.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ PARTITION = "part"
 UNDATED = "undated"
 PERIODS = {"day": utc_date, "week": utc_week, "month": utc_month}
 
+_BUCKET_MARK = "_"
+
 
 @dataclass(frozen=True, eq=False)
 class Layout:
@@ -26,6 +28,7 @@ class Layout:
     partition: Column
     order: Sequence[Column]
     options: Mapping[str, str] = field(default_factory=dict)
+    shuffles: bool = True
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Label each row with its partition and cut the table into ranges of equal size.
@@ -34,9 +37,19 @@ class Layout:
         even a mass of identical rows is shared among several writers. Unlike a random salt, that
         number is the same when a task is run again.
         """
-        labelled = rows.withColumns({PARTITION: self.partition, "_origin": F.spark_partition_id()})
-        ranges = labelled.repartitionByRange(F.desc(PARTITION), *self.order, "_origin")
-        return ranges.drop("_origin")
+        labelled = rows.withColumn(PARTITION, self.partition)
+        if not self.shuffles:
+            return labelled
+        marked = labelled.withColumn("_origin", F.spark_partition_id())
+        return marked.repartitionByRange(F.desc(PARTITION), *self.order, "_origin").drop("_origin")
+
+    def by_listener(self, buckets: int) -> "Layout":
+        """This layout with each partition divided into hash buckets of `listener_id`."""
+        if buckets == 1:
+            return self
+        bucket = F.pmod(F.xxhash64(F.col("listener_id").cast("bigint")), buckets)
+        label = F.concat_ws(_BUCKET_MARK, self.partition, bucket)
+        return replace(self, name=f"{self.name} and {buckets} listener buckets", partition=label)
 
 
 def by_time(column: str, period: str) -> Layout:
@@ -62,6 +75,11 @@ def by_key(column: str, buckets: int, if_null: str | None = None) -> Layout:
     return Layout(f"{column} in {buckets} buckets", label, [F.asc(column)], options=options)
 
 
+def period_of(label: str) -> str:
+    """A partition's label without its listener bucket."""
+    return label.partition(_BUCKET_MARK)[0]
+
+
 def period_label(moment: datetime, period: str) -> str:
     """The partition that `by_time` gives a moment."""
     day = as_utc(moment).date()

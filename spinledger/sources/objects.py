@@ -2,9 +2,8 @@
 
 Every reader returns `schemas.RAW_OBJECTS`, one row per object. A location is one of:
 
-- a folder of files, one object each. An object's key is its path below the folder, and a
-  leading folder named by a number is its listener. Spark does not see files of no bytes, nor
-  names that start with `_` or `.`;
+- a folder of files, one object each. An object's key is its path below the folder. It has no
+  listener (see `Warehouse.owned`). Names that start with `_` or `.` are markers, not objects;
 - an `Archive`, which packs many objects into each JSON Lines file;
 - a Parquet table (a path ending in `.parquet`) with one row per object.
 """
@@ -20,9 +19,6 @@ from spinledger.sources.archive import NAME_COLUMNS, Archive, as_objects
 from spinledger.sources.folder import Folder
 from spinledger.sources.table import VERSIONS
 
-# The owner of files that lie in no listener's folder, as in a warehouse for one person.
-SOLE_LISTENER = 0
-
 # A stream works off a backlog in batches of this size, so that a stop loses little progress.
 BATCH_BYTES_PER_CORE = 2**30
 
@@ -38,7 +34,7 @@ def read_objects(spark: SparkSession, location: str) -> DataFrame:
     if _is_archive(spark, location):
         return Archive(spark, location).read()
     files = spark.read.load(location, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-    return _from_files(files, location)
+    return _from_files(files.unionByName(_empty_files(files)), location)
 
 
 def list_objects(spark: SparkSession, location: str) -> DataFrame:
@@ -51,7 +47,10 @@ def list_objects(spark: SparkSession, location: str) -> DataFrame:
 def stream_objects(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The objects in a folder or Parquet table as a stream. A file is read once per name."""
+    """The objects in a folder or Parquet table as a stream.
+
+    A file is read once per name. One of no bytes is left for the next batch job to report.
+    """
     if is_table(location):
         return _from_table(stream_table(spark, location, _OBJECT_TABLE, files_per_batch))
     if _is_archive(spark, location):
@@ -107,13 +106,30 @@ def _from_table(rows: DataFrame) -> DataFrame:
     return as_objects(rows.withColumn("object_key", F.coalesce("object_key", "file_path")))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan but skips in it, as they have no bytes.
+
+    The listing goes from Spark's file index straight into a DataFrame, without leaving the JVM.
+    """
+    spark = files.sparkSession
+    java = spark._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    # The index holds URIs, like `file:///a%20b`, whereas the scan reports `file:/a b`.
+    uri = F.regexp_replace(F.replace("value", F.lit("+"), F.lit("%2B")), r"^([^/]*)///", "$1/")
+    return (
+        DataFrame(listed.toDF(), spark)
+        .select(F.url_decode(uri).alias("path"))
+        .join(files.select("path"), "path", "left_anti")
+        .selectExpr("path", "now() AS modificationTime", "0L AS length", "X'' AS content")
+    )
+
+
 def _from_files(files: DataFrame, location: str) -> DataFrame:
     key = _path_below(Folder(files.sparkSession, location).qualified_path())
-    folder_number = F.regexp_extract(key, r"^(-?\d+)/", 1).try_cast("bigint")
     return as_objects(
         files.select(
             key.alias("object_key"),
-            F.coalesce(folder_number, F.lit(SOLE_LISTENER)).alias("listener_id"),
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )

@@ -16,11 +16,12 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from spinledger.session import counted, settings
 from spinledger.sources.folder import Folder
@@ -101,7 +102,18 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows stored now, in all or some partitions. Later writes do not change them."""
-        return self._read_files(self.folders(partitions))
+        return self.read_folders(self.folders(partitions))
+
+    def read_folders(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def prearranged(self) -> "Table":
+        """This table, for writing rows that come cut into the ranges of its layout."""
+        layout = replace(self.layout, shuffles=False)
+        return Table(self.spark, self.root, self.schema.simpleString(), layout)
 
     def partitions_of(self, rows: DataFrame) -> Counter[str]:
         """How many of `rows` fall in each partition: one entry per period or bucket.
@@ -168,10 +180,10 @@ class Table:
         return self.replace_partitions(self.read(scattered), scattered) if scattered else 0
 
     def reset(self, keep_rows: bool = False) -> None:
-        """Begin a new generation of the table, which remembers no applied batch."""
+        """Begin a new generation of the table, in which its streams start afresh."""
         old = self.version()
         folders = old.folders if keep_rows else {}
-        self._publish(Version(old.number + 1, old.generation + 1, folders, layout=old.layout))
+        self._publish(Version(old.number + 1, old.generation + 1, folders, old.applied, old.layout))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Clear them only while no job is running."""
@@ -200,11 +212,6 @@ class Table:
     def _publish(self, version: Version) -> None:
         self._versions.create(_version_file(version.number), json.dumps(asdict(version)).encode())
 
-    def _read_files(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
     def _write_files(self, rows: DataFrame, path: str) -> int:
         layout = self.layout
 
@@ -228,5 +235,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows of plain values as a DataFrame that needs no Python worker."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

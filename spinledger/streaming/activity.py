@@ -7,6 +7,7 @@ between the two finds the same new plays and only completes the ledger.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 
@@ -18,14 +19,19 @@ from spinledger.operators.history import dated
 from spinledger.operators.joins import narrowed, without
 from spinledger.operators.ordering import SLICE, time_slice
 from spinledger.operators.sessions import SESSION_GAP, fuse_sessions, micros_between
+from spinledger.plans.reading import read_near
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached
-from spinledger.sources.layout import by_key, by_time
+from spinledger.sources.layout import Layout, by_key, by_time
 from spinledger.sources.table import BatchId, Table
 from spinledger.streaming.runner import TableStream
 
 LATE_AFTER = timedelta(hours=24)
 
+# Sessions longer than this are stored apart. That bounds the periods in which any other session
+# around a given play can end.
+LONG_SESSION = timedelta(hours=8)
+
 PLAY_LEDGER = "listener_id bigint, played_at timestamp"
 TRACK_COUNTS = """
     track_id string, play_count bigint, first_played_at timestamp, last_played_at timestamp"""
@@ -39,11 +45,24 @@ LATEST_PLAYS = """
 _VISIT = ["listener_id", "hour_start"]
 
 
+def live_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """The running summaries and their ledgers, by their names below `live/`."""
+    plays, buckets = warehouse.play_layout(), warehouse.buckets
+    shapes = {
+        "track_play_counts": (TRACK_COUNTS, by_key("track_id", buckets)),
+        "hourly_activity": (HOURLY_ACTIVITY, by_time("hour_start", "month")),
+        "sessions": (SESSIONS, _session_layout(warehouse)),
+        "latest_plays": (LATEST_PLAYS, by_key("listener_id", buckets)),
+        "ledgers/track_play_counts": (f"{PLAY_LEDGER}, track_id string", plays),
+        "ledgers/hourly_activity": (PLAY_LEDGER, plays),
+        "ledgers/sessions": (PLAY_LEDGER, plays),
+    }
+    return {name: warehouse.table(f"live/{name}", *shape) for name, shape in shapes.items()}
+
+
 def track_play_counts(warehouse: Warehouse, plays: DataFrame) -> TableStream:
     """Count each track's distinct plays, with the times of the first and the last."""
-    layout = by_key("track_id", warehouse.buckets)
-    counts = warehouse.table("live/track_play_counts", TRACK_COUNTS, layout)
-    ledger = _ledger(warehouse, "track_play_counts", f"{PLAY_LEDGER}, track_id string")
+    counts, ledger = _with_ledger(warehouse, "track_play_counts")
 
     def total(parts: DataFrame) -> DataFrame:
         return parts.groupBy("track_id").agg(
@@ -65,9 +84,7 @@ def hourly_activity(
     warehouse: Warehouse, plays: DataFrame, late_after: timedelta = LATE_AFTER
 ) -> TableStream:
     """Count rows, distinct plays, distinct listeners and late rows per hour of play, exactly."""
-    layout = by_time("hour_start", warehouse.period)
-    hours = warehouse.table("live/hourly_activity", HOURLY_ACTIVITY, layout)
-    ledger = _ledger(warehouse, "hourly_activity", PLAY_LEDGER)
+    hours, ledger = _with_ledger(warehouse, "hourly_activity")
     hour = utc_hour("played_at").alias("hour_start")
 
     def total(parts: DataFrame) -> DataFrame:
@@ -98,8 +115,7 @@ def listening_sessions(
     warehouse: Warehouse, plays: DataFrame, gap: timedelta = SESSION_GAP
 ) -> TableStream:
     """Keep every listener's sessions. A late play extends a session or fuses two."""
-    sessions = warehouse.table("live/sessions", SESSIONS, by_time("ended_at", warehouse.period))
-    ledger = _ledger(warehouse, "sessions", PLAY_LEDGER)
+    sessions, ledger = _with_ledger(warehouse, "sessions")
 
     def update(rows: DataFrame, batch: BatchId) -> None:
         with _new_plays(ledger, rows, batch) as (new, _):
@@ -117,8 +133,7 @@ def listening_sessions(
 
 def latest_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
     """Keep each listener's newest play and latest arrival. Late rows never set them back."""
-    layout = by_key("listener_id", warehouse.buckets)
-    latest = warehouse.table("live/latest_plays", LATEST_PLAYS, layout)
+    latest = live_tables(warehouse)["latest_plays"]
     ties = ("track_id", "track_name", "artist_name")
 
     def newest(parts: DataFrame) -> DataFrame:
@@ -137,8 +152,17 @@ def latest_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
     return TableStream("follow", plays, update, latest)
 
 
-def _ledger(warehouse: Warehouse, name: str, schema: str) -> Table:
-    return warehouse.table(f"live/ledgers/{name}", schema, by_time("played_at", warehouse.period))
+def _with_ledger(warehouse: Warehouse, name: str) -> tuple[Table, Table]:
+    tables = live_tables(warehouse)
+    return tables[name], tables[f"ledgers/{name}"]
+
+
+def _session_layout(warehouse: Warehouse) -> Layout:
+    by_end = by_time("ended_at", warehouse.period)
+    is_long = micros_between("started_at", "ended_at") > micros(LONG_SESSION)
+    label = F.when(is_long, "long").otherwise(by_end.partition)
+    layout = replace(by_end, name=f"{by_end.name} unless over {LONG_SESSION}", partition=label)
+    return layout.by_listener(warehouse.listener_buckets)
 
 
 @contextmanager
@@ -152,25 +176,30 @@ def _new_plays(
     """
     key, hour = ledger.schema.names, {"hour_start": utc_hour("played_at")}
     plays = rows.select(key).dropna()
-    touched = ledger.partitions_of(plays)
-    known = narrowed(
-        ledger.read(touched).withColumns(hour), plays.withColumns(hour), _VISIT, touched.total()
-    )
+    nearby, n_plays = read_near(ledger, plays)
+    known = narrowed(nearby.withColumns(hour), plays.withColumns(hour), _VISIT, n_plays)
     with cached(plays.distinct().join(known, key, "left_anti")) as new:
         yield new, known
         ledger.append(new, batch)
 
 
 def _sessions_near(sessions: Table, plays: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that come within `gap` of a day on which their listener has `plays`."""
-    stored = sessions.partitions()
-    earliest_end = F.timestamp_micros(F.unix_micros(F.min("played_at")) - micros(gap))
-    bound = plays.agg(earliest_end.alias("ended_at")).select(sessions.layout.partition)
-    first_period = bound.first()[0] if stored else ""
+    """At least the stored sessions that come within `gap` of one of their listener's `plays`.
+
+    Such a session is long, or ends between `gap` before the play and `LONG_SESSION` after that
+    margin. Only the partitions for these ends are read.
+    """
+    first, last = -micros(gap), micros(gap + LONG_SESSION)
+    offsets = [*range(first, last, micros(timedelta(days=1))), last]
+    times = [F.timestamp_micros(F.unix_micros("played_at") + offset) for offset in offsets]
+    spans = [*zip(times, times), (times[0], F.timestamp_micros(F.unix_micros(times[-1]) + 1))]
+    possible = F.array(*(F.struct(a.alias("started_at"), b.alias("ended_at")) for a, b in spans))
+    touched = sessions.partitions_of(plays.select("listener_id", F.inline(possible)))
+
     reach = F.sequence(time_slice("started_at", -gap), time_slice("ended_at", gap))
     active = plays.select("listener_id", time_slice("played_at").alias(SLICE)).distinct()
     return (
-        sessions.read(label for label in stored if label >= first_period)
+        sessions.read(touched)
         .withColumn(SLICE, F.explode(reach))
         .join(active, ["listener_id", SLICE], "left_semi")
         .drop(SLICE)

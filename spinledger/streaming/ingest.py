@@ -1,11 +1,11 @@
 """The warehouse's own jobs as streams: loading, merging and enriching."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from spinledger import schemas
-from spinledger.operators import batches, history, tracks
+from spinledger.operators import batches, history
 from spinledger.operators.lookup import Lookup, lookup_requests
-from spinledger.plans.enrichment import archive_lookups
+from spinledger.plans.enrichment import enrich_tracks
 from spinledger.plans.loading import Loader, export_loader, play_loader, track_loader
 from spinledger.plans.merging import upsert_history
 from spinledger.plans.warehouse import Warehouse
@@ -15,22 +15,26 @@ from spinledger.streaming.runner import TableStream
 
 
 def polled_plays(
-    spark: SparkSession, location: str, files_per_batch: int | None = None
+    warehouse: Warehouse, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of flat plays, from a Parquet table of them or a folder of landing poll batches."""
+    """A stream of flat plays, from a Parquet table of them or a folder of landing poll batches.
+
+    Batches that `ingest_plays` would quarantine give no plays. Folders have the owners that the
+    warehouse knows when the stream is made.
+    """
     if is_table(location):
-        return stream_table(spark, location, schemas.RECENT_PLAYS, files_per_batch)
-    objects = stream_objects(spark, location, files_per_batch)
+        return stream_table(warehouse.spark, location, schemas.RECENT_PLAYS, files_per_batch)
+    objects = warehouse.owned(stream_objects(warehouse.spark, location, files_per_batch))
     return batches.recent_plays(batches.parse_batches(objects))
 
 
 def ingest_plays(warehouse: Warehouse, objects: DataFrame) -> TableStream:
-    """Append each landing poll batch to the table of recent plays, once."""
+    """Archive each landing poll batch and append it to the table of recent plays, once."""
     return _ingest(play_loader(warehouse), objects)
 
 
 def ingest_exports(warehouse: Warehouse, objects: DataFrame) -> TableStream:
-    """Append each uploaded export to the table of historical plays, once."""
+    """Archive each uploaded export and append it to the table of historical plays, once."""
     return _ingest(export_loader(warehouse), objects)
 
 
@@ -49,16 +53,17 @@ def merge_polled_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
 
 
 def enrich_new_tracks(warehouse: Warehouse, plays: DataFrame, lookup: Lookup) -> TableStream:
-    """Archive each track when it is first played. A failed lookup is tried at its next play."""
-    archive = warehouse.track_archive
+    """Archive each track when it is first played, in waves that outlast a stop.
+
+    A failed lookup is tried again at the track's next play.
+    """
 
-    def enrich(polled: DataFrame, batch: BatchId) -> None:
-        queue = tracks.pending(lookup_requests(polled), tracks.fetched_ids(archive.names()))
-        archive_lookups(warehouse, lookup(queue), batch=batch)
+    def enrich(polled: DataFrame, _: BatchId) -> None:
+        enrich_tracks(warehouse, lookup_requests(polled), lookup)
 
-    failures = [warehouse.failed_lookups]
-    return TableStream("enrich", plays, enrich, archive, failures, owns_rows=False)
+    return TableStream("enrich", plays, enrich, warehouse.track_archive, owns_rows=False)
 
 
 def _ingest(loader: Loader, objects: DataFrame) -> TableStream:
-    return TableStream("ingest", objects, loader.append, loader.table, loader.side_tables())
+    tables = loader.table, loader.side_tables()
+    return TableStream("ingest", objects, loader.append_batch, *tables, refill=loader.reload)

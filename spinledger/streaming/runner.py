@@ -24,12 +24,14 @@ class TableStream:
     table: Table
     side_tables: Sequence[Table] = ()
     owns_rows: bool = True
+    refill: Callable[[], object] | None = None
 
     def start(self, every: str | None = None, restart: bool = False) -> StreamingQuery:
         """Run a batch `every` interval, like '1 minute', or else work off what has landed.
 
         With `restart`, the whole source is read again. The table is emptied first if the stream
-        `owns_rows`, that is, unless it also holds rows from elsewhere.
+        `owns_rows`, that is, unless it also holds rows from elsewhere. `refill` then restores
+        what the emptied table had from other sources.
         """
         if restart:
             self.table.reset(keep_rows=not self.owns_rows)
@@ -37,6 +39,8 @@ class TableStream:
         for side_table in self.side_tables:
             while side_table.version().generation < generation:
                 side_table.reset()
+        if restart and self.refill:
+            self.refill()
 
         writer = f"{self.name}-{generation}"
         trigger = {"processingTime": every} if every else {"availableNow": True}

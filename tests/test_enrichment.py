@@ -3,15 +3,17 @@
 import json
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from spinledger import schemas
 from spinledger.operators.lookup import CatalogLookup, ServiceLookup, TrackNotFound, catalog_service
-from spinledger.plans import loading, reading
+from spinledger.plans import loading, polling, reading
 from spinledger.plans.enrichment import EnrichmentSummary, compact_track_archive, enrich_tracks
-from spinledger.plans.refresh import refresh_warehouse
+from spinledger.plans.refresh import refresh_warehouse, update_warehouse
 from spinledger.sources.dataset import Dataset
-from tests.builders import batch, frame, objects, track, utc, write_files
+from spinledger.streaming import ingest
+from tests.builders import arrow_table, batch, frame, objects, track, utc, write_files
 from tests.compare import rows
 from tests.faults import stopped_before_commit
 
@@ -77,6 +79,32 @@ def test_waves_archive_the_most_played_first_and_outlast_a_stop(spark, warehouse
     assert sorted(track_id for track_id, _ in calls()) == [f"T{n}" for n in range(7)]
 
 
+def test_each_document_is_filed_under_the_time_of_its_own_lookup(spark, warehouse, service):
+    fetch, calls = service
+    enrich_tracks(warehouse, requests(spark, T1=2, T2=1), ServiceLookup(fetch, 1.1, workers=1))
+    archived = rows(warehouse.track_archive.read(), "object_key", "landed_at")
+    for (key, landed_at), (track_id, called_at) in zip(archived, calls(), strict=True):
+        assert key == f"track_{track_id}_{landed_at:%Y%m%d_%H%M%S}.json"
+        assert landed_at.timestamp() == pytest.approx(float(called_at), abs=0.5)
+
+
+@pytest.mark.parametrize("stop_at", ["last_wave", "raw/tracks", "failed_lookups"])
+def test_a_replayed_lookup_that_failed_and_then_succeeds_is_archived_once(
+    spark, warehouse, tmp_path, stop_at
+):
+    def stream(*known):
+        catalog = frame(spark, schemas.TRACK_CATALOG, [(i, None, track(i)) for i in known])
+        plays = ingest.polled_plays(warehouse, str(tmp_path / "plays.parquet"))
+        return ingest.enrich_new_tracks(warehouse, plays, CatalogLookup(catalog))
+
+    played = arrow_table(schemas.RECENT_PLAYS, [{"track_id": "T1"}, {"track_id": "T2"}])
+    pq.write_table(played, tmp_path / "plays.parquet")
+    with stopped_before_commit(stop_at):
+        stream("T1").catch_up()
+    assert rows(stream("T1", "T2").catch_up(), "requested_id") == [("T1",), ("T2",)]
+    assert rows(warehouse.failed_lookups.read()) == []
+
+
 def test_the_rate_limit_holds_across_workers(spark, service):
     fetch, calls = service
     n_tracks, workers, pause = 24, 4, 0.05
@@ -91,7 +119,8 @@ def test_a_catalog_answers_alike_by_join_and_by_call(spark, datasets):
     wanted = catalog.selectExpr("track_id", "1L AS play_count").union(requests(spark, absent=1))
 
     def answers(lookup):
-        return [(*row[:-1], row[-1] and json.loads(row[-1])) for row in rows(lookup(wanted))]
+        found = rows(lookup(wanted).drop("fetched_at"))
+        return [(*row[:-1], row[-1] and json.loads(row[-1])) for row in found]
 
     assert answers(CatalogLookup(catalog)) == answers(catalog_service(catalog, pause=0))
 
@@ -134,3 +163,25 @@ def test_a_refresh_repeated_after_a_stop_repeats_nothing(spark, warehouse, tmp_p
     assert rows(warehouse.track_archive.read(), "requested_id") == [("T1",), ("T2",)]
     for table in (warehouse.all_plays, warehouse.all_tracks):
         assert rows(table.read(), "track_id") == [("T1",), ("T2",)]
+
+
+def test_an_update_stopped_at_every_stage_loses_and_repeats_nothing(spark, warehouse, tmp_path):
+    # The second batch is empty on purpose.
+    landed = {"plays_1.json": batch("2024-03-01T10:00:00Z"), "plays_2.json": ""}
+    batches = write_files(tmp_path / "batches", landed)
+    exports = write_files(tmp_path / "exports", {"h.json": [{"ts": "5", "trackId": "T2"}]})
+    feed = frame(spark, schemas.PLAY_FEED, [(1, 7, "2024-04-01T10:00:00Z", track("T3"))])
+    catalog = frame(spark, schemas.TRACK_CATALOG, [(i, None, track(i)) for i in ("T1", "T2", "T3")])
+    polling.enrol_listeners(warehouse, frame(spark, schemas.POLL_CURSORS, [(7, "0", "0")]))
+
+    for stop_at, polled in [("reports/play_batches", feed), ("all_plays", None), ("all_tracks", None)]:
+        with stopped_before_commit(stop_at):
+            update_warehouse(warehouse, polled, batches, exports, CatalogLookup(catalog))
+    summary = update_warehouse(warehouse, None, batches, exports, CatalogLookup(catalog))
+
+    assert all(result.passed and result.n_rows == 3 for result in summary.history_checks)
+    assert rows(warehouse.recent_plays.read(), "track_id") == [("T1",), ("T3",)]
+    assert rows(loading.play_loader(warehouse).unreadable.read(), "body") == [("",)]
+    assert warehouse.track_archive.read().count() == 3
+    for table in (warehouse.all_plays, warehouse.all_tracks):
+        assert rows(table.read(), "track_id") == [("T1",), ("T2",), ("T3",)]

@@ -101,6 +101,12 @@ def test_only_whole_valid_json_is_decoded(spark):
         '{"id": "x"}{"id": "y"}',
         '{"id": "x"}, {"id": "y"}',
         '{"id": "x"}]',
+        '{"id": "x"}],"x":[1',
+        '{"id": "x"}],"complete":true} junk',
+        '{"id": "x"}],"values":[{"id": "y"}',
+        '{"id": "x", "n": "wrong"}],"x":[',
+        '{"id": "x"}],"x":[]}} junk',
+        '{"id": "x"}]},"x":{"y":[1',
         '{"id": "x", "n": [1, 2',
         '{"id": "x", "n": [1,, 2]}',
         '{"id": "x", "other": tru}',
@@ -124,6 +130,14 @@ def test_a_wrongly_typed_value_spoils_nothing_else(spark):
     assert decoded[text] == {"id": "x", "n": [1, None, 3], "album": None}
 
 
+def test_a_repeated_key_beside_a_wrongly_typed_value_spoils_nothing_either(spark):
+    text = '{"x": 1, "x": 2, "items": [{"n": "long", "id": "a"}, {"n": 2, "id": "b"}]}'
+    schema = "struct<items array<struct<n int, id string>>>"
+    decoded = applied(spark, lambda value: documents.decode_json(value, schema), [text, text + "]"])
+    assert decoded[text] == {"items": [{"n": None, "id": "a"}, {"n": 2, "id": "b"}]}
+    assert decoded[text + "]"] is None
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(), min_size=20, max_size=50))
 def test_encoded_json_is_compact_and_keeps_nulls(spark, texts):

@@ -7,21 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinledger import schemas
-from spinledger.operators.history import TIE_BREAK, history_model, merge_history
+from spinledger.operators import skew
+from spinledger.operators.history import (
+    TIE_BREAK,
+    dedupe_into_ranges,
+    history_model,
+    merge_history,
+)
 from spinledger.plans import merging
 from spinledger.plans.reading import read_time_range
-from spinledger.queries.inputs import play_tables
+from spinledger.queries.inputs import candidates_of, play_tables
 from tests.builders import frame, utc, write_files
-from tests.compare import rows, stated
+from tests.compare import final_plan, rows, stated
 from tests.faults import stopped_before_commit
 
 JANUARY, MARCH, MAY = utc("2024-01-05"), utc("2024-03-01T10:00"), utc("2024-05-01")
 
 
 def plays(spark, *entries):
-    """Plays of listener 1 from (time, track id, artist)."""
+    """Plays of listener 7 from (time, track id, artist)."""
     names = ("played_at", "track_id", "artist_name")
-    named = [dict(zip(names, entry), listener_id=1, track_name="Song") for entry in entries]
+    named = [dict(zip(names, entry), listener_id=7, track_name="Song") for entry in entries]
     return frame(spark, schemas.EXPORTED_PLAYS, named)
 
 
@@ -60,6 +66,17 @@ def test_the_history_is_stored_newest_first_and_tested(spark, warehouse, dataset
     assert all(newer >= older for newer, older in pairwise(sum(sorted(runs, reverse=True), [])))
 
 
+@pytest.mark.parametrize("crowded_rows, n_shuffles", [(100_000, 1), (100, 2)])
+def test_one_shuffle_serves_merge_and_layout_unless_an_instant_is_crowded(
+    spark, warehouse, datasets, monkeypatch, crowded_rows, n_shuffles
+):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", crowded_rows)
+    candidates = candidates_of(spark, datasets["rough"])
+    merged = dedupe_into_ranges(candidates, warehouse.all_plays.layout.partition)
+    assert final_plan(merged).count(") Exchange") == n_shuffles
+    assert rows(merged) == rows(stated(datasets["rough"], "build_all_plays"))
+
+
 def test_a_range_read_opens_only_its_periods(spark, warehouse):
     merging.rebuild_history(warehouse, plays(spark), plays(spark, (JANUARY,), (MARCH,), (MAY,), ()))
     found = read_time_range(warehouse, MARCH, utc("2024-04-20"))

@@ -5,10 +5,11 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from spinledger import schemas
 from spinledger.plans import loading
 from spinledger.plans.loading import LoadSummary, UnreadableObjectError
-from spinledger.sources.table import BatchId
-from tests.builders import batch, objects, track, utc, write_files
+from spinledger.sources.dataset import Dataset
+from tests.builders import batch, frame, objects, track, utc, write_files
 from tests.compare import rows, stated
 from tests.faults import stopped_before_commit
 
@@ -139,16 +140,41 @@ def test_inserting_never_changes_a_stored_track_and_can_be_repeated(spark, wareh
     assert stored == [("T1", 2, 1), (None, None, 1), (None, None, 2)]
 
 
-def test_an_append_loads_each_object_once_even_across_a_stop(warehouse, tmp_path):
+@pytest.mark.parametrize("stop_at", ["raw/plays", "recent_plays", "reports/play_batches"])
+def test_an_append_loads_each_object_once_even_across_a_stop(warehouse, tmp_path, stop_at):
     folder = write_files(tmp_path / "in", {"plays_1.json": batch(TIME)})
-    with stopped_before_commit("reports/play_batches"):
-        loading.append_recent_plays(warehouse, folder, BatchId("nightly", 1))
-    loading.append_recent_plays(warehouse, folder, BatchId("nightly", 1))
-    assert warehouse.recent_plays.read().count() == 1
+    with stopped_before_commit(stop_at):
+        loading.append_recent_plays(warehouse, folder)
+    write_files(tmp_path / "in", {"plays_1_copy.json": batch(TIME, TIME)})
+    loading.append_recent_plays(warehouse, folder)
+    assert loading.append_recent_plays(warehouse, folder) == LoadSummary(0, 0, 0, 0)
+    assert warehouse.recent_plays.read().count() == 3
 
-    write_files(tmp_path / "in", {"plays_1_copy.json": batch(TIME)})
-    assert [loading.append_recent_plays(warehouse, folder).n_loaded for _ in range(2)] == [1, 0]
-    assert warehouse.recent_plays.read().count() == 2
+
+def test_a_file_of_no_bytes_is_quarantined_and_stops_a_strict_load(warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.json": batch(TIME), "b c.json": ""})
+    with pytest.raises(UnreadableObjectError, match="b c.json"):
+        loading.reload_recent_plays(warehouse, folder, strict=True)
+    assert loading.reload_recent_plays(warehouse, folder) == LoadSummary(2, 1, 1, 0)
+
+
+def test_files_without_an_owner_are_quarantined_until_they_have_one(spark, warehouse, tmp_path):
+    def learn(*known):
+        listed = frame(spark, schemas.RAW_OBJECTS, known)
+        loading.learn_owners(shared, listed, listed.limit(0))
+
+    shared = replace(warehouse, sole_listener=None)
+    keys = ["ann/1.json", "both/1.json", "12/1.json", "top.json"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(keys, batch(TIME)))
+    learn(("ann/x", 1), ("both/x", 1), ("both/y", 2), ("x", 3))
+    assert loading.append_recent_plays(shared, folder) == LoadSummary(4, 3, 1, 0)
+    learn(("12/x", 5))
+    assert loading.append_recent_plays(shared, folder) == LoadSummary(1, 0, 1, 0)
+    assert rows(shared.recent_plays.read(), "listener_id") == [(1,), (5,)]
+    assert set(rows(loading.play_loader(shared).unreadable.read(), "reason")) == {("unowned",)}
+
+    loading.reload_recent_plays(warehouse)
+    assert rows(warehouse.recent_plays.read(), "listener_id") == [(1,), (5,), (7,), (7,)]
 
 
 @pytest.mark.parametrize(
@@ -166,12 +192,13 @@ def test_an_append_loads_each_object_once_even_across_a_stop(warehouse, tmp_path
     ids=["plays", "exports", "tracks"],
 )
 def test_real_files_load_like_the_table_that_stands_for_them(
-    warehouse, datasets, tmp_path, raw, reload, table, statement
+    spark, warehouse, datasets, tmp_path, raw, reload, table, statement
 ):
     packed = pq.read_table(f"{datasets['typical']}/{raw}.parquet")
     bodies = dict(zip(packed.column(0).to_pylist(), packed["body"].to_pylist()))
-    reload(warehouse, write_files(tmp_path / "files", bodies))
+    data, warehouse = Dataset(spark, datasets["typical"]), replace(warehouse, sole_listener=None)
+    loading.learn_owners(warehouse, data.objects("play_batches"), data.objects("export_files"))
+    from_table = reload(warehouse, data.location(raw))
+    assert reload(warehouse, write_files(tmp_path / "files", bodies)) == from_table
     expected = stated(datasets["typical"], statement)
-    # These folders are not named by listener, so the owner is left out.
-    columns = [column for column in expected.column_names if column != "listener_id"]
-    assert rows(getattr(warehouse, table).read(), *columns) == rows(expected, *columns)
+    assert rows(getattr(warehouse, table).read(), *expected.column_names) == rows(expected)

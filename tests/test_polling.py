@@ -1,8 +1,10 @@
 """Paging, cursors and the polling job."""
 
+import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.operators import polling
@@ -78,3 +80,14 @@ def test_backfilled_pages_with_one_name_are_all_loadable(spark, warehouse):
     assert jobs.backfill_archive(warehouse, frame(spark, schemas.PLAY_FEED, same_instant)) == 3
     summary = reload_recent_plays(warehouse, warehouse.play_archive.root)
     assert (summary.n_objects, summary.n_loaded) == (3, 101)
+
+
+def test_fields_that_no_table_declares_reach_the_archive(spark, warehouse, feed):
+    extended = feed.where("feed_id = 0").withColumns(
+        {"track": F.col("track").withField("isrc", F.lit("X1")), "device": F.lit(None).cast("int")}
+    )
+    jobs.enrol_listeners(warehouse, cursors(spark, 5))
+    assert jobs.sync_recent_plays(warehouse, extended).n_loaded == 1
+    ((body,),) = rows(warehouse.play_archive.read(), "body")
+    item = {"played_at": iso(NEWEST), "track": track(isrc="X1"), "device": None}
+    assert json.loads(body) == {"items": [item]}

@@ -13,7 +13,7 @@ from spinledger.session import settings
 from spinledger.sources.archive import Archive
 from spinledger.sources.catalog import Database
 from spinledger.sources.layout import PERIODS, by_key, by_time, period_label
-from spinledger.sources.objects import SOLE_LISTENER, list_objects, read_objects
+from spinledger.sources.objects import list_objects, read_objects
 from spinledger.sources.table import BatchId, Table
 from tests.builders import frame, objects, utc, write_files
 from tests.compare import final_plan, rows
@@ -124,13 +124,14 @@ AWKWARD = {
     "7/plays (1) 100%+é.json": '{\r\n "items": []\n}',
     "7/old/a%20b.txt": "\x00\u2028\U0001f3b5\\",
     "top.json": '{"cut short',
+    "no bytes 100%+é#?.json": "",
 }
 
 
 def test_a_folder_is_read_file_by_file(spark, tmp_path):
     found = read_objects(spark, write_files(tmp_path / "landing zone", AWKWARD))
     assert dict(rows(found, "object_key", "body")) == AWKWARD
-    assert rows(found, "listener_id") == [(SOLE_LISTENER,), (7,), (7,)]
+    assert rows(found, "listener_id") == [(None,)] * len(AWKWARD)
 
 
 def test_listing_a_folder_reads_no_content(spark, tmp_path):
@@ -148,14 +149,14 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
 def test_an_archive_packs_objects_and_lists_them_without_their_text(spark, tmp_path):
     bodies = AWKWARD | {"empty.json": ""}
     archive = Archive(spark, str(tmp_path / "archive"))
-    assert [archive.add_missing(objects(spark, bodies)) for _ in range(2)] == [4, 0]
+    assert [archive.add_missing(objects(spark, bodies)) for _ in range(2)] == [5, 0]
     assert dict(rows(read_objects(spark, archive.root), "object_key", "body")) == bodies
 
     (pack,) = Path(archive.folders()[0]).rglob("*.json")
     lines = pack.read_bytes().splitlines()
     assert {json.loads(line)["object_key"] for line in lines} == set(bodies)
     names = list_objects(spark, archive.root)
-    assert names.count() == 4
+    assert names.count() == 5
     assert all(path.endswith(".parquet") for path in names.inputFiles())
 
 
@@ -172,7 +173,11 @@ def test_a_model_can_be_republished_as_either_kind(spark, tmp_path):
     database.append("numbers", spark.range(1))
     seen = []
     for kind in ("view", "table", "table", "view"):
-        database.publish("size", model, kind)
+        database.publish("size", model, kind, "It's a \\ count", {"n": "How 'many'"})
+        assert rows(database.describe("size")) == [
+            (0, "size", None, "It's a \\ count"),
+            (1, "n", "bigint", "How 'many'"),
+        ]
         database.append("numbers", spark.range(1))
         seen.append(database.read("size").first().n)
     assert seen == [2, 2, 3, 5]

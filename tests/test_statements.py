@@ -15,6 +15,7 @@ QUERIES = [
     polling.cap_poll_by_bytes,
     polling.extract_since_cursor,
     polling.archive_play_batches,
+    polling.archive_whole_items,
     loading.load_recent_plays,
     loading.load_historical_plays,
     loading.append_new_batches,
@@ -22,11 +23,13 @@ QUERIES = [
     loading.rejected_export_records,
     loading.load_counts,
     loading.export_key_profile,
+    loading.folder_owners,
     history.build_all_plays,
     history.check_not_null,
     history.merge_late_exports,
     history.plays_by_time_range,
     history.publish_history_view,
+    history.history_data_dictionary,
     tracks.track_play_counts,
     tracks.fetched_track_ids,
     tracks.pending_tracks,
@@ -38,6 +41,8 @@ QUERIES = [
     tracks.insert_new_tracks,
     tracks.tracks_by_id,
     tracks.refresh_warehouse,
+    tracks.resume_track_backfill,
+    tracks.update_warehouse,
     streams.stream_ingest_plays,
     streams.stream_ingest_exports,
     streams.stream_track_dimension,
@@ -85,6 +90,13 @@ QUERIES = [
 # Streams whose final table is that of a batch job.
 SAME_AS = {"stream_ingest_plays": "load_recent_plays", "stream_merge_history": "build_all_plays"}
 
+# Columns that hold the time of the run, and JSON text that may be spelled in several ways.
+CLOCK_COLUMNS = {
+    tracks.build_all_tracks: ["last_updated"],
+    tracks.resume_track_backfill: ["fetched_at", "object_key"],
+}
+JSON_COLUMNS = {polling.archive_play_batches: ("body",), polling.archive_whole_items: ("item",)}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, datasets):
@@ -96,7 +108,7 @@ def results(request, spark, datasets):
     ]
 
     def run(query, dataset):
-        return query(spark, datasets[dataset]).drop("last_updated").toArrow()
+        return query(spark, datasets[dataset]).drop(*CLOCK_COLUMNS.get(query, [])).toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}
@@ -107,6 +119,5 @@ def results(request, spark, datasets):
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_matches_its_statement(results, datasets, query, dataset):
     expected = stated(datasets[dataset], SAME_AS.get(query.__name__, query.__name__))
-    as_json = ("body",) if query is polling.archive_play_batches else ()
-    assert_same(results[query, dataset].result(), expected, as_json)
+    assert_same(results[query, dataset].result(), expected, JSON_COLUMNS.get(query, ()))
     assert dataset == "empty" or expected.num_rows > 0

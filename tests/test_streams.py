@@ -1,5 +1,7 @@
 """Streams fed in shuffled pieces, and stopped at the worst moments, end where batch jobs do."""
 
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from spinledger.plans import loading
 from spinledger.queries.tracks import looked_up_documents
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.objects import stream_objects, stream_table
+from spinledger.sources.table import Table
 from spinledger.streaming import activity, ingest
 from tests.builders import arrow_table, batch, utc, write_files
 from tests.compare import assert_same, rows, stated
@@ -26,6 +29,12 @@ def landing(tmp_path):
     return folder
 
 
+@pytest.fixture
+def fine_warehouse(warehouse):
+    """A warehouse laid out as a large one would be."""
+    return replace(warehouse, period="day", listener_buckets=4)
+
+
 @pytest.fixture
 def plays(spark, landing):
     return stream_table(spark, str(landing), schemas.RECENT_PLAYS)
@@ -62,11 +71,12 @@ def check(datasets, landing):
         (activity.latest_plays, "live/latest_plays", "stream_latest_play"),
     ],
 )
-def test_running_summaries(warehouse, plays, check, start, stop_at, statement):
-    check(start(warehouse, plays), "polled_plays", stop_at, statement)
+def test_running_summaries(fine_warehouse, plays, check, start, stop_at, statement):
+    check(start(fine_warehouse, plays), "polled_plays", stop_at, statement)
 
 
-def test_merging_polled_plays(spark, datasets, warehouse, plays, check):
+def test_merging_polled_plays(spark, datasets, fine_warehouse, plays, check):
+    warehouse = fine_warehouse
     exported = Dataset(spark, datasets["rough"]).table("exported_plays")
     warehouse.all_plays.replace(history.dedupe_by_precedence(history.exported_candidates(exported)))
     stream = ingest.merge_polled_plays(warehouse, plays)
@@ -116,7 +126,7 @@ def test_a_folder_of_json_files_is_loaded_once_and_again_on_restart(spark, wareh
     write_files(Path(folder), {"8/c.json": one_play})
     unreadable = loading.play_loader(warehouse).unreadable
     for restart in (False, True):
-        assert rows(stream.catch_up(restart), "listener_id") == [(7,), (8,)]
+        assert rows(stream.catch_up(restart), "listener_id") == [(7,), (7,)]
         assert rows(unreadable.read(), "object_key") == [("7/b.json",)]
 
 
@@ -145,3 +155,43 @@ def test_a_late_play_bridges_sessions_across_months_and_spares_the_rest(warehous
         (times[3], times[3], 1),
     ]
     assert stream.table.folders(["2024-01-01", "2024-06-01"]) == others
+
+
+@pytest.mark.parametrize(
+    "start, n_batches",
+    [(ingest.merge_polled_plays, 20), (activity.listening_sessions, 2)],
+)
+def test_a_late_play_reads_and_rewrites_only_its_own_day_and_bucket(
+    spark, fine_warehouse, landing, monkeypatch, start, n_batches
+):
+    def land(name, moments, listeners, title):
+        found = [(listener, moment, title) for moment in moments for listener in listeners]
+        pq.write_table(arrow_table(schemas.RECENT_PLAYS, found), landing / f"{name}.parquet")
+
+    days = [utc("2024-03-01T10:00") + timedelta(n) for n in range(20)]
+    for number in range(n_batches):
+        land(number, days[number::n_batches], range(12), "Second")
+    stream = start(fine_warehouse, stream_table(spark, str(landing), schemas.RECENT_PLAYS, 1))
+    assert stream.catch_up().count() == 240 and stream.table.version().number == n_batches
+    before, opened, read_folders = set(stream.table.folders()), set(), Table.read_folders
+
+    def watched(table, paths):
+        opened.update(Path(path).name for path in paths)
+        return read_folders(table, paths)
+
+    monkeypatch.setattr(Table, "read_folders", watched)
+    land("late", [days[3], days[3] + timedelta(minutes=5)], [5], "First")
+    stream.start().awaitTermination()
+    (own,) = opened
+    assert own.startswith("part=2024-03-04_")
+    assert [Path(path).name for path in before ^ set(stream.table.folders())] == [own, own]
+
+
+def test_a_late_play_joins_a_session_that_ended_days_later(fine_warehouse, plays, landing):
+    stream = activity.listening_sessions(fine_warehouse, plays)
+    times = [utc("2024-03-01T10:00") + timedelta(minutes=30 * n) for n in range(200)]
+    for name, moments in (("early", times[1:]), ("late", times[:1])):
+        table = arrow_table(schemas.RECENT_PLAYS, [(1, moment) for moment in moments])
+        pq.write_table(table, landing / f"{name}.parquet")
+        stream.catch_up()
+    assert rows(stream.table.read()) == [(1, times[0], times[-1], 200)]
