@@ -30,7 +30,8 @@ def encode(
 
     def work(piece: pa.RecordBatch) -> list:
         ids = automaton.value.encode(piece["data"].to_pylist())
-        columns = [piece["doc_id"], ids.value_lengths(), word_encoder.packed(ids) if packed else ids]
+        token_ids = word_encoder.packed(ids) if packed else ids
+        columns = [piece["doc_id"], ids.value_lengths(), token_ids]
         return [*columns, automaton.value.decode(ids)] if decoded else columns
 
     schema = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"

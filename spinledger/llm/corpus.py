@@ -36,9 +36,9 @@ def doc_key() -> Column:
     return F.coalesce(doc_id(), F.lit(NO_ID)).alias("doc_key")
 
 
-def id_of(key: Column | str = "doc_key") -> Column:
-    """The id that a `doc_key` stands for."""
-    return F.nullif(key, F.lit(NO_ID)).alias("doc_id")
+def id_of() -> Column:
+    """The id that the column `doc_key` stands for."""
+    return F.nullif("doc_key", F.lit(NO_ID)).alias("doc_id")
 
 
 def key() -> list[Column]:

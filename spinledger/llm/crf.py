@@ -18,13 +18,12 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """Each item's probability of being good, given its whole chain."""
-        return self.forward_backward(features, opens)[0][:, 1].sum(axis=0)
+    def marginals(self, log_odds: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Each item's chance of being good, given the weighted features of its whole chain."""
+        return self.forward_backward(log_odds, opens)[0][:, 1].sum(axis=0)
 
-    def forward_backward(self, features: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, float]:
+    def forward_backward(self, log_odds: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, float]:
         """The probabilities by [previous label, label, item], and the log partition function."""
-        log_odds = features @ self.weights
         shift = np.maximum(log_odds, 0)
         emission = np.exp(np.maximum([-shift, log_odds - shift], -_MAX_LOG_ODDS))
         # Nothing is carried into the first item of a chain, whatever label came before it.
@@ -52,7 +51,8 @@ class ChainModel:
             return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            pairs, log_partition = model(parameters).forward_backward(features, opens)
+            chain = model(parameters)
+            pairs, log_partition = chain.forward_backward(features @ chain.weights, opens)
             expected = np.r_[pairs[:, 1].sum(axis=0) @ features, (pairs @ ~opens).ravel()]
             value = log_partition - parameters @ observed + penalty * parameters @ parameters / 2
             return value, expected - observed + penalty * parameters

@@ -97,6 +97,11 @@ def _may_lack(n_shingles: Column, threshold: float) -> Column:
     return F.floor(n_shingles * (1 - threshold) + 1e-9)
 
 
+def _size_partition(n_shingles: Column) -> Column:
+    """The partition of items of this size, named by the largest size in it: a power of two."""
+    return F.pow(2, F.ceil(F.log2(n_shingles)))
+
+
 def _item_shingles(items: DataFrame, width: int) -> DataFrame:
     """One row per `item` and distinct `shingle`, with its `hash` and the item's `n_shingles`."""
     item = F.struct("item_id", F.xxhash64(corpus.text()).alias("text_key"))
@@ -114,8 +119,7 @@ def _item_shingles(items: DataFrame, width: int) -> DataFrame:
 def _sketch_index(item_shingles: DataFrame, threshold: float) -> DataFrame:
     """The `hash`es in each item's sketch, with the hits and the size that a document needs."""
     size = F.col("n_shingles")
-    partition_bound = F.pow(2, F.ceil(F.log2(size)))
-    sketch_length = F.least(size, _may_lack(partition_bound, threshold) + 1)
+    sketch_length = F.least(size, _may_lack(_size_partition(size), threshold) + 1)
     least_first = Window.partitionBy("item").orderBy(F.col("n_items") > TEMPLATE_ITEMS, "hash")
     return (
         with_group_totals(item_shingles, ["hash"], ["item"], n_items=(F.sum, F.lit(1)))

@@ -48,15 +48,15 @@ class OnePermutationMinHash:
 
     def likeness(self, one: Column, other: Column) -> Column:
         """The Jaccard similarity of two texts' shingles, from 0 to 1, judged by fingerprints."""
-        lowest_bits = sum(1 << shift for shift in range(0, 64, self.bits))
+        unsigned = sum(1 << shift for shift in range(0, 64, self.bits))
+        lowest_bits = int.from_bytes(unsigned.to_bytes(8), signed=True)
 
         def differing_bins(a: Column, b: Column) -> Column:
-            if self.bits == 1:
-                return F.bit_count(a.bitwiseXOR(b))
             shifted = (F.shiftrightunsigned(a.bitwiseXOR(b), shift) for shift in range(self.bits))
             return F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_long = F.zip_with(one, other, differing_bins)
+        differing = F.aggregate(per_long, F.lit(0), lambda total, count: total + count)
         chance = 2.0**-self.bits
         estimate = (1 - differing / self.bins - chance) / (1 - chance)
         return bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))

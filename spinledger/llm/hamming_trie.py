@@ -45,8 +45,10 @@ def _child_pairs(pairs: np.ndarray, ones: np.ndarray, budget: int) -> np.ndarray
         ]
     )
     a_low, a_high, b_low, b_high, errors = children
-    # The last test drops the mirror image of a pair, and a lone value paired with itself.
-    return children[:, (a_low < a_high) & (b_low < b_high) & (errors <= budget) & (a_low + 1 < b_high)]
+    both_exist = (a_low < a_high) & (b_low < b_high)
+    # This drops the mirror image of a pair, and a lone value paired with itself.
+    is_ordered = a_low + 1 < b_high
+    return children[:, both_exist & is_ordered & (errors <= budget)]
 
 
 def least_linked(n_values: int, links: Iterator[np.ndarray]) -> np.ndarray:

@@ -11,7 +11,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.llm import corpus
@@ -23,7 +23,7 @@ MIN_SCORE = 0.3
 
 # Bounds on the training sample.
 MAX_DOCUMENTS = 4_000
-MAX_LINES_PER_DOCUMENT = 500
+MAX_LINES = 150_000
 
 # Kinds of bytes whose share of a line is a feature. A byte counts for the first that has it.
 _BYTE_KINDS = [
@@ -128,21 +128,25 @@ class QualityModel:
         return map_pieces(docs.select(corpus.doc_id(), corpus.text_bytes()), work, schema)
 
     def _marginals(self, lines: _Lines) -> np.ndarray:
-        return self.chain.marginals(_with_neighbours(lines.own, lines.text), _opens(lines.text))
+        *weights, bias = np.split(self.chain.weights, _N_OWN_FEATURES * np.arange(1, 4))
+        sides = zip(weights, _neighbourhood(lines.text))
+        log_odds = sum(((lines.own @ side)[line] for side, line in sides), bias)
+        return self.chain.marginals(log_odds, _opens(lines.text))
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = MAX_DOCUMENTS,
-    max_lines: int = MAX_LINES_PER_DOCUMENT,
+    max_lines: int = MAX_LINES,
     penalty: float = 0.1,
 ) -> QualityModel:
     """Fit the model to `labels` (`doc_id`, `quality` 0 or 1), which each line inherits.
 
-    The sample is at most `max_documents` labelled documents, chosen by a hash of their id, less
-    those with over `max_lines` lines. Labels that are null, lack an id or contradict each other
-    are ignored. Without any labels, every line is good with probability one half.
+    The sample is whole labelled documents, taken in the order of a hash of their id until there
+    are `max_documents` or they would pass `max_lines`. One that alone has over a tenth of those
+    lines is passed over. Labels that are null, lack an id or contradict each other are ignored.
+    Without any labels, every line is good with probability one half.
     """
     shuffled = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (
@@ -161,17 +165,22 @@ def train(
         return [piece["doc_id"], piece["label"], own]
 
     labelled = docs.select(corpus.doc_id(), corpus.text_bytes()).join(F.broadcast(chosen), "doc_id")
+    n_lines = F.size("own") / _N_OWN_FEATURES
+    in_turn = Window.orderBy(*shuffled, "own").rowsBetween(Window.unboundedPreceding, 0)
     sample = (
         map_pieces(labelled, describe, "doc_id long, label long, own array<float>")
-        .where(F.size("own").between(1, max_lines * _N_OWN_FEATURES))
+        .where(n_lines.between(1, max_lines / 10))
         .orderBy(*shuffled, "own")
         .limit(max_documents)
+        .withColumn("n_lines", F.sum(n_lines).over(in_turn))
+        .where(F.col("n_lines") <= max_lines)
         .toArrow()
     )
     own = sample["own"].combine_chunks()
     text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy() // _N_OWN_FEATURES)
     mixed = _partly_mixed(text)
-    features = _with_neighbours(own.flatten().to_numpy().reshape(-1, _N_OWN_FEATURES)[mixed], text)
+    own = own.flatten().to_numpy().reshape(-1, _N_OWN_FEATURES)[mixed]
+    features = np.column_stack([*(own[line] for line in _neighbourhood(text)), np.ones(len(text))])
     line_labels = sample["label"].to_numpy()[text[mixed]]
     return QualityModel(ChainModel.fit(features, _opens(text), line_labels, penalty))
 
@@ -193,9 +202,7 @@ def _opens(chain: np.ndarray) -> np.ndarray:
     return np.diff(chain, prepend=-1) != 0
 
 
-def _with_neighbours(own: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Each line's features beside those of its neighbours. At either end it stands in for them."""
-    index = np.arange(len(text))
-    previous = index - ~_opens(text)
-    following = index + (np.diff(text, append=-1) == 0)
-    return np.column_stack([own, own[previous], own[following], np.ones(len(text))])
+def _neighbourhood(text: np.ndarray) -> list[np.ndarray]:
+    """Each line, the one before it and the one after. At a text's ends it stands in for them."""
+    line = np.arange(len(text))
+    return [line, line - ~_opens(text), line + (np.diff(text, append=-1) == 0)]

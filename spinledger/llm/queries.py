@@ -5,6 +5,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spinledger.llm import (
     bpe,
@@ -20,6 +21,7 @@ from spinledger.llm import (
 from spinledger.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, SecretScanner
 from spinledger.session import scratch_folder
 from spinledger.sources.dataset import Dataset
+from spinledger.sources.table import literal_rows
 
 END_ID = 2
 N_SHARDS = 8
@@ -69,7 +71,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base = F.filter("secrets", lambda secret: secret["kind"].isin(*BASE_KINDS))
-    return SecretScanner().scan(read_table(spark, data_dir, "documents")).select(
+    scanned = SecretScanner().scan(read_table(spark, data_dir, "documents"))
+    return scanned.select(
         "doc_id",
         *(count("kind", kind) for kind in BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -93,7 +96,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
-    return quality_model(spark, data_dir).score_documents(docs).select(
+    scored = quality_model(spark, data_dir).score_documents(docs)
+    return scored.select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -138,8 +142,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow or block each page. Pages that no rule fits are allowed."""
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
-    rules = spark.range(0, 1, 1, 1).select(F.inline(listed)).toDF("verdict", "host", "path")
+    rules = literal_rows(spark, URL_RULES, StructType.fromDDL(url_filter.RULE_SCHEMA))
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 

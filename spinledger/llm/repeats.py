@@ -89,7 +89,8 @@ def repeat_groups(
     pattern = F.xxhash64(*KEY, "shift").cast("decimal(20)")
     parts = with_group_totals(parts, ["part"], place, pattern=(F.sum, pattern))
     joined = _merged(parts, [*KEY, "pattern", "shift", "n_occurrences"]).drop("run")
-    return _extended(stage(joined), texts, min_length).distinct().select(
+    whole = _extended(stage(joined), texts, min_length).distinct()
+    return whole.select(
         _group_id(),
         (F.col("end") - F.col("start")).alias("length"),
         "n_occurrences",
@@ -186,12 +187,11 @@ class _Search:
                 found = self._outermost(index) if self.outermost_only else self._all(index)
                 yield as_columns((*names[segment], *rest) for segment, *rest in found)
 
-        # Rows that are repeated whole each supply their segments.
-        is_new = ~F.lag("digest").over(Window.partitionBy("anchor").orderBy("digest")).eqNullSafe(
-            F.col("digest")
-        )
-        ordered = segments.withColumn("is_new", is_new).where("is_new").sortWithinPartitions("anchor")
-        return map_batches(ordered, scan, "anchor long, digest long, start int, end int, part binary")
+        # A row that is repeated whole has supplied its segments more than once.
+        previous = F.lag("digest").over(Window.partitionBy("anchor").orderBy("digest"))
+        once = segments.withColumn("previous", previous).where("NOT previous <=> digest")
+        schema = "anchor long, digest long, start int, end int, part binary"
+        return map_batches(once.sortWithinPartitions("anchor"), scan, schema)
 
     def _all(self, index: EnhancedSuffixArray) -> Iterator[tuple]:
         for length, first, end in index.maximal_repeats(self.window):

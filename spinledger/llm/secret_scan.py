@@ -111,14 +111,14 @@ class SecretScanner:
     example_repositories: int = 5
 
     def findings(self, docs: DataFrame) -> DataFrame:
-        """One row per span: `doc_id`, the fields of `Candidate`, `value_hash`, counts, `verdict`."""
+        """Per span: `doc_id`, the `Candidate` fields, `value_hash`, its holders and `verdict`."""
         return self._findings(docs).select(corpus.id_of(), "secret.*").drop("rank")
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Every row's `doc_id` and its `findings` as an array `secrets`, by start and kind."""
-        return self._with_secrets(docs).select(
-            corpus.id_of(), F.coalesce("secrets", F.array()).alias("secrets")
-        )
+        secrets = F.sort_array(F.collect_list("secret")).alias("secrets")
+        scanned = corpus.with_findings(docs, self._findings(docs).groupBy(KEY).agg(secrets))
+        return scanned.select(corpus.id_of(), F.coalesce("secrets", F.array()).alias("secrets"))
 
     def redact(self, docs: DataFrame, keep_examples: bool = False) -> DataFrame:
         """All rows, with `MASK` in place of each value found. Other texts, and null, stay as is."""
@@ -135,10 +135,6 @@ class SecretScanner:
             .select("doc.*")
         )
 
-    def _with_secrets(self, docs: DataFrame) -> DataFrame:
-        secrets = F.sort_array(F.collect_list("secret")).alias("secrets")
-        return corpus.with_findings(docs, self._findings(docs).groupBy(KEY).agg(secrets))
-
     def _findings(self, docs: DataFrame) -> DataFrame:
         found = stage(self._candidates(docs))
         holders = (
@@ -189,8 +185,8 @@ class SecretScanner:
 
 
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def mask(text: str, cuts: list[list[int]]) -> str:
-        parts, reached = [], 0
+    def mask(data: bytes, cuts: list[list[int]]) -> str:
+        text, parts, reached = data.decode(errors="replace"), [], 0
         for start, end in sorted(cuts):
             if start >= reached:
                 parts += [text[reached:start], MASK]
@@ -198,4 +194,4 @@ def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return "".join([*parts, text[reached:]])
 
     pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([cuts and mask(data.decode(errors="replace"), cuts) for data, cuts in pairs], "str")
+    return pa.array([mask(data, cuts) if cuts else None for data, cuts in pairs], pa.string())

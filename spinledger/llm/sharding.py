@@ -137,13 +137,11 @@ def _feasible(line: _Line, n_shards: int, low: int, high: int, step: int) -> Dat
     falls_into = (line.cell(limit) == F.col("cell")) & limit.between(
         F.col("offset"), F.col("group_end") - 1
     )
+    with_new_cut = F.array_append("cuts", F.struct("offset", "position")).alias("cuts")
     for filled in range(1, n_shards + 1):
         groups = line.groups_between(filled * (low - line.largest_group), filled * high)
-        trials = (
-            groups.union(end_of_line)
-            .join(F.broadcast(trials), falls_into)
-            .select("capacity", F.array_append("cuts", F.struct("offset", "position")).alias("cuts"))
-        )
+        met = groups.union(end_of_line).join(F.broadcast(trials), falls_into)
+        trials = met.select("capacity", with_new_cut)
         if filled % _STEPS_PER_CHECKPOINT == 0:
             trials = checkpoint(trials)
     return trials.where(reached == line.n_bytes)

@@ -63,8 +63,10 @@ def near_duplicates(
     """
     prints = _fingerprints(docs, shingle_words)
     groups = join_side(_groups(prints, max_distance).select("fingerprint", "first.doc_key"))
-    return prints.select(corpus.id_of(), "fingerprint").join(groups, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce(corpus.id_of(), "doc_id").alias("component_id")
+    return (
+        prints.select(corpus.id_of(), "fingerprint")
+        .join(groups, "fingerprint", "left")
+        .select("doc_id", "fingerprint", F.coalesce(corpus.id_of(), "doc_id").alias("component_id"))
     )
 
 

@@ -43,7 +43,8 @@ def cut(data: bytes, window: int, anchor_length: int) -> Iterator[tuple[int, int
             step = min(covered, reach - covered)
             anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
         starts = _segment_starts(hashes, anchors, reach)
-        for (start, end), anchor in zip(pairwise([*starts, len(anchors)]), anchors[starts].tolist()):
+        ends = [*starts[1:], len(anchors)]
+        for start, end, anchor in zip(starts, ends, anchors[starts].tolist()):
             yield base + start, anchor, block[start : end + window - 1]
 
 

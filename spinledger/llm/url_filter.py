@@ -120,5 +120,6 @@ def _with_depths(prefixes: DataFrame) -> DataFrame:
     """Add each distinct prefix's `depth`: the intervals opened before its own and not closed."""
     closing = prefixes.select(F.concat("key", F.lit(_BEYOND)).alias("key"), F.lit(-1).alias("step"))
     bounds = prefixes.withColumn("step", F.lit(1)).unionByName(closing, allowMissingColumns=True)
-    swept = accumulate_before(balanced_slices(bounds, ["key"]), [], ["key"], {"depth": F.col("step")})
+    sliced = balanced_slices(bounds, ["key"])
+    swept = accumulate_before(sliced, [], ["key"], sums={"depth": F.col("step")})
     return swept.where(F.col("step") == 1).select("key", "value", "depth")

@@ -14,8 +14,8 @@ from spinledger.llm.vocabulary import Vocabulary, read_definition
 from tests.compare import in_order, rows
 from tests.llm.samples import documents, odd_rows, stored_rows, with_clashing_columns
 
-AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'", "'s", "'ll", "'re", "'T", "l", "e", "a", "é"]
-AWKWARD += ["1", "½", "!", "😀", "\u0301", "<|endoftext|>", "<|", "the", "aaa", "...", "\x00"]
+AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'", "'s", "'ll", "'re", "'T", "l", "e", "a"]
+AWKWARD += ["é", "1", "½", "!", "😀", "\u0301", "<|endoftext|>", "<|", "the", "aaa", "...", "\x00"]
 
 
 @pytest.fixture(scope="module")

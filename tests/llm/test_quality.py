@@ -39,8 +39,9 @@ def test_forward_backward_agrees_with_summing_over_all_labellings():
         log_partition += np.log(weights.sum())
 
     opens = np.concatenate([np.arange(len(features)) == 0 for features in chains])
-    assert chain.marginals(np.vstack(chains), opens) == pytest.approx(marginals)
-    assert chain.forward_backward(np.vstack(chains), opens)[1] == pytest.approx(log_partition)
+    log_odds = np.vstack(chains) @ chain.weights
+    assert chain.marginals(log_odds, opens) == pytest.approx(marginals)
+    assert chain.forward_backward(log_odds, opens)[1] == pytest.approx(log_partition)
 
 
 def test_the_score_is_the_length_weighted_mean_of_the_lines(spark, model):
@@ -48,7 +49,8 @@ def test_the_score_is_the_length_weighted_mean_of_the_lines(spark, model):
     docs = documents(spark, [(1, "\n".join(line.replace("\n", " ") for line in lines))])
     numbers, sizes, good, labels = zip(*(row[1:] for row in rows(model.label_lines(docs))))
     assert (numbers, labels) == ((0, 1, 3, 4), (True, True, False, True))
-    assert rows(model.score_documents(docs)) == [(1, pytest.approx(np.average(good, weights=sizes)))]
+    mean = np.average(good, weights=sizes)
+    assert rows(model.score_documents(docs)) == [(1, pytest.approx(mean))]
 
 
 def test_odd_rows_all_get_a_score(spark, model):

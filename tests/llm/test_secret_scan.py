@@ -17,7 +17,8 @@ COPIED_WORD = "h4Gt8Yw2Kq6Jz9Xs5Fd7Nm"
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-FRAGMENTS = ["token", "API_KEY", "ſecret", "PassWd", "=", ": ", "'", " ", "AKIA", "😀", "abc", "Z" * 8]
+FRAGMENTS = ["token", "API_KEY", "ſecret", "PassWd", "=", ": ", "'", " ", "AKIA", "😀", "abc"]
+FRAGMENTS += ["token=", "01234567", "ZZZZZZZZ"]
 
 
 def base_spans(text: str) -> list[tuple]:
@@ -31,7 +32,7 @@ def base_spans(text: str) -> list[tuple]:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "token=", "01234567"]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_base_spans_follow_their_patterns(text):
     found = [(c.kind, c.start, c.end) for c in candidates(text.encode()) if c.kind in BASE_KINDS]
     assert sorted(found) == sorted(base_spans(text))

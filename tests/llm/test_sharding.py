@@ -26,13 +26,14 @@ def brute_force(given_rows, n_shards) -> list[tuple]:
             shards[-1] += members
             load += size
         if len(shards) <= n_shards:
-            return sorted((*r, s, slot) for s, held in enumerate(shards) for slot, r in enumerate(held))
+            slots = enumerate(map(enumerate, shards))
+            return sorted((*row, shard, slot) for shard, held in slots for slot, row in held)
 
 
 @pytest.mark.parametrize("n_shards, halvings", [(1, 12), (3, 3), (12, 12)])
 def test_cuts_are_those_of_the_least_capacity(spark, n_shards, halvings):
     chance = random.Random(n_shards)
-    given_rows = [(doc_id, "é" * chance.randrange(150)) for doc_id in chance.sample(range(999), 200)]
+    given_rows = [(i, "é" * chance.randrange(150)) for i in chance.sample(range(999), 200)]
     found = shard_documents(documents(spark, given_rows), n_shards, halvings_per_pass=halvings)
     assert rows(found) == brute_force(given_rows, n_shards)
 
