@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets and recount `n_chars` of the masked texts. All rows stay, and null stays null."""
+    """Mask secrets and recount those texts' `n_chars`. All rows stay, and null stays null."""
     recounted = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return SecretScanner().redact(docs).withColumn("n_chars", recounted)
 
