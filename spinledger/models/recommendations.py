@@ -55,7 +55,8 @@ def recommend(history: DataFrame, places: int = 10, depth: int = FIRST_DEPTH) ->
         )
     )
     chart = _chart(played, n_played)
-    scores = _deciding_scores(stage(_cues(played, places)), stage(_links(steps, chart)), places, depth)
+    cues, links = stage(_cues(played, places)), stage(_links(steps, chart))
+    scores = _deciding_scores(cues, links, places, depth)
     best_first = [F.desc("score"), "chart_place"]
     best = top_per_group(scores, ["listener_id", "method"], best_first, places)
     named = attach(best, chart.select("chart_place", "track_id"), ["chart_place"], ["listener_id"])
@@ -188,7 +189,8 @@ def _bounds(reached: DataFrame, open_cues: DataFrame, places: int) -> DataFrame:
     """
     leaders = top_per_group(reached, ["listener_id"], [F.desc("so_far")], places)
     bars = leaders.groupBy("listener_id").agg(F.expr("min(so_far) AS bar"), F.expr("count(*) AS n"))
-    floors = reached.where("on_chart").groupBy("listener_id").agg(F.expr("min(popularity) AS floor"))
+    charted = reached.where("on_chart")
+    floors = charted.groupBy("listener_id").agg(F.expr("min(popularity) AS floor"))
     slacks = open_cues.groupBy("listener_id").agg(F.expr("sum(taste * chance) AS slack"))
     return (
         bars.join(floors, "listener_id")
@@ -204,9 +206,8 @@ def _bounds(reached: DataFrame, open_cues: DataFrame, places: int) -> DataFrame:
 
 def _completed(contenders: DataFrame, open_cues: DataFrame, unread: DataFrame) -> DataFrame:
     """The contenders' personal scores, after looking up the `unread` links that lead to them."""
-    asked = attach(
-        contenders.select(_TRACK), open_cues.drop("chance"), ["listener_id"], ["chart_place"], "inner"
-    )
+    cues = open_cues.drop("chance")
+    asked = attach(contenders.select(_TRACK), cues, ["listener_id"], ["chart_place"], "inner")
     link = [*_CUE, "chart_place"]
     answers = attach(asked, unread.select(*link, "chance"), link, ["listener_id"], "inner")
     return (

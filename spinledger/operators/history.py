@@ -70,7 +70,8 @@ def dedupe_into_ranges(candidates: DataFrame, partition: Column) -> DataFrame:
     """
     crowded = is_crowded(candidates, PLAY_KEY)
     if crowded is not None:
-        candidates = candidates.where(~crowded).union(dedupe_by_precedence(candidates.where(crowded)))
+        thinned = dedupe_by_precedence(candidates.where(crowded))
+        candidates = candidates.where(~crowded).unionByName(thinned)
     ranges = candidates.withColumn("_label", partition).repartitionByRange(
         F.desc("_label"), F.desc("played_at"), "listener_id"
     )
@@ -128,7 +129,7 @@ def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def compare_histories(before: DataFrame, after: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per listener: their plays before and after an update, and how many changed or are described."""
+    """Per listener: plays before and after an update, and how many changed or are described."""
     described = tracks.select("track_id", F.lit(True).alias("is_described")).dropna()
     play = F.struct(*HISTORY_COLUMNS)
     instant = F.struct("played_at").alias("instant")

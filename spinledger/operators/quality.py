@@ -32,7 +32,8 @@ def check_not_null(rows: DataFrame, columns: Sequence[str] = REQUIRED_IN_HISTORY
 def data_dictionary(
     described: DataFrame, rows: DataFrame, tested: Sequence[str] = REQUIRED_IN_HISTORY
 ) -> DataFrame:
-    """Add to `Database.describe` which columns are `tested`, and in how many `rows` each is filled."""
+    """Add to `Database.describe` which columns are `tested`, and how many `rows` fill each."""
     filled = rows.agg(F.array(F.count("*"), *map(F.count, rows.columns))).scalar()
-    is_tested = (F.col("position") > 0) & F.col("name").isin(*tested)
-    return described.withColumns({"tested_not_null": is_tested, "n_filled": filled[F.col("position")]})
+    position = F.col("position")
+    is_tested = (position > 0) & F.col("name").isin(*tested)
+    return described.withColumns({"tested_not_null": is_tested, "n_filled": filled[position]})

@@ -100,7 +100,8 @@ def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
     ordered = number_within(frequent, ["set_id"], ["frequency", "token"]).selectExpr(
         "set_id", "size", "token", "size - position AS rest"
     )
-    listed = stage(number_within(ordered.where(f"rest >= {min_shared}"), ["token"], ["size", "set_id"]))
+    early = ordered.where(F.col("rest") >= min_shared)
+    listed = stage(number_within(early, ["token"], ["size", "set_id"]))
     probes = listed.selectExpr(
         "set_id AS set_a", "size AS size_a", "rest AS rest_a", "token", "position AS own"
     )

@@ -14,7 +14,7 @@ from spinledger.plans.loading import Loader, export_loader, play_loader
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import stage
 from spinledger.sources.archive import without_keys
-from spinledger.sources.objects import spread
+from spinledger.sources.objects import read_objects, spread
 
 _ITEMS = "items"
 
@@ -22,7 +22,14 @@ _ITEMS = "items"
 _CONTINUED = "#items-from-"
 
 
-def archive_responses(warehouse: Warehouse, responses: DataFrame, max_items: int = PAGE_SIZE) -> int:
+def archive_response_folder(warehouse: Warehouse, folder: str) -> int:
+    """`archive_responses` for the objects at a location."""
+    return archive_responses(warehouse, read_objects(warehouse.spark, folder))
+
+
+def archive_responses(
+    warehouse: Warehouse, responses: DataFrame, max_items: int = PAGE_SIZE
+) -> int:
     """Archive every item of the raw poll responses as it is, in batches of up to `max_items`.
 
     Unreadable responses are quarantined, and archived too so that a reload accounts for them.

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from spinledger.functions.names import is_track_document
 from spinledger.functions.times import instant
 from spinledger.operators import tracks
+from spinledger.operators.joins import join_side
 from spinledger.operators.lookup import OK, WAVE_SIZE, Lookup, as_documents
 from spinledger.operators.ordering import number_rows
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import counted, run_together, stage
+from spinledger.session import checkpoint, counted, run_together, stage
 from spinledger.sources.objects import read_objects
 from spinledger.sources.table import BatchId
 
@@ -63,27 +64,49 @@ def enrich_tracks(
     log.info("%d track ids are archived already and %d are pending", n_fetched, n_pending)
     if not n_pending and not restart:
         return EnrichmentSummary(n_fetched, 0, 0, 0)
+    waves = islice(_waves(queue, n_pending, wave_size or _wave_size(lookup)), max_waves)
+    counts = _run(warehouse, waves, lookup, restart, fetched_at)
+    return EnrichmentSummary(n_fetched, n_pending, *counts)
 
+
+def enrich_few_tracks(warehouse: Warehouse, requests: DataFrame, lookup: Lookup) -> None:
+    """`enrich_tracks` for a stream's batch: the archive's names are not counted or shuffled."""
+    _apply_last_wave(warehouse)
+    requests = checkpoint(requests)
+    fetched = tracks.fetched_ids(warehouse.track_archive.names())
+    wanted = fetched.join(join_side(requests), "track_id", "left_semi")
+    queue, n_pending = counted(tracks.pending(requests, wanted))
+    if n_pending:
+        _run(warehouse, _waves(queue, n_pending, _wave_size(lookup)), lookup)
+
+
+def compact_track_archive(warehouse: Warehouse, folder: str) -> int:
+    """Pack the track documents in `folder` into the archive, unless they are there already."""
+    documents = read_objects(warehouse.spark, folder).where(is_track_document(F.col("object_key")))
+    return warehouse.track_archive.add_missing(documents)
+
+
+def _run(
+    warehouse: Warehouse,
+    waves: Iterator[DataFrame],
+    lookup: Lookup,
+    restart: bool = False,
+    fetched_at: datetime | None = None,
+) -> tuple[int, int]:
+    """Look up and store one wave after another; return the tracks archived and those not."""
     marks = {"run_no": F.lit(_last_run_no(warehouse) + 1)}
     if fetched_at:
         marks["fetched_at"] = instant(fetched_at)
-    waves = _waves(queue, n_pending, wave_size or getattr(lookup, "wave_size", WAVE_SIZE))
     n_asked = n_archived = 0
-    for number, wave in enumerate(islice(waves, max_waves), 1):
+    for number, wave in enumerate(waves, 1):
         writer = _REPLACING if restart and number == 1 else _ADDING
         batch = BatchId(writer, warehouse.last_wave.version().number)
         outcomes = lookup(wave).withColumns(marks | {"wave": F.lit(number)})
         n_asked += warehouse.last_wave.replace(outcomes, batch)
         n_archived += _apply_last_wave(warehouse)
-    if n_asked > n_archived:
-        log.warning("%d lookups failed; see %s", n_asked - n_archived, warehouse.failed_lookups.root)
-    return EnrichmentSummary(n_fetched, n_pending, n_archived, n_asked - n_archived)
-
-
-def compact_track_archive(warehouse: Warehouse, folder: str) -> int:
-    """Pack the track documents in `folder` into the archive, unless they are there already."""
-    documents = read_objects(warehouse.spark, folder).where(is_track_document(F.col("object_key")))
-    return warehouse.track_archive.add_missing(documents)
+    if n_failed := n_asked - n_archived:
+        log.warning("%d lookups failed; see %s", n_failed, warehouse.failed_lookups.root)
+    return n_archived, n_failed
 
 
 def _apply_last_wave(warehouse: Warehouse) -> int:
@@ -110,8 +133,13 @@ def _apply_last_wave(warehouse: Warehouse) -> int:
 
 
 def _last_run_no(warehouse: Warehouse) -> int:
-    newest = warehouse.lookup_log.folders()[-1:]
-    return warehouse.lookup_log.read_folders(newest).agg(F.max("run_no")).first()[0] if newest else 0
+    table = warehouse.lookup_log
+    newest = table.folders()[-1:]
+    return table.read_folders(newest).agg(F.max("run_no")).first()[0] if newest else 0
+
+
+def _wave_size(lookup: Lookup) -> int:
+    return getattr(lookup, "wave_size", WAVE_SIZE)
 
 
 def _waves(queue: DataFrame, size: int, wave_size: int) -> Iterator[DataFrame]:

@@ -82,7 +82,8 @@ class Loader:
             objects = objects.unionByName(self.archive.named(others))
 
         def replace(rows: DataFrame) -> int:
-            return self.table.replace(rows.unionByName(self.adopted.read()) if self.adopted else rows)
+            whole = rows.unionByName(self.adopted.read()) if self.adopted else rows
+            return self.table.replace(whole)
 
         with cached(self.parse(self.owned(objects))) as parsed:
             if strict:
@@ -131,10 +132,11 @@ class Loader:
     def _add(self, objects: DataFrame, batch: BatchId) -> LoadSummary:
         """Load the objects that were never reported, or that have found an owner since."""
         if self.report.partitions():
-            repeats = self._reported().join(objects.select("object_key", "listener_id"), "object_key")
+            repeats = self._reported().join(objects.drop("body"), "object_key")
             done = repeats.where((F.col("status") != records.UNOWNED) | F.isnull("listener_id"))
             objects = objects.join(join_side(done.select("object_key")), "object_key", "left_anti")
-        write = partial(self.table.merge, combine=self.combine) if self.combine else self.table.append
+        table = self.table
+        write = partial(table.merge, combine=self.combine) if self.combine else table.append
         with cached(self.parse(objects)) as parsed:
             return self._store(parsed, partial(write, batch=batch), batch=batch)
 

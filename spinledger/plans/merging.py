@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 def rebuild_history(warehouse: Warehouse, exported: DataFrame, polled: DataFrame) -> list[Row]:
     """Replace the merged history, test it and return the three results. No row is dropped."""
-    return _report_tests(warehouse, store_history(warehouse, history.union_sources(exported, polled)))
+    results = store_history(warehouse, history.union_sources(exported, polled))
+    return _report_tests(warehouse, results)
 
 
 def store_history(warehouse: Warehouse, candidates: DataFrame) -> list[Row]:
@@ -37,24 +38,22 @@ def store_history(warehouse: Warehouse, candidates: DataFrame) -> list[Row]:
 
 
 def merge_stored_plays(warehouse: Warehouse) -> list[Row]:
-    """Rebuild the history from the warehouse's two play tables; return its test results."""
-    exported, polled = warehouse.historical_plays, warehouse.recent_plays
-    folders = exported.folders() + polled.folders()
-    results = rebuild_history(warehouse, exported.read(), polled.read())
+    """Rebuild the history from the warehouse's tables of plays, and return its test results."""
+    candidates, folders = _stored_candidates(warehouse, set())
+    results = store_history(warehouse, candidates)
     _mark_merged(warehouse, folders)
-    return results
+    return _report_tests(warehouse, results)
 
 
 def merge_new_plays(warehouse: Warehouse, change_log: Table | None = None) -> None:
-    """Bring into the history what the two play tables have gained since they were last merged.
+    """Bring into the history what the tables of plays have gained since they were last merged.
 
     Stored files never change, so the gain is whatever lies in folders not merged yet.
     """
     merged = {row.folder for row in warehouse.merged_folders.read().collect()}
-    folders = {table: table.folders() for table in (warehouse.historical_plays, warehouse.recent_plays)}
-    gains = (table.read_folders(sorted(set(own) - merged)) for table, own in folders.items())
-    upsert_history(warehouse.all_plays, history.union_sources(*gains), change_log)
-    _mark_merged(warehouse, [folder for own in folders.values() for folder in own])
+    candidates, folders = _stored_candidates(warehouse, merged)
+    upsert_history(warehouse.all_plays, candidates, change_log)
+    _mark_merged(warehouse, folders)
 
 
 def check_history(warehouse: Warehouse) -> list[Row]:
@@ -102,6 +101,16 @@ def publish_history(
     database.publish(name, model, kind, schemas.HISTORY_DESCRIPTION, schemas.HISTORY_COLUMN_NOTES)
 
 
+def _stored_candidates(warehouse: Warehouse, skipped: set[str]) -> tuple[DataFrame, list[str]]:
+    """The stored plays outside the `skipped` folders, and all folders that hold stored plays."""
+    tables = warehouse.historical_plays, warehouse.recent_plays, warehouse.streamed_plays
+    folders = [table.folders() for table in tables]
+    exported, polled, streamed = (
+        table.read_folders(sorted(set(own) - skipped)) for table, own in zip(tables, folders)
+    )
+    return history.union_sources(exported, polled.unionByName(streamed)), sum(folders, [])
+
+
 def _report_tests(warehouse: Warehouse, results: list[Row]) -> list[Row]:
     table = warehouse.history_checks
     table.replace(literal_rows(warehouse.spark, results, table.schema))

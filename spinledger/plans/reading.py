@@ -47,7 +47,7 @@ def read_near(table: Table, rows: DataFrame, column: str = "played_at") -> tuple
         .agg(F.min(hour).alias("first"), F.max(hour).alias("last"), F.count("*").alias("n_rows"))
         .collect()
     )
-    hours = {hour for day in days if day.first is not None for hour in range(day.first, day.last + 1)}
+    hours = {n for day in days if day.first is not None for n in range(day.first, day.last + 1)}
     ranges = (
         (time >= F.timestamp_seconds(F.lit(start * 3600)))
         & (time < F.timestamp_seconds(F.lit(end * 3600)))

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.operators.owners import with_owners
@@ -46,15 +45,13 @@ class Warehouse:
         members = vars(Warehouse).items()
         return [getattr(self, name) for name, kind in members if isinstance(kind, cached_property)]
 
-    def play_layout(self) -> Layout:
-        """The layout of tables of plays that late plays are merged into."""
-        return by_time("played_at", self.period).by_listener(self.listener_buckets)
-
     def owned(self, objects: DataFrame) -> DataFrame:
         """Give raw objects without a listener their folder's owner, or else the sole listener."""
         if self.folder_owners.partitions():
             objects = with_owners(objects, self.folder_owners.read())
-        return objects.withColumn("listener_id", F.coalesce("listener_id", F.lit(self.sole_listener)))
+        if self.sole_listener is None:
+            return objects
+        return objects.fillna({"listener_id": self.sole_listener})
 
     @cached_property
     def folder_owners(self) -> Table:
@@ -96,6 +93,11 @@ class Warehouse:
         """One row per play per poll that saw it."""
         return self.table("recent_plays", schemas.RECENT_PLAYS, by_time("played_at", self.period))
 
+    @cached_property
+    def streamed_plays(self) -> Table:
+        """The polled plays that a stream has merged straight into the history."""
+        return self.table("raw/streamed_plays", schemas.RECENT_PLAYS)
+
     @cached_property
     def historical_plays(self) -> Table:
         """One row per exported record."""
@@ -105,7 +107,8 @@ class Warehouse:
     @cached_property
     def all_plays(self) -> Table:
         """The merged history, newest first."""
-        return self.table("all_plays", schemas.ALL_PLAYS, self.play_layout())
+        layout = by_time("played_at", self.period).by_listener(self.listener_buckets)
+        return self.table("all_plays", schemas.ALL_PLAYS, layout)
 
     @cached_property
     def all_tracks(self) -> Table:

@@ -95,9 +95,9 @@ def archive_play_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_whole_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every item of the raw poll responses whole, and read back fields that no table has."""
+    """Archive the raw poll responses' items whole, and read back fields that no table has."""
     warehouse = new_warehouse(spark)
-    archiving.archive_responses(warehouse, Dataset(spark, data_dir).objects("play_batches"))
+    archiving.archive_response_folder(warehouse, Dataset(spark, data_dir).location("play_batches"))
     fields = decode_json(F.col("item"), "struct<played_at string, context struct<type string>>")
     return (
         archiving.archived_items(warehouse)

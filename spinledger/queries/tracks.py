@@ -133,12 +133,11 @@ def resume_track_backfill(spark: SparkSession, data_dir: str, n_waves: int = 4)
     """Look up the pending tracks in waves, stop half-way, resume, and return the lookup log."""
     data = Dataset(spark, data_dir)
     warehouse, requests = _archive_and_requests(spark, data_dir)
-    n_pending = tracks.pending(requests, tracks.fetched_ids(warehouse.track_archive.names())).count()
+    fetched = tracks.fetched_ids(warehouse.track_archive.names())
+    size = math.ceil(tracks.pending(requests, fetched).count() / n_waves)
     service = catalog_service(data.table("track_catalog"), pause=0.0)
     for max_waves in (n_waves // 2, None):
-        enrichment.enrich_tracks(
-            warehouse, requests, service, wave_size=math.ceil(n_pending / n_waves), max_waves=max_waves
-        )
+        enrichment.enrich_tracks(warehouse, requests, service, wave_size=size, max_waves=max_waves)
     documents = _with_document(
         warehouse.track_archive.read().dropna(subset="requested_id"),
         F.col("requested_id").alias("track_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spinledger import schemas
 from spinledger.operators.joins import join_side
 from spinledger.session import counted, run_together
-from spinledger.sources.table import Table, Version, no_rows
+from spinledger.sources.table import Table, no_rows
 
 NAME_COLUMNS = ("object_key", "requested_id")
 
@@ -30,12 +30,6 @@ class Archive(Table):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.RAW_OBJECTS)
 
-    def location(self) -> str:
-        """The archive's folder for a loader to read, set up as an empty archive if it is new."""
-        if self.version().number == 0:
-            self._publish(Version(number=1))
-        return self.root
-
     def names(self) -> DataFrame:
         """The name of every object, and the id asked for where a lookup stored it."""
         return self._index().select(*NAME_COLUMNS)
@@ -90,7 +84,7 @@ def without_keys(objects: DataFrame, known: DataFrame) -> DataFrame:
 
     Names are compared first, so the bodies meet only the few that match and stay in place.
     """
-    repeats = known.select("object_key").join(objects.select("object_key"), "object_key", "left_semi")
+    repeats = known.select("object_key").join(objects, "object_key", "left_semi")
     return objects.join(join_side(repeats), "object_key", "left_anti")
 
 

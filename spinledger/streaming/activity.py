@@ -46,8 +46,12 @@ _VISIT = ["listener_id", "hour_start"]
 
 
 def live_tables(warehouse: Warehouse) -> dict[str, Table]:
-    """The running summaries and their ledgers, by their names below `live/`."""
-    plays, buckets = warehouse.play_layout(), warehouse.buckets
+    """The running summaries and their ledgers, by their names below `live/`.
+
+    Every batch reads ledgers and sessions, so they are kept by day whatever the warehouse's period.
+    """
+    plays = by_time("played_at", "day").by_listener(warehouse.listener_buckets)
+    buckets = warehouse.buckets
     shapes = {
         "track_play_counts": (TRACK_COUNTS, by_key("track_id", buckets)),
         "hourly_activity": (HOURLY_ACTIVITY, by_time("hour_start", "month")),
@@ -158,7 +162,7 @@ def _with_ledger(warehouse: Warehouse, name: str) -> tuple[Table, Table]:
 
 
 def _session_layout(warehouse: Warehouse) -> Layout:
-    by_end = by_time("ended_at", warehouse.period)
+    by_end = by_time("ended_at", "day")
     is_long = micros_between("started_at", "ended_at") > micros(LONG_SESSION)
     label = F.when(is_long, "long").otherwise(by_end.partition)
     layout = replace(by_end, name=f"{by_end.name} unless over {LONG_SESSION}", partition=label)

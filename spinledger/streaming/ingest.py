@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from spinledger import schemas
 from spinledger.operators import batches, history
 from spinledger.operators.lookup import Lookup, lookup_requests
-from spinledger.plans.enrichment import enrich_tracks
+from spinledger.plans.enrichment import enrich_few_tracks
 from spinledger.plans.loading import Loader, export_loader, play_loader, track_loader
 from spinledger.plans.merging import upsert_history
 from spinledger.plans.warehouse import Warehouse
+from spinledger.session import run_together
 from spinledger.sources.objects import is_table, stream_objects, stream_table
 from spinledger.sources.table import BatchId
 from spinledger.streaming.runner import TableStream
@@ -44,10 +45,17 @@ def ingest_tracks(warehouse: Warehouse, objects: DataFrame) -> TableStream:
 
 
 def merge_polled_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
-    """Merge polled plays into the stored history, however late or often they come."""
+    """Merge polled plays into the stored history, however late or often they come.
 
-    def merge(polled: DataFrame, _: BatchId) -> None:
-        upsert_history(warehouse.all_plays, history.polled_candidates(polled))
+    They are also kept in `streamed_plays`, so that a rebuild of the history includes them.
+    """
+
+    def merge(polled: DataFrame, batch: BatchId) -> None:
+        run_together(
+            polled.sparkSession,
+            lambda: warehouse.streamed_plays.append(polled, batch),
+            lambda: upsert_history(warehouse.all_plays, history.polled_candidates(polled)),
+        )
 
     return TableStream("merge", plays, merge, warehouse.all_plays, owns_rows=False)
 
@@ -59,7 +67,7 @@ def enrich_new_tracks(warehouse: Warehouse, plays: DataFrame, lookup: Lookup) ->
     """
 
     def enrich(polled: DataFrame, _: BatchId) -> None:
-        enrich_tracks(warehouse, lookup_requests(polled), lookup)
+        enrich_few_tracks(warehouse, lookup_requests(polled), lookup)
 
     return TableStream("enrich", plays, enrich, warehouse.track_archive, owns_rows=False)
 

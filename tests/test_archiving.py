@@ -27,15 +27,16 @@ def test_every_beginning_of_a_body_gives_exactly_its_whole_records(records, othe
     texts = [json.dumps(record, indent=1) for record in records]
     opening = f'{{"x": {json.dumps(other)}, "items": ['
     body = f'{opening}{" ,".join(texts)}], "y": {json.dumps(other)}}}'
+    ends = [len(opening + " ,".join(texts[: n + 1])) for n in range(len(texts))]
     for length in range(len(body) + 1):
-        whole = [t for n, t in enumerate(texts) if len(opening + " ,".join(texts[: n + 1])) <= length]
+        whole = [text for text, end in zip(texts, ends) if end <= length]
         assert is_cut(body[:length]) == (length < len(body))
         assert elements(body[:length], "items") == whole
 
 
 def test_damage_other_than_a_cut_is_no_cut():
-    damaged = ['[{"a": 1}] x', '[{"a": 1},, {', "[NaN, {", '[{"a": 01', '["\\q', '["a\n', "[tx", "{}{"]
-    assert not any(map(is_cut, damaged))
+    damaged = ['[{"a": 1}] x', '[{"a": 1},, {', "[NaN, {", '[{"a": 01', '["\\q', '["a\n']
+    assert not any(map(is_cut, [*damaged, "[tx", "{}{"]))
 
 
 def test_only_intact_usable_records_of_cut_files_are_salvaged(spark, warehouse):

@@ -174,7 +174,8 @@ def test_an_update_stopped_at_every_stage_loses_and_repeats_nothing(spark, wareh
     catalog = frame(spark, schemas.TRACK_CATALOG, [(i, None, track(i)) for i in ("T1", "T2", "T3")])
     polling.enrol_listeners(warehouse, frame(spark, schemas.POLL_CURSORS, [(7, "0", "0")]))
 
-    for stop_at, polled in [("reports/play_batches", feed), ("all_plays", None), ("all_tracks", None)]:
+    stops = {"reports/play_batches": feed, "all_plays": None, "all_tracks": None}
+    for stop_at, polled in stops.items():
         with stopped_before_commit(stop_at):
             update_warehouse(warehouse, polled, batches, exports, CatalogLookup(catalog))
     summary = update_warehouse(warehouse, None, batches, exports, CatalogLookup(catalog))

@@ -132,7 +132,8 @@ def test_personal_scores_equal_brute_force_over_all_links(spark, datasets):
         for key in (track_id, (listener, track_id)):
             artists[key].update([artist] if artist else [])
     for (listener, at, one, _), (same, then, other, _) in pairwise(plays):
-        if listener == same and then - at <= timedelta(minutes=30) and one and other and one != other:
+        in_session = listener == same and then - at <= timedelta(minutes=30)
+        if in_session and one and other and one != other:
             beside[one][other].add(listener)
             beside[other][one].add(listener)
     audience, by_artist = Counter(track_id for _, track_id in counts), defaultdict(dict)

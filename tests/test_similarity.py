@@ -64,7 +64,8 @@ def test_similar_listeners_are_all_true_and_nearly_complete(spark, data_root):
 def neighbours(spark, points: np.ndarray, k: int, **options) -> np.ndarray:
     lists = pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1])
     ids = pa.array(np.arange(len(points))).cast("str")
-    vectors = spark.createDataFrame(pa.table({"id": ids, "vector": lists.cast(pa.list_(pa.float32()))}))
+    table = pa.table({"id": ids, "vector": lists.cast(pa.list_(pa.float32()))})
+    vectors = spark.createDataFrame(table)
     found = nearest_vectors(vectors, k, **options).selectExpr("int(id)", "place", "int(neighbour)")
     ordered = found.toArrow().sort_by([("id", "ascending"), ("place", "ascending")])
     return ordered["neighbour"].to_numpy().reshape(len(points), k)

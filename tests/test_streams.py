@@ -148,13 +148,13 @@ def test_a_late_play_bridges_sessions_across_months_and_spares_the_rest(warehous
         return rows(stream.catch_up(), "started_at", "ended_at", "n_plays")
 
     assert len(land("early.parquet", *times)) == 4
-    others = stream.table.folders(["2024-01-01", "2024-06-01"])
+    others = stream.table.folders(["2024-01-10", "2024-06-01"])
     assert land("late.parquet", utc("2024-04-01T00:10"), times[1]) == [
         (times[0], times[0], 1),
         (times[1], times[2], 3),
         (times[3], times[3], 1),
     ]
-    assert stream.table.folders(["2024-01-01", "2024-06-01"]) == others
+    assert len(others) == 2 and stream.table.folders(["2024-01-10", "2024-06-01"]) == others
 
 
 @pytest.mark.parametrize(
