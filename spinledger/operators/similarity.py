@@ -21,7 +21,8 @@ MISS_CHANCE = 0.02
 _HASHES_PER_BAND = 4
 _TOKENS_PER_PART = 4_096
 _SETS_PER_PAGE = 64
-_SEED_TOKENS = 3
+_SEED_TOKENS = 8
+_BITMAP_WORDS = 4
 _PAIR = ["set_a", "size_a", "set_b", "size_b"]
 
 
@@ -95,24 +96,24 @@ def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
     first met at a token shares at most the tokens from there on (Xiao et al., 2009), so it can
     only clear the bar up to some size. Each token lists its sets smallest first and is read just
     that far. Even a token that every set has therefore brings each of them only a few partners.
+    Most of those are ruled out on the spot by small bitmaps of both sets (Sandes et al., 2020).
     """
     frequent = with_group_totals(sized, ["token"], ["set_id"], frequency=(F.sum, F.lit(1)))
-    ordered = number_within(frequent, ["set_id"], ["frequency", "token"]).selectExpr(
-        "set_id", "size", "token", "size - position AS rest"
+    early = (
+        number_within(frequent, ["set_id"], ["frequency", "token"])
+        .selectExpr("set_id", "size", "token", "size - position AS rest")
+        .where(F.col("rest") >= min_shared)
     )
-    early = ordered.where(F.col("rest") >= min_shared)
-    listed = stage(number_within(early, ["token"], ["size", "set_id"]))
+    lists = number_within(early, ["token"], ["size", "set_id"])
+    listed = stage(attach(lists, _bitmaps(sized), ["set_id"], ["token"]))
     probes = listed.selectExpr(
-        "set_id AS set_a", "size AS size_a", "rest AS rest_a", "token", "position AS own"
-    )
-
-    alike_in_size = probes.where(f"size_a - rest_a < {_SEED_TOKENS}").selectExpr(
-        "*", f"greatest(own - {k}, 0) AS first", f"own + {k} AS last"
+        "set_id AS set_a",
+        "size AS size_a",
+        "rest AS rest_a",
+        "bitmap AS bitmap_a",
+        "token",
+        "position AS own",
     )
-    smallest = probes.where(f"rest_a = {min_shared}").selectExpr("*", "0 AS first", f"{k} AS last")
-    seeds = _met(alike_in_size.union(smallest), listed).select(_PAIR).distinct()
-    bars = _best(count_shared(seeds, sized), k, min_shared).where(F.col("place") == k)
-    bars = bars.select("set_a", F.col("jaccard").alias("bar"), F.col("set_b").alias("bar_set"))
 
     def may_clear(n_shared: Column, size_b: Column, set_b: Column) -> Column:
         at_best, bar = n_shared / (F.col("size_a") + size_b - n_shared), F.col("bar")
@@ -127,11 +128,13 @@ def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
     rest = F.col("rest_a")
     passed = F.filter("milestones", lambda entry: may_clear(rest, entry["size"], entry["set_id"]))
     last = F.least(2 * F.zeroifnull(F.array_max(passed["position"])), F.col("group_size") - 1)
+    bars = _bars(probes, listed, sized, k, min_shared)
     barred = attach(probes, bars, ["set_a"], ["token"]).where("rest_a / size_a >= zeroifnull(bar)")
     reads = attach(barred, milestones, ["token"], ["set_a"], "inner").select(
         *barred.columns, F.lit(0).alias("first"), last.alias("last")
     )
-    is_possible = may_clear(F.least(rest, "rest_b"), F.col("size_b"), F.col("set_b"))
+    most = F.least(rest, "rest_b", _most_shared())
+    is_possible = (most >= min_shared) & may_clear(most, F.col("size_b"), F.col("set_b"))
     return _met(checkpoint(reads), listed).where(is_possible).select(_PAIR).distinct()
 
 
@@ -160,6 +163,38 @@ def count_shared(pairs: DataFrame, sized: DataFrame) -> DataFrame:
     )
 
 
+def _bars(
+    probes: DataFrame, listed: DataFrame, sized: DataFrame, k: int, min_shared: int
+) -> DataFrame:
+    """The similarity (`bar`) and id of the `k`th best of a few likely partners of each set.
+
+    These are the sets of about its size under its rarest tokens, and the smallest under its last.
+    """
+    alike_in_size = probes.where(f"size_a - rest_a < {_SEED_TOKENS}").selectExpr(
+        "*", f"greatest(own - {2 * k}, 0) AS first", f"own + {2 * k} AS last"
+    )
+    smallest = probes.where(f"rest_a = {min_shared}").selectExpr("*", "0 AS first", f"{k} AS last")
+    promise = (_most_shared() / (F.col("size_a") + F.col("size_b"))).alias("promise")
+    met = _met(alike_in_size.union(smallest), listed).where(_most_shared() >= min_shared)
+    pool = met.select(*_PAIR, promise).distinct()
+    seeds = top_per_group(pool, ["set_a"], [F.desc("promise"), "set_b"], 2 * k)
+    last = _best(count_shared(seeds, sized), k, min_shared).where(F.col("place") == k)
+    return last.selectExpr("set_a", "jaccard AS bar", "set_b AS bar_set")
+
+
+def _most_shared() -> Column:
+    """The most tokens that two sets with these sizes and bitmaps can share."""
+    unlike = sum(F.expr(f"bit_count(bitmap_a[{n}] ^ bitmap_b[{n}])") for n in range(_BITMAP_WORDS))
+    return F.least("size_a", "size_b", F.floor((F.col("size_a") + F.col("size_b") - unlike) / 2))
+
+
+def _bitmaps(sized: DataFrame) -> DataFrame:
+    """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
+    word, bit = (f"pmod(xxhash64(token, {n}), {n})" for n in (_BITMAP_WORDS, 64))
+    flips = (F.expr(f"if({word} = {n}, shiftleft(1L, {bit}), 0)") for n in range(_BITMAP_WORDS))
+    return sized.groupBy("set_id").agg(F.array(*map(F.bit_xor, flips)).alias("bitmap"))
+
+
 def _met(reads: DataFrame, listed: DataFrame) -> DataFrame:
     """Pair each read with the other sets from position `first` to `last` of its token's list."""
     pages = F.sequence(*(F.floor(F.col(end) / _SETS_PER_PAGE) for end in ("first", "last")))
@@ -170,6 +205,7 @@ def _met(reads: DataFrame, listed: DataFrame) -> DataFrame:
         "set_id AS set_b",
         "size AS size_b",
         "rest AS rest_b",
+        "bitmap AS bitmap_b",
     )
     paged = reads.withColumn("page", F.explode(pages))
     return attach(paged, entries, ["token", "page"], ["set_a"], "inner").where(
