@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.documents import encode_json
 from spinledger.functions.names import batch_name
 from spinledger.functions.times import instant, parse_cursor, parse_play_time
-from spinledger.operators.joins import attach
+from spinledger.operators.joins import attach, join_side
 from spinledger.operators.ordering import SLICE, accumulate_before, number_within, top_per_group
 from spinledger.session import checkpoint, measured
 
@@ -30,8 +30,7 @@ def timed_feed(feed: DataFrame) -> DataFrame:
 
     `item` is the row as the service gave it: all its fields, less the two that file it.
     """
-    item = F.struct("*").dropFields("feed_id", "listener_id").alias("item")
-    flat = feed.select("feed_id", "listener_id", "played_at", "track", item).selectExpr(
+    flat = feed.select("feed_id", "listener_id", "played_at", "track", _item()).selectExpr(
         "feed_id",
         "listener_id",
         "played_at",
@@ -99,12 +98,17 @@ def cap_by_bytes(pages: DataFrame, max_bytes: int) -> DataFrame:
     )
 
 
-def pack_pages(paged: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Pack the `item`s of each page into one `{"items": [...]}` body, and describe the page."""
+def pack_pages(feed: DataFrame, paged: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Pack the feed's items of each page into one `{"items": [...]}` body, and describe the page.
+
+    Only narrow keys were sorted to number the pages; the items meet them here.
+    """
     in_order = F.expr("sort_array(collect_list(struct(position, item))).item")
     body = F.concat(F.lit('{"items":['), F.array_join(in_order, ","), F.lit("]}"))
     return (
-        paged.withColumn("item", encode_json(F.col("item")))
+        feed.select("feed_id", _item())
+        .join(join_side(paged), "feed_id")
+        .withColumn("item", encode_json(F.col("item")))
         .groupBy("listener_id", "page", "last_page", *carried)
         .agg(*_page_extent(), F.sum(F.octet_length("item")).alias("page_bytes"), body.alias("body"))
     )
@@ -155,10 +159,10 @@ def poll(
     older = top_per_group(plays.where(~newer), ["listener_id"], _newest_first(), page_size, "nth")
     reachable = plays.where(newer).unionByName(older, allowMissingColumns=True)
     # The n-th older play is fetched if it shares a page with the first, n - 1 places before it.
-    fetched = assign_pages(reachable, ["item", "cursor_ms", "nth"], page_size).where(
+    fetched = assign_pages(reachable, ["cursor_ms", "nth"], page_size).where(
         f"nth IS NULL OR nth - 1 <= position % {page_size}"
     )
-    pages = pack_pages(fetched, ["cursor_ms"])
+    pages = pack_pages(feed, fetched, ["cursor_ms"])
     pages, size = measured(
         checkpoint, pages if with_bodies else pages.drop("body"), n_bytes=F.sum("page_bytes")
     )
@@ -211,6 +215,10 @@ def advance_cursors(state: DataFrame, pages: DataFrame, restart: bool = False) -
     return state.join(fetched, "listener_id", "left").withColumns(updates).select(state.columns)
 
 
+def _item() -> Column:
+    return F.struct("*").dropFields("feed_id", "listener_id").alias("item")
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("played_at"), F.asc("feed_id")]
 

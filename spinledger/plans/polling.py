@@ -63,7 +63,7 @@ def move_cursors(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def backfill_archive(warehouse: Warehouse, feed: DataFrame) -> int:
     """Archive the whole feed, each page named after its oldest play; return how many pages."""
-    pages = polling.pack_pages(polling.assign_pages(polling.timed_feed(feed), ["item"]))
+    pages = polling.pack_pages(feed, polling.assign_pages(polling.timed_feed(feed), []))
     return warehouse.play_archive.append(polling.as_batches(pages, "oldest_ms", _run_id()))
 
 
