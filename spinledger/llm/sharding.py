@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinledger.llm import corpus
-from spinledger.operators.joins import with_group_totals
+from spinledger.operators.joins import attach, with_group_totals
 from spinledger.operators.ordering import accumulate_before, balanced_slices
 from spinledger.session import checkpoint, measured, stage
 
@@ -45,10 +45,9 @@ def shard_documents(
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1.")
-    group = corpus.text() if group is None else group.cast("string")
     rows = docs.select(
         corpus.doc_key(),
-        F.unhex(F.coalesce(F.sha2(group, 256), F.lit(""))).alias("group"),
+        _group_hash(group),
         (F.octet_length(corpus.text()).cast("long") + 1).alias("size"),
         F.struct(corpus.doc_id(), *carry).alias("carried"),
     )
@@ -64,6 +63,30 @@ def shard_documents(
     )
 
 
+def write_shards(docs: DataFrame, path: str, n_shards: int, group: Column | None = None) -> None:
+    """Write the rows as Parquet to `path/shard=<n>`, in the order of `shard_documents`.
+
+    A shard is written by as many tasks as its size calls for, and its files sort by name. A
+    column of `docs` named `shard` is replaced.
+    """
+    groups = (
+        shard_documents(docs, n_shards, group, carry=[_group_hash(group)])
+        .groupBy("group", "shard")
+        .agg(F.min("slot").alias("slot"))
+    )
+    rows = docs.select(F.struct("*").alias("doc"), corpus.doc_key(), _group_hash(group))
+    order = ["shard", "slot", "doc_key"]
+    placed = attach(rows, groups, ["group"], spread_by=["doc_key"]).repartitionByRange(*order)
+    whole = F.col("doc").withField("shard", F.col("shard")).alias("doc")
+    in_order = placed.sortWithinPartitions(order).select(whole).select("doc.*")
+    in_order.write.parquet(path, partitionBy="shard")
+
+
+def _group_hash(group: Column | None) -> Column:
+    value = corpus.text() if group is None else group.cast("string")
+    return F.unhex(F.coalesce(F.sha2(value, 256), F.lit(""))).alias("group")
+
+
 @dataclass(frozen=True)
 class _Line:
     """Rows laid end to end, with the bytes (`offset`) and rows (`position`) before each."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "doc doc_key text_key data score fingerprint spans secrets start size group hash item count"
-    " owner label key host path rule verdict probe"
+    " owner label key host path rule verdict probe page shard"
 ).split()
 
 

@@ -3,11 +3,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spinledger.llm import queries
-from spinledger.llm.sharding import shard_documents
+from spinledger.llm.sharding import shard_documents, write_shards
 from tests.compare import in_order, rows
 from tests.llm.samples import documents, odd_rows, stored_rows, with_clashing_columns
 
@@ -53,6 +54,18 @@ def test_odd_rows_each_get_a_slot(spark):
     assert sorted(row[3:] for row in found) == [(0, 0)] + [(1, slot) for slot in range(11)]
 
 
+def test_shards_are_written_in_the_order_of_their_slots(spark, tmp_path):
+    given_rows = [(doc_id, "x" * (doc_id % 17)) for doc_id in range(99, 0, -1)]
+    write_shards(with_clashing_columns(documents(spark, given_rows)), str(tmp_path / "out"), 2)
+    stored = [
+        (file.parent.name, doc_id)
+        for file in sorted(tmp_path.glob("out/*/*.parquet"))
+        for doc_id in pq.ParquetFile(file).read()["doc_id"].to_pylist()
+    ]
+    places = sorted(brute_force(given_rows, 2), key=lambda row: row[2:])
+    assert stored == [(f"shard={shard}", doc_id) for doc_id, _, shard, _ in places]
+
+
 def test_no_rows(spark):
     assert rows(shard_documents(documents(spark, []), 2)) == []
 

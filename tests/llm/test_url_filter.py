@@ -2,7 +2,7 @@ import random
 import re
 
 from spinledger.llm import queries
-from spinledger.llm.url_filter import judge_urls
+from spinledger.llm.url_filter import judge_urls, keep_allowed
 from spinledger.session import settings
 from tests.compare import in_order, rows
 from tests.llm.samples import frame, stored_rows, with_clashing_columns
@@ -58,6 +58,19 @@ def test_odd_urls_and_rules(spark):
     assert judged(spark, pages, rules + odd + ignored) == brute_force(pages, rules + meant)
 
 
+def test_a_tall_stack_of_rules(spark):
+    rules = [(("allow", "block")[n % 2], "org", "/" + "x" * n) for n in range(40)]
+    pages = [(n, f"http://a.org/{'x' * n}y") for n in range(50)]
+    assert judged(spark, pages, rules) == brute_force(pages, rules)
+
+
+def test_blocked_pages_are_dropped_and_the_others_kept_whole(spark):
+    listed = [(1, "http://a.com/de/"), (1, "http://a.com/fr/"), (None, None), (None, None)]
+    pages = with_clashing_columns(frame(spark, listed, page_id="int64", url="str"))
+    rules = frame(spark, queries.URL_RULES, verdict="str", host="str", path="str")
+    assert rows(keep_allowed(pages, rules)) == rows(pages)[1:]
+
+
 def test_no_pages_or_no_rules(spark):
     assert judged(spark, [], queries.URL_RULES) == []
     assert judged(spark, [(1, "http://a.org/b")], []) == [(1, "a.org", "/b", None, "allow")]
