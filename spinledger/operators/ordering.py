@@ -17,8 +17,9 @@ from spinledger.session import checkpoint
 SLICE = "_slice"
 SERIAL = "_serial"
 
-# The history has one row per listener and instant, so a day bounds what one listener can hold.
-TIME_SLICE = timedelta(days=1)
+# The history has one row per listener and instant, and times come in milliseconds. So however
+# busy a listener is, a slice holds at most 11 million of their plays.
+TIME_SLICE = timedelta(hours=3)
 
 Order = Sequence[Column | str]
 

@@ -1,4 +1,4 @@
-"""Neighbouring plays and listening sessions, worked out day by day.
+"""Neighbouring plays and listening sessions, worked out a few hours at a time.
 
 One account can hold a large share of all plays, so no window here spans a listener's plays.
 """
@@ -67,8 +67,8 @@ def number_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 def fuse_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Merge each listener's spans (`started_at`, `ended_at`, `n_plays`) that lie within `gap`.
 
-    Spans are fused within each day first. What is left is more than `gap` apart, so the second
-    step sees a number of rows per listener that the calendar bounds: 48 a day by default.
+    Spans are fused within each time slice first. What is left is more than `gap` apart, so the
+    second step sees a number of rows per listener that the calendar bounds: 48 a day by default.
     """
     daily = _fuse(spans.withColumn(SLICE, time_slice("started_at")), ["listener_id", SLICE], gap)
     return _fuse(daily, ["listener_id"], gap)

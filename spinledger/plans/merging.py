@@ -1,6 +1,7 @@
 """Jobs that build, update and publish the merged history."""
 
 import logging
+import re
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +15,7 @@ from spinledger.plans.reading import read_near
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached, measured
 from spinledger.sources.catalog import Database
+from spinledger.sources.layout import PARTITION
 from spinledger.sources.table import Table, literal_rows
 
 log = logging.getLogger(__name__)
@@ -102,13 +104,19 @@ def publish_history(
 
 
 def _stored_candidates(warehouse: Warehouse, skipped: set[str]) -> tuple[DataFrame, list[str]]:
-    """The stored plays outside the `skipped` folders, and all folders that hold stored plays."""
+    """The stored plays outside the `skipped` writes, and all writes that hold stored plays."""
+
+    def write_of(folder: str) -> str:
+        return re.sub(f"/{PARTITION}=[^/]*$", "", folder)
+
     tables = warehouse.historical_plays, warehouse.recent_plays, warehouse.streamed_plays
     folders = [table.folders() for table in tables]
     exported, polled, streamed = (
-        table.read_folders(sorted(set(own) - skipped)) for table, own in zip(tables, folders)
+        table.read_folders([folder for folder in own if write_of(folder) not in skipped])
+        for table, own in zip(tables, folders)
     )
-    return history.union_sources(exported, polled.unionByName(streamed)), sum(folders, [])
+    writes = sorted({write_of(folder) for own in folders for folder in own})
+    return history.union_sources(exported, polled.unionByName(streamed)), writes
 
 
 def _report_tests(warehouse: Warehouse, results: list[Row]) -> list[Row]:
