@@ -1,6 +1,6 @@
 """The elements of a JSON array as their original text, also where the array was cut short.
 
-Spark's JSON functions cannot give this: they write values anew, which rounds long numbers, and
+Spark's JSON functions cannot give this: they write values anew, which cuts long numbers short, and
 they return nothing for a cut text. So a small Python helper finds where each element ends.
 """
 
