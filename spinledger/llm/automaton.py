@@ -12,7 +12,6 @@ that are later merged from it leftwards, every gadget removes one range of numbe
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
 
 import pyarrow as pa
 
@@ -28,7 +27,6 @@ class TokenAutomaton(WordEncoder):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary.added)
-        self._added_ids = vocabulary.added
         self._labels = pa.array(vocabulary.labels, pa.binary())
         self._lengths = [len(label) for label in vocabulary.labels]
         self._add_gadgets(vocabulary)
@@ -39,7 +37,7 @@ class TokenAutomaton(WordEncoder):
         is_missing = bisect_right(self._missing[state], self._number[token]) & 1
         return None if is_missing else self._target[token]
 
-    def path(self, word: bytes) -> list[int]:
+    def encode_word(self, word: bytes) -> list[int]:
         """The labels of the one path that spells `word`.
 
         Arcs are tried longest first. As every prefix of the word has just one path as well, no
@@ -61,11 +59,6 @@ class TokenAutomaton(WordEncoder):
                 token = self._longest_label(word, position)
         return tokens
 
-    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for word in words:
-            tokens = [self._added_ids[word]] if word in self._added_ids else self.path(word)
-            yield array("I", tokens).tobytes()
-
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The arc labels along each list of ids, one after the other."""
         data, starts = joined_bytes(self._labels.take(ids.flatten()))

@@ -13,6 +13,7 @@ frames byte for byte and adds the line feed. That way the files are committed li
 once, on any file system, however many executors are lost.
 """
 
+import codecs
 import json
 import struct
 from collections.abc import Iterator
@@ -29,8 +30,8 @@ from tokenizers import Tokenizer
 
 from spinledger.llm import corpus, pfor, word_encoder
 from spinledger.llm.batches import Batches, map_batches, pieces
-from spinledger.llm.vocabulary import Vocabulary, read_definition
-from spinledger.llm.word_encoder import ID_TYPE, WordEncoder, cut_bytes
+from spinledger.llm.vocabulary import SHOWN_BYTES, Vocabulary, read_definition
+from spinledger.llm.word_encoder import WordEncoder
 from spinledger.session import measured
 from spinledger.sources.folder import Folder
 
@@ -159,20 +160,12 @@ class _LibraryEncoder(WordEncoder):
     """Asks the `tokenizers` library for the ids of each word that a worker has not seen lately."""
 
     def __init__(self, definition: str):
-        vocabulary = Vocabulary.parse(definition)
-        super().__init__(vocabulary.added)
-        self._lengths = np.array([len(label) for label in vocabulary.labels])
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        word_ends = np.cumsum([0, *map(len, words)])
-        starts = np.searchsorted(np.cumsum(self._lengths[ids]), word_ends, "right")
-        return cut_bytes(ids, starts * ID_TYPE.itemsize).to_pylist()
+        super().__init__(Vocabulary.parse(definition).added)
+        self._model = Tokenizer.from_str(definition).model
+
+    def encode_word(self, word: bytes) -> list[int]:
+        shown, _ = codecs.charmap_decode(word, "strict", SHOWN_BYTES)
+        return [token.id for token in self._model.tokenize(shown)]
 
 
 @lru_cache(maxsize=2)

@@ -9,6 +9,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Bytes that the file format shows as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = [byte for byte in range(256) if byte not in _PRINTABLE]
+SHOWN_BYTES = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,7 @@ class Vocabulary:
         """The vocabulary of a tokenizer's JSON text. Any other kind of tokenizer is refused."""
         tokenizer = json.loads(definition)
         _require_plain_byte_bpe(tokenizer)
-        hidden = sorted(set(range(256)) - set(_PRINTABLE))
-        to_latin = {256 + index: byte for index, byte in enumerate(hidden)}
+        to_latin = {ord(shown): byte for byte, shown in enumerate(SHOWN_BYTES)}
         ids = tokenizer["model"]["vocab"]
         added = {token["content"].encode(): token["id"] for token in tokenizer["added_tokens"]}
 

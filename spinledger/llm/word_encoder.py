@@ -6,7 +6,8 @@ English contraction; a run of white space; or one of the tokenizer's added token
 
 import re
 import sys
-from collections.abc import Iterable
+from array import array
+from collections.abc import Mapping
 from functools import cache
 from itertools import pairwise
 
@@ -23,21 +24,23 @@ ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers the ids of this many words, in about 100 MB.
 REMEMBERED_WORDS = 690_000
 
+_LONGEST_REMEMBERED = 32
 _OTHER, _LETTER, _DIGIT, _BLANK = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 
 class WordEncoder:
-    """Encodes texts by encoding each distinct word once. Subclasses supply `encode_words`."""
+    """Encodes texts by encoding each distinct word once. Subclasses supply `encode_word`."""
 
-    def __init__(self, added_tokens: Iterable[bytes]):
+    def __init__(self, added_tokens: Mapping[bytes, int]):
+        self._added_ids = {label: [token] for label, token in added_tokens.items()}
         longest_first = sorted(added_tokens, key=len, reverse=True)
         self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"\xff")
         self._kinds = _character_kinds()
         self._known: dict[bytes, bytes] = {}
 
-    def encode_words(self, words: list[bytes]) -> Iterable[bytes]:
-        """Each word's ids, packed as `ID_TYPE`."""
+    def encode_word(self, word: bytes) -> list[int]:
+        """The ids of a word that is no added token."""
         raise NotImplementedError
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
@@ -47,15 +50,17 @@ class WordEncoder:
         word_starts = self._word_starts(data, text_starts.tolist())
         words = cut_bytes(data, word_starts).dictionary_encode()
 
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
         new = [index for index, ids in enumerate(packed) if ids is None]
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known.clear()
-        for index, ids in zip(new, self.encode_words([distinct[index] for index in new])):
-            packed[index] = ids
-            if len(ids) <= 16 * ID_TYPE.itemsize:
-                self._known[distinct[index]] = ids
+        for index in new:
+            word = distinct[index]
+            tokens = self._added_ids.get(word) or self.encode_word(word)
+            packed[index] = array("I", tokens).tobytes()
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._known[word] = packed[index]
 
         ids, starts = joined_bytes(pa.array(packed, pa.binary()).take(words.indices))
         offsets = starts[np.searchsorted(word_starts, text_starts)] // ID_TYPE.itemsize

@@ -58,11 +58,11 @@ def test_the_automaton_accepts_exactly_the_bpe_sequences(choices):
         merged = word.decode()
         for left, right, both in merges:
             merged = merged.replace(chr(left) + chr(right), chr(both))
-        assert small.path(word) == list(map(ord, merged))
+        assert small.encode_word(word) == list(map(ord, merged))
         state = START
         for token in tokens:
             state = None if state is None else small.step(state, token)
-        assert (state is not None) == (list(tokens) == small.path(word))
+        assert (state is not None) == (list(tokens) == small.encode_word(word))
 
 
 def test_odd_rows_round_trip(spark, tokenizer):

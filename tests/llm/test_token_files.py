@@ -35,6 +35,7 @@ def test_an_outlier_is_patched_in_and_does_not_widen_its_block():
 
 def test_odd_rows_are_stored_in_order_across_frames_and_files(spark, tmp_path, tokenizer):
     given_rows = odd_rows() + [(doc_id, prose(1, 500) * 200) for doc_id in (7, 3, 5, 4)]
+    given_rows += [(6, "It's 12½  o'clock<|endoftext|> \n\n so?! ")]
     docs = with_clashing_columns(documents(spark, given_rows))
     write_tokens(docs, str(tmp_path), end_id=2, frames_per_file=2)
 
