@@ -12,8 +12,8 @@ from spinledger.operators.joins import join_side
 KEY = ["doc_key", "text_key"]
 KEY_SCHEMA = "doc_key long, text_key long"
 
-# Stands in for a null id wherever a number is needed.
-NO_ID = 2**63 - 1
+# Stands in for a null id wherever a number is needed. The very largest long could be a real id.
+NO_ID = 2**63 - 977
 
 
 def doc_id() -> Column:
