@@ -36,8 +36,11 @@ def folder_owners(batches: DataFrame, exports: DataFrame) -> DataFrame:
 def with_owners(objects: DataFrame, owners: DataFrame) -> DataFrame:
     """Give each object without a listener the one that `owners` lists for its folder, if any."""
     known = owners.select("folder", F.col("listener_id").alias("owner")).dropna()
+    filed = objects.withColumn("folder", _folder())
+    # A stream cannot be searched for hot folders beforehand.
+    like = known if objects.isStreaming else filed
     return (
-        attach(objects.withColumn("folder", _folder()), known, ["folder"], ["object_key"])
+        attach(filed, known, ["folder"], ["object_key"], like=like)
         .withColumn("listener_id", F.coalesce("listener_id", "owner"))
         .select(objects.columns)
     )

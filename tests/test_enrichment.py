@@ -11,6 +11,7 @@ from spinledger.operators.lookup import CatalogLookup, ServiceLookup, TrackNotFo
 from spinledger.plans import loading, polling, reading
 from spinledger.plans.enrichment import EnrichmentSummary, compact_track_archive, enrich_tracks
 from spinledger.plans.refresh import refresh_warehouse, update_warehouse
+from spinledger.queries.tracks import resume_track_backfill
 from spinledger.sources.dataset import Dataset
 from spinledger.streaming import ingest
 from tests.builders import arrow_table, batch, frame, objects, track, utc, write_files
@@ -105,6 +106,17 @@ def test_a_replayed_lookup_that_failed_and_then_succeeds_is_archived_once(
     assert rows(warehouse.failed_lookups.read()) == []
 
 
+def test_the_backfill_log_names_each_success_after_its_fetch_time(spark, datasets):
+    began = int(time.time())
+    found = rows(resume_track_backfill(spark, datasets["rough"]))
+    for _, track_id, _, outcome, _, fetched_at, key in found:
+        if outcome == "ok":
+            assert began <= fetched_at.timestamp() <= time.time() and not fetched_at.microsecond
+            assert key == f"track_{track_id}_{fetched_at:%Y%m%d_%H%M%S}.json"
+        else:
+            assert fetched_at is key is None
+
+
 def test_the_rate_limit_holds_across_workers(spark, service):
     fetch, calls = service
     n_tracks, workers, pause = 24, 4, 0.05

@@ -13,11 +13,12 @@ from spinledger.operators import history
 from spinledger.operators.lookup import CatalogLookup
 from spinledger.plans import loading
 from spinledger.queries.tracks import looked_up_documents
+from spinledger.session import settings
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.objects import stream_objects, stream_table
 from spinledger.sources.table import Table
 from spinledger.streaming import activity, ingest
-from tests.builders import arrow_table, batch, utc, write_files
+from tests.builders import arrow_table, batch, frame, utc, write_files
 from tests.compare import assert_same, rows, stated
 from tests.faults import stopped_before_commit
 
@@ -119,6 +120,7 @@ def test_ingesting_tracks(spark, warehouse, landing, check):
 
 def test_a_folder_of_json_files_is_loaded_once_and_again_on_restart(spark, warehouse, tmp_path):
     one_play = batch("2024-03-01T10:00:00Z")
+    warehouse.folder_owners.replace(frame(spark, schemas.FOLDER_OWNERS, [("8", 8)]))
     # The second file is cut short on purpose.
     folder = write_files(tmp_path / "in box", {"7/a (1).json": one_play, "7/b.json": one_play[:9]})
     stream = ingest.ingest_plays(warehouse, stream_objects(spark, folder, files_per_batch=2))
@@ -126,10 +128,20 @@ def test_a_folder_of_json_files_is_loaded_once_and_again_on_restart(spark, wareh
     write_files(Path(folder), {"8/c.json": one_play})
     unreadable = loading.play_loader(warehouse).unreadable
     for restart in (False, True):
-        assert rows(stream.catch_up(restart), "listener_id") == [(7,), (7,)]
+        assert rows(stream.catch_up(restart), "listener_id") == [(7,), (8,)]
         assert rows(unreadable.read(), "object_key") == [("7/b.json",)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_streamed_plays_belong_to_their_folder_s_owner(spark, warehouse, tmp_path, broadcast_limit):
+    shared = replace(warehouse, sole_listener=None)
+    shared.folder_owners.replace(frame(spark, schemas.FOLDER_OWNERS, [("ann", 3)]))
+    files = dict.fromkeys(["ann/1.json", "nobody/1.json"], batch("2024-03-01T10:00:00Z"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        landed = ingest.polled_plays(shared, write_files(tmp_path / "in", files))
+        assert rows(activity.latest_plays(shared, landed).catch_up(), "listener_id") == [(3,)]
+
+
 def test_a_stream_takes_over_from_a_full_load_without_repeating_it(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "uploads", {"7/first.json": [{"ts": "1000"}]})
     loading.reload_historical_plays(warehouse, folder)
