@@ -21,10 +21,12 @@ from spinledger.llm import corpus
 
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers the ids of this many words, in about 100 MB.
-REMEMBERED_WORDS = 690_000
+# Each Python worker remembers the ids of this many words, in about 50 MB. Common words come
+# early, so it keeps the first that it meets, and starts afresh only after many more misses.
+REMEMBERED_WORDS = 345_000
 
 _LONGEST_REMEMBERED = 32
+_MISSES_TO_FORGET = 8 * REMEMBERED_WORDS
 _OTHER, _LETTER, _DIGIT, _BLANK = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
@@ -38,6 +40,7 @@ class WordEncoder:
         self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"\xff")
         self._kinds = _character_kinds()
         self._known: dict[bytes, bytes] = {}
+        self._n_misses = 0
 
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of a word that is no added token."""
@@ -50,22 +53,25 @@ class WordEncoder:
         word_starts = self._word_starts(data, text_starts.tolist())
         words = cut_bytes(data, word_starts).dictionary_encode()
 
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-        for index in new:
-            word = distinct[index]
-            tokens = self._added_ids.get(word) or self.encode_word(word)
-            packed[index] = array("I", tokens).tobytes()
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._known[word] = packed[index]
-
-        ids, starts = joined_bytes(pa.array(packed, pa.binary()).take(words.indices))
+        per_word = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, starts = joined_bytes(per_word.take(words.indices))
         offsets = starts[np.searchsorted(word_starts, text_starts)] // ID_TYPE.itemsize
         return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, "<i4", offsets[-1]))
 
+    def _ids_of(self, words: list[bytes]) -> pa.BinaryArray:
+        """Each word's ids, packed as `ID_TYPE`."""
+        if self._n_misses > _MISSES_TO_FORGET:
+            self._known, self._n_misses = {}, 0
+        found = list(map(self._known.get, words))
+        misses = [index for index, ids in enumerate(found) if ids is None]
+        self._n_misses += len(misses)
+        for index in misses:
+            word = words[index]
+            found[index] = array("I", self._added_ids.get(word) or self.encode_word(word)).tobytes()
+            if len(self._known) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+                self._known[word] = found[index]
+        return pa.array(found, pa.binary())
+
     def _word_starts(self, data: bytes, text_starts: list[int]) -> np.ndarray:
         """The byte at which each word starts, and the end of the last."""
         texts = list(pairwise(text_starts))
