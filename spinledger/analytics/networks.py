@@ -63,9 +63,11 @@ def artist_communities(history: DataFrame) -> DataFrame:
     """
     artists, moves = _artist_graph(history)
     labels = graph.communities(artists.select("node"), moves)
+    placed = moves
+    for end, other in (("source", "target"), ("target", "source")):
+        placed = attach(placed, labels.toDF(end, f"{end}_scene"), [end], [other], like=moves)
     inside = (
-        moves.join(labels.selectExpr("node AS source", "community"), "source")
-        .join(labels.selectExpr("node AS target", "community"), ["target", "community"])
+        placed.where("source_scene = target_scene")
         .select(F.explode(F.array("source", "target")).alias("node"), "weight")
         .groupBy("node")
         .agg(F.sum("weight").alias("moves_inside"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import with_group_totals
+from spinledger.operators.joins import attach, with_group_totals
 from spinledger.session import (
     cached,
     checkpoint,
@@ -275,4 +275,5 @@ def _sweep(network: _Network, state: DataFrame, volume: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renaming = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return rows.join(renaming, column).withColumn(column, F.col("_label")).select(rows.columns)
+    labelled = attach(rows, renaming, [column], spread_by=rows.columns, how="inner")
+    return labelled.withColumn(column, F.col("_label")).select(rows.columns)
