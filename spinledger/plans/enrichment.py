@@ -7,6 +7,7 @@ the run before it was stopped, so a stop repeats at most one wave and loses no s
 
 import logging
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import islice
@@ -122,12 +123,13 @@ def _apply_last_wave(warehouse: Warehouse) -> int:
     if batch.writer == _ADDING:
         failures = failures.unionByName(failed.read().join(outcomes, "track_id", "left_anti"))
     store = archive.append if batch.writer == _ADDING else archive.replace
-    # The log takes effect last, and so marks the wave as done.
-    with warehouse.lookup_log.writing(outcomes, (), batch):
-        n_archived, _ = run_together(
+    # The log is written alongside but takes effect last, and so marks the wave as done.
+    with ExitStack() as last:
+        n_archived, *_ = run_together(
             warehouse.spark,
             lambda: store(as_documents(outcomes), batch),
             lambda: failed.replace(failures, batch),
+            lambda: last.enter_context(warehouse.lookup_log.writing(outcomes, (), batch)),
         )
     return n_archived
 

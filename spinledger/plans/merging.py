@@ -2,6 +2,7 @@
 
 import logging
 import re
+from contextlib import ExitStack
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row
@@ -13,7 +14,7 @@ from spinledger.operators.joins import narrowed, without
 from spinledger.plans.loading import export_loader
 from spinledger.plans.reading import read_near
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import cached, measured
+from spinledger.session import cached, measured, run_together
 from spinledger.sources.catalog import Database
 from spinledger.sources.layout import PARTITION
 from spinledger.sources.table import Table, literal_rows
@@ -43,8 +44,12 @@ def merge_stored_plays(warehouse: Warehouse) -> list[Row]:
     """Rebuild the history from the warehouse's tables of plays, and return its test results."""
     candidates, folders = _stored_candidates(warehouse, set())
     results = store_history(warehouse, candidates)
-    _mark_merged(warehouse, folders)
-    return _report_tests(warehouse, results)
+    run_together(
+        warehouse.spark,
+        lambda: _mark_merged(warehouse, folders),
+        lambda: _report_tests(warehouse, results),
+    )
+    return results
 
 
 def merge_new_plays(warehouse: Warehouse, change_log: Table | None = None) -> None:
@@ -76,9 +81,14 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
             replacements = changes.where(F.col("change_type") == "replaced")
             rewritten = table.partitions_of(replacements)
             kept = without(table.read(rewritten), replacements, history.PLAY_KEY, rewritten.total())
-            if change_log:
-                change_log.replace(changes)
-            table.replace_partitions(kept.unionByName(changes.drop("change_type")), rewritten)
+            updated = kept.unionByName(changes.drop("change_type"))
+            # The history takes effect last, since a rerun can only log what it still changes.
+            with ExitStack() as last:
+                run_together(
+                    table.spark,
+                    lambda: last.enter_context(table.writing(updated, rewritten)),
+                    lambda: change_log and change_log.replace(changes),
+                )
 
 
 def merge_late_exports(warehouse: Warehouse, folder: str) -> DataFrame:
