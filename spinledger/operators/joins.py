@@ -33,6 +33,9 @@ _SALT = "_salt"
 # A fixed-width key in a hash table, with its null flag and its share of the table's overhead.
 _BYTES_PER_KEY = 40
 
+# A key sets this many bits in one 64-bit word of a Bloom filter.
+_BITS_PER_KEY = 3
+
 
 def attach(
     facts: DataFrame,
@@ -79,6 +82,35 @@ def join_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFr
     return _for_shuffle_join(rows, n_bytes, broadcast_bytes)
 
 
+def sparse_join(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Inner, left, semi or anti join of bulky `rows` to `others`, which match only some of them.
+
+    `others` is computed once, and broadcast up to `broadcast_bytes`. Beyond that, a Bloom filter
+    of its keys is broadcast instead, within the same limit, and only the rows that pass it are
+    shuffled. The default limit suits some ten million keys; with more, more rows pass in vain.
+    A left or anti join then reads `rows` twice.
+    """
+    others, n_bytes = _stored_with_size(others)
+    if _may_broadcast(rows, n_bytes, broadcast_bytes):
+        return rows.join(F.broadcast(others), list(keys), how)
+
+    n_words = max(min(n_bytes, broadcast_bytes) // _BYTES_PER_KEY, 1)
+    word, bits = _bloom_place(keys, n_words)
+    bloom = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    others = _for_shuffle_join(others, n_bytes, broadcast_bytes)
+    joined = rows.join(bloom, may_match, "left_semi").join(others, list(keys), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, may_match, "left_anti"), allowMissingColumns=True)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -177,6 +209,15 @@ def _filter_by_keys(
     return rows.join(F.broadcast(other_keys) if broadcast else other_keys, equal, how)
 
 
+def _bloom_place(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for a row's keys, and their bits in that word."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words
+    return word, reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
 def _stored_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     row_bytes = reduce(add, map(_field_bytes, rows.schema))
     rows, size = measured(checkpoint, rows, n_bytes=F.zeroifnull(F.sum(row_bytes)))

@@ -86,6 +86,23 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, skewed, how)
         assert largest_share(large) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_gives_the_same_rows_with_a_filter_of_any_size(spark, skewed, how):
+    others = skewed.where("id % 7 = 0").selectExpr("id", "value", "repeat('x', 50) AS label")
+    others = others.union(others.where("id < 50"))
+    expected = rows(skewed.join(others, ["id", "value"], how))
+    for limit in (joins.BROADCAST_BYTES, 10_000, 1):
+        assert rows(joins.sparse_join(skewed, others, ["id", "value"], how, limit)) == expected
+
+
+def test_a_sparse_join_filters_its_rows_before_the_shuffle(spark):
+    others = spark.range(0, 100_000, 100)
+    joined = joins.sparse_join(spark.range(100_000), others, ["id"], broadcast_bytes=7_000)
+    assert len(rows(joined)) == 1_000
+    plan = final_plan(joined)
+    assert plan.index("Exchange") < plan.index("LeftSemi") < plan.index("Range")
+
+
 def test_filters_by_key_match_nulls_and_broadcast_only_few_keys(spark, skewed):
     keys = frame(spark, "value bigint", [(1,), (None,)])
     matches = F.col("value").isNull() | (F.col("value") == 1)
