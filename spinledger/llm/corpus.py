@@ -7,7 +7,7 @@ and two rows share it only if they agree in both id and text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_side
+from spinledger.operators.joins import sparse_join
 
 KEY = ["doc_key", "text_key"]
 KEY_SCHEMA = "doc_key long, text_key long"
@@ -49,6 +49,7 @@ def key() -> list[Column]:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join `docs`, each packed into a struct `doc` so that no names clash, to rows with `KEY`.
 
-    The texts stay where they are if the findings measure small enough to be broadcast.
+    The texts stay where they are if the findings measure small enough to be broadcast. Otherwise
+    only those that may have a finding are shuffled.
     """
-    return docs.select(F.struct("*").alias("doc"), *key()).join(join_side(findings), KEY, how)
+    return sparse_join(docs.select(F.struct("*").alias("doc"), *key()), findings, KEY, how)

@@ -8,7 +8,8 @@ in that index, so it grows with the document. An item that a document contains t
 shows in both sketches, and counting the real shingles then removes the false candidates.
 
 Only DataFrame functions are used. Documents are scanned twice, and stay where they are as long
-as the index and the candidates measure small enough to be broadcast.
+as the index and the candidates measure small enough to be broadcast. Beyond that, Bloom filters
+of bounded size keep the hashes and texts that match nothing out of the shuffles.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +24,8 @@ from spinledger.llm.shingles import (
     shingles,
     words,
 )
-from spinledger.operators.joins import join_side, with_group_totals
-from spinledger.session import checkpoint
+from spinledger.operators.joins import join_side, sparse_join, with_group_totals
+from spinledger.session import checkpoint, measured
 
 MIN_CONTAINMENT = 0.8
 
@@ -74,14 +75,11 @@ def _contained(docs: DataFrame, items: DataFrame, threshold: float, width: int)
     candidates = checkpoint(_candidates(texts, _sketch_index(item_shingles, threshold), width))
 
     expected = candidates.join(join_side(item_shingles.drop("hash")), "item")
-    present = (
-        texts.join(join_side(candidates.select(KEY)), KEY, "left_semi")
-        .select(*KEY, F.explode_outer(shingles(_words(), width)).alias("shingle"))
-        .join(join_side(item_shingles.select("shingle")), "shingle", "left_semi")
-        .distinct()
-    )
+    suspects = sparse_join(texts, candidates.select(KEY), KEY, "left_semi")
+    held = suspects.select(*KEY, F.explode_outer(shingles(_words(), width)).alias("shingle"))
+    present = sparse_join(held, item_shingles.select("shingle"), ["shingle"], "left_semi")
     return (
-        expected.join(present, [*KEY, "shingle"], "left_semi")
+        expected.join(present.distinct(), [*KEY, "shingle"], "left_semi")
         .groupBy(*KEY, "item", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shingles") - F.col("n_shared") <= _may_lack(F.col("n_shingles"), threshold))
@@ -136,16 +134,17 @@ def _sketch_index(item_shingles: DataFrame, threshold: float) -> DataFrame:
 
 def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     """The documents and items whose sketches overlap enough for containment to be possible."""
-    index = join_side(index)
-    ceiling = index.agg(F.zeroifnull(F.max("hash"))).first()[0]
-    sketch = F.array_distinct(F.filter("hashes", lambda value: value <= ceiling))
+    index, seen = measured(checkpoint, index, ceiling=F.zeroifnull(F.max("hash")))
+    sketch = F.array_distinct(F.filter("hashes", lambda value: value <= seen["ceiling"]))
     # With an outer explode and a size that is never null, Spark derives no filter that would
     # compute the hashes a second time.
-    return (
+    sketches = (
         texts.select(*KEY, shingle_hashes(_words(), width).alias("hashes"))
         .select(*KEY, F.zeroifnull(F.size("hashes")).alias("size"), sketch.alias("sketch"))
         .select(*KEY, "size", F.explode_outer("sketch").alias("hash"))
-        .join(index, "hash")
+    )
+    return (
+        sparse_join(sketches, index, ["hash"])
         .where(F.col("size") >= F.col("min_size"))
         .groupBy(*KEY, "item", "min_hits")
         .count()

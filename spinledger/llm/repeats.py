@@ -31,7 +31,7 @@ from spinledger.llm.batches import (
 )
 from spinledger.llm.corpus import KEY, KEY_SCHEMA
 from spinledger.llm.suffix_array import EnhancedSuffixArray, cut
-from spinledger.operators.joins import attach, join_side, with_group_totals
+from spinledger.operators.joins import attach, sparse_join, with_group_totals
 from spinledger.operators.ordering import preceding
 from spinledger.session import measured, stage
 
@@ -58,7 +58,7 @@ def remove_repeats(
     found = _Search(min_length, max_bucket, outermost_only=True).occurrences(texts)
     spans = _merged(found, KEY).groupBy(KEY).agg(F.collect_list(F.struct("start", "end")))
     return (
-        texts.join(join_side(spans.toDF(*KEY, "spans")), KEY, "left")
+        sparse_join(texts, spans.toDF(*KEY, "spans"), KEY, "left")
         .withColumn("spans", F.sort_array(F.coalesce("spans", F.array())))
         .select(
             corpus.id_of(),
@@ -172,7 +172,7 @@ class _Search:
                 if offset in copies
             )
 
-        holders = texts.join(join_side(wanted), KEY).select("data", "wanted")
+        holders = sparse_join(texts, wanted, KEY).select("data", "wanted")
         return map_pieces(holders, read, "anchor long, digest long, data binary, copies byte")
 
     def _scan(self, segments: DataFrame) -> DataFrame:
@@ -251,7 +251,7 @@ def _extended(groups: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
         before = F.reverse(F.hex(data.substr(start - n_before + 1, n_before)))
         after = F.hex(data.substr(end + 1, F.lit(reach)))
         gains = (
-            texts.join(join_side(groups), KEY)
+            sparse_join(texts, groups, KEY)
             .select(_group_id(), before.alias("before"), after.alias("after"))
             .groupBy("group_id")
             .agg(agreed(F.col("before")).alias("left"), agreed(F.col("after")).alias("right"))

@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_side
+from spinledger.operators.joins import sparse_join
 from spinledger.operators.ordering import SERIAL, accumulate_before, balanced_slices
 from spinledger.session import checkpoint, measured
 
@@ -70,9 +70,9 @@ def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Da
     """The rows of `pages`, with all their columns, whose `url` `judge_urls` does not block."""
     url_hash = F.unhex(F.md5(F.coalesce("url", F.lit("")))).alias("page_id")
     judged = judge_urls(pages.select(url_hash, "url").distinct(), rules, default)
-    blocked = join_side(judged.where(F.col("verdict") == BLOCK).select("page_id"))
+    blocked = judged.where(F.col("verdict") == BLOCK).select("page_id")
     packed = pages.select(F.struct("*").alias("page"), url_hash)
-    return packed.join(blocked, "page_id", "left_anti").select("page.*")
+    return sparse_join(packed, blocked, ["page_id"], "left_anti").select("page.*")
 
 
 def _lower(host: Column) -> Column:

@@ -2,6 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from spinledger.llm.vocabulary import read_definition
+from spinledger.session import settings
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +11,13 @@ def corpus_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
+def either_plan(request, spark):
+    """Run a test once more with the joins that findings too large to broadcast would get."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_str(read_definition())

@@ -29,7 +29,7 @@ def benchmark(spark, items):
     return with_clashing_columns(frame(spark, items, item_id="int64", text="str"))
 
 
-def test_no_pair_is_missed_or_invented_near_the_threshold(spark):
+def test_no_pair_is_missed_or_invented_near_the_threshold(spark, either_plan):
     chance, template = random.Random(3), "Answer the following question in one word:"
     items = [(i, prose(i, n_words)) for i, n_words in enumerate([5, 9, 14, 20, 37, 70, 140, 600])]
     items += [(20 + i, f"{template} {prose(20 + i, 12)}") for i in range(20)]
@@ -48,7 +48,7 @@ def test_no_pair_is_missed_or_invented_near_the_threshold(spark):
     assert rows(find_items(docs, benchmark(spark, items))) == expected
 
 
-def test_only_the_contaminated_rows_are_dropped(spark):
+def test_only_the_contaminated_rows_are_dropped(spark, either_plan):
     leaked = [prose(907, 60), prose(911, 60)]
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_contaminated(docs, benchmark(spark, enumerate(leaked)))
@@ -56,7 +56,7 @@ def test_only_the_contaminated_rows_are_dropped(spark):
     assert rows(kept, "doc_id", "text") == in_order(r for r in odd_rows() if r[1] not in leaked)
 
 
-def test_no_documents_or_no_items(spark):
+def test_no_documents_or_no_items(spark, either_plan):
     assert rows(find_items(documents(spark, []), benchmark(spark, [(1, "a b c d e")]))) == []
     assert rows(find_items(documents(spark, [(1, "a b c d e")]), benchmark(spark, []))) == []
 

@@ -7,7 +7,7 @@ from tests.compare import rows
 from tests.llm.samples import documents, odd_rows, prose, stored_rows, with_clashing_columns
 
 
-def test_each_stage_takes_out_its_own_cases(spark, corpus_dir, tokenizer):
+def test_each_stage_takes_out_its_own_cases(spark, corpus_dir, tokenizer, either_plan):
     (item,), *_ = stored_rows(corpus_dir, "benchmark", "text")
     # The junk and the password are made up for this test.
     given_rows = [

@@ -65,7 +65,7 @@ def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(texts):
     assert {index.suffixes[a][:n]: set(index.places[a:b]) for n, a, b in found} == expected
 
 
-def test_odd_rows_borders_and_periodic_text(spark):
+def test_odd_rows_borders_and_periodic_text(spark, either_plan):
     shared = prose(1, 200).encode("ascii", "ignore").decode()
     given_rows = [
         *odd_rows(),
@@ -102,7 +102,7 @@ def test_groups_list_whole_repeats_with_all_occurrences(spark):
     ]
 
 
-def test_no_rows(spark):
+def test_no_rows(spark, either_plan):
     assert removed(spark, []) == []
 
 
