@@ -33,7 +33,7 @@ from spinledger.llm.corpus import KEY, KEY_SCHEMA
 from spinledger.llm.suffix_array import EnhancedSuffixArray, cut
 from spinledger.operators.joins import attach, sparse_join, with_group_totals
 from spinledger.operators.ordering import preceding
-from spinledger.session import measured, stage
+from spinledger.session import counted, measured, stage
 
 MIN_LENGTH = 200
 
@@ -42,6 +42,8 @@ MAX_BUCKET = 4_000
 
 _SEGMENTS_PER_ARRAY = 500
 _SEGMENT = ["anchor", "digest"]
+_PLACE = [*KEY, "start"]
+_PATTERN = ["pattern", "shift", "n_occurrences"]
 
 
 def remove_repeats(
@@ -70,33 +72,34 @@ def remove_repeats(
 
 
 def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_bucket: int = MAX_BUCKET,
+    nested: bool = False,
 ) -> DataFrame:
     """The maximal repeats behind `remove_repeats`, with one row for each occurrence of each.
 
     Returns `group_id`, `length`, `n_occurrences`, `doc_id` and the byte at which it `start`s. The
-    occurrences of a group cannot all be extended on either side. A repeat gets no group of its
-    own if every segment of it occurs in further places as well, and of the overlapping
-    occurrences in periodic text only those within one segment are listed.
+    occurrences of a group cannot all be extended on either side. Of the overlapping occurrences
+    in periodic text only those within one segment are listed.
+
+    A repeat whose every segment occurs in further places as well covers no new byte. `nested`
+    lists those too, by walking down the interval tree beyond the segments. That takes a few
+    passes per level, and near copies can give a number of groups that is quadratic in theirs.
     """
     texts = _texts(docs)
-    found = _Search(min_length, max_bucket, outermost_only=False).occurrences(texts)
-    place = [*KEY, "start"]
-    totals = {"first": (F.min, F.struct(*place)), "n_occurrences": (F.sum, F.lit(1))}
-    parts = stage(with_group_totals(stage(found), ["part"], place, **totals))
-    # Parts of one repeat occur in the same texts, at the same distances from their first place.
-    parts = parts.withColumn("shift", F.col("start") - F.col("first.start"))
-    pattern = F.xxhash64(*KEY, "shift").cast("decimal(20)")
-    parts = with_group_totals(parts, ["part"], place, pattern=(F.sum, pattern))
-    joined = _merged(parts, [*KEY, "pattern", "shift", "n_occurrences"]).drop("run")
-    whole = _extended(stage(joined), texts, min_length).distinct()
-    return whole.select(
-        _group_id(),
-        (F.col("end") - F.col("start")).alias("length"),
-        "n_occurrences",
-        corpus.id_of(),
-        "start",
-    )
+    parts = _with_patterns(_Search(min_length, max_bucket, outermost_only=False).occurrences(texts))
+    joined = _merged(parts, [*KEY, *_PATTERN]).drop("run")
+    groups = newest = _extended(joined, texts, min_length)
+    while nested:
+        deeper = _extended(_branches(newest, texts), texts, min_length)
+        known = groups.select("group_id", *_PLACE)
+        newest, n_new = counted(deeper.join(known, known.columns, "left_anti"), stage)
+        if not n_new:
+            break
+        groups = groups.unionByName(newest)
+    length = (F.col("end") - F.col("start")).alias("length")
+    return groups.select("group_id", length, "n_occurrences", corpus.id_of(), "start")
 
 
 @dataclass(frozen=True)
@@ -231,13 +234,37 @@ def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_patterns(found: DataFrame) -> DataFrame:
+    """Add `_PATTERN` to the occurrences of each `part`.
+
+    Parts of one repeat occur in the same texts, at the same distances from their first place.
+    """
+    totals = {"first": (F.min, F.struct(*_PLACE)), "n_occurrences": (F.sum, F.lit(1))}
+    parts = stage(with_group_totals(stage(found), ["part"], _PLACE, **totals))
+    parts = parts.withColumn("shift", F.col("start") - F.col("first.start"))
+    pattern = F.xxhash64(*KEY, "shift").cast("decimal(20)")
+    return with_group_totals(parts, ["part"], _PLACE, pattern=(F.sum, pattern))
+
+
+def _branches(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The child intervals of each group: those of its occurrences that share the next byte."""
+    data, end = F.col("data"), F.col("end")
+    part = F.struct("group_id", data.substr(end + 1, F.lit(1)).alias("next"))
+    longer = (
+        sparse_join(texts, groups, KEY)
+        .where(end < F.length(data))
+        .select(*_PLACE, (end + 1).alias("end"), part.alias("part"))
+    )
+    return _with_patterns(longer).where("n_occurrences > 1").select(*_PLACE, "end", *_PATTERN)
+
+
 def _group_id() -> Column:
     first_place = F.col("start") - F.col("shift"), F.col("end") - F.col("shift")
     return F.xxhash64("pattern", *first_place).alias("group_id")
 
 
 def _extended(groups: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Extend each group beyond its segments for as long as all its occurrences agree."""
+    """Extend each group for as long as all its occurrences agree, and give it its `group_id`."""
 
     def agreed(digits: Column) -> Column:
         """Hex strings have as many leading bytes in common as the least and the greatest do."""
@@ -246,6 +273,7 @@ def _extended(groups: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
         return ((F.array_position(F.array_append(same, False), False) - 1) / 2).cast("int")
 
     settled, data, start, end = [], F.col("data"), F.col("start"), F.col("end")
+    groups = stage(groups.distinct())
     while True:
         n_before = F.least(start, F.lit(reach))
         before = F.reverse(F.hex(data.substr(start - n_before + 1, n_before)))
@@ -262,7 +290,7 @@ def _extended(groups: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
         grown, seen = measured(stage, grown, n_open=F.count_if(goes_on))
         settled.append(grown.where(~goes_on).select(groups.columns))
         if not seen["n_open"]:
-            return reduce(DataFrame.union, settled)
+            return reduce(DataFrame.union, settled).distinct().select("*", _group_id())
         groups, reach = grown.where(goes_on).select(groups.columns), 8 * reach
 
 

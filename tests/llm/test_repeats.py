@@ -30,6 +30,20 @@ def brute_force(given_rows, length):
         yield doc_id, len(data), [run.span() for run in re.finditer(b"\1+", covered)], kept
 
 
+def maximal_repeats(texts: list[bytes], length: int) -> dict[bytes, set]:
+    """The (text, start) places of each maximal repeat, by listing every substring."""
+    places = defaultdict(set)
+    for index, text in enumerate(texts):
+        for start in range(len(text)):
+            for end in range(start + length, len(text) + 1):
+                places[text[start:end]].add((index, start))
+
+    def is_diverse(found, shift):
+        return len({texts[i][max(s + shift, 0) : s + shift + 1] or (i, s) for i, s in found}) > 1
+
+    return {r: p for r, p in places.items() if is_diverse(p, -1) and is_diverse(p, len(r))}
+
+
 def removed(spark, given_rows, *arguments):
     result = remove_repeats(with_clashing_columns(documents(spark, given_rows)), *arguments)
     return in_order((i, n, list(map(tuple, spans)), kept) for i, n, spans, kept in result.collect())
@@ -50,19 +64,9 @@ def test_segments_hold_each_window_once_and_repeats_share_an_anchor(data, anchor
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text("ab\0", min_size=3, max_size=14).map(str.encode), min_size=1, max_size=5))
 def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(texts):
-    places = defaultdict(set)
-    for index, text in enumerate(texts):
-        for start in range(len(text)):
-            for end in range(start + 3, len(text) + 1):
-                places[text[start:end]].add((index, start))
-
-    def is_diverse(found, shift):
-        return len({texts[i][max(s + shift, 0) : s + shift + 1] or (i, s) for i, s in found}) > 1
-
-    expected = {r: p for r, p in places.items() if is_diverse(p, -1) and is_diverse(p, len(r))}
     index = EnhancedSuffixArray.build(texts, np.ones(len(texts), int), 3)
-    found = index.maximal_repeats(3)
-    assert {index.suffixes[a][:n]: set(index.places[a:b]) for n, a, b in found} == expected
+    found = {index.suffixes[a][:n]: set(index.places[a:b]) for n, a, b in index.maximal_repeats(3)}
+    assert found == maximal_repeats(texts, 3)
 
 
 def test_odd_rows_borders_and_periodic_text(spark, either_plan):
@@ -102,6 +106,20 @@ def test_groups_list_whole_repeats_with_all_occurrences(spark):
     ]
 
 
+def test_nested_groups_are_all_the_maximal_repeats(spark):
+    passage = prose(3, 200).encode("ascii", "ignore").decode()
+    quoted = [(0, 500), (0, 500), (0, 330), (170, 500), (40, 460), (100, 250)]
+    texts = [f"{n}{passage[start:end]}{n}" for n, (start, end) in enumerate(quoted)]
+    groups = defaultdict(list)
+    found = repeat_groups(documents(spark, enumerate(texts)), 30, nested=True)
+    for group_id, *occurrence in rows(found):
+        groups[group_id].append(tuple(occurrence))
+    assert sorted(groups.values()) == sorted(
+        sorted((len(repeat), len(places), *place) for place in places)
+        for repeat, places in maximal_repeats([text.encode() for text in texts], 30).items()
+    )
+
+
 def test_no_rows(spark, either_plan):
     assert removed(spark, []) == []
 
