@@ -21,6 +21,9 @@ from spinledger.session import checkpoint, counted, measured
 # The most items that the pattern search hands to one task; beyond it the search stays spread.
 _MAX_ITEMS_PER_SEARCH_TASK = 2_000_000
 
+# The most artists of a line-up that are paired with each other one by one.
+SMALL_LINE_UP = 8
+
 
 def track_identity_groups(history: DataFrame) -> DataFrame:
     """Group the ids that chains of shared artist and title connect, and total their plays."""
@@ -89,10 +92,10 @@ def artist_communities(history: DataFrame) -> DataFrame:
     )
 
 
-def collaboration_distance(tracks: DataFrame) -> DataFrame:
+def collaboration_distance(tracks: DataFrame, small_line_up: int = SMALL_LINE_UP) -> DataFrame:
     """Each credited artist's collaborators and `hops` from the artist who has the most.
 
-    `hops` is null where no chain of credits leads.
+    `hops` is null where no chain of credits leads. `small_line_up` changes only the plan.
     """
     line_up = F.sort_array(F.array_distinct(F.array_compact("artists.id")))
     credits = checkpoint(
@@ -101,7 +104,7 @@ def collaboration_distance(tracks: DataFrame) -> DataFrame:
         .agg(F.min("track_id").alias("group"))
         .select("group", F.size("line_up").alias("size"), F.explode("line_up").alias("artist_id"))
     )
-    degrees = checkpoint(_count_collaborators(credits))
+    degrees = checkpoint(_count_collaborators(credits, small_line_up))
 
     # Artists link to their line-ups rather than to each other, so one hop is two edges and a
     # line-up costs as many edges as it has members.
@@ -221,30 +224,59 @@ def _artist_graph(history: DataFrame) -> tuple[DataFrame, DataFrame]:
             return artists, moves.withColumns(nodes)
 
 
-def _count_collaborators(credits: DataFrame) -> DataFrame:
+def _count_collaborators(credits: DataFrame, small_line_up: int) -> DataFrame:
     """Distinct collaborators per artist, without listing the pairs of a large line-up.
 
-    An artist's largest line-up is counted by its size. Only their other line-ups are searched,
-    for artists who are not in that one, and those are met tile by tile.
+    Artists with just the same large line-ups form a circle, whose reach is counted once for them
+    all. Small line-ups then add those partners whom the artist meets in no large one.
+    """
+    is_large, pair = F.col("size") > small_line_up, ["artist_id", "partner"]
+    large_ones = F.sum(F.when(is_large, F.xxhash64("group")).otherwise(0).cast("decimal(20)"))
+    circles = credits.groupBy("artist_id").agg(F.xxhash64(large_ones).alias("circle"))
+    placed = attach(credits, circles, ["artist_id"], ["group"], "inner")
+    seats = checkpoint(placed.where(is_large).groupBy("group", "size", "circle").count())
+
+    partners = credits.withColumnRenamed("artist_id", "partner")
+    pairs = checkpoint(
+        placed.where(~is_large)
+        .join(partners.where(~is_large), "group")
+        .where(F.col("partner") != F.col("artist_id"))
+        .select(*pair, "circle")
+        .distinct()
+    )
+    met = attach(pairs, seats.select("circle", "group"), ["circle"], pair, "inner").join(
+        partners.where(is_large), ["group", "partner"], "left_semi"
+    )
+    total = F.coalesce("reach", F.lit(1)) - 1 + F.zeroifnull("count")
+    return (
+        attach(circles, _reach_of_circles(seats), ["circle"], ["artist_id"])
+        .join(pairs.join(met, pair, "left_anti").groupBy("artist_id").count(), "artist_id", "left")
+        .select("artist_id", total.alias("n_collaborators"))
+    )
+
+
+def _reach_of_circles(seats: DataFrame) -> DataFrame:
+    """How many artists each circle's line-ups hold, given the circle's `count` in each of them.
+
+    The largest line-up is counted by its size. Only the others are searched, for circles that are
+    not in that one, and those are met tile by tile.
     """
-    artist = ["artist_id"]
-    largest = first_per_group(credits, artist, [F.desc("size"), "group"]).selectExpr(
-        *artist, "`group` AS largest", "size AS largest_size"
+    largest = first_per_group(seats, ["circle"], [F.desc("size"), "group"]).selectExpr(
+        "circle", "`group` AS largest", "size AS largest_size"
     )
-    shared = credits.where(F.col("size") > 1)
-    partners = shared.select("group", F.col("artist_id").alias("partner"))
+    partners = seats.withColumnRenamed("circle", "partner")
     tiles = F.ceil(F.col("size") / SETS_PER_TILE)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    tiled_partners = shared.select("group", F.col("artist_id").alias("partner"), every_tile)
     others = (
-        attach(shared, largest.select(*artist, "largest"), artist, ["group"], "inner")
+        attach(seats.drop("count"), largest, ["circle"], ["group"], "inner")
         .where(F.col("group") != F.col("largest"))
-        .withColumn("tile", F.pmod(F.xxhash64("artist_id"), tiles))
-        .join(tiled_partners, ["group", "tile"])
-        .where(F.col("partner") != F.col("artist_id"))
+        .withColumn("tile", F.pmod("circle", tiles))
+        .join(partners.select("group", "partner", "count", every_tile), ["group", "tile"])
         .join(partners.withColumnRenamed("group", "largest"), ["largest", "partner"], "left_anti")
-        .groupBy(artist)
-        .agg(F.count_distinct("partner").alias("n_others"))
+        .select("circle", "partner", "count")
+        .distinct()
+        .groupBy("circle")
+        .agg(F.sum("count").alias("n_others"))
     )
-    total = F.col("largest_size") - 1 + F.zeroifnull("n_others")
-    return largest.join(others, artist, "left").select(*artist, total.alias("n_collaborators"))
+    reach = F.col("largest_size") + F.zeroifnull("n_others")
+    return largest.join(others, "circle", "left").select("circle", reach.alias("reach"))

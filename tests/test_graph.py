@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from spinledger.analytics import networks
 from spinledger.operators import graph
 from spinledger.queries import music
 from tests.builders import frame, utc
@@ -132,3 +133,27 @@ def test_loops_leave_the_settings_of_their_session_alone(spark, monkeypatch):
     nodes = frame(spark, "node bigint", [(1,), (2,)])
     found = graph.distances(nodes, frame(spark, EDGES, [(1, 2)]), nodes.where("node = 1"))
     assert found.sparkSession is spark and seen and all(during == before for during in seen)
+
+
+def collaborators(spark, line_ups) -> dict[int, int]:
+    tracks = [(f"t{n}", [{"id": str(a)} for a in artists]) for n, artists in enumerate(line_ups)]
+    credited = frame(spark, "track_id string, artists array<struct<id string>>", tracks)
+    found = rows(networks.collaboration_distance(credited), "artist_id", "n_collaborators")
+    return {int(artist): count for artist, count in found}
+
+
+def test_collaborators_in_large_and_small_line_ups_count_once(spark):
+    draw = random.Random(5)
+    line_ups = [draw.sample(range(90), size) for size in [40, 30, 12, 9, 8, *[1, 2, 3] * 20]]
+    met = defaultdict(set)
+    for artists in line_ups:
+        for artist in artists:
+            met[artist].update(artists)
+    assert collaborators(spark, line_ups) == {artist: len(met[artist]) - 1 for artist in met}
+
+
+def test_artists_who_share_two_huge_line_ups_are_not_paired(spark):
+    """Pairing them would take 1.6 billion rows."""
+    duets = [(artist, artist + 40_000) for artist in range(20_000)]
+    found = collaborators(spark, [range(40_000), range(20_000, 60_000), *duets])
+    assert Counter(found.values()) == {40_000: 40_000, 59_999: 20_000}
