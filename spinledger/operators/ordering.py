@@ -56,6 +56,21 @@ def time_slice(time: Column | str, shift: timedelta = timedelta(0)) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """Numbers as one literal array. `lit` would make an expression of each."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
+def range_index(value: Column, starts: Sequence[int]) -> Column:
+    """The index of the last of the sorted `starts` that `value` reaches, or 0, by bisection."""
+    listed = long_array(starts)
+    return F.aggregate(
+        F.lit([1 << power for power in reversed(range(len(starts).bit_length()))]),
+        F.lit(0),
+        lambda at, step: F.when(F.get(listed, at + step) <= value, at + step).otherwise(at),
+    )
+
+
 def balanced_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Add a `SLICE` column that rises with `order` and gives slices of about equal size.
 
@@ -76,8 +91,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for index, first_serial, size in extents:
         shifts[index] = next_number - first_serial
         next_number += size
-    shift_of_slice = F.from_json(F.lit(str(shifts)), "array<bigint>")
-    number = F.col(SERIAL) + shift_of_slice[F.col(SLICE)]
+    number = F.col(SERIAL) + long_array(shifts)[F.col(SLICE)]
     return sliced.withColumn(name, number).drop(SLICE, SERIAL)
 
 

@@ -1,6 +1,7 @@
 """The skew-proof operators against the plain windows and joins that they stand in for."""
 
 import random
+from bisect import bisect_right
 from datetime import timedelta
 
 import pytest
@@ -42,6 +43,12 @@ def test_number_rows(skewed):
     assert largest_share(numbered) < 0.25
 
 
+@pytest.mark.parametrize("starts", [[0], [5, 9, 9, 30], range(0, 2_500, 3)])
+def test_range_index(spark, starts):
+    found = rows(spark.range(2_000).withColumn("index", ordering.range_index(F.col("id"), starts)))
+    assert found == [(n, max(bisect_right(starts, n) - 1, 0)) for n in range(2_000)]
+
+
 def test_number_within(skewed):
     group = Window.partitionBy("key")
     position = F.row_number().over(group.orderBy("value", "id")) - 1
