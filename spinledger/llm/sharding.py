@@ -15,17 +15,23 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinledger.llm import corpus
-from spinledger.operators.joins import attach, with_group_totals
-from spinledger.operators.ordering import accumulate_before, balanced_slices
+from spinledger.operators.joins import BROADCAST_BYTES, attach, with_group_totals
+from spinledger.operators.ordering import (
+    accumulate_before,
+    balanced_slices,
+    long_array,
+    range_index,
+)
 from spinledger.session import checkpoint, measured, stage
 
 # One pass checks every midpoint that this many halvings could visit, as a pass costs about the
-# same for one capacity as for thousands. It also bounds what a pass broadcasts.
+# same for one capacity as for thousands. With many shards it checks as many as it may broadcast.
 HALVINGS_PER_PASS = 12
 
 _STEPS_PER_CHECKPOINT = 10
 _GROUPS_PER_CELL = 8
 _CUTS = "array<struct<offset: long, position: long>>"
+_BYTES_PER_CUT = 32
 
 
 def shard_documents(
@@ -52,12 +58,12 @@ def shard_documents(
         F.struct(corpus.doc_id(), *carry).alias("carried"),
     )
     line = _lay_out(stage(rows))
-    cuts = _least_capacity(line, n_shards, halvings_per_pass)["cuts"][:-1]
+    most_trials = BROADCAST_BYTES // (_BYTES_PER_CUT * (n_shards + 1))
+    halvings = max(min(halvings_per_pass, most_trials.bit_length() - 1), 1)
+    offsets, positions = zip(*_least_capacity(line, n_shards, halvings)["cuts"][:-1])
 
-    offsets = F.lit([cut["offset"] for cut in cuts]).cast("array<long>")
-    positions = F.lit([cut["position"] for cut in cuts]).cast("array<long>")
-    shard = F.size(F.filter(offsets, lambda start: start <= F.col("offset"))) - 1
-    slot = F.col("position") - positions[F.col("shard")]
+    shard = range_index(F.col("offset"), offsets)
+    slot = F.col("position") - long_array(positions)[F.col("shard")]
     return line.rows.withColumn("shard", shard).select(
         "carried.*", "size", "shard", slot.alias("slot")
     )
