@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.names import is_track_document
 from spinledger.functions.times import instant
 from spinledger.operators import tracks
-from spinledger.operators.joins import join_side
+from spinledger.operators.joins import sparse_join
 from spinledger.operators.lookup import OK, WAVE_SIZE, Lookup, as_documents
 from spinledger.operators.ordering import number_rows
 from spinledger.plans.warehouse import Warehouse
@@ -75,7 +75,7 @@ def enrich_few_tracks(warehouse: Warehouse, requests: DataFrame, lookup: Lookup)
     _apply_last_wave(warehouse)
     requests = checkpoint(requests)
     fetched = tracks.fetched_ids(warehouse.track_archive.names())
-    wanted = fetched.join(join_side(requests), "track_id", "left_semi")
+    wanted = sparse_join(fetched, requests.select("track_id"), ["track_id"], "left_semi")
     queue, n_pending = counted(tracks.pending(requests, wanted))
     if n_pending:
         _run(warehouse, _waves(queue, n_pending, _wave_size(lookup)), lookup)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.operators import batches, exports, owners, records, tracks
-from spinledger.operators.joins import join_side
+from spinledger.operators.joins import join_side, sparse_join
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached, run_together
 from spinledger.sources.archive import Archive
@@ -132,7 +132,7 @@ class Loader:
     def _add(self, objects: DataFrame, batch: BatchId) -> LoadSummary:
         """Load the objects that were never reported, or that have found an owner since."""
         if self.report.partitions():
-            repeats = self._reported().join(objects.drop("body"), "object_key")
+            repeats = sparse_join(self._reported(), objects.drop("body"), ["object_key"])
             done = repeats.where((F.col("status") != records.UNOWNED) | F.isnull("listener_id"))
             objects = objects.join(join_side(done.select("object_key")), "object_key", "left_anti")
         table = self.table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger import schemas
-from spinledger.operators.joins import join_side
+from spinledger.operators.joins import join_side, sparse_join
 from spinledger.session import counted, run_together
 from spinledger.sources.table import Table, no_rows
 
@@ -35,15 +35,28 @@ class Archive(Table):
         return self._index().select(*NAME_COLUMNS)
 
     def named(self, names: DataFrame) -> DataFrame:
-        """The objects whose `object_key` is in `names`. Only writes that hold any are read."""
+        """The objects whose `object_key` is in `names`.
+
+        Only writes that hold any are read, and one that holds no others is read without a join.
+        """
         if not self.folders():
             return self.read()
-        names = join_side(names.select("object_key"))
+        names = join_side(names.select("object_key", F.lit(True).alias("is_named")))
         write = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("write")
-        places = self._index().select("object_key", write).join(names, "object_key", "left_semi")
-        writes = {row.write for row in places.select("write").distinct().collect()}
-        folders = [folder for folder in self.folders() if folder.rpartition("/")[2] in writes]
-        return self.read_folders(folders).join(names, "object_key", "left_semi")
+        places = self._index().select("object_key", write).join(names, "object_key", "left")
+        is_whole = dict(
+            places.groupBy("write")
+            .agg(F.count("is_named").alias("n_named"), F.count("*").alias("n_objects"))
+            .where("n_named > 0")
+            .selectExpr("write", "n_named = n_objects")
+            .collect()
+        )
+
+        def read(whole: bool) -> DataFrame:
+            chosen = [f for f in self.folders() if is_whole.get(f.rpartition("/")[2]) is whole]
+            return self.read_folders(chosen)
+
+        return read(whole=True).union(read(whole=False).join(names, "object_key", "left_semi"))
 
     def missing(self, objects: DataFrame) -> DataFrame:
         """The objects whose keys the archive lacks."""
@@ -84,8 +97,9 @@ def without_keys(objects: DataFrame, known: DataFrame) -> DataFrame:
 
     Names are compared first, so the bodies meet only the few that match and stay in place.
     """
-    repeats = known.select("object_key").join(objects, "object_key", "left_semi")
-    return objects.join(join_side(repeats), "object_key", "left_anti")
+    key = ["object_key"]
+    repeats = sparse_join(known.select(key), objects.select(key), key, "left_semi")
+    return objects.join(join_side(repeats), key, "left_anti")
 
 
 def as_objects(rows: DataFrame) -> DataFrame:

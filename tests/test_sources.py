@@ -160,6 +160,21 @@ def test_an_archive_packs_objects_and_lists_them_without_their_text(spark, tmp_p
     assert all(path.endswith(".parquet") for path in names.inputFiles())
 
 
+def test_named_objects_are_joined_only_where_their_write_holds_others(spark, tmp_path):
+    def keyed(keys: str):
+        return frame(spark, "object_key string, landed_at timestamp, body string", zip(keys))
+
+    archive = Archive(spark, str(tmp_path / "archive"))
+    for keys in ("ab", "cd", "ef"):
+        archive.append(keyed(keys))
+    assert rows(archive.named(keyed("abbcz")), "object_key") == list(zip("abc"))
+    assert rows(archive.named(keyed("z"))) == []
+    whole = archive.named(keyed("cd"))
+    assert rows(whole, "object_key") == list(zip("cd")) and "Join" not in final_plan(whole)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows(archive.missing(keyed("afyz")), "object_key") == list(zip("yz"))
+
+
 def test_an_archive_holds_objects_of_tens_of_megabytes(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     large = "repeat('x', int(25000000 + id)) AS body"
