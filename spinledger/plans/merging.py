@@ -91,12 +91,14 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
                 )
 
 
-def merge_late_exports(warehouse: Warehouse, folder: str) -> DataFrame:
+def merge_late_exports(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
     """Take in the new exports in `folder`, update the history and return the rows that changed.
 
     The files are archived and loaded like any others, so a later reload or merge keeps them.
+    Without a folder, only what has been loaded already is merged.
     """
-    export_loader(warehouse).append(folder)
+    if folder:
+        export_loader(warehouse).append(folder)
     merge_new_plays(warehouse, warehouse.history_changes)
     return warehouse.history_changes.read()
 

@@ -10,6 +10,7 @@ from spinledger.functions.times import instant
 from spinledger.operators import quality
 from spinledger.operators.history import HISTORY_COLUMNS, PLAY_KEY
 from spinledger.plans import merging
+from spinledger.plans.loading import export_loader
 from spinledger.plans.reading import read_time_range
 from spinledger.queries.inputs import candidates_of, history_of, new_warehouse, play_tables
 from spinledger.session import run_together, scratch_folder
@@ -36,9 +37,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the newly uploaded exports into it and mark what they changed."""
     warehouse = new_warehouse(spark)
-    merging.store_history(warehouse, candidates_of(spark, data_dir))
     uploads = Dataset(spark, data_dir).location("export_files")
-    changes = merging.merge_late_exports(warehouse, uploads).select(*PLAY_KEY, "change_type")
+    run_together(
+        spark,
+        lambda: merging.store_history(warehouse, candidates_of(spark, data_dir)),
+        lambda: export_loader(warehouse).append(uploads),
+    )
+    changes = merging.merge_late_exports(warehouse).select(*PLAY_KEY, "change_type")
     return (
         warehouse.all_plays.read()
         .join(changes, list(PLAY_KEY), "left")
