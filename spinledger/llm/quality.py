@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from spinledger.llm import corpus
 from spinledger.llm.batches import map_pieces, pieces
 from spinledger.llm.crf import ChainModel
-from spinledger.session import ship_package
+from spinledger.operators.ordering import Order
+from spinledger.session import ship_package, stage
 
 MIN_SCORE = 0.3
 
@@ -165,17 +166,8 @@ def train(
         return [piece["doc_id"], piece["label"], own]
 
     labelled = docs.select(corpus.doc_id(), corpus.text_bytes()).join(F.broadcast(chosen), "doc_id")
-    n_lines = F.size("own") / _N_OWN_FEATURES
-    in_turn = Window.orderBy(*shuffled, "own").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        map_pieces(labelled, describe, "doc_id long, label long, own array<float>")
-        .where(n_lines.between(1, max_lines / 10))
-        .orderBy(*shuffled, "own")
-        .limit(max_documents)
-        .withColumn("n_lines", F.sum(n_lines).over(in_turn))
-        .where(F.col("n_lines") <= max_lines)
-        .toArrow()
-    )
+    described = map_pieces(labelled, describe, "doc_id long, label long, own array<float>")
+    sample = _first_within(described, shuffled, max_documents, max_lines)
     own = sample["own"].combine_chunks()
     text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy() // _N_OWN_FEATURES)
     mixed = _partly_mixed(text)
@@ -185,6 +177,27 @@ def train(
     return QualityModel(ChainModel.fit(features, _opens(text), line_labels, penalty))
 
 
+def _first_within(
+    described: DataFrame, order: Order, max_documents: int, max_lines: int
+) -> pa.Table:
+    """The first documents in `order` that stay within both bounds.
+
+    They are chosen by their line counts alone, so no task gathers the features of any others.
+    """
+    n_lines = F.size("own") / _N_OWN_FEATURES
+    marks = {"row": F.monotonically_increasing_id(), "tie": F.xxhash64("own"), "n_lines": n_lines}
+    usable = stage(described.where(n_lines.between(1, max_lines / 10)).withColumns(marks))
+    in_turn = Window.orderBy(*order, "tie").rowsBetween(Window.unboundedPreceding, 0)
+    taken = (
+        usable.drop("own")
+        .orderBy(*order, "tie")
+        .limit(max_documents)
+        .select("row", F.sum("n_lines").over(in_turn).alias("lines_so_far"))
+        .where(F.col("lines_so_far") <= max_lines)
+    )
+    return usable.join(F.broadcast(taken), "row").toArrow().sort_by("lines_so_far")
+
+
 def _partly_mixed(text: np.ndarray) -> np.ndarray:
     """An order of the lines in which every second text has traded runs of lines with the others.
 

@@ -75,6 +75,17 @@ def test_without_labels_every_text_is_a_toss_up(spark):
     assert rows(untrained.score_documents(documents(spark, []))) == []
 
 
+@pytest.mark.parametrize("max_documents, max_lines, n_taken", [(7, 1_000, 7), (60, 50, 12)])
+def test_the_sample_is_whole_documents_within_both_bounds(
+    spark, monkeypatch, max_documents, max_lines, n_taken
+):
+    monkeypatch.setattr(ChainModel, "fit", lambda features, opens, *_: opens.tolist())
+    docs = documents(spark, [(i, f"Line {i}.\n" * 4) for i in range(60)] * 2)
+    labels = frame(spark, [(i, i % 2) for i in range(60)], doc_id="int64", quality="int32")
+    opens = quality.train(docs, labels, max_documents, max_lines).chain
+    assert opens == [True, False, False, False] * n_taken
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     marks = dict(stored_rows(folder, "labels", "doc_id", "quality"))
