@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from spinledger.llm import bpe, decontamination, simhash
 from spinledger.llm.queries import quality_model, read_table
 from spinledger.llm.secret_scan import MASK, SecretScanner
-from spinledger.session import build_session, stage
+from spinledger.llm.stages import WorkFolder
+from spinledger.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +55,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return resume(WorkFolder(spark, scratch_folder(spark, "stage")), sf_dir)
+
+
+def resume(work: WorkFolder, sf_dir: str) -> DataFrame:
+    """Like `run`, but keep the results in `work` and skip the stages that it holds already."""
+    return work.run(STAGES, read_table(work.spark, sf_dir, "documents"), sf_dir)
 
 
 def main() -> None:
@@ -65,8 +68,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder of the input tables")
     parser.add_argument("output", help="new folder for the result as Parquet")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    spark = build_session()
+    work = WorkFolder(spark, args.work or scratch_folder(spark, "stage"))
+    resume(work, args.data).write.parquet(args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {work.record(name).n_rows} rows")
 
 
 if __name__ == "__main__":
