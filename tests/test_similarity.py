@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spinledger.operators import similarity
+from spinledger.operators import vectors as vector_search
 from spinledger.operators.vectors import nearest_vectors
 from spinledger.queries import listeners
 from tests.builders import frame
@@ -91,3 +92,20 @@ def test_a_mass_of_equal_vectors_are_each_other_s_neighbours(spark):
     points[:300] = points[0]
     found = neighbours(spark, points, 5, cell_size=50)
     assert found[:300].max() < 300 and not (found == np.arange(900)[:, None]).any()
+
+
+def test_a_vector_travels_once_per_region_however_many_cells_it_visits(spark, monkeypatch):
+    search, sent = vector_search._search, []
+
+    def watched(queries, *others):
+        sent.append(queries.count())
+        return search(queries, *others)
+
+    monkeypatch.setattr(vector_search, "_search", watched)
+    monkeypatch.setattr(vector_search, "CELLS_PER_REGION", 40, raising=False)
+    points = unit(np.random.default_rng(2).normal(size=(3_000, 24)))
+    found = neighbours(spark, points, 5, cell_size=30)
+    assert max(sent) <= 3 * len(points)
+
+    true = np.argsort(-points @ points.T, axis=1)[:, 1:6]
+    assert np.mean([len({*a} & {*b}) for a, b in zip(true, found)]) >= 5 * 0.95
