@@ -218,3 +218,24 @@ def test_every_played_track_gets_a_unit_vector_and_ten_neighbours(spark, dataset
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for *_, vector in found)
     neighbours = rows(learning.similar_tracks(spark, datasets[dataset]), "track_id", "place")
     assert neighbours == [(track_id, place) for track_id in sorted(plays) for place in range(1, 11)]
+
+
+def test_training_sends_each_vector_to_few_blocks_and_keeps_few_steps(spark, monkeypatch):
+    asked = []
+
+    def stop(trainer, entries):
+        asked.append(trainer)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(embeddings.ALS, "fit", stop)
+    plays = spark.range(80_000).selectExpr(
+        "id % 8 AS listener_id",
+        "timestamp_seconds(id * 10) AS played_at",
+        "string(pmod(xxhash64(id), 5000)) AS track_id",
+    )
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        embeddings.track_embeddings(plays)
+    (trainer,) = asked
+    assert trainer.getNumUserBlocks() == trainer.getNumItemBlocks() <= 4
+    assert trainer.getCheckpointInterval() <= 2
+    assert (trainer.getRank(), trainer.getMaxIter()) == (24, 6)
