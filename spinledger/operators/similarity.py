@@ -18,6 +18,9 @@ SETS_PER_TILE = 512
 # The chance that `similar_sets` misses a pair that only just reaches the threshold.
 MISS_CHANCE = 0.02
 
+# Sets up to this size take their tokens along to meet others. This never affects a result.
+MAX_CARRIED_TOKENS = 512
+
 _HASHES_PER_BAND = 4
 _TOKENS_PER_PART = 4_096
 _SETS_PER_PAGE = 64
@@ -97,14 +100,14 @@ def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
     only clear the bar up to some size. Each token lists its sets smallest first and is read just
     that far. Even a token that every set has therefore brings each of them only a few partners.
     Most of those are ruled out on the spot by small bitmaps of both sets (Sandes et al., 2020).
+
+    Small sets also carry their tokens from there on, so two of them are compared exactly where
+    they first meet, and only the `k` best such partners of a set remain candidates.
     """
     frequent = with_group_totals(sized, ["token"], ["set_id"], frequency=(F.sum, F.lit(1)))
-    early = (
-        number_within(frequent, ["set_id"], ["frequency", "token"])
-        .selectExpr("set_id", "size", "token", "size - position AS rest")
-        .where(F.col("rest") >= min_shared)
-    )
-    lists = number_within(early, ["token"], ["size", "set_id"])
+    ranked = number_within(frequent, ["set_id"], ["frequency", "token"])
+    ranked = stage(ranked.selectExpr("set_id", "size", "token", "size - position AS rest"))
+    lists = number_within(ranked.where(F.col("rest") >= min_shared), ["token"], ["size", "set_id"])
     listed = stage(attach(lists, _bitmaps(sized), ["set_id"], ["token"]))
     probes = listed.selectExpr(
         "set_id AS set_a",
@@ -114,6 +117,15 @@ def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
         "token",
         "position AS own",
     )
+    entries = listed.selectExpr(
+        "token",
+        f"position DIV {_SETS_PER_PAGE} AS page",
+        "position",
+        "set_id AS set_b",
+        "size AS size_b",
+        "rest AS rest_b",
+        "bitmap AS bitmap_b",
+    )
 
     def may_clear(n_shared: Column, size_b: Column, set_b: Column) -> Column:
         at_best, bar = n_shared / (F.col("size_a") + size_b - n_shared), F.col("bar")
@@ -128,14 +140,21 @@ def bounded_candidates(sized: DataFrame, k: int, min_shared: int) -> DataFrame:
     rest = F.col("rest_a")
     passed = F.filter("milestones", lambda entry: may_clear(rest, entry["size"], entry["set_id"]))
     last = F.least(2 * F.zeroifnull(F.array_max(passed["position"])), F.col("group_size") - 1)
-    bars = _bars(probes, listed, sized, k, min_shared)
+    bars = _bars(probes, entries, sized, k, min_shared)
     barred = attach(probes, bars, ["set_a"], ["token"]).where("rest_a / size_a >= zeroifnull(bar)")
     reads = attach(barred, milestones, ["token"], ["set_a"], "inner").select(
         *barred.columns, F.lit(0).alias("first"), last.alias("last")
     )
     most = F.least(rest, "rest_b", _most_shared())
     is_possible = (most >= min_shared) & may_clear(most, F.col("size_b"), F.col("set_b"))
-    return _met(checkpoint(reads), listed).where(is_possible).select(_PAIR).distinct()
+
+    small_sets = stage(
+        ranked.where(F.col("size") <= MAX_CARRIED_TOKENS)
+        .groupBy("set_id")
+        .agg(F.expr("sort_array(collect_list(struct(rest, token))).token AS tokens"))
+    )
+    met = _met(checkpoint(_with_rest(reads, small_sets, "a")), _with_rest(entries, small_sets, "b"))
+    return _unbeaten(met.where(is_possible), k, min_shared)
 
 
 def count_shared(pairs: DataFrame, sized: DataFrame) -> DataFrame:
@@ -153,18 +172,42 @@ def count_shared(pairs: DataFrame, sized: DataFrame) -> DataFrame:
         F.explode(parts).alias("part"),
     )
     tokens = sized.select(F.col("set_id").alias("smaller"), _part().alias("part"), "token")
-    either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     return (
         attach(wanted, tokens, ["smaller", "part"], ["set_id"], "inner")
         .join(sized, ["set_id", "token"], "left_semi")
         .groupBy(_PAIR)
         .agg(F.count("*").alias("n_shared"))
-        .select("set_a", "set_b", "n_shared", (F.col("n_shared") / either).alias("jaccard"))
+        .select("set_a", "set_b", "n_shared", _jaccard(F.col("n_shared")).alias("jaccard"))
     )
 
 
+def _with_rest(rows: DataFrame, small_sets: DataFrame, side: str) -> DataFrame:
+    """Give the rows of small sets the set's tokens from the row's own on; the others get null."""
+    key, tokens = f"set_{side}", f"tokens_{side}"
+    whole = attach(rows, small_sets.toDF(key, tokens), [key], ["token"])
+    return whole.withColumn(tokens, F.slice(tokens, 1, F.col(f"rest_{side}").cast("int")))
+
+
+def _unbeaten(met: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each set's `k` best partners by the tokens that both carry, and all that carry none."""
+    n_shared = F.array_size(F.array_intersect("tokens_a", "tokens_b"))
+    needed = F.greatest(F.lit(min_shared), F.expr("bar * (size_a + size_b) / (1 + bar) - 1e-6"))
+    # A pair's first meeting sees all that it shares, and later ones see less.
+    pairs = stage(
+        met.where(F.coalesce(n_shared >= needed, F.lit(True)))
+        .groupBy(_PAIR)
+        .agg(F.max(n_shared).alias("n_shared"))
+    )
+    best = _best(pairs.withColumn("jaccard", _jaccard(F.col("n_shared"))), k, min_shared)
+    return best.select(_PAIR).union(pairs.where(F.isnull("n_shared")).select(_PAIR))
+
+
+def _jaccard(n_shared: Column) -> Column:
+    return n_shared / (F.col("size_a") + F.col("size_b") - n_shared)
+
+
 def _bars(
-    probes: DataFrame, listed: DataFrame, sized: DataFrame, k: int, min_shared: int
+    probes: DataFrame, entries: DataFrame, sized: DataFrame, k: int, min_shared: int
 ) -> DataFrame:
     """The similarity (`bar`) and id of the `k`th best of a few likely partners of each set.
 
@@ -175,7 +218,7 @@ def _bars(
     )
     smallest = probes.where(f"rest_a = {min_shared}").selectExpr("*", "0 AS first", f"{k} AS last")
     promise = (_most_shared() / (F.col("size_a") + F.col("size_b"))).alias("promise")
-    met = _met(alike_in_size.union(smallest), listed).where(_most_shared() >= min_shared)
+    met = _met(alike_in_size.union(smallest), entries).where(_most_shared() >= min_shared)
     pool = met.select(*_PAIR, promise).distinct()
     seeds = top_per_group(pool, ["set_a"], [F.desc("promise"), "set_b"], 2 * k)
     last = _best(count_shared(seeds, sized), k, min_shared).where(F.col("place") == k)
@@ -195,18 +238,9 @@ def _bitmaps(sized: DataFrame) -> DataFrame:
     return sized.groupBy("set_id").agg(F.array(*map(F.bit_xor, flips)).alias("bitmap"))
 
 
-def _met(reads: DataFrame, listed: DataFrame) -> DataFrame:
+def _met(reads: DataFrame, entries: DataFrame) -> DataFrame:
     """Pair each read with the other sets from position `first` to `last` of its token's list."""
     pages = F.sequence(*(F.floor(F.col(end) / _SETS_PER_PAGE) for end in ("first", "last")))
-    entries = listed.selectExpr(
-        "token",
-        f"position DIV {_SETS_PER_PAGE} AS page",
-        "position",
-        "set_id AS set_b",
-        "size AS size_b",
-        "rest AS rest_b",
-        "bitmap AS bitmap_b",
-    )
     paged = reads.withColumn("page", F.explode(pages))
     return attach(paged, entries, ["token", "page"], ["set_a"], "inner").where(
         "position BETWEEN first AND last AND set_a != set_b"

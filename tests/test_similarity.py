@@ -109,3 +109,15 @@ def test_a_vector_travels_once_per_region_however_many_cells_it_visits(spark, mo
 
     true = np.argsort(-points @ points.T, axis=1)[:, 1:6]
     assert np.mean([len({*a} & {*b}) for a, b in zip(true, found)]) >= 5 * 0.95
+
+
+def test_small_sets_that_all_overlap_leave_only_their_best_partners_to_verify(spark):
+    draw = random.Random(1)
+    sets = [set(draw.sample(range(400), 40)) for _ in range(200)]
+    sized = similarity.with_sizes(members(spark, sets), 3)
+    assert similarity.bounded_candidates(sized, 5, 3).count() == 5 * len(sets)
+
+
+def test_nearest_sets_are_exact_where_only_some_carry_their_tokens(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_CARRIED_TOKENS", 12)
+    test_nearest_sets_are_exact(spark, skewed_sets())
