@@ -68,13 +68,7 @@ def dedupe_into_ranges(candidates: DataFrame, partition: Column) -> DataFrame:
     The one shuffle into ranges also brings the rivals of each instant together. Only the rows of
     instants too crowded for one task are de-duplicated beforehand, where they lie.
     """
-    crowded = is_crowded(candidates, PLAY_KEY)
-    if crowded is not None:
-        thinned = dedupe_by_precedence(candidates.where(crowded))
-        candidates = candidates.where(~crowded).unionByName(thinned)
-    ranges = candidates.withColumn("_label", partition).repartitionByRange(
-        F.desc("_label"), F.desc("played_at"), "listener_id"
-    )
+    ranges = _into_ranges(_thinned(candidates), partition)
     return first_per_group(ranges, [*PLAY_KEY, "_label"], _precedence(TIE_BREAK)).drop("_label")
 
 
@@ -107,16 +101,19 @@ def dated(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("played_at").isNotNull())
 
 
-def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The de-duplicated `arrivals` that alter the stored history, with their `change_type`.
+def history_changes(stored: DataFrame, arrivals: DataFrame, partition: Column) -> DataFrame:
+    """The `arrivals` that alter the stored history, with their `change_type`.
 
-    An arrival is 'inserted' if its instant is free and 'replaced' if it beats the stored row.
+    An instant's best arrival is 'inserted' if the instant is free and 'replaced' if it beats the
+    stored row. As in `dedupe_into_ranges`, one shuffle settles this and cuts the table's ranges.
     """
     rivals = stored.withColumn("arrived", F.lit(False))
-    contest = Window.partitionBy(*PLAY_KEY).orderBy(*_precedence(TIE_BREAK), "arrived")
-    unopposed = F.lead("arrived").over(contest).isNull()
+    rivals = rivals.unionByName(_thinned(arrivals).withColumn("arrived", F.lit(True)))
+    contest = Window.partitionBy(*PLAY_KEY, "_label").orderBy(*_precedence(TIE_BREAK), "arrived")
+    everyone = contest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unopposed = F.min("arrived").over(everyone)
     return (
-        rivals.unionByName(arrivals.withColumn("arrived", F.lit(True)))
+        _into_ranges(rivals, partition)
         .withColumns(
             {
                 "wins": F.row_number().over(contest) == 1,
@@ -129,23 +126,46 @@ def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def compare_histories(before: DataFrame, after: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per listener: plays before and after an update, and how many changed or are described."""
-    described = tracks.select("track_id", F.lit(True).alias("is_described")).dropna()
-    play = F.struct(*HISTORY_COLUMNS)
+    """Per listener: plays before and after an update, and how many changed or are described.
+
+    A play is compared with its successor by a 64-bit hash, so no names are shuffled.
+    """
+    details = (*TIE_BREAK, "source")
+    # The hash skips nulls, so it is told where they are.
+    play = F.xxhash64(*details, *map(F.isnull, details))
     instant = F.struct("played_at").alias("instant")
-    new = attach(after, described, ["track_id"], PLAY_KEY).select("*", instant, play.alias("new"))
+    new = after.select("listener_id", instant, play.alias("new"))
     old = before.select("listener_id", instant, play.alias("old"))
-    return (
+    changed = (
         new.join(old, ["listener_id", "instant"], "left")
         .groupBy("listener_id")
         .agg(
             F.count("old").alias("n_before"),
             F.count("*").alias("n_after"),
             F.count_if(F.col("old") != F.col("new")).alias("n_replaced"),
-            F.count("is_described").alias("n_described"),
-            F.max("played_at").alias("newest_play"),
         )
     )
+    known = tracks.select("track_id", F.lit(True).alias("is_described")).dropna()
+    described = (
+        attach(after, known, ["track_id"], PLAY_KEY)
+        .groupBy(F.col("listener_id").alias("listener"))
+        .agg(F.count("is_described").alias("n_described"), F.max("played_at").alias("newest_play"))
+    )
+    return changed.join(described, F.expr("listener_id <=> listener")).drop("listener")
+
+
+def _thinned(candidates: DataFrame) -> DataFrame:
+    """`candidates` with only the winner of each instant that is too crowded for one task."""
+    crowded = is_crowded(candidates, PLAY_KEY)
+    if crowded is None:
+        return candidates
+    return candidates.where(~crowded).unionByName(dedupe_by_precedence(candidates.where(crowded)))
+
+
+def _into_ranges(plays: DataFrame, partition: Column) -> DataFrame:
+    return plays.withColumn("_label", partition).repartitionByRange(
+        F.desc("_label"), F.desc("played_at"), "listener_id"
+    )
 
 
 def _precedence(ties: Sequence[str]) -> list[Column]:

@@ -100,10 +100,7 @@ def sparse_join(
     if _may_broadcast(rows, n_bytes, broadcast_bytes):
         return rows.join(F.broadcast(others), list(keys), how)
 
-    n_words = max(min(n_bytes, broadcast_bytes) // _BYTES_PER_KEY, 1)
-    word, bits = _bloom_place(keys, n_words)
-    bloom = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    bloom, may_match = _bloom_filter(others, keys, min(n_bytes, broadcast_bytes))
     others = _for_shuffle_join(others, n_bytes, broadcast_bytes)
     joined = rows.join(bloom, may_match, "left_semi").join(others, list(keys), how)
     if how in ("inner", "left_semi"):
@@ -182,10 +179,22 @@ def narrowed(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others:
     return _filter_by_keys(rows, others, keys, "left_semi", broadcast=True)
 
 
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int) -> DataFrame:
+    """`narrowed` for any number of keys: a Bloom filter stands in for too many to broadcast."""
+    if _may_broadcast(rows, n_others * len(keys) * _BYTES_PER_KEY):
+        return narrowed(rows, others, keys, n_others)
+    return _split_by_keys(rows, others, keys, n_others)[0]
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int) -> DataFrame:
-    """The rows whose keys are not in `others`. The arguments are those of `narrowed`."""
-    broadcast = _may_broadcast(rows, n_others * len(keys) * _BYTES_PER_KEY)
-    return _filter_by_keys(rows, others, keys, "left_anti", broadcast)
+    """The rows whose keys are not in `others`. The arguments are those of `narrowed`.
+
+    If the keys are too many to broadcast, only the rows that pass their Bloom filter are shuffled.
+    """
+    if _may_broadcast(rows, n_others * len(keys) * _BYTES_PER_KEY):
+        return _filter_by_keys(rows, others, keys, "left_anti", broadcast=True)
+    suspects, clear = _split_by_keys(rows, others, keys, n_others)
+    return clear.union(_filter_by_keys(suspects, others, keys, "left_anti", broadcast=False))
 
 
 def _follow_time_line(events: DataFrame, states: DataFrame, key: str) -> DataFrame:
@@ -209,6 +218,23 @@ def _filter_by_keys(
     return rows.join(F.broadcast(other_keys) if broadcast else other_keys, equal, how)
 
 
+def _split_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `others`, and those whose keys surely are not."""
+    # Equal values hash alike only if they are of one type.
+    alike = others.select(*(F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
+    bloom, may_match = _bloom_filter(alike, keys, min(n_others * 8, BROADCAST_BYTES))
+    return rows.join(bloom, may_match, "left_semi"), rows.join(bloom, may_match, "left_anti")
+
+
+def _bloom_filter(rows: DataFrame, keys: Sequence[str], n_bytes: int) -> tuple[DataFrame, Column]:
+    """A Bloom filter of `keys` that takes `n_bytes` to broadcast, and the condition to join on."""
+    word, bits = _bloom_place(keys, max(n_bytes // _BYTES_PER_KEY, 1))
+    bloom = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return bloom, (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+
 def _bloom_place(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
     """The word of a Bloom filter that stands for a row's keys, and their bits in that word."""
     hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")

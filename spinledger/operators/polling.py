@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.documents import encode_json
 from spinledger.functions.names import batch_name
 from spinledger.functions.times import instant, parse_cursor, parse_play_time
-from spinledger.operators.joins import attach, join_side
+from spinledger.operators.joins import attach, sparse_join
 from spinledger.operators.ordering import SLICE, accumulate_before, number_within, top_per_group
 from spinledger.session import checkpoint, measured
 
@@ -106,8 +106,7 @@ def pack_pages(feed: DataFrame, paged: DataFrame, carried: Sequence[str] = ()) -
     in_order = F.expr("sort_array(collect_list(struct(position, item))).item")
     body = F.concat(F.lit('{"items":['), F.array_join(in_order, ","), F.lit("]}"))
     return (
-        feed.select("feed_id", _item())
-        .join(join_side(paged), "feed_id")
+        sparse_join(feed.select("feed_id", _item()), paged, ["feed_id"])
         .withColumn("item", encode_json(F.col("item")))
         .groupBy("listener_id", "page", "last_page", *carried)
         .agg(*_page_extent(), F.sum(F.octet_length("item")).alias("page_bytes"), body.alias("body"))

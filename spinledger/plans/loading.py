@@ -21,7 +21,7 @@ from spinledger.operators.joins import join_side, sparse_join
 from spinledger.plans.warehouse import Warehouse
 from spinledger.session import cached, run_together
 from spinledger.sources.archive import Archive
-from spinledger.sources.objects import read_objects
+from spinledger.sources.objects import is_table, read_objects
 from spinledger.sources.table import BatchId, Table
 
 log = logging.getLogger(__name__)
@@ -82,8 +82,10 @@ class Loader:
             objects = objects.unionByName(self.archive.named(others))
 
         def replace(rows: DataFrame) -> int:
-            whole = rows.unionByName(self.adopted.read()) if self.adopted else rows
-            return self.table.replace(whole)
+            if not (self.adopted and self.adopted.partitions()):
+                return self.table.replace(rows)
+            whole = rows.unionByName(self.adopted.read())
+            return self.table.suited_to(whole).replace(whole)
 
         with cached(self.parse(self.owned(objects))) as parsed:
             if strict:
@@ -93,7 +95,9 @@ class Loader:
     def take_in(self, folder: str | None) -> None:
         """Archive the objects in `folder`, if one is given, whose names are new."""
         if folder:
-            self.archive.add_missing(self.owned(read_objects(self.table.spark, folder)))
+            # The files of a table hold many objects each already.
+            archive = self.archive.prearranged() if is_table(folder) else self.archive
+            archive.add_missing(self.owned(read_objects(self.table.spark, folder)))
 
     def append(self, folder: str) -> LoadSummary:
         """`take_in` a folder and `catch_up`."""
@@ -135,10 +139,14 @@ class Loader:
             repeats = sparse_join(self._reported(), objects.drop("body"), ["object_key"])
             done = repeats.where((F.col("status") != records.UNOWNED) | F.isnull("listener_id"))
             objects = objects.join(join_side(done.select("object_key")), "object_key", "left_anti")
-        table = self.table
-        write = partial(table.merge, combine=self.combine) if self.combine else table.append
+
+        def write(rows: DataFrame) -> int:
+            if self.combine:
+                return self.table.merge(rows, self.combine, batch)
+            return self.table.suited_to(rows).append(rows, batch)
+
         with cached(self.parse(objects)) as parsed:
-            return self._store(parsed, partial(write, batch=batch), batch=batch)
+            return self._store(parsed, write, batch=batch)
 
     def _store(
         self,
@@ -257,7 +265,7 @@ def adopt_plays(warehouse: Warehouse, exported: DataFrame, polled: DataFrame) ->
     placeless = exported.withColumns(dict.fromkeys(("file_path", "record_index"), F.lit(None)))
 
     def adopt(loader: Loader, plays: DataFrame) -> None:
-        loader.adopted.replace(plays)
+        loader.adopted.prearranged().replace(plays)
         loader.reload()
 
     run_together(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.operators import history, quality
-from spinledger.operators.joins import narrowed, without
+from spinledger.operators.joins import sifted, without
 from spinledger.plans.loading import export_loader
 from spinledger.plans.reading import read_near
 from spinledger.plans.warehouse import Warehouse
@@ -72,23 +72,25 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
     """Merge candidate rows of any age into a stored history. Doing it twice changes nothing.
 
     Only the hours and partitions that the candidates fall in are read. Only partitions in which
-    a stored row is displaced are rewritten; the others just gain a file.
+    a stored row is displaced are rewritten; the others just gain a file. The candidates are read
+    several times, but shuffled once, with just the stored rows that they may compete with.
     """
-    with cached(history.dedupe_by_precedence(candidates)) as arrivals:
-        nearby, n_arrivals = read_near(table, arrivals)
-        stored = narrowed(nearby, arrivals, history.PLAY_KEY, n_arrivals)
-        with cached(history.history_changes(stored, arrivals)) as changes:
-            replacements = changes.where(F.col("change_type") == "replaced")
-            rewritten = table.partitions_of(replacements)
-            kept = without(table.read(rewritten), replacements, history.PLAY_KEY, rewritten.total())
-            updated = kept.unionByName(changes.drop("change_type"))
-            # The history takes effect last, since a rerun can only log what it still changes.
-            with ExitStack() as last:
-                run_together(
-                    table.spark,
-                    lambda: last.enter_context(table.writing(updated, rewritten)),
-                    lambda: change_log and change_log.replace(changes),
-                )
+    nearby, n_candidates = read_near(table, candidates)
+    rivals = sifted(nearby, candidates, history.PLAY_KEY, n_candidates)
+    with cached(history.history_changes(rivals, candidates, table.layout.partition)) as changes:
+        replacements = changes.where(F.col("change_type") == "replaced")
+        rewritten = table.partitions_of(replacements)
+        stored = table.read(rewritten)
+        kept = without(stored, replacements, history.PLAY_KEY, rewritten.total())
+        updated = kept.unionByName(changes.drop("change_type"))
+        target = table.suited_to(stored) if rewritten else table.prearranged()
+        # The history takes effect last, since a rerun can only log what it still changes.
+        with ExitStack() as last:
+            run_together(
+                table.spark,
+                lambda: last.enter_context(target.writing(updated, rewritten)),
+                lambda: change_log and change_log.replace(changes),
+            )
 
 
 def merge_late_exports(warehouse: Warehouse, folder: str | None = None) -> DataFrame:

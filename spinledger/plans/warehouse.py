@@ -21,6 +21,7 @@ class Warehouse:
     a row per track or listener. An update rewrites whole partitions, so a large warehouse wants
     days and hundreds of buckets. `uri_key` and `url_key` are the two keys of the raw JSON that
     vary with the music service. `sole_listener` owns all files that have no other owner.
+    `archive_compression` is that of the archives' JSON Lines files; 'none' leaves them plain.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class Warehouse:
     url_key: str = schemas.URL_KEY
     listener_buckets: int = 1
     sole_listener: int | None = None
+    archive_compression: str = "gzip"
 
     def path(self, name: str) -> str:
         """A path inside the warehouse."""
@@ -61,12 +63,12 @@ class Warehouse:
     @cached_property
     def play_archive(self) -> Archive:
         """Every poll batch ever fetched."""
-        return Archive(self.spark, self.path("raw/plays"))
+        return Archive(self.spark, self.path("raw/plays"), self.archive_compression)
 
     @cached_property
     def export_archive(self) -> Archive:
         """Every account export ever taken in."""
-        return Archive(self.spark, self.path("raw/exports"))
+        return Archive(self.spark, self.path("raw/exports"), self.archive_compression)
 
     @cached_property
     def adopted_polls(self) -> Table:
@@ -81,7 +83,7 @@ class Warehouse:
     @cached_property
     def track_archive(self) -> Archive:
         """Every track document ever looked up."""
-        return Archive(self.spark, self.path("raw/tracks"))
+        return Archive(self.spark, self.path("raw/tracks"), self.archive_compression)
 
     @cached_property
     def cursors(self) -> Table:

@@ -25,10 +25,14 @@ _JSON_LINES = {
 
 
 class Archive(Table):
-    """A folder of raw objects that can be added to or replaced in one step."""
+    """A folder of raw objects that can be added to or replaced in one step.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `compression` is that of new files. Stored ones are read whatever theirs is.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
         super().__init__(spark, root, schemas.RAW_OBJECTS)
+        self.compression = compression
 
     def names(self) -> DataFrame:
         """The name of every object, and the id asked for where a lookup stored it."""
@@ -82,12 +86,14 @@ class Archive(Table):
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
         def save(packed: DataFrame) -> None:
-            packed.write.options(**_JSON_LINES).json(f"{path}/objects")
+            packed.write.options(**_JSON_LINES).json(
+                f"{path}/objects", compression=self.compression
+            )
 
         (_, n_objects), _ = run_together(
             rows.sparkSession,
-            lambda: counted(rows.hint("rebalance"), save),
-            lambda: rows.select(*NAME_COLUMNS).hint("rebalance").write.parquet(f"{path}/names"),
+            lambda: counted(self._packed(rows), save),
+            lambda: self._packed(rows.select(*NAME_COLUMNS)).write.parquet(f"{path}/names"),
         )
         return n_objects
 

@@ -16,6 +16,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -32,6 +33,15 @@ VERSIONS = "_versions"
 # Spark's default encoding of timestamps has no statistics, so a read could skip nothing by time.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# From this many rows on, each task has enough of its own for files of a fair size.
+BULK_ROWS = 1_000_000
+
+_MAX_PARTITIONS_PER_TASK = 32
+
+# A task that writes rows where they lie should be able to sort them without spilling.
+_UNSHUFFLED_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+_UNSHUFFLED_OPTIONS = {"maxRecordsPerFile": 1_000_000}
+
 
 class BatchId(NamedTuple):
     """One step of a writer that counts upwards, such as a stream. A table applies it once."""
@@ -72,6 +82,7 @@ class Table:
         self.layout = layout
         self._versions = Folder(spark, f"{self.root}/{VERSIONS}")
         self._newest_seen: int | None = None
+        self._shuffles = True
 
     def version(self) -> Version:
         """The table's current version."""
@@ -111,9 +122,21 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def prearranged(self) -> "Table":
-        """This table, for writing rows that come cut into the ranges of its layout."""
-        layout = replace(self.layout, shuffles=False)
-        return Table(self.spark, self.root, self.schema.simpleString(), layout)
+        """This table, for writing rows without a shuffle: each task sorts and writes its own."""
+        table = copy(self)
+        table.layout = self.layout and replace(self.layout, shuffles=False)
+        table._shuffles = False
+        return table
+
+    def suited_to(self, rows: DataFrame) -> "Table":
+        """This table, `prearranged` if `rows` are many and fall in few partitions.
+
+        Every file is then still sorted, but the files of a partition may overlap, as after appends.
+        """
+        label = self.layout.partition if self.layout else F.lit("")
+        n_rows, n_labels = rows.agg(F.count("*"), F.count_distinct(label)).first()
+        is_bulk = n_rows >= BULK_ROWS and n_labels <= _MAX_PARTITIONS_PER_TASK
+        return self.prearranged() if is_bulk else self
 
     def partitions_of(self, rows: DataFrame) -> Counter[str]:
         """How many of `rows` fall in each partition: one entry per period or bucket.
@@ -153,7 +176,8 @@ class Table:
             self._require_same_layout(current)
 
         folder = f"data/{uuid.uuid4().hex}"
-        n_rows = self._write_files(self.conform(rows), f"{self.root}/{folder}")
+        with settings(rows.sparkSession, {} if self._shuffles else _UNSHUFFLED_SETTINGS):
+            n_rows = self._write_files(self.conform(rows), f"{self.root}/{folder}")
         yield n_rows
 
         if n_rows:
@@ -212,18 +236,22 @@ class Table:
     def _publish(self, version: Version) -> None:
         self._versions.create(_version_file(version.number), json.dumps(asdict(version)).encode())
 
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance") if self._shuffles else rows
+
     def _write_files(self, rows: DataFrame, path: str) -> int:
         layout = self.layout
+        options = {"compression": "zstd"} | ({} if self._shuffles else _UNSHUFFLED_OPTIONS)
 
         def save(distributed: DataFrame) -> None:
             if layout is None:
-                distributed.write.parquet(path)
+                distributed.write.options(**options).parquet(path)
             else:
-                ordered = distributed.sortWithinPartitions(PARTITION, *layout.order)
-                ordered.write.options(**layout.options).partitionBy(PARTITION).parquet(path)
+                writer = distributed.sortWithinPartitions(PARTITION, *layout.order).write
+                writer.options(**options | layout.options).partitionBy(PARTITION).parquet(path)
 
         with settings(rows.sparkSession, _PARQUET_SETTINGS):
-            _, n_rows = counted(layout.distribute(rows) if layout else rows.hint("rebalance"), save)
+            _, n_rows = counted(layout.distribute(rows) if layout else self._packed(rows), save)
         return n_rows
 
 

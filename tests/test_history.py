@@ -1,5 +1,7 @@
 """Merging, storing and updating the history."""
 
+import gzip
+import json
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,16 +12,21 @@ from spinledger import schemas
 from spinledger.operators import skew
 from spinledger.operators.history import (
     TIE_BREAK,
+    compare_histories,
     dedupe_into_ranges,
     history_model,
     merge_history,
+    union_sources,
 )
-from spinledger.plans import merging
+from spinledger.plans import loading, merging
 from spinledger.plans.reading import read_time_range
 from spinledger.queries.inputs import candidates_of, play_tables
-from tests.builders import frame, utc, write_files
+from spinledger.session import settings
+from spinledger.sources import table as tables
+from tests.builders import frame, objects, utc, write_files
 from tests.compare import final_plan, rows, stated
 from tests.faults import stopped_before_commit
+from tests.writes import shuffled_writes
 
 JANUARY, MARCH, MAY = utc("2024-01-05"), utc("2024-03-01T10:00"), utc("2024-05-01")
 
@@ -109,3 +116,50 @@ def test_late_exports_touch_only_their_periods_and_survive_a_stop(spark, warehou
 
     assert merging.merge_late_exports(warehouse, folder).count() == 0
     assert table.folders() == merged
+
+
+@pytest.fixture
+def in_bulk(monkeypatch):
+    """Let a few rows be written as millions would."""
+    monkeypatch.setattr(tables, "BULK_ROWS", 1, raising=False)
+
+
+def test_plays_in_bulk_are_adopted_and_kept_without_a_shuffle(spark, warehouse, in_bulk):
+    polled = plays(spark, (MARCH, "T1"), (utc("2024-03-02"), "T2"), (None, "T3"))
+    with shuffled_writes() as shuffled:
+        loading.adopt_plays(warehouse, polled, frame(spark, schemas.RECENT_PLAYS, [(7, MAY)]))
+    names = ("adopted_polls", "adopted_exports", "recent_plays", "historical_plays")
+    assert not any(shuffled[name] for name in names)
+    assert rows(warehouse.historical_plays.read(["2024-03-01"]), "track_id") == [("T1",), ("T2",)]
+
+    merging.store_history(warehouse, union_sources(plays(spark), polled))
+    late = union_sources(plays(spark, (MARCH, "T9", "A")), plays(spark))
+    with shuffled_writes() as shuffled:
+        merging.upsert_history(warehouse.all_plays, late)
+    assert shuffled == {"all_plays": False}
+    assert rows(warehouse.all_plays.read(), "track_id") == [("T2",), ("T3",), ("T9",)]
+
+
+def test_an_upsert_too_large_to_broadcast_gives_the_same_history(
+    spark, warehouse, datasets, in_bulk, monkeypatch
+):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 100)
+    candidates = candidates_of(spark, datasets["rough"])
+    is_early = "pmod(hash(track_id, played_at, source), 2) = 0"
+    merging.store_history(warehouse, candidates.where(is_early))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merging.upsert_history(warehouse.all_plays, candidates.where(f"NOT {is_early}"))
+    assert rows(warehouse.all_plays.read()) == rows(stated(datasets["rough"], "build_all_plays"))
+
+
+def test_a_name_that_moves_to_another_column_replaces_the_play(spark):
+    before = frame(spark, schemas.ALL_PLAYS, [(7, None, "Tide"), (7, MAY, "Tide")])
+    after = frame(spark, schemas.ALL_PLAYS, [(7, None, None, "Tide"), (7, MAY, "Tide"), (7, MARCH)])
+    tracks = frame(spark, "track_id string", [("T1",)])
+    assert rows(compare_histories(before, after, tracks)) == [(7, 2, 3, 1, 0, MAY)]
+
+
+def test_a_warehouse_compresses_its_archives(spark, warehouse):
+    warehouse.export_archive.append(objects(spark, {"history.json": "[]"}))
+    (pack,) = Path(warehouse.export_archive.root).rglob("*.json.gz")
+    assert json.loads(gzip.decompress(pack.read_bytes()))["body"] == "[]"
