@@ -26,6 +26,10 @@ from spinledger.session import (
 
 LINKS_PER_SHARD = 20_000
 
+# Every task of every step reports to the scheduler, so once all cores are busy, tasks grow to
+# this size before there are more of them.
+_LINKS_PER_TASK = 500_000
+
 _STEPS_PER_CHECKPOINT = 6
 
 # Simultaneous moves can undo each other, so a level's gain is judged over this many sweeps.
@@ -186,7 +190,10 @@ def _network(links: DataFrame, links_per_shard: int) -> Iterator[_Network]:
         weight=F.zeroifnull(F.sum("weight")),
         has_hubs=F.count_if(F.col("shards") > 1) > 0,
     )
-    partitions = min(shuffle_partitions(spark), 1 + math.ceil(size["links"] / links_per_shard))
+    cores = spark.sparkContext.defaultParallelism
+    busy = min(cores, 1 + math.ceil(size["links"] / links_per_shard))
+    needed = max(busy, math.ceil(size["links"] / _LINKS_PER_TASK))
+    partitions = min(shuffle_partitions(spark), needed)
     # All steps are alike and of known size, so they share one plan and one compiled class.
     fixed_plan = {
         "spark.sql.adaptive.enabled": False,

@@ -10,6 +10,7 @@ import pytest
 from spinledger.analytics import networks
 from spinledger.operators import graph
 from spinledger.queries import music
+from spinledger.session import settings
 from tests.builders import frame, utc
 from tests.compare import rows, stated
 from tests.rough_data import write_dataset
@@ -157,3 +158,13 @@ def test_artists_who_share_two_huge_line_ups_are_not_paired(spark):
     duets = [(artist, artist + 40_000) for artist in range(20_000)]
     found = collaborators(spark, [range(40_000), range(20_000, 60_000), *duets])
     assert Counter(found.values()) == {40_000: 40_000, 59_999: 20_000}
+
+
+def test_many_shards_share_a_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    nodes = spark.range(10 * cores).toDF("node")
+    ring = nodes.selectExpr("node AS source", f"(node + 1) % {10 * cores} AS target", "1 AS weight")
+    with settings(spark, {"spark.sql.shuffle.partitions": 5 * cores}):
+        scores = graph.page_rank(nodes, ring, links_per_shard=2)
+    assert scores.rdd.getNumPartitions() <= cores
+    assert [score for _, score in rows(scores)] == pytest.approx([0.1 / cores] * 10 * cores)
