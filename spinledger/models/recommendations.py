@@ -9,19 +9,22 @@ The model is sparse, so scoring is a join and no listener is compared with every
 tracks under the whole model are still found exactly, by the threshold algorithm (Fagin et al.,
 2001). Links are read strongest first, and deeper only for the listeners to whom an unread link
 could still bring a new track that places. The chart too is read as deep as each listener needs.
+
+Listeners reach far more tracks than they play. So tracks and cues go by numbers, a cue's links
+travel to the listener as one list, and the tracks that cannot place are dropped on arrival.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.names import is_known, known
+from spinledger.functions.names import known
 from spinledger.operators.history import dated
 from spinledger.operators.joins import attach, with_group_totals
 from spinledger.operators.ordering import number_rows, number_within, top_per_group
 from spinledger.operators.sessions import with_previous
-from spinledger.session import checkpoint, counted, measured, stage
+from spinledger.session import checkpoint, counted, measured, shuffle_partitions, stage
 
 RECOMMENDATIONS = "listener_id bigint, place int, track_id string, score double"
 HIT_REPORT = "method string, n_recommended bigint, n_hits bigint, hit_rate double"
@@ -34,7 +37,11 @@ FIRST_DEPTH = 64
 
 _DEEPENING = 8
 _CHART_PAGE = 16
+_LINKS_PER_LIST = 256
+_LINKS_PER_PART = 1_000_000
+_CUES_PER_TASK = 100_000
 _CUE = ["cue", "route"]
+_PART = ["listener_id", "part"]
 _TRACK = ["listener_id", "chart_place"]
 
 
@@ -43,20 +50,16 @@ def recommend(history: DataFrame, places: int = 10, depth: int = FIRST_DEPTH) ->
 
     The second, which ignores taste, is the yardstick for the first.
     """
-    came_from = F.nullif(known("previous.track_id"), F.col("track_id")).alias("came_from")
-    steps = checkpoint(
-        with_previous(dated(history), ["track_id"])
-        .where(is_known("track_id"))
-        .select("listener_id", "track_id", known("artist_name").alias("artist_name"), came_from)
-    )
+    names = (known(name).alias(name) for name in ("track_id", "artist_name"))
+    plays = checkpoint(dated(history).select("listener_id", "played_at", *names))
     played, n_played = counted(
-        steps.groupBy("listener_id", "track_id").agg(
-            F.count("*").alias("n_plays"), F.min("artist_name").alias("artist_name")
-        )
+        plays.dropna(subset="track_id")
+        .groupBy("listener_id", "track_id")
+        .agg(F.count("*").alias("n_plays"), F.min("artist_name").alias("artist_name"))
     )
-    chart = _chart(played, n_played)
-    cues, links = stage(_cues(played, places)), stage(_links(steps, chart))
-    scores = _deciding_scores(cues, links, places, depth)
+    chart = checkpoint(_chart(played))
+    cues, links = stage(_cues(played, chart, places)), stage(_links(plays, chart))
+    scores = _deciding_scores(cues, links, places, depth, max(n_played, 1))
     best_first = [F.desc("score"), "chart_place"]
     best = top_per_group(scores, ["listener_id", "method"], best_first, places)
     named = attach(best, chart.select("chart_place", "track_id"), ["chart_place"], ["listener_id"])
@@ -74,13 +77,12 @@ def hit_report(recommendations: DataFrame, later_plays: DataFrame) -> DataFrame:
     )
 
 
-def _chart(played: DataFrame, n_played: int) -> DataFrame:
-    """Every track with its `popularity` and its places by audience and by plays.
+def _chart(played: DataFrame) -> DataFrame:
+    """Every track with its `n_listeners` and its places by audience and by plays.
 
     The first, `chart_place`, also stands for the track wherever many rows are shuffled.
     """
     tracks = played.groupBy("track_id").agg(
-        (F.count("*") / max(n_played, 1)).alias("popularity"),
         F.sum("n_plays").alias("n_plays"),
         F.count("*").alias("n_listeners"),
         F.min("artist_name").alias("artist_name"),
@@ -89,7 +91,18 @@ def _chart(played: DataFrame, n_played: int) -> DataFrame:
     return number_rows(by_audience, [F.desc("n_plays"), "chart_place"], "place_by_plays")
 
 
-def _cues(played: DataFrame, places: int) -> DataFrame:
+def _with_chart_place(rows: DataFrame, chart: DataFrame, spread_by: str) -> DataFrame:
+    return attach(rows, chart.select("track_id", "chart_place"), ["track_id"], [spread_by])
+
+
+def _with_artist_cue(rows: DataFrame, chart: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose artist has tracks, with the best chart place of those as the `cue`."""
+    artists = chart.groupBy("artist_name").agg(F.min("chart_place").alias("cue"))
+    cued = attach(rows, artists, ["artist_name"], [spread_by], "inner")
+    return cued.withColumn("route", F.lit("artist"))
+
+
+def _cues(played: DataFrame, chart: DataFrame, places: int) -> DataFrame:
     """Each listener's cues.
 
     These are their tracks and artists, with a share of their plays as `taste`, and as many chart
@@ -98,64 +111,78 @@ def _cues(played: DataFrame, places: int) -> DataFrame:
     listeners = played.groupBy("listener_id").agg(
         F.sum("n_plays").alias("total"), F.count("*").alias("n_tracks")
     )
-    tracks = played.selectExpr("listener_id", "'track' AS route", "track_id AS cue", "n_plays")
-    artists = played.groupBy("listener_id", F.lit("artist"), "artist_name").sum("n_plays")
+    tracks = _with_chart_place(played, chart, "listener_id").selectExpr(
+        "listener_id", "chart_place AS cue", "'track' AS route", "n_plays"
+    )
+    heard = played.groupBy("listener_id", "artist_name").agg(F.sum("n_plays").alias("n_plays"))
+    artists = _with_artist_cue(checkpoint(heard), chart, "listener_id").select(tracks.columns)
     tastes = attach(tracks.union(artists), listeners, ["listener_id"], ["cue"]).selectExpr(
         "listener_id", *_CUE, "n_plays / total AS taste"
     )
     pages = listeners.selectExpr(
         "listener_id", f"explode(sequence(0, (n_tracks + {places} - 1) DIV {_CHART_PAGE})) AS page"
-    ).selectExpr("listener_id", "stack(2, 'audience', 'plays') AS route", "string(page) AS cue")
+    ).selectExpr("listener_id", "stack(2, 'audience', 'plays') AS route", "page AS cue")
     return tastes.unionByName(pages, allowMissingColumns=True)
 
 
-def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
-    """The tracks that each cue leads to, with a `chance` by how many listeners go that way.
+def _links(plays: DataFrame, chart: DataFrame) -> DataFrame:
+    """The tracks that each cue leads to, with a `weight` by how many listeners go that way.
 
-    `position` numbers them, strongest first. Every track also leads to itself (`is_cue`), which
-    marks it as played.
+    `position` numbers them, strongest first, and `total` is the weight of them all. Every track
+    also leads to itself, which marks it as played. Those links and the charts' have neither; on
+    the chart by plays, the weight is the track's plays.
     """
+    numbered = _with_chart_place(plays, chart, "played_at")
+    ends = "previous.chart_place", "chart_place"
     beside = (
-        steps.dropna(subset="came_from")
-        .selectExpr("*", "stack(2, came_from, track_id, track_id, came_from) AS (cue, next)")
-        .groupBy(F.lit("track").alias("route"), "cue", F.col("next").alias("track_id"))
+        with_previous(numbered, ["chart_place"])
+        .where("previous.chart_place != chart_place")
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .agg(F.count_distinct("listener_id").alias("weight"))
+        .selectExpr("'track' AS route", "stack(2, a, b, b, a) AS (cue, chart_place)", "weight")
     )
-    by_artist = chart.dropna(subset="artist_name").selectExpr(
-        "'artist' AS route", "artist_name AS cue", "track_id", "n_listeners AS weight"
+    by_artist = _with_artist_cue(chart, chart, "chart_place").selectExpr(
+        *_CUE, "chart_place", "n_listeners AS weight"
     )
+    weights = checkpoint(beside.unionByName(by_artist))
+    audiences = chart.select("chart_place", "n_listeners")
     weighed = with_group_totals(
-        checkpoint(beside.unionByName(by_artist)), _CUE, ["track_id"], total=(F.sum, "weight")
+        checkpoint(attach(weights, audiences, ["chart_place"], ["cue"])),
+        _CUE,
+        ["chart_place"],
+        total=(F.sum, "weight"),
     )
-    ranked = number_within(weighed, _CUE, [F.desc("weight"), "track_id"]).selectExpr(
-        *_CUE, "track_id", "position", "weight / total AS chance"
-    )
-
-    placing = ("chart_place", "popularity", "n_plays")
-    learned = attach(ranked, chart.select("track_id", *placing), ["track_id"], ["cue"])
+    learned = number_within(weighed, _CUE, [F.desc("weight"), "chart_place"]).drop("group_size")
     fixed = chart.selectExpr(
-        f"""stack(3, 'audience', string((chart_place - 1) DIV {_CHART_PAGE}), NULL,
-                     'plays', string((place_by_plays - 1) DIV {_CHART_PAGE}), NULL,
-                     'track', track_id, true) AS (route, cue, is_cue)""",
-        *placing,
+        f"""stack(3, 'audience', (chart_place - 1) DIV {_CHART_PAGE}, 0L,
+                     'plays', (place_by_plays - 1) DIV {_CHART_PAGE}, n_plays,
+                     'track', chart_place, 0L) AS (route, cue, weight)""",
+        *audiences.columns,
     )
-    return learned.drop("track_id").unionByName(fixed, allowMissingColumns=True)
+    return learned.unionByName(fixed, allowMissingColumns=True)
 
 
-def _deciding_scores(cues: DataFrame, links: DataFrame, places: int, depth: int) -> DataFrame:
+def _deciding_scores(
+    cues: DataFrame, links: DataFrame, places: int, depth: int, n_played: int
+) -> DataFrame:
     """Both methods' whole scores for at least the tracks that place."""
     found, position = [], F.col("position")
+    links = links.withColumn("chance", F.col("weight") / F.col("total"))
     while True:
+        next_links = links.where(position == depth).select(*_CUE, "chance")
+        open_cues = checkpoint(attach(cues, next_links, _CUE, ["listener_id"], "inner"))
+        loads, size = measured(
+            checkpoint, _loads(cues, open_cues), n_cues=F.zeroifnull(F.sum("n_cues"))
+        )
         read = links.where(position.isNull() | (position < depth))
-        reached = stage(_unplayed(attach(cues, read, _CUE, ["listener_id"], "inner")))
+        followed = _follow(cues, loads, read, depth, size["n_cues"])
+        reached = stage(_hopeful(_unplayed(followed, n_played), places))
         if not found:
-            yardstick = reached.where("much_played").withColumn("method", F.lit(MOST_PLAYED))
+            yardstick = reached.dropna(subset="n_plays").withColumn("method", F.lit(MOST_PLAYED))
             found.append(yardstick.selectExpr("method", *_TRACK, "double(n_plays) AS score"))
 
-        next_links = links.where(position == depth).select(*_CUE, "chance")
-        open_cues = checkpoint(attach(cues, next_links, _CUE, ["listener_id"], "inner"))
         bounds, seen = measured(
-            checkpoint, _bounds(reached, open_cues, places), n_open=F.count_if(~F.col("is_settled"))
+            checkpoint, _bounds(reached, loads, places), n_open=F.count_if(~F.col("is_settled"))
         )
         contenders = attach(
             reached, bounds.where("is_settled"), ["listener_id"], ["chart_place"], "inner"
@@ -168,21 +195,71 @@ def _deciding_scores(cues: DataFrame, links: DataFrame, places: int, depth: int)
         depth *= _DEEPENING
 
 
-def _unplayed(reached: DataFrame) -> DataFrame:
+def _loads(cues: DataFrame, open_cues: DataFrame) -> DataFrame:
+    """Per listener: `n_cues`, and the most (`slack`) that unread links can add, if any are left."""
+    slacks = open_cues.groupBy("listener_id").agg(F.expr("sum(taste * chance) AS slack"))
+    counts = cues.groupBy("listener_id").agg(F.count("*").alias("n_cues"))
+    return counts.join(slacks, "listener_id", "left")
+
+
+def _follow(
+    cues: DataFrame, loads: DataFrame, read: DataFrame, depth: int, n_cues: int
+) -> DataFrame:
+    """A row per cue and link, placed by listener and `part`. Links are shuffled as lists.
+
+    Only a listener with very many cues has several parts, which share out the tracks.
+    """
+    most_parts = shuffle_partitions(cues.sparkSession)
+    n_tasks = 1 + max(min(n_cues * depth // _LINKS_PER_PART, most_parts), n_cues // _CUES_PER_TASK)
+    parts = F.least(F.ceil(F.col("n_cues") * depth / _LINKS_PER_PART), F.lit(most_parts))
+    divided = attach(cues, loads.withColumn("parts", parts), ["listener_id"], ["cue"])
+
+    fields = ["weight", "chart_place", "n_listeners"]
+    link = F.struct("weight", *(F.col(name).cast("int").alias(name) for name in fields[1:]))
+    lists = read.groupBy(*_CUE, F.expr(f"zeroifnull(position) DIV {_LINKS_PER_LIST} AS page")).agg(
+        F.max("total").alias("total"), F.sort_array(F.collect_list(link)).alias("links")
+    )
+    touched = "array_distinct(transform(links, link -> link.chart_place % parts))"
+    own = "filter(links, link -> link.chart_place % parts = part)"
+    carried = [*_PART, *_CUE, "slack", "taste", "total"]
+    return (
+        attach(divided, lists, _CUE, ["listener_id"], "inner", like=cues)
+        .withColumn("part", F.expr(f"explode(if(parts = 1, array(0L), {touched}))"))
+        .withColumn("links", F.expr(f"if(parts = 1, links, {own})"))
+        .select(*carried, *(f"links.{name}" for name in fields))
+        .repartition(n_tasks, *_PART)
+        .select(*carried, F.inline(F.arrays_zip(*fields)))
+    )
+
+
+def _unplayed(followed: DataFrame, n_played: int) -> DataFrame:
     """The unplayed tracks that a listener's cues have reached, and what they add up to `so_far`."""
     return (
-        reached.groupBy(*_TRACK, "popularity", "n_plays")
+        followed.withColumn("popularity", F.col("n_listeners") / n_played)
+        .groupBy(*_PART, "chart_place", "popularity", "slack")
         .agg(
-            F.expr("popularity + zeroifnull(sum(taste * chance)) AS so_far"),
+            F.expr("popularity + zeroifnull(sum(taste * (weight / total))) AS so_far"),
             F.expr("bool_or(route = 'audience') AS on_chart"),
-            F.expr("bool_or(route = 'plays') AS much_played"),
-            F.expr("bool_or(is_cue) AS played"),
+            F.expr("max(weight) FILTER (WHERE route = 'plays') AS n_plays"),
+            F.expr("bool_or(route = 'track' AND cue = chart_place) AS played"),
         )
-        .where("played IS NULL")
+        .where("NOT played")
     )
 
 
-def _bounds(reached: DataFrame, open_cues: DataFrame, places: int) -> DataFrame:
+def _hopeful(unplayed: DataFrame, places: int) -> DataFrame:
+    """The tracks on a chart page, and those that could still place among their own part's."""
+    best_first = Window.partitionBy(*_PART).orderBy(F.desc("so_far"))
+    bar = F.nth_value("so_far", places).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        unplayed.withColumn("bar", F.zeroifnull(bar))
+        .where("so_far + zeroifnull(slack) >= bar OR on_chart OR n_plays IS NOT NULL")
+        .withColumn("chart_place", F.col("chart_place").cast("bigint"))
+        .select(*_TRACK, "popularity", "so_far", "on_chart", "n_plays")
+    )
+
+
+def _bounds(reached: DataFrame, loads: DataFrame, places: int) -> DataFrame:
     """Per listener: the `bar` for placing, and the most (`slack`) that unread links can add.
 
     A listener `is_settled` once no track that has not been reached can get over the bar.
@@ -191,10 +268,9 @@ def _bounds(reached: DataFrame, open_cues: DataFrame, places: int) -> DataFrame:
     bars = leaders.groupBy("listener_id").agg(F.expr("min(so_far) AS bar"), F.expr("count(*) AS n"))
     charted = reached.where("on_chart")
     floors = charted.groupBy("listener_id").agg(F.expr("min(popularity) AS floor"))
-    slacks = open_cues.groupBy("listener_id").agg(F.expr("sum(taste * chance) AS slack"))
     return (
         bars.join(floors, "listener_id")
-        .join(slacks, "listener_id", "left")
+        .join(loads, "listener_id")
         .selectExpr(
             "listener_id",
             "bar",

@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinledger import schemas
-from spinledger.models import embeddings, segments
+from spinledger.models import embeddings, recommendations, segments
 from spinledger.models.recommendations import MOST_PLAYED, PERSONAL, hit_report, recommend
 from spinledger.queries import learning
 from spinledger.queries.inputs import whole_history
 from spinledger.queries.learning import HELD_OUT_FROM
-from spinledger.session import checkpoint
+from spinledger.session import checkpoint, settings, stage
 from tests.builders import frame, utc
 from tests.compare import rows, stated
 from tests.rough_data import write_dataset
@@ -239,3 +239,30 @@ def test_training_sends_each_vector_to_few_blocks_and_keeps_few_steps(spark, mon
     assert trainer.getNumUserBlocks() == trainer.getNumItemBlocks() <= 4
     assert trainer.getCheckpointInterval() <= 2
     assert (trainer.getRank(), trainer.getMaxIter()) == (24, 6)
+
+
+def test_tracks_that_cannot_place_are_never_stored(spark, monkeypatch):
+    sizes = []
+
+    def watched(staged):
+        staged = stage(staged)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(recommendations, "stage", watched)
+    plays = spark.range(6_000).selectExpr(
+        "id % 300 AS listener_id",
+        "timestamp_seconds(id) AS played_at",
+        "string(pmod(xxhash64(id), 1000)) AS track_id",
+        "string(pmod(xxhash64(id), 50)) AS artist_name",
+    )
+    assert recommend(plays).count() == 2 * 300 * 10
+    assert max(sizes) < 4 * 6_000
+
+
+def test_scores_are_whole_when_listeners_are_split_and_nothing_is_broadcast(
+    spark, datasets, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "_LINKS_PER_PART", 200)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        test_personal_scores_equal_brute_force_over_all_links(spark, datasets)
