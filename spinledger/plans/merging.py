@@ -89,7 +89,7 @@ def upsert_history(table: Table, candidates: DataFrame, change_log: Table | None
             run_together(
                 table.spark,
                 lambda: last.enter_context(target.writing(updated, rewritten)),
-                lambda: change_log and change_log.replace(changes),
+                lambda: change_log and change_log.prearranged().replace(changes),
             )
 
 

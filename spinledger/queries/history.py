@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.times import instant
 from spinledger.operators import quality
 from spinledger.operators.history import HISTORY_COLUMNS, PLAY_KEY
+from spinledger.operators.joins import sparse_join
 from spinledger.plans import merging
 from spinledger.plans.loading import export_loader
 from spinledger.plans.reading import read_time_range
@@ -45,8 +46,7 @@ def merge_late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     changes = merging.merge_late_exports(warehouse).select(*PLAY_KEY, "change_type")
     return (
-        warehouse.all_plays.read()
-        .join(changes, list(PLAY_KEY), "left")
+        sparse_join(warehouse.all_plays.read(), changes, PLAY_KEY, "left")
         .select(*HISTORY_COLUMNS, "change_type")
         .fillna("unchanged", ["change_type"])
     )

@@ -20,6 +20,7 @@ from spinledger.operators.history import (
 )
 from spinledger.plans import loading, merging
 from spinledger.plans.reading import read_time_range
+from spinledger.queries.history import merge_late_exports
 from spinledger.queries.inputs import candidates_of, play_tables
 from spinledger.session import settings
 from spinledger.sources import table as tables
@@ -163,3 +164,12 @@ def test_a_warehouse_compresses_its_archives(spark, warehouse):
     warehouse.export_archive.append(objects(spark, {"history.json": "[]"}))
     (pack,) = Path(warehouse.export_archive.root).rglob("*.json.gz")
     assert json.loads(gzip.decompress(pack.read_bytes()))["body"] == "[]"
+
+
+def test_unchanged_plays_are_marked_without_being_shuffled(spark, datasets, in_bulk):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with shuffled_writes() as shuffled:
+            marked = merge_late_exports(spark, datasets["rough"])
+        assert "BroadcastHashJoin LeftAnti" in final_plan(marked)
+        assert not shuffled["history_changes"]
+        assert rows(marked) == rows(stated(datasets["rough"], "merge_late_exports"))
