@@ -32,7 +32,7 @@ _PAIR = ["set_a", "size_a", "set_b", "size_b"]
 def similar_sets(members: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
     """The pairs `set_a` < `set_b` with at least this `n_shared` and `jaccard`, but for a few."""
     sized = with_sizes(members, min_shared)
-    overlaps = count_shared(band_candidates(sized, min_jaccard), sized)
+    overlaps = count_shared(band_candidates(sized, min_jaccard, min_shared=min_shared), sized)
     return overlaps.where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
 
 
@@ -52,11 +52,13 @@ def with_sizes(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def band_candidates(
-    sized: DataFrame, min_jaccard: float, sets_per_tile: int = SETS_PER_TILE
+    sized: DataFrame, min_jaccard: float, sets_per_tile: int = SETS_PER_TILE, min_shared: int = 1
 ) -> DataFrame:
     """The pairs of compatible size whose MinHash signatures agree in a whole band (Broder, 1997).
 
-    The sets of a bucket are cut into tiles, and a task meets two tiles at a time.
+    The sets of a bucket are cut into tiles, and a task meets two tiles at a time. A few popular
+    tokens put a fixed share of all sets into the same buckets, so the pairs that small bitmaps
+    prove to miss either threshold are dropped as they meet, before any is shuffled.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError("min_jaccard must lie between 0 and 1.")
@@ -71,22 +73,25 @@ def band_candidates(
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
     shared = with_group_totals(buckets, ["bucket"], ["set_id"], n_sets=(F.sum, F.lit(1)))
+    shared = stage(shared.where(F.col("n_sets") > 1).drop("band"))
+    marked = attach(shared, _bitmaps(sized), ["set_id"], ["bucket"])
     tiles = F.ceil(F.col("n_sets") / sets_per_tile)
 
     def side(name: str, other: str) -> DataFrame:
-        return shared.where(F.col("n_sets") > 1).select(
+        return marked.select(
             "bucket",
             F.pmod(F.xxhash64("set_id"), tiles).alias(f"tile_{name}"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
             F.col("set_id").alias(f"set_{name}"),
             F.col("size").alias(f"size_{name}"),
+            F.col("bitmap").alias(f"bitmap_{name}"),
         )
 
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    is_possible = (_most_shared() >= min_shared) & (_jaccard(_most_shared()) >= min_jaccard)
     return (
         side("a", "b")
         .join(side("b", "a").hint("merge"), ["bucket", "tile_a", "tile_b"])
-        .where((F.col("set_a") < F.col("set_b")) & (size_ratio >= min_jaccard))
+        .where((F.col("set_a") < F.col("set_b")) & is_possible)
         .select(_PAIR)
         .distinct()
     )

@@ -121,3 +121,10 @@ def test_small_sets_that_all_overlap_leave_only_their_best_partners_to_verify(sp
 def test_nearest_sets_are_exact_where_only_some_carry_their_tokens(spark, monkeypatch):
     monkeypatch.setattr(similarity, "MAX_CARRIED_TOKENS", 12)
     test_nearest_sets_are_exact(spark, skewed_sets())
+
+
+def test_a_few_popular_tokens_do_not_make_a_share_of_all_pairs_candidates(spark):
+    sets = [{*range(-5, 0), *range(12 * n, 12 * n + 12)} for n in range(500)]
+    sized = similarity.with_sizes(members(spark, [*sets, sets[0]]), 10)
+    found = rows(similarity.band_candidates(sized, 0.4), "set_a", "set_b")
+    assert (0, 500) in found and len(found) < len(sets)
