@@ -9,7 +9,7 @@ from spinledger.plans.enrichment import enrich_few_tracks
 from spinledger.plans.loading import Loader, export_loader, play_loader, track_loader
 from spinledger.plans.merging import upsert_history
 from spinledger.plans.warehouse import Warehouse
-from spinledger.session import run_together
+from spinledger.session import cached, run_together
 from spinledger.sources.objects import is_table, stream_objects, stream_table
 from spinledger.sources.table import BatchId
 from spinledger.streaming.runner import TableStream
@@ -51,11 +51,13 @@ def merge_polled_plays(warehouse: Warehouse, plays: DataFrame) -> TableStream:
     """
 
     def merge(polled: DataFrame, batch: BatchId) -> None:
-        run_together(
-            polled.sparkSession,
-            lambda: warehouse.streamed_plays.append(polled, batch),
-            lambda: upsert_history(warehouse.all_plays, history.polled_candidates(polled)),
-        )
+        with cached(history.polled_candidates(polled)) as candidates:
+            streamed = warehouse.streamed_plays.suited_to(candidates)
+            run_together(
+                polled.sparkSession,
+                lambda: streamed.append(polled, batch),
+                lambda: upsert_history(warehouse.all_plays, candidates),
+            )
 
     return TableStream("merge", plays, merge, warehouse.all_plays, owns_rows=False)
 

@@ -24,7 +24,8 @@ from spinledger.queries.history import merge_late_exports
 from spinledger.queries.inputs import candidates_of, play_tables
 from spinledger.session import settings
 from spinledger.sources import table as tables
-from tests.builders import frame, objects, utc, write_files
+from spinledger.streaming import ingest
+from tests.builders import arrow_table, frame, objects, utc, write_files
 from tests.compare import final_plan, rows, stated
 from tests.faults import stopped_before_commit
 from tests.writes import shuffled_writes
@@ -173,3 +174,13 @@ def test_unchanged_plays_are_marked_without_being_shuffled(spark, datasets, in_b
         assert "BroadcastHashJoin LeftAnti" in final_plan(marked)
         assert not shuffled["history_changes"]
         assert rows(marked) == rows(stated(datasets["rough"], "merge_late_exports"))
+
+
+def test_a_large_stream_batch_is_shuffled_only_to_be_merged(warehouse, tmp_path, in_bulk):
+    landed = str(tmp_path / "plays.parquet")
+    pq.write_table(arrow_table(schemas.RECENT_PLAYS, [(7, MARCH), (7, MARCH), (7, MAY)]), landed)
+    stream = ingest.merge_polled_plays(warehouse, ingest.polled_plays(warehouse, landed))
+    with shuffled_writes() as shuffled:
+        assert rows(stream.catch_up(), "played_at") == [(MARCH,), (MAY,)]
+    assert shuffled == {"streamed_plays": False, "all_plays": False}
+    assert warehouse.streamed_plays.read().count() == 3
