@@ -5,7 +5,7 @@ capacity is feasible if greedily filling one shard after another reaches the end
 capacity is found by binary search, and its greedy cuts are the shards.
 
 Only DataFrame functions are used. Texts are read once and never shuffled, a group may be larger
-than any task, and the search brings back nothing but one capacity and its cuts.
+than any task, and the search brings back nothing but a few numbers per shard.
 """
 
 from collections.abc import Sequence
@@ -57,7 +57,7 @@ def shard_documents(
         (F.octet_length(corpus.text()).cast("long") + 1).alias("size"),
         F.struct(corpus.doc_id(), *carry).alias("carried"),
     )
-    line = _lay_out(stage(rows))
+    line = _lay_out(stage(rows), n_shards)
     most_trials = BROADCAST_BYTES // (_BYTES_PER_CUT * (n_shards + 1))
     halvings = max(min(halvings_per_pass, most_trials.bit_length() - 1), 1)
     offsets, positions = zip(*_least_capacity(line, n_shards, halvings)["cuts"][:-1])
@@ -95,13 +95,16 @@ def _group_hash(group: Column | None) -> Column:
 
 @dataclass(frozen=True)
 class _Line:
-    """Rows laid end to end, with the bytes (`offset`) and rows (`position`) before each."""
+    """Rows laid end to end, with the bytes (`offset`) and rows (`position`) before each.
+
+    `largest_groups` has the sizes of one group per shard, largest first.
+    """
 
     rows: DataFrame
     n_bytes: int
     n_rows: int
     n_groups: int
-    largest_group: int
+    largest_groups: list[int]
 
     def cell(self, offset: Column) -> Column:
         """A coarse offset, on which the search for the group around an offset is an equi-join."""
@@ -116,7 +119,7 @@ class _Line:
         )
 
 
-def _lay_out(rows: DataFrame) -> _Line:
+def _lay_out(rows: DataFrame, n_shards: int) -> _Line:
     totals = {"least_id": (F.min, "doc_key"), "group_size": (F.sum, "size")}
     order, own_group = ["least_id", "group", "doc_key"], F.struct("least_id", "group")
     placed = accumulate_before(
@@ -134,15 +137,15 @@ def _lay_out(rows: DataFrame) -> _Line:
         n_bytes=F.zeroifnull(F.sum("size")),
         n_rows=F.count("*"),
         n_groups=F.count("group_end"),
-        largest_group=F.zeroifnull(F.max(F.col("group_end") - F.col("offset"))),
     )
-    return _Line(placed, **extent)
+    sizes = placed.selectExpr("group_end - offset AS size").dropna().orderBy(F.desc("size"))
+    return _Line(placed, largest_groups=[row["size"] for row in sizes.take(n_shards)], **extent)
 
 
 def _least_capacity(line: _Line, n_shards: int, halvings: int) -> Row:
     """The least feasible `capacity`, and its `cuts` from the line's start to its end."""
-    even_share = -(-line.n_bytes // n_shards)
-    low, high = max(even_share, line.largest_group), even_share + line.largest_group
+    even_share, largest = -(-line.n_bytes // n_shards), max(line.largest_groups, default=0)
+    low, high = max(even_share, largest), even_share + largest
     while True:
         step = ((high - low) >> halvings) + 1
         best = _feasible(line, n_shards, low, high, step).orderBy("capacity").first()
@@ -168,7 +171,9 @@ def _feasible(line: _Line, n_shards: int, low: int, high: int, step: int) -> Dat
     )
     with_new_cut = F.array_append("cuts", F.struct("offset", "position")).alias("cuts")
     for filled in range(1, n_shards + 1):
-        groups = line.groups_between(filled * (low - line.largest_group), filled * high)
+        # Each earlier shard falls short by less than the group after it, a different one each time.
+        shortfall = sum(line.largest_groups[: filled - 1])
+        groups = line.groups_between(filled * low - shortfall, filled * high)
         met = groups.union(end_of_line).join(F.broadcast(trials), falls_into)
         trials = met.select("capacity", with_new_cut)
         if filled % _STEPS_PER_CHECKPOINT == 0:

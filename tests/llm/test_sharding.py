@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.llm import queries
+from spinledger.llm import queries, sharding
 from spinledger.llm.sharding import shard_documents, write_shards
 from tests.compare import in_order, rows
 from tests.llm.samples import documents, odd_rows, stored_rows, with_clashing_columns
@@ -45,6 +45,22 @@ def test_a_huge_group_stays_whole_and_may_leave_shards_empty(spark):
     assert Counter(rows(found, "shard")) == {(0,): 10, (1,): 50, (2,): 40}
 
 
+@pytest.mark.parametrize("n_copies", [40, 200])
+def test_a_huge_group_does_not_make_every_cut_search_all_groups(spark, monkeypatch, n_copies):
+    groups_between, searched = sharding._Line.groups_between, []
+
+    def watched(line, low, high):
+        groups = groups_between(line, low, high)
+        searched.append(groups.count())
+        return groups
+
+    monkeypatch.setattr(sharding._Line, "groups_between", watched)
+    given_rows = [(2 * i, f"{i:04}") for i in range(400)]
+    given_rows += [(301 + 2 * i, "copy") for i in range(n_copies)]
+    assert rows(shard_documents(documents(spark, given_rows), 8)) == brute_force(given_rows, 8)
+    assert sum(searched) < 4 * 400
+
+
 def test_odd_rows_each_get_a_slot(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = rows(shard_documents(docs, 3, carry=[F.col("text")]))
